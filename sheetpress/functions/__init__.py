@@ -1 +1,4 @@
-"""Column expressions. All of them run inside the JVM, and none fails on any cell text."""
+"""Column expressions. All of them run inside the JVM, and none fails on any cell text.
+
+Large expressions that take no arguments are built once per process, since streams ask for them in every batch.
+"""

@@ -71,6 +71,6 @@ def reason_code(prop: Column | str) -> Column:
     return F.col("answers")[prop]["reason_code"]
 
 
-def answer_texts() -> Column:
-    """On respondents: a map from each property to its answer as typed."""
-    return F.transform_values("answers", lambda _, value: value["answer"])
+def answer_values(field: str = "answer") -> Column:
+    """On respondents: a map from each property to its answer as typed, or to its ``number`` or ``flag``."""
+    return F.map_from_arrays(F.map_keys("answers"), F.map_values("answers")[field])

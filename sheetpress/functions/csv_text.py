@@ -13,7 +13,8 @@ from sheetpress.functions.text import joined, replaced
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 # Quotes count only at the start of a field. An unclosed one swallows the rest of the text.
 _FIELD_IN_TEXT = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\A\ufeff)?+({_FIELD_IN_TEXT}(?:,{_FIELD_IN_TEXT})*+)(?:\r?\n|\z)"
+_LINE_WITHOUT_QUOTES = r'[^"\r\n]*+'
+_RECORD = rf"(?:\A\ufeff)?+({_LINE_WITHOUT_QUOTES}|{_FIELD_IN_TEXT}(?:,{_FIELD_IN_TEXT})*+)(?:\r?\n|\z)"
 _FIELD_AFTER_COMMA = rf',(?:"({_INSIDE_QUOTES})"|(?!"))([^,]*+)'
 
 
@@ -27,7 +28,9 @@ def quotes_closed(record: Column) -> Column:
 
 
 def field_count(record: Column) -> Column:
-    return F.regexp_count(joined(",", record), F.lit(_FIELD_AFTER_COMMA))
+    commas = F.octet_length(record) - F.octet_length(replaced(record, {",": ""}))
+    with_quotes = F.regexp_count(joined(",", record), F.lit(_FIELD_AFTER_COMMA))
+    return F.when(record.contains('"'), with_quotes).otherwise(commas + 1)
 
 
 def field_at(record: Column, index: int) -> Column:

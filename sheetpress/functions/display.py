@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sheetpress.functions.expressions import let
 from sheetpress.functions.numbers import plain_digits
-from sheetpress.functions.text import joined, let, or_blank
+from sheetpress.functions.text import joined, or_blank
 from sheetpress.vocabulary import BASQUE, LABOUR_CODES, NO_PROFIT_CODE, PAY_GAP, SELF_EMPLOYED
 
 NO_VALUE, YES, NO = "*", "✔", "✗"

@@ -5,14 +5,12 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sheetpress.functions.text import WHITE_SPACE, let, or_blank, replaced, trimmed
+from sheetpress.functions.expressions import let
+from sheetpress.functions.text import or_blank, replaced, trimmed
 
 # Possessive throughout, so that a cell of a million digits is rejected in one pass.
-_NUMBER = (
-    rf"\A[{WHITE_SPACE}]*+"
-    r"[+-]?+(?:[0-9]++[.,]?+[0-9]*+|[.,][0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-    rf"[{WHITE_SPACE}]*+\z"
-)
+_SPACE = r"\p{IsWhite_Space}*+"
+_NUMBER = rf"\A{_SPACE}[+-]?+(?:[0-9]++[.,]?+[0-9]*+|[.,][0-9]++)(?:[eE][+-]?+[0-9]++)?+{_SPACE}\z"
 
 # From here on every double is whole, and the JVM prints only its leading digits faithfully.
 _WHOLE_FROM = 2.0**53
@@ -25,8 +23,10 @@ def bare_amount(text: Column) -> Column:
 
 def comma_number(text: Column) -> Column:
     """The finite number written with a decimal comma or point, else null. Zero has no sign."""
-    value = trimmed(replaced(text, {",": "."})).try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(value) < math.inf), value + 0.0)
+    pointed = replaced(text, {",": "."})
+    # Trimming costs more than the cast, and few cells need it.
+    value = F.coalesce(pointed.try_cast("double"), trimmed(pointed).try_cast("double"))
+    return F.when(text.rlike(_NUMBER), let(value, lambda number: F.when(F.abs(number) < math.inf, number + 0.0)))
 
 
 def locale_number(text: Column) -> Column:

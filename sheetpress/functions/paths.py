@@ -23,7 +23,7 @@ def mode_from_name(file_name: Column) -> Column:
 def file_stem(nif: Column) -> Column:
     """The tax id without what file systems forbid in a name."""
     allowed = F.regexp_replace(nif, r'[\x00-\x1f\x7f\\/:*?"<>|]', "")
-    return F.rtrim(F.ltrim(allowed), F.lit(" ."))
+    return F.regexp_replace(F.ltrim(allowed), r"(?<![ .])[ .]++\z", "")
 
 
 def stored_path(file_format: str, territory: Column, lang: Column, stem: Column) -> Column:

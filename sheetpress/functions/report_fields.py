@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from sheetpress.functions import display
 from sheetpress.functions.answers import number, reason_code
+from sheetpress.functions.expressions import constant, let
 from sheetpress.functions.numbers import compact_number, plain_digits
-from sheetpress.functions.text import constant, let
 from sheetpress.report_design import HEADCOUNT_NOTE_KEYS, Style
 from sheetpress.vocabulary import CARE_SPACES, INCOME_SHARES, LABOUR_RULES, ORGANISATIONS, PROFIT_SPLIT
 

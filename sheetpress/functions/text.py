@@ -1,12 +1,13 @@
 """Missing values, white space, HTML escaping and placeholders."""
 
-import json
 from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sheetpress.functions.expressions import one_of
+
 # What spreadsheets and their exports write into a cell that has no value.
 MISSING_MARKERS = (
     "", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "None",
@@ -23,19 +24,9 @@ _HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#
 _PLACEHOLDER = r"\{\{([^{}]*+)\}\}"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def constant(value: list | dict, schema: str) -> Column:
-    """Nested Python data as one literal."""
-    return F.from_json(F.lit(json.dumps(value)), schema)
-
-
 def present(text: Column) -> Column:
     """The text, or null if it is missing."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    return F.when(~one_of(text, MISSING_MARKERS), text)
 
 
 def trimmed(text: Column) -> Column:
@@ -90,5 +81,5 @@ def fixed_pieces(markup: Column) -> Column:
 
 def fill_placeholders(pieces: Column, keys: Column, value_of: Callable[[Column], Column]) -> Column:
     """Put each key's value between the fixed pieces. Inserted text is never expanded again."""
-    values = F.transform(keys, lambda key: value_of(key))
-    return F.array_join(F.zip_with(pieces, values, lambda piece, value: F.concat_ws("", piece, value)), "")
+    filled = F.zip_with(pieces, keys, lambda piece, key: F.concat_ws("", piece, F.when(key.isNotNull(), value_of(key))))
+    return F.array_join(filled, "")

@@ -1,34 +1,21 @@
 """From cells to answers: cleaning, conversion by kind, and the rule that a property's last row counts."""
 
 from collections.abc import Iterable
-from itertools import product
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetpress.functions.answers import is_indicator, property_name, yes_no
+from sheetpress.functions.answers import property_name, yes_no
+from sheetpress.functions.expressions import fields_once, let, one_of
 from sheetpress.functions.numbers import bare_amount, comma_number, round_half_even
-from sheetpress.functions.text import let, present
+from sheetpress.functions.text import present
 from sheetpress.vocabulary import AMOUNT_KINDS, INDICATOR_KINDS, NUMERIC_KINDS, REASON_CODES
-from sheetpress.workspace import checkpointed
 
 RESPONDENT = ("sheet_id", "col_no")
 CELL = (*RESPONDENT, "row_no")
 TYPED_VALUES = ("kind", "answer", "number", "flag", "reason_code", "note_key")
 
-# At 8 bytes a row, this keeps the broadcast list of repeated properties within some tens of megabytes.
-MAX_BROADCAST_REPEATS = 2_000_000
-
-
-def names_one_of(properties: Iterable[str]) -> Column:
-    """On raw cells: the row names one of the properties. Tests the name as typed, so it reaches the scan."""
-    spellings = {
-        "".join(letters)
-        for prop in properties
-        for letters in product(*("_/" if letter == "_" else letter for letter in prop))
-    }
-    return F.col("property").isin(*sorted(spellings))
-
 
 def cleaned(cells: DataFrame) -> DataFrame:
     """Raw cells with a proper ``property`` (null if nameless) and an ``answer`` (null if missing)."""
@@ -42,23 +29,10 @@ def with_typed_values(answers: DataFrame, registry: DataFrame) -> DataFrame:
     ``takes_notes`` tells whether any code would.
     """
     indicators = registry.where(F.col("kind").isin(*INDICATOR_KINDS)).select("property", "kind", "note_codes")
-    kind, text, bare, number, code = (F.col(name) for name in ("kind", "answer", "bare", "number", "reason_code"))
-    return (
-        answers.join(indicators, "property", "left")
-        .withColumn("kind", F.coalesce(kind, F.lit("text")))
-        .withColumn("bare", F.when(kind.isin(*AMOUNT_KINDS), bare_amount(text)).when(is_indicator(), text))
-        .withColumns({
-            "number": F.when(kind.isin(*NUMERIC_KINDS), comma_number(bare)),
-            "flag": F.when(kind == "boolean", yes_no(bare)),
-            "reason_code": F.when(bare.isin(*REASON_CODES), bare),
-        })
-        .withColumns({
-            "number": F.when(kind == "int", round_half_even(number)).otherwise(number),
-            "note_key": F.when(F.array_contains("note_codes", code), code),
-            "takes_notes": F.array_size("note_codes") > 0,
-        })
-        .drop("bare", "note_codes")
+    kinds = answers.join(indicators, "property", "left").withColumns(
+        {"kind": F.coalesce("kind", F.lit("text")), "takes_notes": F.array_size("note_codes") > 0}
     )
+    return kinds.select("*", fields_once(_converted())).drop("note_codes")
 
 
 def answer_entry(values: Iterable[str]) -> Column:
@@ -67,6 +41,7 @@ def answer_entry(values: Iterable[str]) -> Column:
     return F.when(F.col("property").isNotNull(), entry).alias("entry")
 
 
+@cache
 def answers_map() -> Column:
     """Aggregate one respondent's entries into a map; a property's last row counts, even if it is blank.
 
@@ -74,18 +49,24 @@ def answers_map() -> Column:
     many respondents or deliveries there are.
     """
 
-    def last_of_each(entries: Column) -> Column:
-        last = F.filter(entries, lambda entry, at: ~entry["property"].eqNullSafe(F.get(entries, at + 1)["property"]))
-        return F.map_from_entries(F.transform(last, lambda entry: F.struct(entry["property"], entry["value"])))
+    def as_map(entries: Column) -> Column:
+        return F.map_from_arrays(entries["property"], entries["value"])
+
+    def last_of_each(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, at: ~entry["property"].eqNullSafe(F.get(ordered, at + 1)["property"]))
 
-    return let(F.sort_array(F.collect_set("entry")), last_of_each).alias("answers")
+    def without_replaced(entries: Column) -> Column:
+        no_repeats = F.size(F.array_distinct(entries["property"])) == F.size(entries)
+        return F.when(no_repeats, entries).otherwise(let(F.sort_array(entries), last_of_each))
+
+    return let(let(F.collect_set("entry"), without_replaced), as_map).alias("answers")
 
 
 def last_typed_answers(cells: DataFrame, registry: DataFrame) -> DataFrame:
     """One typed answer per respondent and property that it has a cell for."""
     entries = cleaned(cells).select(*RESPONDENT, answer_entry(["answer"]))
-    records = entries.groupBy(*RESPONDENT).agg(answers_map())
-    return with_typed_values(each_answer(records, *RESPONDENT), registry).select(*RESPONDENT, "property", *TYPED_VALUES)
+    answers = each_answer(entries.groupBy(*RESPONDENT).agg(answers_map()), *RESPONDENT)
+    return with_typed_values(answers, registry).select(*RESPONDENT, "property", *TYPED_VALUES)
 
 
 def each_answer(respondents: DataFrame, *columns: str) -> DataFrame:
@@ -94,16 +75,17 @@ def each_answer(respondents: DataFrame, *columns: str) -> DataFrame:
     return long.select(*columns, "property", "value.*")
 
 
-def mark_repeats(cells: DataFrame, limit: int = MAX_BROADCAST_REPEATS) -> DataFrame:
-    """Add ``maybe_repeated`` to cleaned cells; where it is false, no other row can replace the cell.
+@cache
+def _converted() -> Column:
+    kind, text = F.col("kind"), F.col("answer")
 
-    Few sheets repeat a property, so this lets a search for rare answers drop most cells before its shuffle.
-    If there are too many repeats to broadcast, every cell is marked, and the search shuffles them all.
-    """
-    keyed = cells.withColumn("sheet_property", F.xxhash64("sheet_id", "property"))
-    spans = keyed.groupBy("sheet_property").agg((F.min("row_no") < F.max("row_no")).alias("maybe_repeated"))
-    repeats = checkpointed(spans.where("maybe_repeated"))
-    if repeats.count() > limit:
-        return cells.withColumn("maybe_repeated", F.lit(True))
-    marked = keyed.join(F.broadcast(repeats), "sheet_property", "left")
-    return marked.fillna({"maybe_repeated": False}).drop("sheet_property")
+    def convert(bare: Column) -> Column:
+        number, code = comma_number(bare), F.when(one_of(bare, REASON_CODES), bare)
+        return F.struct(
+            F.when(kind == "int", round_half_even(number)).when(kind.isin(*NUMERIC_KINDS), number).alias("number"),
+            F.when(kind == "boolean", yes_no(bare)).alias("flag"),
+            code.alias("reason_code"),
+            F.when(F.array_contains("note_codes", bare), code).alias("note_key"),
+        )
+
+    return let(F.when(kind.isin(*AMOUNT_KINDS), bare_amount(text)).when(kind != "text", text), convert)

@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetpress.functions.expressions import let
 from sheetpress.functions.paths import is_allowed, page_path
-from sheetpress.functions.text import let
 from sheetpress.operators.lookups import with_messages
-from sheetpress.operators.respondents import Keep, one_per_key, valid_respondents
+from sheetpress.operators.respondents import Keep, one_per_key, only_sheets, valid_respondents
 from sheetpress.sources.tables import Tables
 
 PAGE = ("sheet_id", "col_no", "lang")
@@ -57,7 +57,6 @@ def without_listed(pages: DataFrame, listing: DataFrame) -> DataFrame:
 
 def archive_pages(tables: Tables, keep: Keep = (), typed: bool = False, mode: str | None = None) -> DataFrame:
     """One row per valid archived respondent, optionally of one mode, and language, with its ``messages``."""
-    respondents = valid_respondents(tables, keep, typed)
     if mode is not None:
-        respondents = respondents.where(F.col("mode") == mode)
-    return with_messages(per_language(respondents), tables["message_catalog"])
+        tables = only_sheets(tables, F.col("mode") == mode)
+    return with_messages(per_language(valid_respondents(tables, keep, typed)), tables["message_catalog"])

@@ -3,15 +3,23 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetpress.functions.answers import answer_texts, number
+from sheetpress.functions.answers import answer_values, number
+from sheetpress.functions.expressions import constant, fields_once
 from sheetpress.functions.paths import is_writable
-from sheetpress.functions.report_html import report_html
-from sheetpress.functions.text import escape_html, fill_placeholders, first_having, fixed_pieces, placeholder_keys
+from sheetpress.functions.report_html import labelled, report_html, report_markup
+from sheetpress.functions.text import (
+    escape_html,
+    fill_placeholders,
+    first_having,
+    fixed_pieces,
+    or_blank,
+    placeholder_keys,
+)
 from sheetpress.operators.lookups import with_messages, with_territory_attributes
 from sheetpress.report_design import fields_of
 from sheetpress.sources.files import write_files
 from sheetpress.sources.tables import Tables
-from sheetpress.vocabulary import ASSESSMENT, BASQUE, INCOME, LOGO, MODES, TERRITORY_ATTRIBUTES
+from sheetpress.vocabulary import ASSESSMENT, BASQUE, CATALOG_LANGUAGES, INCOME, LOGO, MODES, TERRITORY_ATTRIBUTES
 
 # The answers that respondents must bring along, typed, to be rendered as a full report.
 REPORT_PROPERTIES = (ASSESSMENT, LOGO, *TERRITORY_ATTRIBUTES, *(prop for mode in MODES for prop in fields_of(mode)))
@@ -19,12 +27,9 @@ REPORT_PROPERTIES = (ASSESSMENT, LOGO, *TERRITORY_ATTRIBUTES, *(prop for mode in
 
 def render_reports(pages: DataFrame, tables: Tables) -> DataFrame:
     """Swap the pages' ``answers`` for their ``layout``, ``income`` and ``html``."""
-    labelled = tables["property_registry"].where(F.col("property").isin(*REPORT_PROPERTIES))
-    labels = labelled.select(F.explode(F.lit(list(MODES))).alias("mode"), "property", "label_key").groupBy("mode")
-    labels = labels.agg(F.map_from_entries(F.collect_list(F.struct("property", "label_key"))).alias("label_keys"))
-
-    dressed = with_messages(with_territory_attributes(pages, tables["territories"]), tables["message_catalog"])
-    return dressed.join(labels, "mode", "left").select(
+    labels_lang = or_blank(F.when(F.col("lang").isin(*CATALOG_LANGUAGES), F.col("lang")))
+    dressed = with_territory_attributes(pages, tables["territories"]).withColumn("labels_lang", labels_lang)
+    return dressed.join(F.broadcast(_blank_reports(tables)), ["mode", "labels_lang"]).select(
         *(column for column in pages.columns if column != "answers"),
         F.concat_ws("_", "mode", F.when(F.col("lang") == BASQUE, BASQUE.upper())).alias("layout"),
         number(INCOME).alias("income"),
@@ -53,7 +58,7 @@ def layout_sources() -> list[Column]:
     return [
         F.create_map(F.lit("YEAR"), F.col("survey_year").cast("string")),
         F.col("messages"),
-        answer_texts(),
+        answer_values(),
         F.map_from_arrays(F.lit(list(TERRITORY_ATTRIBUTES)), F.array(*TERRITORY_ATTRIBUTES)),
     ]
 
@@ -77,3 +82,19 @@ def write_page_files(pages: DataFrame, folder: str) -> int:
 def unwritable_pages(pages: DataFrame) -> DataFrame:
     """The pages set aside because their path would leave the tree or overtax a file system."""
     return pages.where(~is_writable(F.col("page_path"))).select("page_path", "sheet_id", "col_no")
+
+
+def _blank_reports(tables: Tables) -> DataFrame:
+    """Fourteen rows: each mode's report with the labels of each catalog language, and with blank labels."""
+    designs = constant(
+        [{"mode": mode, "markup": report_markup(mode), "properties": list(fields_of(mode))} for mode in MODES],
+        "array<struct<mode: string, markup: string, properties: array<string>>>",
+    )
+    modes = tables.spark.tvf.inline(designs)
+    fields = modes.withColumn("property", F.explode("properties")).join(tables["property_registry"], "property", "left")
+    label_keys = F.map_from_entries(F.collect_list(F.struct("property", "label_key"))).alias("label_keys")
+    reports = fields.groupBy("mode", "markup").agg(label_keys)
+    reports = reports.withColumn("lang", F.explode(constant([*CATALOG_LANGUAGES, ""], "array<string>")))
+    return with_messages(reports, tables["message_catalog"]).select(
+        "mode", F.col("lang").alias("labels_lang"), fields_once(labelled())
+    )

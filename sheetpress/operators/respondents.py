@@ -9,6 +9,7 @@ so a huge sheet or territory spreads evenly.
 """
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,54 +17,47 @@ from pyspark.sql import functions as F
 from sheetpress.functions.answers import answer, language_list, territory_code
 from sheetpress.functions.paths import file_stem, mode_from_name
 from sheetpress.functions.text import or_blank
-from sheetpress.operators.answers import (
-    RESPONDENT,
-    TYPED_VALUES,
-    answer_entry,
-    answers_map,
-    cleaned,
-    names_one_of,
-    with_typed_values,
-)
+from sheetpress.operators.answers import RESPONDENT, TYPED_VALUES, answer_entry, answers_map, cleaned, with_typed_values
+from sheetpress.operators.pruning import cells_near, names_one_of
 from sheetpress.operators.sheets import record_cells, sheet_records
 from sheetpress.sources.tables import Tables
 from sheetpress.vocabulary import LANGUAGES, MODES, NAME, NIF
 
 ARRIVAL = ("arrived_at", "sheet_id", "col_no")
 IDENTITY = (NIF, NAME, LANGUAGES)
+_OF_SHEET = ("arrived_at", "survey_year", "mode")
 
 Keep = Iterable[str] | Column
 
 
 def archive_records(tables: Tables, keep: Keep = (), typed: bool = False) -> DataFrame:
     """What the archived cells alone say of each respondent: territory, identity and answers."""
-    cells = tables["sheet_cells"]
-    headings = cells.groupBy(*RESPONDENT, "heading").agg(F.min("row_no").alias("heading_row"))
-    entries = _entries(_named(cells, keep), tables, keep, typed).select(*RESPONDENT, "entry")
-    return _assemble(headings.unionByName(entries, allowMissingColumns=True))
+    return _from_archive(_headings(tables).withColumn("origin", _origin()), tables, keep, typed)
 
 
 def archive_respondents(tables: Tables, keep: Keep = (), typed: bool = False) -> DataFrame:
     """Every archived respondent, with the ``rejection`` that denies it a report, if any."""
-    sheets = tables["landed_sheets"].withColumnRenamed("landed_at", "arrived_at")
-    return _judged(archive_records(tables, keep, typed), sheets, tables["territories"])
+    # The list of sheets grows too large to broadcast, so it meets the narrow headings rather than whole records.
+    sheets = tables["landed_sheets"].withColumns({"arrived_at": F.col("landed_at"), "mode": _sheet_mode()})
+    headings = _headings(tables).join(sheets, "sheet_id", "left").withColumn("origin", _origin(*_OF_SHEET))
+    return _judged(_from_archive(headings, tables, keep, typed), tables)
 
 
 def inbox_respondents(tables: Tables, keep: Keep = (), typed: bool = False, year: int | None = None) -> DataFrame:
     """Every respondent of a readable inbox sheet, with the ``rejection`` that denies it a report, if any."""
-    uploads, is_header = tables["inbox_files"], F.col("row_no") == 0
-    records = _named(sheet_records(uploads), keep, also=is_header)
-    cells = record_cells(records).withColumns({
+    is_header = F.col("row_no") == 0
+    records = _named(sheet_records(tables["inbox_files"], "uploaded_at"), keep, also=is_header).withColumns({
         "sheet_id": F.col("file_id"),
-        "heading_row": F.col("row_no"),
+        "arrived_at": F.col("uploaded_at"),
+        "survey_year": F.lit(year).cast("int"),
         "property": F.when(~is_header, F.col("property")),
     })
-    sheets = uploads.withColumnsRenamed({"file_id": "sheet_id", "uploaded_at": "arrived_at"})
-    sheets = sheets.withColumn("survey_year", F.lit(year).cast("int"))
-    return _judged(_assemble(_entries(cells, tables, keep, typed)), sheets, tables["territories"])
+    cells = record_cells(records).withColumn("origin", F.when(is_header, _origin(*_OF_SHEET)))
+    return _judged(_assemble(_entries(cells, tables, keep, typed, also=is_header)), tables)
 
 
 def valid(respondents: DataFrame) -> DataFrame:
+    """Those with a known mode and territory, a usable tax id and a language."""
     return respondents.where(F.col("rejection").isNull()).drop("rejection", "known_territory")
 
 
@@ -78,14 +72,30 @@ def valid_respondents(tables: Tables, keep: Keep = (), typed: bool = False) -> D
     return valid(archive_respondents(tables, keep, typed))
 
 
-def standing_respondents(tables: Tables, keep: Keep = (), typed: bool = False) -> DataFrame:
-    """Per year and tax id, the last valid archived respondent: it replaces those sent before."""
-    return one_per_key(valid_respondents(tables, keep, typed), ["survey_year", "nif"])
+def standing_respondents(tables: Tables, keep: Keep = (), typed: bool = False, **values: Column) -> DataFrame:
+    """Per year and tax id, the last valid archived respondent: it replaces those sent before.
 
+    Rows have ids, ``territory``, ``mode`` and the named ``values``. Those are worked out from the full
+    respondent row before this second shuffle, which therefore carries no more than the caller needs.
+    """
+    named = (value.alias(name) for name, value in values.items())
+    rows = valid_respondents(tables, keep, typed).select("survey_year", "nif", *ARRIVAL, "territory", "mode", *named)
+    return one_per_key(rows, ["survey_year", "nif"])
 
-def one_per_key(
-    rows: DataFrame, key: list[str], order: Iterable[Column | str] = ARRIVAL, last: bool = True
-) -> DataFrame:
+
+def with_answers(rows: DataFrame, tables: Tables, keep: Keep, typed: bool = False) -> DataFrame:
+    """Fetch the archived ``answers`` of chosen respondents. ``rows`` is read twice, so it should be stored."""
+    cells = cells_near(_named(tables["sheet_cells"], keep), rows, RESPONDENT)
+    return rows.join(_entries(cells, tables, keep, typed).groupBy(*RESPONDENT).agg(answers_map()), list(RESPONDENT))
+
+
+def only_sheets(tables: Tables, condition: Column) -> Tables:
+    """The archive with only those sheets landed that meet a condition on ``landed_sheets`` and their ``mode``."""
+    sheets = tables["landed_sheets"].withColumn("mode", _sheet_mode()).where(condition)
+    return tables.replacing(landed_sheets=sheets, sheet_cells=cells_near(tables["sheet_cells"], sheets, ["sheet_id"]))
+
+
+def one_per_key(rows: DataFrame, key: list[str], order: Iterable[str] = ARRIVAL, last: bool = True) -> DataFrame:
     """The last (or first) row of each key. Every task passes on one row per key, however hot the key is."""
     others = F.struct(*(column for column in rows.columns if column not in key))
     chosen = (F.max_by if last else F.min_by)(others, F.struct(*order))
@@ -93,39 +103,65 @@ def one_per_key(
 
 
 def with_known_territory(records: DataFrame, territories: DataFrame) -> DataFrame:
+    """Add ``known_territory``: the code is in the territory list, in exactly that case."""
     codes = territories.select(F.col("code").alias("territory"), F.lit(True).alias("known_territory")).distinct()
     return records.join(codes, "territory", "left").fillna({"known_territory": False})
 
 
 def _named(rows: DataFrame, keep: Keep, also: Column | bool = False) -> DataFrame:
+    """Apply ``keep`` to raw rows, if it is a list of properties."""
     return rows if isinstance(keep, Column) else rows.where(names_one_of([*IDENTITY, *keep]) | also)
 
 
-def _entries(cells: DataFrame, tables: Tables, keep: Keep, typed: bool) -> DataFrame:
+def _entries(cells: DataFrame, tables: Tables, keep: Keep, typed: bool, also: Column | bool = False) -> DataFrame:
+    """Add each cell's ``entry``, and apply ``keep`` if it is a condition."""
     cells = cleaned(cells)
     if typed:
         cells = with_typed_values(cells, tables["property_registry"])
-    entry = answer_entry(TYPED_VALUES if typed else ["answer"])
     if isinstance(keep, Column):
-        entry = F.when(keep | F.col("property").isin(*IDENTITY), entry)
-    return cells.withColumn("entry", entry)
+        cells = cells.where(keep | F.col("property").isin(*IDENTITY) | also)
+    return cells.withColumn("entry", answer_entry(TYPED_VALUES if typed else ["answer"]))
+
+
+def _headings(tables: Tables) -> DataFrame:
+    return tables["sheet_cells"].groupBy(*RESPONDENT, "heading").agg(F.min("row_no").alias("row_no"))
+
+
+def _from_archive(headings: DataFrame, tables: Tables, keep: Keep, typed: bool) -> DataFrame:
+    entries = _entries(_named(tables["sheet_cells"], keep), tables, keep, typed).select(*RESPONDENT, "entry")
+    return _assemble(headings.select(*RESPONDENT, "origin").unionByName(entries, allowMissingColumns=True))
 
 
 def _assemble(rows: DataFrame) -> DataFrame:
-    useful = rows.where(F.col("entry").isNotNull() | F.col("heading_row").isNotNull())
-    territory = territory_code(F.min_by("heading", "heading_row")).alias("territory")
-    return useful.groupBy(*RESPONDENT).agg(territory, answers_map()).withColumns(
-        {"nif": answer(NIF), "name": answer(NAME), "languages": language_list(answer(LANGUAGES))}
-    )
+    """Gather each respondent's entries, and take the ``origin`` of its topmost cell."""
+    records = rows.groupBy(*RESPONDENT).agg(F.min("origin").alias("origin"), answers_map())
+    return records.select(*RESPONDENT, "origin.*", "answers", *_identity_columns()).drop("row_no")
+
+
+def _judged(records: DataFrame, tables: Tables) -> DataFrame:
+    return with_known_territory(records, tables["territories"]).withColumn("rejection", _rejection())
+
+
+@cache
+def _origin(*of_sheet: str) -> Column:
+    return F.struct("row_no", territory_code(F.col("heading")).alias("territory"), *of_sheet)
+
+
+@cache
+def _sheet_mode() -> Column:
+    return mode_from_name(F.col("file_name")).alias("mode")
+
+
+@cache
+def _identity_columns() -> tuple[Column, ...]:
+    return answer(NIF).alias("nif"), answer(NAME).alias("name"), language_list(answer(LANGUAGES)).alias("languages")
 
 
-def _judged(records: DataFrame, sheets: DataFrame, territories: DataFrame) -> DataFrame:
-    sheets = sheets.select("sheet_id", "arrived_at", "survey_year", mode_from_name(F.col("file_name")).alias("mode"))
-    rejection = (
+@cache
+def _rejection() -> Column:
+    return (
         F.when(~or_blank(F.col("mode")).isin(*MODES), "bad_mode")
         .when(~F.col("known_territory"), "unknown_territory")
         .when(or_blank(file_stem(F.col("nif"))) == "", "no_nif")
         .when(F.size("languages") == 0, "no_language")
     )
-    placed = with_known_territory(records.join(sheets, "sheet_id", "left"), territories)
-    return placed.withColumn("rejection", rejection)

@@ -36,7 +36,8 @@ def tiles(members: DataFrame, size: int = TILE_SIZE) -> DataFrame:
         placed = placed.withColumn(f"{side}_block", F.explode(_blocks(side)))
     tile = ["bucket", "typed_block", "candidate_block"]
     grouped = placed.repartition(task_count(members.sparkSession), *tile).groupBy(*tile)
-    return grouped.agg(*(F.sort_array(F.collect_list(side)).alias(side) for side in _SIDES)).select(*_SIDES)
+    filled = grouped.agg(*(F.sort_array(F.collect_list(side)).alias(side) for side in _SIDES))
+    return filled.where("size(typed) > 0 AND size(candidate) > 0").select(*_SIDES)
 
 
 def score_tiles(tiled: DataFrame, floor: int = 0, limit: int | None = None) -> DataFrame:

@@ -1,12 +1,15 @@
 """From uploaded CSV text to records and cells. Each sheet is split where it is read, without a shuffle."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetpress.functions.answers import property_name, territory_code
 from sheetpress.functions.csv_text import field_at, field_count, quotes_closed, split_fields, split_records
+from sheetpress.functions.expressions import fields_once, let
 from sheetpress.functions.paths import is_sheet, mode_from_name
-from sheetpress.functions.text import let, present
+from sheetpress.functions.text import present
 from sheetpress.vocabulary import MODES
 
 PROPERTY_FIELD = 1
@@ -14,23 +17,18 @@ FIRST_RESPONDENT_FIELD = 4
 
 
 def split_sheets(uploads: DataFrame) -> DataFrame:
-    """Add each upload's ``mode``, raw ``records``, header ``width`` and the ``problem`` that makes it unreadable.
+    """Add each upload's ``mode``, raw ``records``, respondents' ``headings`` and what ``problem`` makes it unreadable.
 
     All four are null for uploads that are no sheets.
     """
-    sheet = is_sheet(F.col("file_name"))
-    outline = F.when(sheet, let(split_records(F.col("file_text")), _outline))
-    # Through a generator, because Catalyst would copy a plain projection into every filter on its columns.
-    return uploads.select(
-        "*", F.when(sheet, mode_from_name(F.col("file_name"))).alias("mode"), F.inline(F.array(outline))
-    )
+    return uploads.select("*", fields_once(_outline()))
 
 
-def sheet_records(uploads: DataFrame) -> DataFrame:
-    """One row per ``record`` of every readable sheet, with its ``row_no`` and its ``property`` as typed."""
+def sheet_records(uploads: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``record`` of every readable sheet: its ``row_no``, its ``property`` as typed and any ``columns``."""
     readable = split_sheets(uploads).where(F.col("problem").isNull())
-    sheets = readable.select("file_id", "mode", "records", F.get("records", 0).alias("header"))
-    records = sheets.select("file_id", "mode", "header", F.posexplode("records").alias("row_no", "record"))
+    numbered = F.posexplode("records").alias("row_no", "record")
+    records = readable.select("file_id", *columns, "mode", "headings", numbered)
     return records.withColumn("property", field_at(F.col("record"), PROPERTY_FIELD))
 
 
@@ -41,14 +39,10 @@ def respondent_fields(record: Column) -> Column:
 
 def record_cells(records: DataFrame) -> DataFrame:
     """One row per record and respondent, shaped like ``sheet_cells``. Short records give null cells."""
-    columns = F.zip_with(
-        respondent_fields(F.col("header")),
-        respondent_fields(F.col("record")),
-        lambda heading, cell: F.struct(heading.alias("heading"), cell.alias("cell")),
-    )
-    cells = records.select("file_id", "mode", "row_no", "property", F.posexplode(columns).alias("at", "column"))
-    col_no = (F.col("at") + FIRST_RESPONDENT_FIELD).alias("col_no")
-    return cells.select("file_id", col_no, "row_no", "mode", "column.heading", "property", "column.cell")
+    columns = F.arrays_zip(F.col("headings").alias("heading"), respondent_fields(F.col("record")).alias("cell"))
+    others = records.drop("headings", "record").columns
+    cells = records.select(*others, F.posexplode(columns).alias("at", "column"))
+    return cells.select(*others, (F.col("at") + FIRST_RESPONDENT_FIELD).alias("col_no"), "column.*")
 
 
 def unpivot_sheets(uploads: DataFrame) -> DataFrame:
@@ -80,14 +74,20 @@ def unregistered_rows(uploads: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def _outline(records: Column) -> Column:
-    def with_width(width: Column) -> Column:
+@cache
+def _outline() -> Column:
+    def describe(records: Column, headings: Column) -> Column:
+        width = F.size(headings) + FIRST_RESPONDENT_FIELD
         problem = (
             F.when(records.isNull(), "no_text")
             .when(~quotes_closed(F.try_element_at(records, F.lit(-1))), "unclosed_quote")
-            .when(width.isNull() | (width <= FIRST_RESPONDENT_FIELD), "short_header")
+            .when(F.get(headings, 0).isNull(), "short_header")
             .when(F.exists(records, lambda record: field_count(record) > width), "long_record")
         )
-        return F.struct(records.alias("records"), width.alias("width"), problem.alias("problem"))
+        mode = mode_from_name(F.col("file_name")).alias("mode")
+        return F.struct(mode, records.alias("records"), headings.alias("headings"), problem.alias("problem"))
+
+    def with_headings(records: Column) -> Column:
+        return let(respondent_fields(F.get(records, 0)), lambda headings: describe(records, headings))
 
-    return let(field_count(F.get(records, 0)), with_width)
+    return F.when(is_sheet(F.col("file_name")), let(split_records(F.col("file_text")), with_headings))

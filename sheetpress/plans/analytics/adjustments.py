@@ -18,11 +18,10 @@ RAKING_PASSES = 20
 
 def income_outlier_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag incomes that are implausible for the headcount, such as unit slips and misread decimal points."""
-    standing = standing_respondents(Tables(spark, data_dir), [INCOME, WORKERS], typed=True)
     income, workers = number(INCOME), number(WORKERS)
-    ratios = standing.where((income > 0) & workers.isNotNull()).select(
-        *RESPONDENT, "survey_year", "mode", F.ln(income / F.greatest(workers, F.lit(1.0))).alias("log_ratio")
-    )
+    log_ratio = F.when((income > 0) & workers.isNotNull(), F.ln(income / F.greatest(workers, F.lit(1.0))))
+    standing = standing_respondents(Tables(spark, data_dir), [INCOME, WORKERS], typed=True, log_ratio=log_ratio)
+    ratios = standing.select(*RESPONDENT, "survey_year", "mode", "log_ratio").dropna(subset="log_ratio")
     return sigma_clip(ratios, ["survey_year", "mode"], "log_ratio")
 
 
@@ -32,9 +31,10 @@ def survey_weight_raking(spark: SparkSession, data_dir: str) -> DataFrame:
     Respondents with the same three categories share a weight. So Spark counts them first, and the iteration
     runs per year on a table of at most ten rows per territory.
     """
-    standing = standing_respondents(Tables(spark, data_dir), [WORKERS], typed=True)
+    band = size_band(number(WORKERS))
+    standing = standing_respondents(Tables(spark, data_dir), [WORKERS], typed=True, size_band=band)
     cell = ["survey_year", *RAKING_DIMENSIONS]
-    respondents = checkpointed(standing.withColumn("size_band", size_band(number(WORKERS))).select(*RESPONDENT, *cell))
+    respondents = checkpointed(standing.select(*RESPONDENT, *cell))
     cells = respondents.groupBy(*cell).count().withColumns(
         {f"pooled_{name}": F.sum("count").over(Window.partitionBy(name)) for name in RAKING_DIMENSIONS}
     )

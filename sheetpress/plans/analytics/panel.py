@@ -19,11 +19,10 @@ _MOVEMENTS = ("newcomers", "continuing", "returned", "lapsed")
 
 def panel_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income growth per year and territory among those who had a positive income in two years running."""
-    standing = standing_respondents(Tables(spark, data_dir), [INCOME], typed=True)
+    standing = standing_respondents(Tables(spark, data_dir), [INCOME], typed=True, after=number(INCOME))
     year, before, after = F.col("survey_year"), F.col("before"), F.col("after")
     years = Window.partitionBy("nif").orderBy(year)
-    incomes = standing.select("nif", year, "territory", number(INCOME).alias("after"))
-    pairs = incomes.withColumn("before", F.when(F.lag(year).over(years) == year - 1, F.lag(after).over(years)))
+    pairs = standing.withColumn("before", F.when(F.lag(year).over(years) == year - 1, F.lag(after).over(years)))
 
     group = ["survey_year", "territory"]
     tallies = pairs.where((before > 0) & (after > 0)).groupBy(*group, (after / before).alias("ratio")).agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetpress.operators.answers import each_answer
+from sheetpress.functions.answers import answer_values
 from sheetpress.operators.respondents import standing_respondents, valid_respondents
 from sheetpress.sources.store import save_table
 from sheetpress.sources.tables import Tables
@@ -38,9 +38,10 @@ def approx_distinct_respondents(spark: SparkSession, data_dir: str, output: str
 
 def approx_indicator_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of every numeric indicator per year and mode, as yardsticks for reports."""
-    standing = standing_respondents(Tables(spark, data_dir), F.col("kind").isin(*NUMERIC_KINDS), typed=True)
-    numbers = each_answer(standing, "survey_year", "mode").dropna(subset="number")
-    spreads = numbers.groupBy("survey_year", "mode", "property").agg(
+    keep = F.col("kind").isin(*NUMERIC_KINDS)
+    standing = standing_respondents(Tables(spark, data_dir), keep, typed=True, numbers=answer_values("number"))
+    numbers = standing.select("survey_year", "mode", F.explode("numbers").alias("property", "number"))
+    spreads = numbers.dropna(subset="number").groupBy("survey_year", "mode", "property").agg(
         F.count("*").alias("numbers"),
         F.percentile_approx("number", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
     )

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheetpress.functions.answers import flag, number, reason_code, size_band
+from sheetpress.functions.answers import answer_values, number, reason_code, size_band
 from sheetpress.functions.text import or_blank
-from sheetpress.operators.answers import RESPONDENT, each_answer
+from sheetpress.operators.answers import RESPONDENT
 from sheetpress.operators.lookups import shown_properties
 from sheetpress.operators.respondents import standing_respondents
 from sheetpress.operators.skew import exact_median, with_ranks
@@ -20,10 +20,10 @@ BENCHMARKED = (INCOME, WORKERS, "ind20d", PAY_GAP, SALARY_RATIO, "ind254", "ind2
 def territory_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Respondents, workers, income and expenses by year, territory and mode, with subtotals."""
     sums = {"workers": WORKERS, "income": INCOME, "expenses": EXPENSES}
-    standing = standing_respondents(Tables(spark, data_dir), sums.values(), typed=True)
+    figures = {name: number(prop) for name, prop in sums.items()}
+    standing = standing_respondents(Tables(spark, data_dir), sums.values(), typed=True, **figures)
     keys = ["survey_year", "territory", "mode"]
-    figures = standing.select(*keys, *(number(prop).alias(name) for name, prop in sums.items()))
-    totals = figures.groupingSets([keys, keys[:2], keys[:1]], *keys).agg(
+    totals = standing.groupingSets([keys, keys[:2], keys[:1]], *keys).agg(
         F.count("*").alias("respondents"),
         F.count("income").alias("with_income"),
         *(F.sum(name).alias(name) for name in sums),
@@ -37,8 +37,8 @@ def practice_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     is_practice, adopted = F.col("kind") == "boolean", F.col("adopted")
     practices = shown_properties(tables["property_registry"].where(is_practice)).select("mode", "property")
-    answers = standing_respondents(tables, is_practice, typed=True).join(practices, "mode")
-    answers = answers.withColumn("adopted", flag(F.col("property")))
+    answers = standing_respondents(tables, is_practice, typed=True, flags=answer_values("flag")).join(practices, "mode")
+    answers = answers.withColumn("adopted", F.col("flags")[F.col("property")])
     counts = answers.groupBy("survey_year", "territory", "mode", "property").agg(
         F.count_if(adopted).alias("yes_count"),
         F.count_if(~adopted).alias("no_count"),
@@ -54,15 +54,14 @@ def practice_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pay_gap_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gender pay gap by year and size of organisation, and how often it cannot be calculated."""
-    standing = standing_respondents(Tables(spark, data_dir), [WORKERS, PAY_GAP], typed=True)
-    workers, gap, group = number(WORKERS), F.col("gap"), ["survey_year", "size_band"]
-    banded = standing.where(F.col("mode") == ORGANISATIONS).withColumns(
-        {"size_band": size_band(workers), "gap": number(PAY_GAP)}
-    )
+    figures = {"workers": number(WORKERS), "gap": number(PAY_GAP), "code": reason_code(PAY_GAP)}
+    standing = standing_respondents(Tables(spark, data_dir), [WORKERS, PAY_GAP], typed=True, **figures)
+    workers, gap, group = F.col("workers"), F.col("gap"), ["survey_year", "size_band"]
+    banded = standing.where(F.col("mode") == ORGANISATIONS).withColumn("size_band", size_band(workers))
     tallies = banded.groupBy(*group, "gap").agg(
         F.count("*").alias("organisations"),
         F.count(gap).alias("tally"),
-        F.count(reason_code(PAY_GAP)).alias("coded"),
+        F.count("code").alias("coded"),
         F.sum(F.when(gap.isNotNull() & (workers > 0), workers)).alias("workers"),
     )
     return with_ranks(tallies, group, "gap").groupBy(*group).agg(
@@ -76,10 +75,10 @@ def pay_gap_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each respondent's key figures among those of the same year, territory and mode; ties share a percentile."""
-    standing = standing_respondents(Tables(spark, data_dir), BENCHMARKED, typed=True)
+    standing = standing_respondents(Tables(spark, data_dir), BENCHMARKED, typed=True, numbers=answer_values("number"))
     peers = ["survey_year", "territory", "mode", "property"]
-    figures = each_answer(standing, *RESPONDENT, *peers[:-1]).where(F.col("property").isin(*BENCHMARKED))
-    figures = checkpointed(figures.select(*RESPONDENT, *peers, "number").dropna(subset="number"))
+    figures = standing.select(*RESPONDENT, *peers[:-1], F.explode("numbers").alias("property", "number"))
+    figures = checkpointed(figures.where(F.col("property").isin(*BENCHMARKED)).dropna(subset="number"))
 
     ranks = with_ranks(figures.groupBy(*peers, "number").agg(F.count("*").alias("tally")), peers, "number")
     medians = ranks.groupBy(*peers).agg(exact_median("number").alias("peer_median"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetpress.functions.answers import answer_texts
+from sheetpress.functions.answers import answer_values
 from sheetpress.functions.paths import is_sheet, page_path
 from sheetpress.operators.answers import RESPONDENT, last_typed_answers
 from sheetpress.operators.lookups import with_territory_attributes
@@ -65,7 +65,7 @@ def store_records(tables: Tables, output: str) -> DataFrame:
         *TERRITORY_ATTRIBUTES,
         F.size("answers").cast("long").alias("properties"),
         F.size(F.array_compact(F.map_values("answers")["answer"])).cast("long").alias("answered"),
-        answer_texts().alias("answers"),
+        answer_values().alias("answers"),
     )
     rejects = with_known_territory(archive_records(tables), territories).where("NOT known_territory")
     rejects = rejects.select(*RESPONDENT, F.lit("unknown_territory").alias("reason"), "territory", "nif", "name")

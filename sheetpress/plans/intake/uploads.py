@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sheetpress.functions.paths import is_sheet
 from sheetpress.functions.text import or_blank
 from sheetpress.operators.respondents import inbox_respondents, rejected
-from sheetpress.operators.sheets import FIRST_RESPONDENT_FIELD, split_sheets, unregistered_rows
+from sheetpress.operators.sheets import split_sheets, unregistered_rows
 from sheetpress.operators.skew import in_order, salted_join
 from sheetpress.operators.timeline import with_next_run
 from sheetpress.sources.store import save_table
@@ -29,7 +29,7 @@ def inbox_triage(spark: SparkSession, data_dir: str) -> DataFrame:
         status.alias("status"),
         "mode",
         F.when(readable, F.array_size("records") - 1).cast("long").alias("records"),
-        F.when(readable, F.col("width") - FIRST_RESPONDENT_FIELD).cast("long").alias("respondents"),
+        F.when(readable, F.array_size("headings")).cast("long").alias("respondents"),
         F.octet_length("file_text").cast("long").alias("size_bytes"),
     )
 
@@ -65,7 +65,8 @@ def repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     sheets = checkpointed(sheets.withColumn("digest", F.sha2("file_text", 256)).drop("file_text"))
     arrival = ["uploaded_at", "file_id"]
     originals = sheets.groupBy("digest").agg(F.min_by("file_id", F.struct(*arrival)).alias("original_id"))
-    versions = in_order(salted_join(sheets, originals, "digest", ["file_id"]), ["file_name"], arrival, carry=["file_id"])
+    traced = salted_join(sheets, originals, "digest", spread_by=["file_id"])
+    versions = in_order(traced, ["file_name"], arrival, carry=["file_id"])
 
     is_copy = F.col("original_id") != F.col("file_id")
     return versions.where(is_copy | (F.col("position") > 1)).select(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetpress.functions.answers import flag, is_indicator, number
-from sheetpress.functions.text import constant
+from sheetpress.functions.expressions import constant
 from sheetpress.operators.answers import RESPONDENT
 from sheetpress.operators.respondents import standing_respondents
 from sheetpress.sources.tables import Tables
@@ -41,12 +41,11 @@ def indicator_names(tables: Tables, kinds: Sequence[str], without: str) -> list[
 def number_features(properties: list[str]) -> Column:
     """Two features per property: whether it has a number, and the number on a signed logarithmic scale."""
 
-    def pair(prop: Column) -> Column:
-        value = number(prop)
+    def pair(value: Column) -> Column:
         size = F.coalesce(F.signum(value) * F.log1p(F.abs(value)), F.lit(0.0))
         return F.array(value.isNotNull().cast("double"), size)
 
-    return F.flatten(F.transform(constant(properties, "array<string>"), pair))
+    return F.flatten(F.transform(F.transform(constant(properties, "array<string>"), number), pair))
 
 
 def flag_features(properties: list[str]) -> Column:
@@ -68,8 +67,8 @@ def respondent_features(tables: Tables, without: str) -> Column:
 
 def split_by_year(tables: Tables, target: Column, features: Column) -> YearSplit:
     """Hold the latest year of the standing respondents out from training."""
-    standing = standing_respondents(tables, is_indicator(), typed=True)
-    rows = checkpointed(standing.select(*RESPONDENT, "survey_year", target.alias("target"), features.alias("features")))
+    standing = standing_respondents(tables, is_indicator(), typed=True, target=target, features=features)
+    rows = checkpointed(standing.select(*RESPONDENT, "survey_year", "target", "features"))
     is_latest = F.col("survey_year") == rows.agg(F.max("survey_year")).first()[0]
     rows = rows.withColumn("features", array_to_vector("features"))
     return YearSplit(rows.where(~is_latest), rows.where(is_latest))

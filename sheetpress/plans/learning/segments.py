@@ -27,8 +27,8 @@ def practice_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     shown = shown_properties(tables["property_registry"])
     practices = feature_names(shown.where((F.col("mode") == ORGANISATIONS) & (F.col("kind") == "boolean")), "property")
-    standing = standing_respondents(tables, practices, typed=True).where(F.col("mode") == ORGANISATIONS)
-    members = checkpointed(standing.select(*RESPONDENT, flag_features(practices).alias("profile")))
+    standing = standing_respondents(tables, practices, typed=True, profile=flag_features(practices))
+    members = checkpointed(standing.where(F.col("mode") == ORGANISATIONS).select(*RESPONDENT, "profile"))
 
     profiles = members.groupBy("profile").count().repartition(_TRAINING_PARTITIONS, F.xxhash64("profile"))
     profiles = _with_segment(checkpointed(profiles.sortWithinPartitions("profile")))
@@ -60,6 +60,7 @@ def _with_segment(profiles: DataFrame) -> DataFrame:
     if profiles.count() < 2:
         return profiles.withColumn("segment", F.lit(0))
     kmeans = KMeans(k=SEGMENTS, seed=42, tol=0.01, featuresCol="profile", weightCol="count", predictionCol="segment")
-    model = kmeans.fit(profiles)
+    # The block solver fails when there are too few profiles to start all five segments.
+    model = kmeans.setSolver("row").fit(profiles)
     empty = [segment for segment, size in enumerate(model.summary.clusterSizes) if size == 0]
     return fill_empty_segments(model.transform(profiles), empty)

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetpress.functions.answers import answer_texts, is_indicator, is_unparsed
+from sheetpress.functions.answers import answer_values, is_indicator, is_unparsed
 from sheetpress.functions.text import trimmed
-from sheetpress.operators.answers import RESPONDENT, cleaned, each_answer, mark_repeats, with_typed_values
-from sheetpress.operators.respondents import ARRIVAL, archive_records, valid_respondents
+from sheetpress.operators.answers import RESPONDENT, cleaned, each_answer, with_typed_values
+from sheetpress.operators.pruning import mark_repeats
+from sheetpress.operators.respondents import ARRIVAL, valid_respondents, with_answers
 from sheetpress.operators.skew import in_order
 from sheetpress.sources.tables import Tables
 from sheetpress.vocabulary import AMOUNT_KINDS
@@ -76,10 +77,7 @@ def resubmission_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     submissions = valid_respondents(tables).select("survey_year", "nif", *ARRIVAL)
     versions = in_order(submissions, ["survey_year", "nif"], ARRIVAL, carry=RESPONDENT)
     versions = checkpointed(versions.where("position_total > 1"))
-
-    cells = tables["sheet_cells"].join(versions, list(RESPONDENT), "left_semi")
-    records = archive_records(tables.replacing(sheet_cells=cells), keep=F.lit(True))
-    filled = versions.join(records.select(*RESPONDENT, answer_texts().alias("texts")), list(RESPONDENT))
+    filled = with_answers(versions, tables, keep=F.lit(True)).withColumn("texts", answer_values())
 
     # A submission is the old side of the next comparison and the new side of its own.
     compared_in = F.array("following", F.when(F.col("position") > 1, F.struct(*RESPONDENT)))

@@ -45,11 +45,9 @@ def share_sum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = (INCOME_SHARES, GENDER_SHARES[ORGANISATIONS], GENDER_SHARES[SELF_EMPLOYED])
     income, of_organisation, of_person = (F.array_compact(F.array(*map(number, group))) for group in groups)
     gender = F.when(F.col("mode") == ORGANISATIONS, of_organisation).otherwise(of_person)
-    standing = standing_respondents(Tables(spark, data_dir), [prop for group in groups for prop in group], typed=True)
-    rows = standing.select(
-        *RESPONDENT,
-        F.stack(F.lit(2), F.lit("income"), income, F.lit("gender"), gender).alias("share_group", "shares"),
-    )
+    keep = [prop for group in groups for prop in group]
+    standing = standing_respondents(Tables(spark, data_dir), keep, typed=True, income=income, gender=gender)
+    rows = standing.unpivot(list(RESPONDENT), ["income", "gender"], "share_group", "shares")
     total = F.aggregate("shares", F.lit(0.0), lambda so_far, share: so_far + share)
     impossible = (F.array_min("shares") < 0) | (F.array_max("shares") > 100)
     issue = F.when(impossible, "out_of_range").when(~total.between(99, 101), "bad_total")
@@ -61,12 +59,12 @@ def share_sum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def translation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The absent translations that leave blanks on reports, with how many pages and territories they affect."""
     tables = Tables(spark, data_dir)
-    standing = standing_respondents(tables, F.col("takes_notes") | (F.col("property") == ASSESSMENT), typed=True)
+    keep = F.col("takes_notes") | (F.col("property") == ASSESSMENT)
     codes = F.when(F.col("mode") == ORGANISATIONS, code_notes()["note_key"]).otherwise(F.array())
     own_keys = F.sort_array(F.array_union(F.array(title_key(answer(ASSESSMENT))), codes))
+    standing = standing_respondents(tables, keep, typed=True, own_keys=own_keys, languages=F.col("languages"))
     # Pages that need the same keys are counted together before their many shared labels are spelt out.
-    pages = standing.select("territory", "mode", own_keys.alias("own_keys"), F.explode("languages").alias("lang"))
-    alike = pages.groupBy("territory", "mode", "lang", "own_keys").count()
+    alike = standing.withColumn("lang", F.explode("languages")).groupBy("territory", "mode", "lang", "own_keys").count()
 
     shown = shown_properties(tables["property_registry"])
     labels = shown.groupBy("mode").agg(F.collect_set("label_key").alias("labels"))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from sheetpress.functions import display
 from sheetpress.functions.answers import answer, number
+from sheetpress.functions.expressions import constant
 from sheetpress.functions.numbers import magnitude_scale
 from sheetpress.functions.report_fields import compact, income_shares, shown_notes, shown_value
-from sheetpress.functions.text import constant
 from sheetpress.operators.lookups import with_territory_attributes
 from sheetpress.operators.pages import PAGE, archive_pages
 from sheetpress.report_design import HEADCOUNT_NOTE_KEYS, Style, fields_of

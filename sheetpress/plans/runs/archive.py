@@ -4,7 +4,7 @@ Each returns the pages that it dealt with. Pages whose path cannot be written ar
 ``set_aside`` of the output folder.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetpress.functions.answers import number
@@ -13,7 +13,7 @@ from sheetpress.operators.answers import RESPONDENT
 from sheetpress.operators.matching import resolve_requests, review_list, sheet_candidates
 from sheetpress.operators.pages import Selection, page_claims, winning_claims, without_listed
 from sheetpress.operators.rendering import REPORT_PROPERTIES, render_reports, unwritable_pages, write_page_files
-from sheetpress.operators.respondents import archive_records, one_per_key, valid_respondents
+from sheetpress.operators.respondents import one_per_key, valid_respondents, with_answers
 from sheetpress.sources.files import without_existing
 from sheetpress.sources.store import save_table
 from sheetpress.sources.tables import Tables
@@ -30,8 +30,7 @@ def missing_report_run(spark: SparkSession, data_dir: str, output: str | None =
     """
     tables, output = Tables(spark, data_dir), output or fresh_folder(spark, "pages")
     unlisted = without_listed(winning_claims(_claims(tables), regenerate=False), tables["output_files"])
-    path = F.col("page_path")
-    pages = _publish(tables, without_existing(unlisted, output, F.when(is_writable(path), path)), output)
+    pages = _publish(tables, _not_on_disk(unlisted, output), output)
     return pages.select("page_path", "territory", "lang", "mode", *RESPONDENT, "nif", "name", "income")
 
 
@@ -54,7 +53,7 @@ def serve_requests(tables: Tables, requests: DataFrame, output: str) -> DataFram
     """Find each request's name in its sheet and make the pages of everyone there who has that name.
 
     A page is ``written`` if the request regenerates or the listing lacks it, and ``to_export`` if it carries
-    the tax id that the name resolved to. Where requests write the same file, the latest has the last word.
+    the tax id that the name resolved to. Only a regenerating request replaces a file, and of several the latest.
     Unresolved requests go to the stored table ``review`` with the names on offer.
     """
     resolutions, namesakes = run_together(
@@ -62,18 +61,20 @@ def serve_requests(tables: Tables, requests: DataFrame, output: str) -> DataFram
         lambda: checkpointed(resolve_requests(requests.dropDuplicates(["request_id"]), sheet_candidates(tables))),
         lambda: checkpointed(_claims_by_name(tables)),
     )
-    regenerate = F.coalesce("regenerate", F.lit(False))
+    regenerate = F.col("regenerate")
     served = checkpointed(
         resolutions.withColumnRenamed("nif", "resolved_nif")
+        .fillna({"regenerate": False})
         .join(namesakes, ["sheet_id", "name"])
         .withColumns({
             "claim": F.when(regenerate, F.col("last_claim")).otherwise(F.col("first_claim")),
             "written": regenerate | F.col("listed").isNull(),
         })
         .withColumn("to_export", F.col("claim.nif").eqNullSafe(F.col("resolved_nif")))
-        .select("request_id", "requested_at", "page_path", "sheet_id", "name", "claim.*", "written", "to_export")
+        .select(*requests.columns, "page_path", "name", "claim.*", "written", "to_export")
     )
-    _publish(tables, one_per_key(served.where("written"), ["page_path"], ["requested_at", "request_id"]), output)
+    to_write = one_per_key(served.where("written"), ["page_path"], ["regenerate", "requested_at", "request_id"])
+    _publish(tables, _not_on_disk(to_write, output, unless=F.col("regenerate")), output)
     save_table(review_list(resolutions), output, "review")
     return served.select("request_id", "page_path", "lang", "col_no", "nif", "name", "written", "to_export")
 
@@ -92,13 +93,16 @@ def _claims_by_name(tables: Tables) -> DataFrame:
     return claims.join(listed.where(F.col("page_path").startswith("html/")).distinct(), "page_path", "left")
 
 
+def _not_on_disk(pages: DataFrame, output: str, unless: Column | bool = False) -> DataFrame:
+    path = F.col("page_path")
+    return without_existing(pages, output, F.when(is_writable(path) & ~F.lit(unless), path))
+
+
 def _publish(tables: Tables, pages: DataFrame, output: str) -> DataFrame:
     """Fix the choice of pages, then fetch the full answers of just their respondents, render and write."""
     pages = checkpointed(pages)
-    cells = tables["sheet_cells"].join(pages, list(RESPONDENT), "left_semi")
-    records = archive_records(tables.replacing(sheet_cells=cells), REPORT_PROPERTIES, typed=True)
-    filled = pages.select("page_path", *RESPONDENT, "territory", "lang", "mode", "survey_year", "name")
-    filled = filled.join(records.select(*RESPONDENT, "answers"), list(RESPONDENT))
+    chosen = pages.select("page_path", *RESPONDENT, "territory", "lang", "mode", "survey_year", "name")
+    filled = with_answers(chosen, tables, REPORT_PROPERTIES, typed=True)
     run_together(
         tables.spark,
         lambda: write_page_files(render_reports(filled, tables), output),

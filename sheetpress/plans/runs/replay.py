@@ -36,11 +36,11 @@ def snapshot_publish(spark: SparkSession, data_dir: str, output: str | None = No
 
 def _publish_runs(tables: Tables, taken: DataFrame, snapshots: Snapshots) -> None:
     """Write all pending runs in one pass, a folder per run, and only then enter them in the ledger."""
-    folder = snapshots.new_folder("replay")
+    draft = snapshots.draft("replay")
 
-    def keep(table: str, rows: DataFrame) -> None:
-        rows = rows.withColumn("snapshot", F.concat_ws("_", "stamp", "run_id")).drop("stamp")
-        rows.hint("rebalance", "snapshot").write.partitionBy("snapshot").parquet(snapshots.locate(folder, table))
+    def keep(table: str, rows: DataFrame) -> DataFrame:
+        labelled = rows.withColumn("snapshot", F.concat_ws("_", "stamp", "run_id")).drop("stamp")
+        return draft.replace(table, labelled, subfolders=["snapshot"])
 
     def keep_pages() -> tuple[DataFrame, DataFrame]:
         everyone = valid(inbox_respondents(tables)).drop("answers")
@@ -60,4 +60,4 @@ def _publish_runs(tables: Tables, taken: DataFrame, snapshots: Snapshots) -> Non
     ledger = taken.groupBy("run_id", "started_at", "stamp").agg(F.count("*").alias("sheets"))
     for name, rows in (("respondents", respondents), ("pages", pages)):
         ledger = ledger.join(rows.groupBy("run_id").agg(F.count("*").alias(name)), "run_id", "left")
-    snapshots.publish(ledger.fillna(0), folder)
+    snapshots.publish(ledger.fillna(0), draft)

@@ -11,7 +11,8 @@ SELECT run_id,
     count(DISTINCT sheet_id) AS sheets,
     count(DISTINCT arrival) AS respondents,
     count(DISTINCT page_path) FILTER (
-        (places = [] OR list_contains(places, upper(territory))) AND (tongues = [] OR list_contains(tongues, upper(lang)))
+        (places = [] OR list_contains(places, upper(territory)))
+        AND (tongues = [] OR list_contains(tongues, upper(lang)))
     ) AS pages,
     row_number() OVER (ORDER BY started_at DESC, run_id DESC) = 1 AS is_current
 FROM taken

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetpress.functions.answers import answer_texts, property_name, territory_code
+from sheetpress.functions.answers import answer_values, property_name, territory_code
 from sheetpress.functions.csv_text import split_fields
 from sheetpress.functions.paths import is_sheet, mode_from_name, run_stamp
 from sheetpress.operators.answers import RESPONDENT
@@ -61,7 +61,8 @@ def property_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def whole_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived respondent's whole record, as a line of ``property=answer`` per property."""
-    lines = F.transform(F.map_entries(answer_texts()), lambda entry: F.concat_ws("=", entry["key"], entry["value"]))
+    entries = F.sort_array(F.map_entries(answer_values()))
+    lines = F.transform(entries, lambda entry: F.concat_ws("=", entry["key"], entry["value"]))
     records = archive_records(Tables(spark, data_dir), keep=F.lit(True))
     return records.select(*RESPONDENT, "territory", F.array_join(lines, "\n").alias("record"))
 

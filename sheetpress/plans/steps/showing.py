@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from sheetpress.functions import display
 from sheetpress.functions.answers import answer, reason_code
+from sheetpress.functions.expressions import constant
 from sheetpress.functions.report_fields import code_notes, income_shares, shown_notes, shown_value
-from sheetpress.functions.text import constant, merge_maps
+from sheetpress.functions.text import merge_maps
 from sheetpress.operators.lookups import catalog_messages, with_territory_attributes
 from sheetpress.operators.pages import PAGE, archive_pages, per_language
 from sheetpress.operators.rendering import layout_sources, with_layout
@@ -40,7 +41,8 @@ def page_layout_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning value of each key that a page's layout uses and that some source has."""
     tables = Tables(spark, data_dir)
-    pages = with_layout(with_territory_attributes(pages_for_layouts(tables), tables["territories"]), tables["page_layouts"])
+    pages = with_territory_attributes(pages_for_layouts(tables), tables["territories"])
+    pages = with_layout(pages, tables["page_layouts"])
     used = (F.map_filter(source, lambda key, _: F.array_contains("layout.keys", key)) for source in layout_sources())
     sources = {f"source_{rank}": source for rank, source in enumerate(used)}
     return pages.withColumns(sources).select(*PAGE, F.explode(merge_maps(*map(F.col, sources))))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetpress.functions.answers import number
-from sheetpress.operators.answers import RESPONDENT
 from sheetpress.operators.respondents import (
     ARRIVAL,
     inbox_respondents,
     one_per_key,
+    only_sheets,
     standing_respondents,
     valid,
     valid_respondents,
@@ -33,18 +33,9 @@ def refresh_standing(tables: Tables, output: str, years: Iterable[int] = (), ful
     store = TableStore(tables.spark, output)
     years = None if full_refresh else list(years)
     if years is not None:
-        sheets = tables["landed_sheets"].where(F.col("survey_year").isin(years))
-        tables = tables.replacing(sheet_cells=tables["sheet_cells"].join(sheets, "sheet_id", "left_semi"))
-    rows = standing_respondents(tables, [INCOME], typed=True).select(
-        "survey_year",
-        "nif",
-        *RESPONDENT,
-        "territory",
-        "mode",
-        number(INCOME).alias("income"),
-        F.lit(STANDING in store).alias("refreshed"),
-    )
-    store.replace_slices(STANDING, rows, "survey_year", years)
+        tables = only_sheets(tables, F.col("survey_year").isin(years))
+    rows = standing_respondents(tables, [INCOME], typed=True, income=number(INCOME)).drop("arrived_at")
+    store.replace_slices(STANDING, rows.withColumn("refreshed", F.lit(STANDING in store)), "survey_year", years)
     store.commit()
     return store.read(STANDING)
 

@@ -10,8 +10,12 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Cells compress to a few bytes each, so even small Parquet files are worth several tasks.
-    "spark.sql.files.openCostInBytes": "262144",
+    # Cells compress to a few bytes each, so even small files and shuffles are worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Most jobs start with the same stages; this lets them share the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column takes longer than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -40,9 +40,12 @@ class TableStore:
         """The folders, relative to the root, that hold the table."""
         return self._tables[name]["folders"] if name in self else []
 
-    def read(self, name: str) -> DataFrame:
+    def schema(self, name: str) -> str:
         if name not in self:
             raise KeyError(f"{self.root} holds no table named {name}.")
+        return self._tables[name]["schema"]
+
+    def read(self, name: str) -> DataFrame:
         return self._scan(name, self.folders(name))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -104,8 +107,12 @@ class TableStore:
         self._tables[name] = {"schema": rows.schema.toDDL(), "folders": folders}
 
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._tables[name]["schema"]).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
+        return read_folders(self.spark, self.schema(name), [f"{self.root}/{folder}" for folder in folders])
+
+
+def read_folders(spark: SparkSession, schema: str, folders: list[str]) -> DataFrame:
+    """All Parquet files at any depth under the folders, as one table."""
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
 
 def open_store(spark: SparkSession, output: str | None) -> TableStore:

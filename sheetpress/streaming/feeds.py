@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from sheetpress.sources.inbox import as_uploads
+from sheetpress.sources.inbox import as_listing, decoded, read_inbox
 from sheetpress.sources.store import TableStore
 from sheetpress.sources.tables import SCHEMAS
 
@@ -21,10 +21,11 @@ def table_feed(spark: SparkSession, folder: str, table: str, files_per_batch: in
 def inbox_feed(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """The sheets that appear in an inbox folder, as a stream of ``inbox_files`` rows.
 
-    A file stream takes each path once, so a name that is used again needs a receipt in front of it.
+    A file stream takes each path once, so a name that is used again needs a receipt in front of it. So does a
+    name that starts with ``_`` or ``.``, which Spark takes for a hidden file.
     """
     reader = _reader(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILES)
-    return as_uploads(reader.option("pathGlobFilter", "*.csv").load(inbox))
+    return decoded(read_inbox(as_listing(reader.option("pathGlobFilter", "*.csv").load(inbox)), inbox))
 
 
 def drain(
@@ -50,7 +51,11 @@ def drain(
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{output}/_progress")
     writer.foreachBatch(apply_once).trigger(availableNow=True).start().awaitTermination()
-    return TableStore(spark, output)
+    store = TableStore(spark, output)
+    if store.last_batch_id < 0:
+        # Nothing has ever arrived. Without committing anything, give the caller empty tables to read.
+        apply(spark.createDataFrame([], stream.schema), store)
+    return store
 
 
 def unseen(batch: DataFrame, store: TableStore, table: str, key: Sequence[str]) -> DataFrame:

@@ -19,8 +19,6 @@ REQUIRED_PROPERTIES = (NAME, NIF, LANGUAGES, ASSESSMENT)
 INCOME = "q1203"
 EXPENSES = "q1201"
 WORKERS = "ind118"
-VOLUNTEERS = "q0107"
-MEMBERS = "q0101agrupada"
 PAY_GAP = "ind97"
 SALARY_RATIO = "ind27"
 ETHICAL_FINANCE = "ind71"

@@ -2,11 +2,14 @@
 
 import math
 import os
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from sheetpress.plans.duckdb_sql import with_terms
 from sheetpress.sources.tables import SCHEMAS
 
 
@@ -22,6 +25,29 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(folder: str, select: str) -> list[tuple]:
+    """Rows from DuckDB, for a brute-force version to start from."""
+    return duckdb_over(folder).sql(with_terms(select)).fetchall()
+
+
+def evaluate(spark: SparkSession, expression: Column, schema: str, rows: Iterable) -> list:
+    """An expression's value for each of some rows, in their order; a row of one column may be its bare value."""
+    rows = [row if isinstance(row, tuple) else (row,) for row in rows]
+    return [row[0] for row in spark.createDataFrame(rows, schema).select(expression).collect()]
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    return in_any_order(map(tuple, frame.select(*(columns or "*")).collect()))
+
+
+def in_any_order(rows: Iterable[tuple]) -> list[tuple]:
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def files_under(folder: Path) -> list[str]:
+    return sorted(str(path.relative_to(folder)) for path in folder.rglob("*") if path.is_file())
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns and the same rows in any order; doubles may differ by floating-point noise."""
     assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
