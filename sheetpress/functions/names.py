@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sheetpress.functions.expressions import constant, let
+
 SURE_SCORE = 95
 
 # A score comes to 95 only if at most 11 in 200 characters of the two forms together stay unmatched.
@@ -55,19 +57,26 @@ def sure_match_signatures(form: Column) -> Column:
     """
     length = F.length(form).cast("long")
     fewest, most = (F.floor(length * 2 * _UNMATCHED / (_PER + spare)) for spare in (_UNMATCHED, -_UNMATCHED))
-    folded = F.regexp_replace(form, "[^a-z0-9 ]", "_")
-    families = [
-        F.when((fewest <= edits) & (most > below), _family(folded, edits)).otherwise(F.array())
-        for below, edits in zip((0, *EDIT_TIERS), EDIT_TIERS)
-    ]
+    tiers = constant(
+        [
+            {"above": above, "edits": edits, "struck_out": _struck_out(edits)}
+            for above, edits in zip((0, *EDIT_TIERS), EDIT_TIERS)
+        ],
+        "array<struct<above: int, edits: int, struck_out: array<string>>>",
+    )
+    own_tiers = F.filter(tiers, lambda tier: (most > tier["above"]) & (fewest <= tier["edits"]))
+
+    def hashes(folded: Column) -> Column:
+        return F.transform(
+            F.flatten(own_tiers["struck_out"]),
+            lambda letters: F.xxhash64(letters, F.call_function("translate", folded, letters, F.lit(""))),
+        )
+
+    by_letters = let(F.regexp_replace(form, "[^a-z0-9 ]", "_"), hashes)
     # Forms so long that their differences can touch the whole alphabet are brought together by length alone.
     by_length = F.array(*(F.xxhash64(F.floor(F.log2(edits))) for edits in (fewest, most)))
-    return F.concat(*families, F.when(most > EDIT_TIERS[-1], F.array_distinct(by_length)).otherwise(F.array()))
+    return F.concat(by_letters, F.when(most > EDIT_TIERS[-1], F.array_distinct(by_length)).otherwise(F.array()))
 
 
-def _family(folded: Column, edits: int) -> Column:
-    struck_out = ["".join(sorted(set(ALPHABET) - set(kept))) for kept in covering_alphabets(edits)]
-    return F.transform(
-        F.split(F.lit(",".join(dict.fromkeys(struck_out))), ","),
-        lambda letters: F.xxhash64(letters, F.call_function("translate", folded, letters, F.lit(""))),
-    )
+def _struck_out(edits: int) -> list[str]:
+    return sorted({"".join(sorted(set(ALPHABET) - set(kept))) for kept in covering_alphabets(edits)})

@@ -1,7 +1,8 @@
 """Connected components of a large graph.
 
 This alternates the two steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), so
-chains shrink geometrically. The small-star step is widened to a whole bucket of edges at a time.
+chains shrink geometrically. The small-star step is widened to a whole bucket of edges at a time. Leaves are set
+aside after each pass and labelled on the way back, so every pass works on a smaller graph than the one before.
 """
 
 import math
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from sheetpress.operators.skew import salted_join
 from sheetpress.workspace import checkpointed
 
-EDGES_PER_BUCKET = 1_000_000
+EDGES_PER_BUCKET = 200_000
 
 
 def connected_components(edges: DataFrame, edges_per_bucket: int = EDGES_PER_BUCKET) -> DataFrame:
@@ -23,13 +24,16 @@ def connected_components(edges: DataFrame, edges_per_bucket: int = EDGES_PER_BUC
     An edge leads from a long ``node`` to a smaller long ``parent``. A node may have any number of children.
     """
     edges = checkpointed(edges)
-    while True:
-        buckets = max(1, math.ceil(edges.count() / edges_per_bucket))
-        bucketed = edges.withColumn("bucket", F.pmod(F.xxhash64("node"), F.lit(buckets))).groupBy("bucket")
-        edges = checkpointed(bucketed.applyInArrow(_contract, "node long, parent long"))
-        if buckets == 1 or _are_stars(edges):
-            return edges.withColumnRenamed("parent", "component")
-        edges = checkpointed(_to_grandparents(edges))
+    buckets = max(1, math.ceil(edges.count() / edges_per_bucket))
+    bucketed = edges.withColumn("bucket", F.pmod(F.xxhash64("node"), F.lit(buckets))).groupBy("bucket")
+    stars = checkpointed(bucketed.applyInArrow(_contract, "node long, parent long"))
+    if buckets == 1:
+        return stars.withColumnRenamed("parent", "component")
+
+    stars = checkpointed(stars.join(_inner_nodes(stars), "node", "left"))
+    inner = connected_components(_to_grandparents(stars.where("is_inner")), edges_per_bucket)
+    leaves = salted_join(stars.where("is_inner IS NULL"), inner.withColumnRenamed("node", "parent"), "parent", ["node"])
+    return checkpointed(inner.unionByName(leaves.select("node", F.coalesce("component", "parent").alias("component"))))
 
 
 def _contract(edges: pa.Table) -> pa.Table:
@@ -53,11 +57,8 @@ def _to_grandparents(edges: DataFrame) -> DataFrame:
     return jumped.select("node", F.coalesce("grandparent", "parent").alias("parent"))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """No node has two parents, and none has both a parent and a child."""
-    as_child, as_parent = (
-        F.struct(F.col(end).alias("end"), F.lit(end == "node").alias("is_child")) for end in ("node", "parent")
-    )
-    ends = edges.select(F.inline(F.array(as_child, as_parent)))
-    roles = ends.groupBy("end").agg((F.bool_or("is_child") & (F.count("*") > 1)).alias("unsettled"))
-    return roles.where("unsettled").isEmpty()
+def _inner_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes that have a parent and some other edge besides."""
+    ends = edges.select(F.posexplode(F.array("node", "parent")).alias("end", "node"))
+    roles = ends.groupBy("node").agg(((F.min("end") == 0) & (F.count("*") > 1)).alias("is_inner"))
+    return roles.where("is_inner")

@@ -82,10 +82,11 @@ def sure_form_pairs(forms: DataFrame, scope: Sequence[str] = (), tile_size: int
     tasks = task_count(forms.sparkSession)
     distinct = forms.where(F.col("form") != "").groupBy(*scope, "form")
     distinct = distinct.agg(*(F.bool_or(side).alias(side) for side in ("is_typed", "is_candidate")))
-    distinct = checkpointed(distinct.repartition(tasks, F.xxhash64("form")))
+    distinct = distinct.repartition(tasks, F.xxhash64("form"))
+    distinct = checkpointed(distinct.withColumn("signatures", sure_match_signatures(F.col("form"))))
 
     item = F.struct(*scope, "form")
-    members = distinct.withColumn("signature", F.explode(sure_match_signatures(F.col("form")))).select(
+    members = distinct.withColumn("signature", F.explode("signatures")).select(
         F.xxhash64(*scope, "signature").alias("bucket"),
         F.when(F.col("is_typed"), item).alias("typed"),
         F.when(F.col("is_candidate"), item).alias("candidate"),
