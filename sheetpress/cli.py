@@ -24,11 +24,10 @@ from sheetpress.session import build_session
 from sheetpress.sources.inbox import decoded, list_inbox, read_inbox
 from sheetpress.sources.lookup_files import read_catalog, read_territories
 from sheetpress.sources.standard_registry import standard_registry
-from sheetpress.sources.store import TableStore
+from sheetpress.sources.store import TableStore, save_table
 from sheetpress.sources.tables import SCHEMAS, Tables
 from sheetpress.streaming import cells, requests, uploads
 from sheetpress.streaming.feeds import inbox_feed, table_feed
-from sheetpress.workspace import checkpointed
 
 Options = argparse.Namespace
 
@@ -255,7 +254,8 @@ def _tables(spark: SparkSession, options: Options) -> Tables:
 
 
 def _uploads(spark: SparkSession, options: Options) -> DataFrame:
-    return checkpointed(decoded(read_inbox(list_inbox(spark, options.inbox), options.inbox)))
+    sheets = decoded(read_inbox(list_inbox(spark, options.inbox), options.inbox))
+    return save_table(sheets, output=None, name="inbox_files")
 
 
 def _selection(options: Options) -> Selection:

@@ -74,3 +74,9 @@ def reason_code(prop: Column | str) -> Column:
 def answer_values(field: str = "answer") -> Column:
     """On respondents: a map from each property to its answer as typed, or to its ``number`` or ``flag``."""
     return F.map_from_arrays(F.map_keys("answers"), F.map_values("answers")[field])
+
+
+def answers_to(properties: Column) -> Column:
+    """On respondents: the answer to each key of a map, in order. One pass, where each lookup would be a search."""
+    aligned = F.map_zip_with(properties, "answers", lambda prop, _, value: value)
+    return F.slice(F.map_values(aligned), 1, F.size(properties))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.element_at(F.transform(F.array(value), lambda bound: body(bound)), 1)
 
 
 def fields_once(struct: Column) -> Column:

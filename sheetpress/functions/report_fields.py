@@ -1,49 +1,61 @@
 """The display rules applied to a page: a typed respondent row with ``lang`` and ``messages``."""
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sheetpress.functions import display
-from sheetpress.functions.answers import number, reason_code
+from sheetpress.functions.answers import answers_to, number, reason_code
 from sheetpress.functions.expressions import constant, let
 from sheetpress.functions.numbers import compact_number, plain_digits
 from sheetpress.report_design import HEADCOUNT_NOTE_KEYS, Style
 from sheetpress.vocabulary import CARE_SPACES, INCOME_SHARES, LABOUR_RULES, ORGANISATIONS, PROFIT_SPLIT
 
 
-def compact(value: Column) -> Column:
-    """A number's compact form in the page's language."""
-    return compact_number(value, F.col("messages")[display.THOUSAND_WORD])
+def field_styles(fields_by_mode: Mapping[str, Mapping[str, Style]]) -> Column:
+    """A map from property to style, for the page's mode."""
+    plain = {mode: {prop: style.value for prop, style in fields.items()} for mode, fields in fields_by_mode.items()}
+    return constant(plain, "map<string, map<string, string>>")[F.col("mode")]
 
 
-def shown_value(prop: Column, style: Column) -> Column:
-    """The text that the page shows for a property in the given ``Style``.
+@cache
+def shown_values() -> Column:
+    """The text that the page shows for each property in its ``styles`` column, in order.
 
-    Property and style are columns, so a whole report is one small expression mapped over its fields.
+    The fields are data, so a whole report is one small expression mapped over them.
     """
     lang = F.col("lang")
 
-    def with_unit(figure: Column, amount: Column) -> Column:
-        return (
-            F.when(style == Style.PERCENT.value, display.percent(figure, lang))
-            .when(style == Style.MONEY.value, display.money(figure))
-            .when(style == Style.PROFIT.value, display.profit(figure, reason_code(PROFIT_SPLIT[0])))
-            .when(style == Style.HEADCOUNT.value, display.headcount(figure, amount))
-            .otherwise(display.or_star(figure))
-        )
-
-    def styled(value: Column) -> Column:
+    def shown(value: Column, style: Column, thousand_word: Column, profit_code: Column) -> Column:
         text, amount, flag = value["answer"], value["number"], value["flag"]
+
+        def with_unit(figure: Column) -> Column:
+            return (
+                F.when(style == Style.PERCENT.value, display.percent(figure, lang))
+                .when(style == Style.MONEY.value, display.money(figure))
+                .when(style == Style.PROFIT.value, display.profit(figure, profit_code))
+                .when(style == Style.HEADCOUNT.value, display.headcount(figure, amount))
+                .otherwise(display.or_star(figure))
+            )
+
         return (
             F.when(style == Style.YES_OR_NO.value, display.two_state_mark(flag))
             .when(style == Style.YES_NO_OR_BLANK.value, display.three_state_mark(flag))
             .when(style == Style.AS_TYPED.value, display.numeric_or_star(text, amount))
             .when(style == Style.HEADCOUNT_AS_TYPED.value, display.headcount(text, amount))
             .when(style == Style.GAP.value, let(plain_digits(F.abs(amount)), lambda gap: display.percent(gap, lang)))
-            .otherwise(let(compact(amount), lambda figure: with_unit(figure, amount)))
+            .when(style != Style.CHART.value, let(compact_number(amount, thousand_word), with_unit))
         )
 
-    return let(F.col("answers")[prop], styled)
+    styles = F.col("styles")
+    return let(
+        F.array(F.col("messages")[display.THOUSAND_WORD], reason_code(PROFIT_SPLIT[0])),
+        lambda of_page: F.zip_with(
+            answers_to(styles), F.map_values(styles), lambda value, style: shown(value, style, of_page[0], of_page[1])
+        ),
+    )
 
 
 def income_shares() -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetpress.functions.answers import property_name, yes_no
-from sheetpress.functions.expressions import fields_once, let, one_of
+from sheetpress.functions.expressions import fields_once, let
 from sheetpress.functions.numbers import bare_amount, comma_number, round_half_even
 from sheetpress.functions.text import present
 from sheetpress.vocabulary import AMOUNT_KINDS, INDICATOR_KINDS, NUMERIC_KINDS, REASON_CODES
@@ -19,7 +19,7 @@ TYPED_VALUES = ("kind", "answer", "number", "flag", "reason_code", "note_key")
 
 def cleaned(cells: DataFrame) -> DataFrame:
     """Raw cells with a proper ``property`` (null if nameless) and an ``answer`` (null if missing)."""
-    return cells.withColumns({"property": property_name(F.col("property")), "answer": present(F.col("cell"))})
+    return cells.withColumns(_cleaning())
 
 
 def with_typed_values(answers: DataFrame, registry: DataFrame) -> DataFrame:
@@ -75,17 +75,22 @@ def each_answer(respondents: DataFrame, *columns: str) -> DataFrame:
     return long.select(*columns, "property", "value.*")
 
 
+@cache
+def _cleaning() -> dict[str, Column]:
+    return {"property": property_name(F.col("property")), "answer": present(F.col("cell"))}
+
+
 @cache
 def _converted() -> Column:
     kind, text = F.col("kind"), F.col("answer")
 
     def convert(bare: Column) -> Column:
-        number, code = comma_number(bare), F.when(one_of(bare, REASON_CODES), bare)
+        number, code = comma_number(bare), F.when(bare.isin(*REASON_CODES), bare)
         return F.struct(
             F.when(kind == "int", round_half_even(number)).when(kind.isin(*NUMERIC_KINDS), number).alias("number"),
             F.when(kind == "boolean", yes_no(bare)).alias("flag"),
             code.alias("reason_code"),
-            F.when(F.array_contains("note_codes", bare), code).alias("note_key"),
+            F.when(code.isNotNull() & F.array_contains("note_codes", bare), bare).alias("note_key"),
         )
 
     return let(F.when(kind.isin(*AMOUNT_KINDS), bare_amount(text)).when(kind != "text", text), convert)

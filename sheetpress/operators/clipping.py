@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from sheetpress.workspace import checkpointed
 
+MAX_BROADCAST_GROUPS = 100_000
+
 # Keeps floating-point noise from removing a value that lies exactly on a limit.
 _SLACK = 1e-12
 
@@ -34,7 +36,8 @@ def sigma_clip(rows: DataFrame, group: list[str], value: str, deviations: float
     while True:
         groups = kept.groupBy(*group, "limits").agg(*summary).drop("limits")
         groups = checkpointed(groups.withColumnRenamed("new_limits", "limits"))
-        judged = rows.join(groups, group)
-        if groups.where("removes").isEmpty():
+        size, unsettled = groups.agg(F.count("*"), F.bool_or("removes")).first()
+        judged = rows.join(F.broadcast(groups) if size <= MAX_BROADCAST_GROUPS else groups, group)
+        if not unsettled:
             return judged.select(*rows.columns, removed_in.alias("removed_in"), "kept_mean")
         kept = judged.where(removed_in == 0)

@@ -32,7 +32,8 @@ def connected_components(edges: DataFrame, edges_per_bucket: int = EDGES_PER_BUC
 
     stars = checkpointed(stars.join(_inner_nodes(stars), "node", "left"))
     inner = connected_components(_to_grandparents(stars.where("is_inner")), edges_per_bucket)
-    leaves = salted_join(stars.where("is_inner IS NULL"), inner.withColumnRenamed("node", "parent"), "parent", ["node"])
+    of_parents = inner.withColumnRenamed("node", "parent")
+    leaves = salted_join(stars.where("is_inner IS NULL"), of_parents, ["parent"], spread_by="node")
     return checkpointed(inner.unionByName(leaves.select("node", F.coalesce("component", "parent").alias("component"))))
 
 
@@ -53,7 +54,7 @@ def _contract(edges: pa.Table) -> pa.Table:
 
 def _to_grandparents(edges: DataFrame) -> DataFrame:
     lowest = edges.groupBy("node").agg(F.min("parent").alias("grandparent")).withColumnRenamed("node", "parent")
-    jumped = salted_join(edges, lowest, "parent", spread_by=["node"])
+    jumped = salted_join(edges, lowest, ["parent"], spread_by="node")
     return jumped.select("node", F.coalesce("grandparent", "parent").alias("parent"))
 
 

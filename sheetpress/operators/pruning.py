@@ -1,10 +1,11 @@
-"""Dropping cells that a job cannot need, before they are shuffled.
+"""Dropping rows that a job cannot need, before they are shuffled.
 
-These filters only save work. Those that rest on a broadcast check its size first, and let every cell pass if
+These filters only save work. Those that rest on a broadcast check its size first, and let every row pass if
 it would be too large.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from functools import cache
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,8 @@ from sheetpress.workspace import checkpointed
 MAX_BROADCAST_KEYS = 2_000_000
 
 
-def names_one_of(properties: Iterable[str]) -> Column:
+@cache
+def names_one_of(*properties: str) -> Column:
     """On raw cells: the row names one of the properties. Tests the name as typed, so it reaches the scan."""
     spellings = {
         "".join(letters)
@@ -27,12 +29,12 @@ def names_one_of(properties: Iterable[str]) -> Column:
     return F.col("property").isin(*sorted(spellings))
 
 
-def cells_near(cells: DataFrame, wanted: DataFrame, key: Sequence[str], limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """All cells whose ``key`` occurs in ``wanted``, and possibly others."""
+def rows_near(rows: DataFrame, wanted: DataFrame, key: Sequence[str], limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """All rows whose ``key`` occurs in ``wanted`` with the same column types, and possibly others."""
     if wanted.count() > limit:
-        return cells
+        return rows
     hashes = wanted.select(F.xxhash64(*key).alias("wanted_hash"))
-    return cells.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("wanted_hash"), "left_semi")
+    return rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("wanted_hash"), "left_semi")
 
 
 def mark_repeats(cells: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:

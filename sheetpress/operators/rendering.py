@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sheetpress.functions.answers import answer_values, number
 from sheetpress.functions.expressions import constant, fields_once
 from sheetpress.functions.paths import is_writable
+from sheetpress.functions.report_fields import field_styles
 from sheetpress.functions.report_html import labelled, report_html, report_markup
 from sheetpress.functions.text import (
     escape_html,
@@ -86,15 +87,12 @@ def unwritable_pages(pages: DataFrame) -> DataFrame:
 
 def _blank_reports(tables: Tables) -> DataFrame:
     """Fourteen rows: each mode's report with the labels of each catalog language, and with blank labels."""
-    designs = constant(
-        [{"mode": mode, "markup": report_markup(mode), "properties": list(fields_of(mode))} for mode in MODES],
-        "array<struct<mode: string, markup: string, properties: array<string>>>",
-    )
-    modes = tables.spark.tvf.inline(designs)
-    fields = modes.withColumn("property", F.explode("properties")).join(tables["property_registry"], "property", "left")
+    modes = tables.spark.tvf.explode(constant({mode: report_markup(mode) for mode in MODES}, "map<string, string>"))
+    styles = field_styles({mode: fields_of(mode) for mode in MODES})
+    fields = modes.toDF("mode", "markup").withColumn("property", F.explode(F.map_keys(styles)))
     label_keys = F.map_from_entries(F.collect_list(F.struct("property", "label_key"))).alias("label_keys")
-    reports = fields.groupBy("mode", "markup").agg(label_keys)
+    reports = fields.join(tables["property_registry"], "property", "left").groupBy("mode", "markup").agg(label_keys)
     reports = reports.withColumn("lang", F.explode(constant([*CATALOG_LANGUAGES, ""], "array<string>")))
     return with_messages(reports, tables["message_catalog"]).select(
-        "mode", F.col("lang").alias("labels_lang"), fields_once(labelled())
+        "mode", F.col("lang").alias("labels_lang"), styles.alias("styles"), fields_once(labelled())
     )

@@ -18,7 +18,7 @@ from sheetpress.functions.answers import answer, language_list, territory_code
 from sheetpress.functions.paths import file_stem, mode_from_name
 from sheetpress.functions.text import or_blank
 from sheetpress.operators.answers import RESPONDENT, TYPED_VALUES, answer_entry, answers_map, cleaned, with_typed_values
-from sheetpress.operators.pruning import cells_near, names_one_of
+from sheetpress.operators.pruning import names_one_of, rows_near
 from sheetpress.operators.sheets import record_cells, sheet_records
 from sheetpress.sources.tables import Tables
 from sheetpress.vocabulary import LANGUAGES, MODES, NAME, NIF
@@ -85,14 +85,16 @@ def standing_respondents(tables: Tables, keep: Keep = (), typed: bool = False, *
 
 def with_answers(rows: DataFrame, tables: Tables, keep: Keep, typed: bool = False) -> DataFrame:
     """Fetch the archived ``answers`` of chosen respondents. ``rows`` is read twice, so it should be stored."""
-    cells = cells_near(_named(tables["sheet_cells"], keep), rows, RESPONDENT)
-    return rows.join(_entries(cells, tables, keep, typed).groupBy(*RESPONDENT).agg(answers_map()), list(RESPONDENT))
+    cells = rows_near(_named(tables["sheet_cells"], keep), rows, RESPONDENT)
+    records = _entries(cells, tables, keep, typed).groupBy(*RESPONDENT).agg(answers_map())
+    # Hashing the narrow side spares the wide records, which are partitioned by respondent already, a sort.
+    return rows.hint("shuffle_hash").join(records, list(RESPONDENT))
 
 
 def only_sheets(tables: Tables, condition: Column) -> Tables:
     """The archive with only those sheets landed that meet a condition on ``landed_sheets`` and their ``mode``."""
     sheets = tables["landed_sheets"].withColumn("mode", _sheet_mode()).where(condition)
-    return tables.replacing(landed_sheets=sheets, sheet_cells=cells_near(tables["sheet_cells"], sheets, ["sheet_id"]))
+    return tables.replacing(landed_sheets=sheets, sheet_cells=rows_near(tables["sheet_cells"], sheets, ["sheet_id"]))
 
 
 def one_per_key(rows: DataFrame, key: list[str], order: Iterable[str] = ARRIVAL, last: bool = True) -> DataFrame:
@@ -110,7 +112,7 @@ def with_known_territory(records: DataFrame, territories: DataFrame) -> DataFram
 
 def _named(rows: DataFrame, keep: Keep, also: Column | bool = False) -> DataFrame:
     """Apply ``keep`` to raw rows, if it is a list of properties."""
-    return rows if isinstance(keep, Column) else rows.where(names_one_of([*IDENTITY, *keep]) | also)
+    return rows if isinstance(keep, Column) else rows.where(names_one_of(*IDENTITY, *keep) | also)
 
 
 def _entries(cells: DataFrame, tables: Tables, keep: Keep, typed: bool, also: Column | bool = False) -> DataFrame:

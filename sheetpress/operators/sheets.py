@@ -39,9 +39,8 @@ def respondent_fields(record: Column) -> Column:
 
 def record_cells(records: DataFrame) -> DataFrame:
     """One row per record and respondent, shaped like ``sheet_cells``. Short records give null cells."""
-    columns = F.arrays_zip(F.col("headings").alias("heading"), respondent_fields(F.col("record")).alias("cell"))
     others = records.drop("headings", "record").columns
-    cells = records.select(*others, F.posexplode(columns).alias("at", "column"))
+    cells = records.select(*others, F.posexplode(_headed_cells()).alias("at", "column"))
     return cells.select(*others, (F.col("at") + FIRST_RESPONDENT_FIELD).alias("col_no"), "column.*")
 
 
@@ -74,6 +73,11 @@ def unregistered_rows(uploads: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _headed_cells() -> Column:
+    return F.arrays_zip(F.col("headings").alias("heading"), respondent_fields(F.col("record")).alias("cell"))
+
+
 @cache
 def _outline() -> Column:
     def describe(records: Column, headings: Column) -> Column:

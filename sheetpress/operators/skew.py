@@ -1,6 +1,6 @@
 """Ranks, running totals, medians and joins that hold when one key has a third of all rows."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,12 +79,12 @@ def exact_median(value: str) -> Column:
     return F.min(middle) / 2 + F.max(middle) / 2
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Iterable[str]) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join a lookup that has one row per key, spreading each key's rows by a hash of ``spread_by``.
 
     Adaptive execution cannot split a hot key when the lookup is itself an aggregate on that key. Here a
     lookup row is copied only for the salts that its key really has, so rare keys cost one copy.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
-    copies = salted.select(key, "salt").distinct().join(lookup, key)
-    return salted.join(copies, [key, "salt"], "left").drop("salt")
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    copies = salted.select(*key, "salt").distinct().join(lookup, list(key))
+    return salted.join(copies, [*key, "salt"], "left").drop("salt")

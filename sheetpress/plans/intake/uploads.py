@@ -65,7 +65,7 @@ def repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     sheets = checkpointed(sheets.withColumn("digest", F.sha2("file_text", 256)).drop("file_text"))
     arrival = ["uploaded_at", "file_id"]
     originals = sheets.groupBy("digest").agg(F.min_by("file_id", F.struct(*arrival)).alias("original_id"))
-    traced = salted_join(sheets, originals, "digest", spread_by=["file_id"])
+    traced = salted_join(sheets, originals, ["digest"], spread_by="file_id")
     versions = in_order(traced, ["file_name"], arrival, carry=["file_id"])
 
     is_copy = F.col("original_id") != F.col("file_id")

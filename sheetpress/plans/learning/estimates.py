@@ -12,6 +12,9 @@ from sheetpress.plans.learning.features import number_features, respondent_featu
 from sheetpress.sources.tables import Tables
 from sheetpress.vocabulary import ETHICAL_FINANCE, EXPENSES, INCOME, PROFIT_SPLIT, WORKERS
 
+# Predictions are cut to this precision, so that the order in which tasks add up their sums does not show.
+_DECIMALS = 4
+
 
 def income_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each income of the latest year by ridge regression on its logarithm, and fill the gaps with it."""
@@ -27,7 +30,7 @@ def income_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     estimate = F.lit(None).cast("double")
     if lowest is not None:
         latest = LinearRegression(regParam=1e-3).fit(training).transform(latest)
-        estimate = F.exp(F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest)))
+        estimate = F.exp(F.least(F.greatest(F.round("prediction", _DECIMALS), F.lit(lowest)), F.lit(highest)))
     filled = F.when(income > 0, income).otherwise(estimate)
     return latest.select(*RESPONDENT, income.alias("income"), estimate.alias("estimate"), filled.alias("filled_income"))
 
@@ -43,5 +46,5 @@ def ethical_finance_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     if examples:
         # The penalty is a fixed prior, so it fades as the examples grow.
         model = LogisticRegression(family="binomial", regParam=100 / examples, tol=1e-4).fit(training)
-        latest, probability = model.transform(latest), vector_to_array(F.col("probability"))[1]
+        latest, probability = model.transform(latest), F.round(vector_to_array(F.col("probability"))[1], _DECIMALS)
     return latest.select(*RESPONDENT, F.col("target").alias("flag"), probability.alias("probability"))

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetpress.functions.answers import flag, is_indicator, number
+from sheetpress.functions.answers import answers_to, is_indicator
 from sheetpress.functions.expressions import constant
 from sheetpress.operators.answers import RESPONDENT
 from sheetpress.operators.respondents import standing_respondents
@@ -45,13 +45,12 @@ def number_features(properties: list[str]) -> Column:
         size = F.coalesce(F.signum(value) * F.log1p(F.abs(value)), F.lit(0.0))
         return F.array(value.isNotNull().cast("double"), size)
 
-    return F.flatten(F.transform(F.transform(constant(properties, "array<string>"), number), pair))
+    return F.flatten(F.transform(_answers(properties)["number"], pair))
 
 
 def flag_features(properties: list[str]) -> Column:
     """1 for yes, 0 for no and 0.5 for anything else."""
-    names = constant(properties, "array<string>")
-    return F.transform(names, lambda prop: F.coalesce(flag(prop).cast("double"), F.lit(0.5)))
+    return F.transform(_answers(properties)["flag"], lambda flag: F.coalesce(flag.cast("double"), F.lit(0.5)))
 
 
 def respondent_features(tables: Tables, without: str) -> Column:
@@ -72,3 +71,7 @@ def split_by_year(tables: Tables, target: Column, features: Column) -> YearSplit
     is_latest = F.col("survey_year") == rows.agg(F.max("survey_year")).first()[0]
     rows = rows.withColumn("features", array_to_vector("features"))
     return YearSplit(rows.where(~is_latest), rows.where(is_latest))
+
+
+def _answers(properties: list[str]) -> Column:
+    return answers_to(constant(dict.fromkeys(properties, True), "map<string, boolean>"))

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetpress.functions.answers import answer, yes_no
 from sheetpress.functions.paths import file_stem, stored_path
 from sheetpress.operators.answers import RESPONDENT
 from sheetpress.operators.listing import FILE_FORMATS, WORKING_TREE, page_files, page_listings
-from sheetpress.operators.pages import Selection, page_claims, per_language
+from sheetpress.operators.pages import Selection, page_claims, per_language, winning_claims
 from sheetpress.operators.respondents import ARRIVAL, valid_respondents
 from sheetpress.sources.store import save_table
 from sheetpress.sources.tables import Tables
+from sheetpress.vocabulary import CONSENT
 
 
 def export_worklist(
@@ -45,8 +47,6 @@ def stale_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the working tree with the archive: each page is missing, orphan, empty, stale or fresh."""
     tables = Tables(spark, data_dir)
     wanted = per_language(valid_respondents(tables)).groupBy("page_path").agg(F.max("arrived_at").alias("landed_at"))
-    stored = page_files(tables["output_files"].where(F.col("file_path").startswith("html/")))
-    stored = stored.select(F.col("file_path").alias("page_path"), "size_bytes", "modified_at")
     status = (
         F.when(F.col("modified_at").isNull(), "missing")
         .when(F.col("landed_at").isNull(), "orphan")
@@ -54,7 +54,7 @@ def stale_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("modified_at") < F.col("landed_at"), "stale")
         .otherwise("fresh")
     )
-    both = wanted.join(stored, "page_path", "full")
+    both = wanted.join(_stored_pages(tables), "page_path", "full")
     return both.select("page_path", status.alias("status"), "landed_at", "modified_at")
 
 
@@ -69,3 +69,20 @@ def path_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.min("mode") == F.max("mode"), 1).otherwise(2).cast("long").alias("modes"),
         *(winner[column].alias(f"{which}_{column}") for which, winner in winners.items() for column in RESPONDENT),
     ).where(F.col("claims") > 1)
+
+
+def unconsented_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored pages whose latest respondent said no to being public.
+
+    Runs make a page for everyone, so this is the list to hold back before the working tree goes online.
+    """
+    tables = Tables(spark, data_dir)
+    respondents = valid_respondents(tables, [CONSENT]).withColumn("consents", yes_no(answer(CONSENT)))
+    owners = winning_claims(page_claims(respondents.drop("answers")), regenerate=True).where("NOT consents")
+    stored = owners.join(_stored_pages(tables), "page_path")
+    return stored.select("page_path", *RESPONDENT, "nif", "name", "modified_at")
+
+
+def _stored_pages(tables: Tables) -> DataFrame:
+    stored = page_files(tables["output_files"].where(F.col("file_path").startswith("html/")))
+    return stored.select(F.col("file_path").alias("page_path"), "size_bytes", "modified_at")

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from sheetpress.functions import display
 from sheetpress.functions.answers import answer, number
-from sheetpress.functions.expressions import constant
-from sheetpress.functions.numbers import magnitude_scale
-from sheetpress.functions.report_fields import compact, income_shares, shown_notes, shown_value
+from sheetpress.functions.numbers import compact_number, magnitude_scale
+from sheetpress.functions.report_fields import field_styles, income_shares, shown_notes, shown_values
 from sheetpress.operators.lookups import with_territory_attributes
 from sheetpress.operators.pages import PAGE, archive_pages
 from sheetpress.report_design import HEADCOUNT_NOTE_KEYS, Style, fields_of
@@ -40,16 +39,12 @@ def self_employed_report(spark: SparkSession, data_dir: str, output: str | None
 def displayed_fields(tables: Tables, mode: str) -> DataFrame:
     """One row per page of a mode, with a column per indicator: its text, or its number for the chart."""
     fields = fields_of(mode)
-    design = constant(
-        [{"property": prop, "style": style.value} for prop, style in fields.items()],
-        "array<struct<property: string, style: string>>",
-    )
-    shown = F.transform(design, lambda field: shown_value(field["property"], field["style"]))
     columns = [
         (F.coalesce(number(prop), F.lit(0.0)) if style is Style.CHART else F.col("shown")[at]).alias(prop.lower())
         for at, (prop, style) in enumerate(fields.items())
     ]
-    pages = archive_pages(tables, [LOGO, *fields], typed=True, mode=mode).withColumn("shown", shown)
+    pages = archive_pages(tables, [LOGO, *fields], typed=True, mode=mode)
+    pages = pages.withColumn("styles", field_styles({mode: fields})).withColumn("shown", shown_values())
     return pages.select("territory", *PAGE, "name", answer(LOGO).alias("logo"), *columns)
 
 
@@ -63,7 +58,7 @@ def compact_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
         "property",
         "amount",
         magnitude_scale(amount).alias("scale"),
-        display.money(compact(amount)).alias("display"),
+        display.money(compact_number(amount, F.col("messages")[display.THOUSAND_WORD])).alias("display"),
     )
 
 

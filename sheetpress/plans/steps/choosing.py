@@ -7,8 +7,10 @@ from sheetpress.operators.answers import RESPONDENT
 from sheetpress.operators.matching import sheet_candidates, sheet_scores
 from sheetpress.operators.pages import PAGE, Selection, page_claims, per_language, winning_claims, without_listed
 from sheetpress.operators.respondents import archive_respondents, inbox_respondents, valid, valid_respondents
+from sheetpress.operators.skew import salted_join
 from sheetpress.plans.runs.archive import DEFAULT_SELECTION
 from sheetpress.sources.tables import Tables
+from sheetpress.workspace import checkpointed
 
 
 def respondent_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +35,9 @@ def pages_of_languages(spark: SparkSession, data_dir: str, allowed: str = DEFAUL
 
 
 def pages_of_uploaded_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wanted pages of just those tax ids that are also in the inbox; dots and slashes in them are no obstacle."""
-    uploaded = valid(inbox_respondents(Tables(spark, data_dir))).select("nif")
-    return page_paths(spark, data_dir).join(uploaded, "nif", "left_semi")
+    """The pages of just those tax ids that are also in the inbox; dots and slashes in them are no obstacle."""
+    uploaded = valid(inbox_respondents(Tables(spark, data_dir))).select("nif").distinct()
+    return page_winners(spark, data_dir).join(uploaded, "nif", "left_semi")
 
 
 def page_winners(spark: SparkSession, data_dir: str, regenerate: bool = True) -> DataFrame:
@@ -45,8 +47,8 @@ def page_winners(spark: SparkSession, data_dir: str, regenerate: bool = True) ->
 
 
 def unlisted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wanted pages that the report store does not list yet."""
-    return without_listed(page_paths(spark, data_dir), Tables(spark, data_dir)["output_files"])
+    """The wanted pages that the report store does not list yet, each with its first claimant."""
+    return without_listed(page_winners(spark, data_dir, regenerate=False), Tables(spark, data_dir)["output_files"])
 
 
 def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +63,10 @@ def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def requested_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All respondents whose exact name some request typed for their sheet."""
     tables = Tables(spark, data_dir)
-    asked = tables["name_requests"].select("sheet_id", F.col("typed_name").alias("name"))
-    return valid_respondents(tables).join(asked, ["sheet_id", "name"], "left_semi").select(*RESPONDENT, "name", "nif")
+    asked = tables["name_requests"].select("sheet_id", F.col("typed_name").alias("name"), F.lit(True).alias("asked"))
+    respondents = checkpointed(valid_respondents(tables).select(*RESPONDENT, "name", "nif"))
+    marked = salted_join(respondents, asked.distinct(), ["sheet_id", "name"], spread_by="col_no")
+    return marked.where("asked").select(*respondents.columns)
 
 
 def tax_ids_by_name(spark: SparkSession, data_dir: str) -> DataFrame:

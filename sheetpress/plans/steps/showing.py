@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from sheetpress.functions import display
 from sheetpress.functions.answers import answer, reason_code
-from sheetpress.functions.expressions import constant
-from sheetpress.functions.report_fields import code_notes, income_shares, shown_notes, shown_value
+from sheetpress.functions.report_fields import code_notes, field_styles, income_shares, shown_notes, shown_values
 from sheetpress.functions.text import merge_maps
 from sheetpress.operators.lookups import catalog_messages, with_territory_attributes
 from sheetpress.operators.pages import PAGE, archive_pages, per_language
@@ -106,10 +105,9 @@ def pie_start_angles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _shown(tables: Tables, *styles: Style) -> DataFrame:
     """One row per page and indicator of the given styles: the ``answer``, and what is ``shown`` for it."""
-    fields = {mode: {prop: style.value for prop, style in fields_of(mode).items() if style in styles} for mode in MODES}
+    fields = {mode: {prop: style for prop, style in fields_of(mode).items() if style in styles} for mode in MODES}
     pages = archive_pages(tables, [prop for mode in MODES for prop in fields[mode]], typed=True)
-    own_fields = constant(fields, "map<string, map<string, string>>")[F.col("mode")]
-    prop = F.col("property")
-    return pages.select("*", F.explode(own_fields).alias("property", "style")).select(
-        *PAGE, prop, answer(prop).alias("answer"), shown_value(prop, F.col("style")).alias("shown")
+    shown = F.explode(F.map_from_arrays(F.map_keys("styles"), shown_values())).alias("property", "shown")
+    return pages.withColumn("styles", field_styles(fields)).select("*", shown).select(
+        *PAGE, "property", answer(F.col("property")).alias("answer"), "shown"
     )

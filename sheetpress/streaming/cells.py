@@ -8,7 +8,7 @@ from sheetpress.functions.text import or_blank, present
 from sheetpress.operators.answers import CELL, RESPONDENT, cleaned, with_typed_values
 from sheetpress.operators.respondents import one_per_key
 from sheetpress.sources.store import TableStore
-from sheetpress.streaming.feeds import drain, unseen
+from sheetpress.streaming.feeds import drain, first_deliveries
 from sheetpress.vocabulary import INCOME, NAME, NIF, REQUIRED_PROPERTIES
 from sheetpress.workspace import run_together
 
@@ -25,7 +25,7 @@ def land_cells(cells: DataFrame, output: str) -> TableStore:
         deliveries = _sum_deliveries(batch.withColumn("deliveries", F.lit(1)))
         run_together(
             store.spark,
-            lambda: store.append("cells", unseen(batch, store, "cells", CELL)),
+            lambda: store.append("cells", batch.transform(first_deliveries(batch, store, "cells", CELL))),
             lambda: store.upsert("deliveries", deliveries, _sum_deliveries),
         )
 
@@ -96,7 +96,7 @@ def watch_intake(cells: DataFrame, registry: DataFrame, output: str) -> TableSto
             F.col("reason_code").isNotNull().cast("int").alias("reason_codes"),
             is_unparsed().cast("int").alias("unparsed"),
         )
-        new = store.append("counted_cells", unseen(judged, store, "counted_cells", CELL))
+        new = store.append("counted_cells", judged.transform(first_deliveries(batch, store, "counted_cells", CELL)))
         store.upsert("windows", _sum_windows(new.withColumn("cells", F.lit(1))), _sum_windows)
 
     return drain(cells, output, apply)

@@ -58,17 +58,20 @@ def drain(
     return store
 
 
-def unseen(batch: DataFrame, store: TableStore, table: str, key: Sequence[str]) -> DataFrame:
-    """The batch's distinct rows whose key the stored table lacks. Deliveries of one key must be copies.
+def first_deliveries(
+    batch: DataFrame, store: TableStore, table: str, key: Sequence[str]
+) -> Callable[[DataFrame], DataFrame]:
+    """A transform for rows made from the batch: it drops copies, and rows whose key the stored table has.
 
     The table is the memory of what was seen, so the stream's own state does not grow. Only its files and row
     groups within the batch's range of the first key column are read.
     """
-    rows = batch.distinct()
     if table not in store:
-        return rows
+        return lambda rows: rows.distinct()
     low, high = batch.agg(F.min(key[0]), F.max(key[0])).first()
-    return rows.join(store.read(table).where(F.col(key[0]).between(low, high)), list(key), "left_anti")
+    # Keys compress so well that their files' size would pass for broadcastable long after they are not.
+    seen = store.read(table).where(F.col(key[0]).between(low, high)).hint("merge")
+    return lambda rows: rows.distinct().join(seen, list(key), "left_anti")
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

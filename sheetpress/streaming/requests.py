@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetpress.operators.matching import STATUSES, resolve_requests
+from sheetpress.operators.pruning import rows_near
 from sheetpress.sources.store import TableStore
-from sheetpress.streaming.feeds import drain, unseen
+from sheetpress.streaming.feeds import drain, first_deliveries
 
 
 def answer_requests(requests: DataFrame, candidates: DataFrame, output: str) -> TableStore:
     """Resolve each request once against the ``sheet_candidates``, into ``resolutions``; see ``read_tally``."""
 
     def apply(batch: DataFrame, store: TableStore) -> None:
-        new = unseen(batch, store, "resolutions", ["request_id"])
-        asked_for = candidates.join(batch.select("sheet_id"), "sheet_id", "left_semi")
+        new = batch.transform(first_deliveries(batch, store, "resolutions", ["request_id"]))
+        asked_for = rows_near(candidates, batch, ["sheet_id"])
         resolved = store.append("resolutions", resolve_requests(new, asked_for))
         ones = resolved.select(
             "sheet_id",

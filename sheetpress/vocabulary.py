@@ -13,6 +13,7 @@ ASSESSMENT = "auditoria_balance"
 LOGO = "Logo"
 EMAIL = "Correo electrónico"
 MEMBER_CODE = "código entidad"
+CONSENT = "Público?"
 REQUIRED_PROPERTIES = (NAME, NIF, LANGUAGES, ASSESSMENT)
 
 # Indicators that jobs use by name.

@@ -27,6 +27,7 @@ IDENTITIES = {
     "auditoria/balance": ("bal", "BAL", "bal ", "aud", None),
     "Correo electrónico": ("a@example.org", " A@EXAMPLE.ORG ", "no tiene") + (None,) * 20,
     "código entidad": ("7", " 7", "X01", " ") + (None,) * 20,
+    "Público?": ("No", "NO", "no", "Si", None),
     "Logo": ("logo.png?a=1&b=2", None),
 }
 EXTRAS = {

@@ -7,7 +7,7 @@ from tests.awkward import awkward_tables
 @pytest.fixture(scope="session")
 def spark():
     session = build_session({
-        "spark.master": "local[*]",
+        "spark.master": "local[*, 2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

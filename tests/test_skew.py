@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sheetpress.operators.clipping import sigma_clip
 from sheetpress.operators.components import connected_components
-from sheetpress.operators.pruning import cells_near, mark_repeats
+from sheetpress.operators.pruning import mark_repeats, rows_near
 from sheetpress.operators.skew import exact_median, in_order, salted_join, with_ranks
 from tests.support import rows_of
 
@@ -48,7 +48,7 @@ def test_salted_join_equals_a_join_and_spreads_the_hot_key(spark, lopsided):
     sizes = lopsided.where("key <> '3'").groupBy("key").count()
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        found = salted_join(lopsided, sizes, "key", ["id"]).withColumn("task", F.spark_partition_id()).collect()
+        found = salted_join(lopsided, sizes, ["key"], "id").withColumn("task", F.spark_partition_id()).collect()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     expected = rows_of(lopsided.join(sizes, "key", "left"), "id", "count")
@@ -93,5 +93,5 @@ def test_pruning_lets_everything_pass_when_a_broadcast_would_be_too_large(spark)
     assert mark_repeats(cells).where("maybe_repeated").count() == 2
     assert mark_repeats(cells, limit=0).where("maybe_repeated").count() == 5
     wanted = spark.createDataFrame([(2,)], "sheet_id long")
-    assert cells_near(cells, wanted, ["sheet_id"]).count() == 1
-    assert cells_near(cells, wanted, ["sheet_id"], limit=0).count() == 5
+    assert rows_near(cells, wanted, ["sheet_id"]).count() == 1
+    assert rows_near(cells, wanted, ["sheet_id"], limit=0).count() == 5

@@ -1,7 +1,9 @@
 import json
 import os
+from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -33,6 +35,17 @@ def test_files_of_any_name_come_back_unchanged(spark, tmp_path):
     assert [entry.name for entry in tmp_path.iterdir()] == ["top"]
 
 
+def test_a_task_that_dies_while_writing_is_retried_without_harm(spark, tmp_path):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+
+    files = spark.range(24_000, numPartitions=2).selectExpr("concat(id % 7, '/', id) AS path", "'whole' AS content")
+    assert write_files(files.mapInArrow(die_once, files.schema), str(tmp_path)) == 24_000
+    assert Counter((tmp_path / path).read_text() for path in files_under(tmp_path)) == {"whole": 24_000}
+
+
 def test_a_failed_write_leaves_no_draft_behind(spark, tmp_path):
     (tmp_path / "taken" / "by a folder").mkdir(parents=True)
     with pytest.raises(PySparkException):
