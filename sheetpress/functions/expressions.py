@@ -2,11 +2,19 @@
 
 import json
 from collections.abc import Callable, Iterable
+from functools import cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def built_once(build: Callable) -> Callable:
+    """Remember a function's expressions per Spark application, as building one takes a JVM call per node."""
+    remembered = cache(lambda _, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
     return F.element_at(F.transform(F.array(value), lambda bound: body(bound)), 1)

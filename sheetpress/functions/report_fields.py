@@ -1,14 +1,13 @@
 """The display rules applied to a page: a typed respondent row with ``lang`` and ``messages``."""
 
 from collections.abc import Mapping
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sheetpress.functions import display
 from sheetpress.functions.answers import answers_to, number, reason_code
-from sheetpress.functions.expressions import constant, let
+from sheetpress.functions.expressions import built_once, constant, let
 from sheetpress.functions.numbers import compact_number, plain_digits
 from sheetpress.report_design import HEADCOUNT_NOTE_KEYS, Style
 from sheetpress.vocabulary import CARE_SPACES, INCOME_SHARES, LABOUR_RULES, ORGANISATIONS, PROFIT_SPLIT
@@ -20,7 +19,7 @@ def field_styles(fields_by_mode: Mapping[str, Mapping[str, Style]]) -> Column:
     return constant(plain, "map<string, map<string, string>>")[F.col("mode")]
 
 
-@cache
+@built_once
 def shown_values() -> Column:
     """The text that the page shows for each property in its ``styles`` column, in order.
 

@@ -1,13 +1,12 @@
 """From cells to answers: cleaning, conversion by kind, and the rule that a property's last row counts."""
 
 from collections.abc import Iterable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetpress.functions.answers import property_name, yes_no
-from sheetpress.functions.expressions import fields_once, let
+from sheetpress.functions.expressions import built_once, fields_once, let
 from sheetpress.functions.numbers import bare_amount, comma_number, round_half_even
 from sheetpress.functions.text import present
 from sheetpress.vocabulary import AMOUNT_KINDS, INDICATOR_KINDS, NUMERIC_KINDS, REASON_CODES
@@ -41,7 +40,7 @@ def answer_entry(values: Iterable[str]) -> Column:
     return F.when(F.col("property").isNotNull(), entry).alias("entry")
 
 
-@cache
+@built_once
 def answers_map() -> Column:
     """Aggregate one respondent's entries into a map; a property's last row counts, even if it is blank.
 
@@ -75,12 +74,12 @@ def each_answer(respondents: DataFrame, *columns: str) -> DataFrame:
     return long.select(*columns, "property", "value.*")
 
 
-@cache
+@built_once
 def _cleaning() -> dict[str, Column]:
     return {"property": property_name(F.col("property")), "answer": present(F.col("cell"))}
 
 
-@cache
+@built_once
 def _converted() -> Column:
     kind, text = F.col("kind"), F.col("answer")
 

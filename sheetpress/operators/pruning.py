@@ -5,20 +5,20 @@ it would be too large.
 """
 
 from collections.abc import Sequence
-from functools import cache
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetpress.functions.answers import property_name
+from sheetpress.functions.expressions import built_once
 from sheetpress.workspace import checkpointed
 
 # Keys are broadcast as 8-byte hashes, so this many make a table of some tens of megabytes.
 MAX_BROADCAST_KEYS = 2_000_000
 
 
-@cache
+@built_once
 def names_one_of(*properties: str) -> Column:
     """On raw cells: the row names one of the properties. Tests the name as typed, so it reaches the scan."""
     spellings = {

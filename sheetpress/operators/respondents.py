@@ -9,12 +9,12 @@ so a huge sheet or territory spreads evenly.
 """
 
 from collections.abc import Iterable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetpress.functions.answers import answer, language_list, territory_code
+from sheetpress.functions.expressions import built_once
 from sheetpress.functions.paths import file_stem, mode_from_name
 from sheetpress.functions.text import or_blank
 from sheetpress.operators.answers import RESPONDENT, TYPED_VALUES, answer_entry, answers_map, cleaned, with_typed_values
@@ -144,22 +144,22 @@ def _judged(records: DataFrame, tables: Tables) -> DataFrame:
     return with_known_territory(records, tables["territories"]).withColumn("rejection", _rejection())
 
 
-@cache
+@built_once
 def _origin(*of_sheet: str) -> Column:
     return F.struct("row_no", territory_code(F.col("heading")).alias("territory"), *of_sheet)
 
 
-@cache
+@built_once
 def _sheet_mode() -> Column:
     return mode_from_name(F.col("file_name")).alias("mode")
 
 
-@cache
+@built_once
 def _identity_columns() -> tuple[Column, ...]:
     return answer(NIF).alias("nif"), answer(NAME).alias("name"), language_list(answer(LANGUAGES)).alias("languages")
 
 
-@cache
+@built_once
 def _rejection() -> Column:
     return (
         F.when(~or_blank(F.col("mode")).isin(*MODES), "bad_mode")

@@ -1,13 +1,11 @@
 """From uploaded CSV text to records and cells. Each sheet is split where it is read, without a shuffle."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetpress.functions.answers import property_name, territory_code
 from sheetpress.functions.csv_text import field_at, field_count, quotes_closed, split_fields, split_records
-from sheetpress.functions.expressions import fields_once, let
+from sheetpress.functions.expressions import built_once, fields_once, let
 from sheetpress.functions.paths import is_sheet, mode_from_name
 from sheetpress.functions.text import present
 from sheetpress.vocabulary import MODES
@@ -73,12 +71,12 @@ def unregistered_rows(uploads: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _headed_cells() -> Column:
     return F.arrays_zip(F.col("headings").alias("heading"), respondent_fields(F.col("record")).alias("cell"))
 
 
-@cache
+@built_once
 def _outline() -> Column:
     def describe(records: Column, headings: Column) -> Column:
         width = F.size(headings) + FIRST_RESPONDENT_FIELD

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetpress.operators.sheets import record_cells, sheet_records
-from sheetpress.sources.files import Folder
+from sheetpress.sources.hadoop import HadoopPath
 from sheetpress.sources.tables import Tables
 from sheetpress.workspace import checkpointed, fresh_folder
 
@@ -30,7 +30,7 @@ def add_to_archive(uploads: DataFrame, archive: str, year: int) -> Tables:
     """
     spark = uploads.sparkSession
     stored = Tables(spark, archive)
-    if Folder(spark, archive).entries("landed_sheets.parquet"):
+    if HadoopPath(spark, f"{archive}/landed_sheets.parquet").exists():
         archived = checkpointed(stored["landed_sheets"].select(F.col("sheet_id").alias("file_id")))
         uploads = uploads.join(archived, "file_id", "left_anti")
     new = inbox_as_archive(Tables(spark, inbox_files=uploads), year)

@@ -60,8 +60,10 @@ def frequent_unparsed_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 def overwritten_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a repeated property row silently replaces or blanks what was answered higher up."""
     cells = cleaned(mark_repeats(Tables(spark, data_dir)["sheet_cells"]).where("maybe_repeated"))
-    cells = cells.dropna(subset="property").select(*RESPONDENT, "property", "row_no", "answer").distinct()
-    rows = cells.groupBy(*RESPONDENT, "property").agg(
+    # Gathering by respondent drops copies, and leaves the rows partitioned for the next grouping too.
+    columns = cells.dropna(subset="property").groupBy(*RESPONDENT)
+    distinct = columns.agg(F.collect_set(F.struct("property", "row_no", "answer")).alias("cells"))
+    rows = distinct.select(*RESPONDENT, F.inline("cells")).groupBy(*RESPONDENT, "property").agg(
         F.count("*").alias("sheet_rows"),
         F.min_by("answer", "row_no").alias("first_cell"),
         F.max_by("answer", "row_no").alias("answer"),

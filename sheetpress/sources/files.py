@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetpress.functions.text import or_blank
+from sheetpress.sources.hadoop import HadoopPath
 from sheetpress.workspace import task_count
 
 _LISTING = "path string, size_bytes bigint, modified_at timestamp_ntz"
@@ -28,8 +29,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         # Hadoop resolves the location, so that a bare path means the same here as it does to Spark.
-        path = spark._jvm.org.apache.hadoop.fs.Path(location)
-        uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+        uri = HadoopPath(spark, location).uri()
         if uri.startswith("file:"):
             self.system, self.root = fs.LocalFileSystem(), uri.removeprefix("file:")
         else:

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetpress.sources.files import Folder
+from sheetpress.sources.hadoop import HadoopPath
 from sheetpress.workspace import fresh_folder
 
 _COMMITS = "_commits"
@@ -26,9 +26,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._folder = Folder(spark, root)
-        notes = [entry.base_name for entry in self._folder.entries(_COMMITS) if entry.extension == "json"]
-        note = json.loads(self._folder.read(f"{_COMMITS}/{max(notes)}")) if notes else {}
+        notes = [name for name in self._path(_COMMITS).child_names() if name.endswith(".json")]
+        note = json.loads(self._path(f"{_COMMITS}/{notes[-1]}").read()) if notes else {}
         self._version = note.get("version", 0)
         self._tables = note.get("tables", {})
         self.last_batch_id = note.get("batch_id", -1)
@@ -68,8 +67,8 @@ class TableStore:
             endings = tuple(f"={value}" for value in values)
             kept = [folder for folder in self.folders(name) if not folder.endswith(endings)]
         parent = self._write(name, rows, [column])
-        slices = [f"{parent}/{entry.base_name}" for entry in self._folder.entries(parent) if not entry.is_file]
-        self._assign(name, rows, kept + sorted(slices))
+        slices = [f"{parent}/{child}" for child in self._path(parent).child_names() if "=" in child]
+        self._assign(name, rows, kept + slices)
 
     def upsert(self, name: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert into a table that is read as ``merge(store.read(name))``.
@@ -84,15 +83,14 @@ class TableStore:
 
     def commit(self, batch_id: int | None = None) -> None:
         """Make all writes visible at once. Streams pass their batch id, to recognise a replay by."""
-        path = f"{_COMMITS}/{self._version + 1:012d}.json"
-        if self._folder.has_files([path])[0]:
+        version, batch_id = self._version + 1, self.last_batch_id if batch_id is None else batch_id
+        note = json.dumps({"version": version, "batch_id": batch_id, "tables": self._tables}, indent=1)
+        if not self._path(f"{_COMMITS}/{version:012d}.json").create(note.encode()):
             raise RuntimeError(f"Another job has changed {self.root} since this one started.")
-        self._version += 1
-        if batch_id is not None:
-            self.last_batch_id = batch_id
-        note = {"version": self._version, "batch_id": self.last_batch_id, "tables": self._tables}
-        self._folder.make(_COMMITS)
-        self._folder.write(path, json.dumps(note, indent=1).encode(), draft=f"{path}.{uuid.uuid4().hex}")
+        self._version, self.last_batch_id = version, batch_id
+
+    def _path(self, relative: str) -> HadoopPath:
+        return HadoopPath(self.spark, f"{self.root}/{relative}")
 
     def _write(self, name: str, rows: DataFrame, subfolders: Iterable[str] = ()) -> str:
         folder = f"{name}/{self._version + 1:06d}-{uuid.uuid4().hex[:12]}"

@@ -64,6 +64,8 @@ def test_inbox_takes_plain_and_receipted_sheets(spark, tmp_path):
         (False, "plain.csv", day(0), None),
         (True, "a b.csv", day(1), "ñ"),
     ]
+    with pytest.raises(FileNotFoundError):
+        list_inbox(spark, str(tmp_path / "mistyped"))
 
 
 def test_territory_columns_are_found_by_name(spark, tmp_path):
