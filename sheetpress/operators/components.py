@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, edges_per_bucket: int = EDGES_PER_BUC
     edges = checkpointed(edges)
     buckets = max(1, math.ceil(edges.count() / edges_per_bucket))
     bucketed = edges.withColumn("bucket", F.pmod(F.xxhash64("node"), F.lit(buckets))).groupBy("bucket")
-    stars = checkpointed(bucketed.applyInArrow(_contract, "node long, parent long"))
+    stars = checkpointed(bucketed.applyInArrow(_collapse, "node long, parent long"))
     if buckets == 1:
         return stars.withColumnRenamed("parent", "component")
 
@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame, edges_per_bucket: int = EDGES_PER_BUC
     return checkpointed(inner.unionByName(leaves.select("node", F.coalesce("component", "parent").alias("component"))))
 
 
-def _contract(edges: pa.Table) -> pa.Table:
+def _collapse(edges: pa.Table) -> pa.Table:
     """Point every node at the smallest node that it can reach through this bucket's edges."""
     ends = np.concatenate([edges["node"].to_numpy(), edges["parent"].to_numpy()])
     nodes, numbered = np.unique(ends, return_inverse=True)

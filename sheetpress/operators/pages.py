@@ -49,10 +49,14 @@ def winning_claims(claims: DataFrame, regenerate: bool) -> DataFrame:
     return one_per_key(claims, ["page_path"], last=regenerate)
 
 
+def listed_paths(listing: DataFrame) -> DataFrame:
+    """Each ``page_path`` that a listing of the report store has in its working tree."""
+    return listing.select(F.col("file_path").alias("page_path")).where("page_path LIKE 'html/%'").distinct()
+
+
 def without_listed(pages: DataFrame, listing: DataFrame) -> DataFrame:
     """The pages whose path is no ``file_path`` of the listing. Size, age and content are not compared."""
-    listed = listing.where(F.col("file_path").startswith("html/")).select(F.col("file_path").alias("page_path"))
-    return pages.join(listed.distinct(), "page_path", "left_anti")
+    return pages.join(listed_paths(listing), "page_path", "left_anti")
 
 
 def archive_pages(tables: Tables, keep: Keep = (), typed: bool = False, mode: str | None = None) -> DataFrame:

@@ -4,8 +4,8 @@ A respondent row has ``sheet_id`` (the ``file_id`` in the inbox), ``col_no``, ``
 ``mode``, ``territory``, ``nif``, ``name``, ``languages`` and ``answers``, a map from property to answer.
 
 Callers say which answers they need, and only those cells are shuffled. ``keep`` is a list of properties or a
-condition on cleaned cells; ``typed`` adds numbers, flags and reason codes. The shuffle key is the respondent,
-so a huge sheet or territory spreads evenly.
+condition on cleaned cells; ``typed`` adds numbers, flags and reason codes. Shuffles go by respondent, so
+a huge sheet or territory spreads evenly.
 """
 
 from collections.abc import Iterable
@@ -46,14 +46,17 @@ def archive_respondents(tables: Tables, keep: Keep = (), typed: bool = False) ->
 def inbox_respondents(tables: Tables, keep: Keep = (), typed: bool = False, year: int | None = None) -> DataFrame:
     """Every respondent of a readable inbox sheet, with the ``rejection`` that denies it a report, if any."""
     is_header = F.col("row_no") == 0
-    records = _named(sheet_records(tables["inbox_files"], "uploaded_at"), keep, also=is_header).withColumns({
-        "sheet_id": F.col("file_id"),
-        "arrived_at": F.col("uploaded_at"),
-        "survey_year": F.lit(year).cast("int"),
+    records = _named(sheet_records(tables["inbox_files"], "uploaded_at"), keep, also=is_header)
+    # Only the header carries the headings through the shuffle; other records just need their number.
+    unheaded = F.array_repeat(F.lit(None).cast("string"), F.size("headings"))
+    records = records.withColumns({
+        "headings": F.when(is_header, F.col("headings")).otherwise(unheaded),
         "property": F.when(~is_header, F.col("property")),
+        "survey_year": F.lit(year).cast("int"),
     })
-    cells = record_cells(records).withColumn("origin", F.when(is_header, _origin(*_OF_SHEET)))
-    return _judged(_assemble(_entries(cells, tables, keep, typed, also=is_header)), tables)
+    cells = record_cells(records).withColumnsRenamed({"file_id": "sheet_id", "uploaded_at": "arrived_at"})
+    cells = cells.withColumn("origin", F.when(is_header, _origin(*_OF_SHEET)))
+    return _judged(_assemble(_entries(cells, tables, keep, typed, also=is_header), "strip"), tables)
 
 
 def valid(respondents: DataFrame) -> DataFrame:
@@ -106,7 +109,7 @@ def one_per_key(rows: DataFrame, key: list[str], order: Iterable[str] = ARRIVAL,
 
 def with_known_territory(records: DataFrame, territories: DataFrame) -> DataFrame:
     """Add ``known_territory``: the code is in the territory list, in exactly that case."""
-    codes = territories.select(F.col("code").alias("territory"), F.lit(True).alias("known_territory")).distinct()
+    codes = territories.select(F.col("code").alias("territory")).distinct().withColumn("known_territory", F.lit(True))
     return records.join(codes, "territory", "left").fillna({"known_territory": False})
 
 
@@ -134,9 +137,9 @@ def _from_archive(headings: DataFrame, tables: Tables, keep: Keep, typed: bool)
     return _assemble(headings.select(*RESPONDENT, "origin").unionByName(entries, allowMissingColumns=True))
 
 
-def _assemble(rows: DataFrame) -> DataFrame:
+def _assemble(rows: DataFrame, *partitioned_by: str) -> DataFrame:
     """Gather each respondent's entries, and take the ``origin`` of its topmost cell."""
-    records = rows.groupBy(*RESPONDENT).agg(F.min("origin").alias("origin"), answers_map())
+    records = rows.groupBy(*RESPONDENT, *partitioned_by).agg(F.min("origin").alias("origin"), answers_map())
     return records.select(*RESPONDENT, "origin.*", "answers", *_identity_columns()).drop("row_no")
 
 

@@ -1,4 +1,4 @@
-"""From uploaded CSV text to records and cells. Each sheet is split where it is read, without a shuffle."""
+"""From uploaded CSV text to records and cells."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from sheetpress.vocabulary import MODES
 
 PROPERTY_FIELD = 1
 FIRST_RESPONDENT_FIELD = 4
+STRIP_WIDTH = 500
 
 
 def split_sheets(uploads: DataFrame) -> DataFrame:
@@ -36,10 +37,16 @@ def respondent_fields(record: Column) -> Column:
 
 
 def record_cells(records: DataFrame) -> DataFrame:
-    """One row per record and respondent, shaped like ``sheet_cells``. Short records give null cells."""
+    """One row per record and respondent, shaped like ``sheet_cells``. Short records give null cells.
+
+    Sheets are first cut into strips of ``STRIP_WIDTH`` respondents and shuffled in that compact form, so a huge
+    sheet spreads over many tasks. A grouping that includes ``file_id`` and ``strip`` needs no further shuffle.
+    """
     others = records.drop("headings", "record").columns
-    cells = records.select(*others, F.posexplode(_headed_cells()).alias("at", "column"))
-    return cells.select(*others, (F.col("at") + FIRST_RESPONDENT_FIELD).alias("col_no"), "column.*")
+    strips = records.select(*others, F.inline(_strips())).repartition("file_id", "strip")
+    cells = strips.select(*others, "strip", F.posexplode(F.arrays_zip("heading", "cell")).alias("at", "column"))
+    col_no = FIRST_RESPONDENT_FIELD + F.col("strip") * STRIP_WIDTH + F.col("at")
+    return cells.select(*others, "strip", col_no.alias("col_no"), "column.*")
 
 
 def unpivot_sheets(uploads: DataFrame) -> DataFrame:
@@ -72,8 +79,17 @@ def unregistered_rows(uploads: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 @built_once
-def _headed_cells() -> Column:
-    return F.arrays_zip(F.col("headings").alias("heading"), respondent_fields(F.col("record")).alias("cell"))
+def _strips() -> Column:
+    def cut(fields: Column, strip: Column) -> Column:
+        start = strip * STRIP_WIDTH + 1
+        return F.struct(
+            strip.alias("strip"),
+            F.slice("headings", start, STRIP_WIDTH).alias("heading"),
+            F.slice(fields, start + FIRST_RESPONDENT_FIELD, STRIP_WIDTH).alias("cell"),
+        )
+
+    strips = F.sequence(F.lit(0), F.floor((F.size("headings") - 1) / STRIP_WIDTH).cast("int"))
+    return let(split_fields(F.col("record")), lambda fields: F.transform(strips, lambda strip: cut(fields, strip)))
 
 
 @built_once

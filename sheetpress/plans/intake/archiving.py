@@ -12,7 +12,7 @@ from sheetpress.workspace import checkpointed, fresh_folder
 def inbox_as_archive(tables: Tables, year: int) -> Tables:
     """The same tables, with the readable inbox sheets standing in as an archive of the given year."""
     uploads = tables["inbox_files"]
-    records = sheet_records(uploads, "file_name", "uploaded_at").withColumnRenamed("file_id", "sheet_id")
+    records = sheet_records(uploads, "file_name", "uploaded_at").withColumn("sheet_id", F.col("file_id"))
     sheets = records.where(F.col("row_no") == 0).select(
         "sheet_id", "file_name", F.lit(year).alias("survey_year"), F.col("uploaded_at").alias("landed_at")
     )

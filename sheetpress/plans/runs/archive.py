@@ -11,9 +11,10 @@ from sheetpress.functions.answers import number
 from sheetpress.functions.paths import is_writable
 from sheetpress.operators.answers import RESPONDENT
 from sheetpress.operators.matching import resolve_requests, review_list, sheet_candidates
-from sheetpress.operators.pages import Selection, page_claims, winning_claims, without_listed
+from sheetpress.operators.pages import Selection, listed_paths, page_claims, winning_claims, without_listed
 from sheetpress.operators.rendering import REPORT_PROPERTIES, render_reports, unwritable_pages, write_page_files
 from sheetpress.operators.respondents import one_per_key, valid_respondents, with_answers
+from sheetpress.operators.skew import salted_join
 from sheetpress.sources.files import without_existing
 from sheetpress.sources.store import save_table
 from sheetpress.sources.tables import Tables
@@ -62,19 +63,17 @@ def serve_requests(tables: Tables, requests: DataFrame, output: str) -> DataFram
         lambda: checkpointed(_claims_by_name(tables)),
     )
     regenerate = F.col("regenerate")
+    claimed = resolutions.withColumnRenamed("nif", "resolved_nif").join(namesakes, ["sheet_id", "name"])
+    listed = listed_paths(tables["output_files"]).withColumn("listed", F.lit(True))
     served = checkpointed(
-        resolutions.withColumnRenamed("nif", "resolved_nif")
-        .fillna({"regenerate": False})
-        .join(namesakes, ["sheet_id", "name"])
-        .withColumns({
-            "claim": F.when(regenerate, F.col("last_claim")).otherwise(F.col("first_claim")),
-            "written": regenerate | F.col("listed").isNull(),
-        })
+        salted_join(claimed.fillna({"regenerate": False}), listed, ["page_path"], spread_by="request_id")
+        .withColumn("claim", F.when(regenerate, F.col("last_claim")).otherwise(F.col("first_claim")))
+        .withColumn("written", regenerate | F.col("listed").isNull())
         .withColumn("to_export", F.col("claim.nif").eqNullSafe(F.col("resolved_nif")))
         .select(*requests.columns, "page_path", "name", "claim.*", "written", "to_export")
     )
     to_write = one_per_key(served.where("written"), ["page_path"], ["regenerate", "requested_at", "request_id"])
-    _publish(tables, _not_on_disk(to_write, output, unless=F.col("regenerate")), output)
+    _publish(tables, _not_on_disk(to_write, output, unless=regenerate), output)
     save_table(review_list(resolutions), output, "review")
     return served.select("request_id", "page_path", "lang", "col_no", "nif", "name", "written", "to_export")
 
@@ -88,9 +87,7 @@ def _claims_by_name(tables: Tables) -> DataFrame:
     """The first and last claim per sheet, name and path, so that requests never meet each repeated column."""
     claim = F.struct("col_no", "nif", "territory", "lang", "mode", "survey_year")
     claims = page_claims(valid_respondents(tables)).groupBy("sheet_id", "name", "page_path")
-    claims = claims.agg(F.min(claim).alias("first_claim"), F.max(claim).alias("last_claim"))
-    listed = tables["output_files"].select(F.col("file_path").alias("page_path"), F.lit(True).alias("listed"))
-    return claims.join(listed.where(F.col("page_path").startswith("html/")).distinct(), "page_path", "left")
+    return claims.agg(F.min(claim).alias("first_claim"), F.max(claim).alias("last_claim"))
 
 
 def _not_on_disk(pages: DataFrame, output: str, unless: Column | bool = False) -> DataFrame:

@@ -38,9 +38,9 @@ def _publish_runs(tables: Tables, taken: DataFrame, snapshots: Snapshots) -> Non
     """Write all pending runs in one pass, a folder per run, and only then enter them in the ledger."""
     draft = snapshots.draft("replay")
 
-    def keep(table: str, rows: DataFrame) -> DataFrame:
+    def keep(table: str, rows: DataFrame) -> None:
         labelled = rows.withColumn("snapshot", F.concat_ws("_", "stamp", "run_id")).drop("stamp")
-        return draft.replace(table, labelled, subfolders=["snapshot"])
+        draft.replace(table, labelled, subfolders=["snapshot"])
 
     def keep_pages() -> tuple[DataFrame, DataFrame]:
         everyone = valid(inbox_respondents(tables)).drop("answers")

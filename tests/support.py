@@ -52,7 +52,10 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns and the same rows in any order; doubles may differ by floating-point noise."""
     assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
     order = [(field.name, "ascending") for field in sorted(actual.schema, key=lambda f: pa.types.is_floating(f.type))]
-    for found, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist()):
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    if actual.columns == expected.columns:
+        return
+    for found, wanted in zip(actual.to_pylist(), expected.to_pylist()):
         assert found == wanted or all(_close(found[name], wanted[name]) for name in found), (found, wanted)
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
 

@@ -5,7 +5,6 @@ import re
 import pytest
 
 from sheetpress.operators.respondents import inbox_respondents, valid_respondents
-from sheetpress.operators.sheets import unpivot_sheets
 from sheetpress.plans.analytics.totals import peer_benchmark, territory_totals
 from sheetpress.plans.intake.uploads import upload_waits
 from sheetpress.plans.names.directory import near_duplicate_names
@@ -31,10 +30,11 @@ def test_only_the_wanted_cells_are_read_and_shuffled(spark, awkward, plan_of):
     assert "partial_collect_set" in plan and "SortMergeJoin" not in plan
 
 
-def test_sheets_are_split_once_and_without_a_shuffle(spark, awkward, plan_of):
-    tables = Tables(spark, awkward)
-    assert "Exchange" not in plan_of(unpivot_sheets(tables["inbox_files"]))
-    assert plan_of(inbox_respondents(tables)).count("regexp_extract_all(file_text") == 1
+def test_sheets_are_split_once_and_shuffled_once_as_strips(spark, awkward, plan_of):
+    plan = plan_of(inbox_respondents(Tables(spark, awkward), ["q1203"], typed=True))
+    assert plan.count("regexp_extract_all(file_text") == 1
+    shuffle_keys = re.findall(r"hashpartitioning\((.*), 8\)", re.sub("#[0-9]+L?", "", plan))
+    assert sorted(shuffle_keys) == ["file_id, strip", "territory"]
 
 
 def test_reports_are_rendered_without_python(spark, awkward, plan_of):

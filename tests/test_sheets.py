@@ -45,7 +45,7 @@ def test_unreadable_sheets_get_their_reason(spark):
     assert rows_of(split_sheets(uploads(spark, cases)), "file_id", "problem") == list(enumerate(cases.values()))
 
 
-def test_a_sheet_may_be_very_wide_and_a_cell_very_long(spark):
+def test_a_very_wide_sheet_with_a_very_long_cell_spreads_over_all_tasks(spark, many_partitions):
     width, essay = 25_000, 'say "hi",\n' * 20_000
     text = csv_text([["code", *["Nor"] * width], ["q", *["1,5"] * width], ["note", *[""] * (width - 1), essay]])
     cells = unpivot_sheets(uploads(spark, [text]))
@@ -54,3 +54,4 @@ def test_a_sheet_may_be_very_wide_and_a_cell_very_long(spark):
         ("1,5", width, width + 3),
         (essay, 1, width + 3),
     ]
+    assert cells.select(F.spark_partition_id()).distinct().count() == 8
