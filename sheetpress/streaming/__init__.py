@@ -1,5 +1,6 @@
 """Structured Streaming jobs. Each takes whatever has arrived, updates its stored tables and stops.
 
 Running a job again resumes from its saved progress. No job uses a watermark, because no delivery may be
-dropped for being late; and none depends on the order or the boundaries of its batches.
+dropped for being late. Spark's state store could then never forget anything, so what a job must remember is kept
+in its tables instead. No result depends on the order or the boundaries of the batches.
 """

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from sheetpress.functions.answers import is_indicator, is_unparsed, territory_code
 from sheetpress.functions.text import or_blank, present
 from sheetpress.operators.answers import CELL, RESPONDENT, cleaned, with_typed_values
-from sheetpress.operators.respondents import one_per_key
 from sheetpress.sources.store import TableStore
 from sheetpress.streaming.feeds import drain, first_deliveries
 from sheetpress.vocabulary import INCOME, NAME, NIF, REQUIRED_PROPERTIES
@@ -15,6 +14,8 @@ from sheetpress.workspace import run_together
 # Intake is watched from one scheduled run to the next, and runs start this long after midnight UTC.
 RUN_TIME = "6 hours"
 
+_ASSEMBLED = {"nif": NIF, "name": NAME, "income": INCOME}
+_FIRST_SEEN = {f"first_{prop}_at": prop for prop in REQUIRED_PROPERTIES}
 _INTAKE_SORTS = ("missing", "reason_codes", "unparsed")
 
 
@@ -51,37 +52,39 @@ def read_ledger(store: TableStore) -> DataFrame:
 
 
 def assemble_respondents(cells: DataFrame, registry: DataFrame, output: str) -> TableStore:
-    """Build each respondent's record in the stream's state, and upsert the changed ones; see ``read_records``.
+    """Upsert what each batch adds to each respondent's record; see ``read_records``.
 
-    ``ready_at`` is when the last of the rows that a report requires first appeared.
+    A stored value keeps the row number that it came from, so half-built records merge alike in any order.
     """
 
-    def of(prop: str, column: str) -> Column:
-        return F.when(F.col("property") == prop, F.col(column))
-
-    first_seen = F.array(*(F.min(of(prop, "loaded_at")) for prop in REQUIRED_PROPERTIES))
-    records = cleaned(cells).groupBy(*RESPONDENT).agg(
-        territory_code(F.min_by("heading", "row_no")).alias("territory"),
-        F.max_by(of(NIF, "answer"), of(NIF, "row_no")).alias("nif"),
-        F.max_by(of(NAME, "answer"), of(NAME, "row_no")).alias("name"),
-        F.max_by(of(INCOME, "answer"), of(INCOME, "row_no")).alias("income"),
-        F.size(F.collect_set("property")).cast("long").alias("properties"),
-        F.when(F.forall(first_seen, lambda time: time.isNotNull()), F.array_max(first_seen)).alias("ready_at"),
-        F.max("loaded_at").alias("last_loaded_at"),
-        F.count("*").alias("deliveries"),
-    )
-
-    def apply(changed: DataFrame, store: TableStore) -> None:
-        incomes = changed.withColumns({"property": F.lit(INCOME), "answer": F.col("income")})
-        typed = with_typed_values(incomes, registry).withColumn("income", F.col("number"))
-        store.upsert("records", typed.select(*changed.columns), _newest_records)
+    def apply(batch: DataFrame, store: TableStore) -> None:
+        records = cleaned(batch).groupBy(*RESPONDENT).agg(
+            F.min(F.struct("row_no", "heading")).alias("top"),
+            *(F.max(_for(prop, F.struct("row_no", "answer"))).alias(name) for name, prop in _ASSEMBLED.items()),
+            *(F.min(_for(prop, F.col("loaded_at"))).alias(name) for name, prop in _FIRST_SEEN.items()),
+            F.max("loaded_at").alias("last_loaded_at"),
+            F.collect_set("property").alias("properties"),
+        )
+        incomes = records.withColumns({"property": F.lit(INCOME), "answer": F.col("income.answer")})
+        typed = with_typed_values(incomes, registry).withColumn("income", F.struct("income.row_no", "number"))
+        store.upsert("records", typed.select(*records.columns), _merge_records)
 
-    return drain(records, output, apply, output_mode="update")
+    return drain(cells, output, apply)
 
 
 def read_records(store: TableStore) -> DataFrame:
-    """The newest record of each respondent."""
-    return _newest_records(store.read("records")).drop("deliveries")
+    """Each respondent's record so far. ``ready_at`` is when it first had all the rows that a report requires."""
+    first_seen = F.array(*_FIRST_SEEN)
+    return _merge_records(store.read("records")).select(
+        *RESPONDENT,
+        territory_code(F.col("top.heading")).alias("territory"),
+        F.col("nif.answer").alias("nif"),
+        F.col("name.answer").alias("name"),
+        F.col("income.number").alias("income"),
+        F.size("properties").cast("long").alias("properties"),
+        F.when(F.forall(first_seen, lambda time: time.isNotNull()), F.array_max(first_seen)).alias("ready_at"),
+        "last_loaded_at",
+    )
 
 
 def watch_intake(cells: DataFrame, registry: DataFrame, output: str) -> TableStore:
@@ -111,8 +114,16 @@ def _sum_deliveries(rows: DataFrame) -> DataFrame:
     return rows.groupBy("sheet_id").agg(F.sum("deliveries").alias("deliveries"))
 
 
-def _newest_records(records: DataFrame) -> DataFrame:
-    return one_per_key(records, list(RESPONDENT), order=["deliveries"])
+def _for(prop: str, value: Column) -> Column:
+    return F.when(F.col("property") == prop, value)
+
+
+def _merge_records(records: DataFrame) -> DataFrame:
+    return records.groupBy(*RESPONDENT).agg(
+        *(F.min(name).alias(name) for name in ("top", *_FIRST_SEEN)),
+        *(F.max(name).alias(name) for name in (*_ASSEMBLED, "last_loaded_at")),
+        F.array_distinct(F.flatten(F.collect_list("properties"))).alias("properties"),
+    )
 
 
 def _sum_windows(rows: DataFrame) -> DataFrame:

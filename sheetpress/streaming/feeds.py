@@ -28,9 +28,7 @@ def inbox_feed(spark: SparkSession, inbox: str, files_per_batch: int | None = No
     return decoded(read_inbox(as_listing(reader.option("pathGlobFilter", "*.csv").load(inbox)), inbox))
 
 
-def drain(
-    stream: DataFrame, output: str, apply: Callable[[DataFrame, TableStore], None], output_mode: str = "append"
-) -> TableStore:
+def drain(stream: DataFrame, output: str, apply: Callable[[DataFrame, TableStore], None]) -> TableStore:
     """Apply everything that has arrived to the store at ``output``, batch by batch, and return the store.
 
     A batch's writes are committed together with its id. If Spark replays a batch after a crash, it either
@@ -42,14 +40,11 @@ def drain(
         store = TableStore(spark, output)
         if batch_id < store.last_batch_id:
             raise RuntimeError(f"The saved progress under {output} is older than the tables there.")
-        if batch_id == store.last_batch_id:
-            # A stateful stream saves its state only when the batch is computed in full.
-            batch.write.format("noop").mode("append").save()
-        else:
+        if batch_id > store.last_batch_id:
             apply(batch, store)
             store.commit(batch_id)
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{output}/_progress")
+    writer = stream.writeStream.option("checkpointLocation", f"{output}/_progress")
     writer.foreachBatch(apply_once).trigger(availableNow=True).start().awaitTermination()
     store = TableStore(spark, output)
     if store.last_batch_id < 0:
