@@ -29,6 +29,7 @@ def language_list(text: Column) -> Column:
 
 
 def size_band(workers: Column) -> Column:
+    """The size class of a number of workers."""
     return (
         F.when(workers.isNull(), "unknown")
         .when(workers < 1, "0")
@@ -60,14 +61,17 @@ def answer(prop: Column | str) -> Column:
 
 
 def number(prop: Column | str) -> Column:
+    """On typed respondents: the answer's number, if it has one."""
     return F.col("answers")[prop]["number"]
 
 
 def flag(prop: Column | str) -> Column:
+    """On typed respondents: the answer's yes or no, if it has one."""
     return F.col("answers")[prop]["flag"]
 
 
 def reason_code(prop: Column | str) -> Column:
+    """On typed respondents: the code that was given in place of a value, if any."""
     return F.col("answers")[prop]["reason_code"]
 
 

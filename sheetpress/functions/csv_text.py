@@ -24,10 +24,12 @@ def split_records(text: Column) -> Column:
 
 
 def quotes_closed(record: Column) -> Column:
+    """The record does not end inside a quoted field."""
     return joined(",", record).rlike(rf"\A(?:{_FIELD_AFTER_COMMA})++\z")
 
 
 def field_count(record: Column) -> Column:
+    """How many fields a record has, without splitting it."""
     commas = F.octet_length(record) - F.octet_length(replaced(record, {",": ""}))
     with_quotes = F.regexp_count(joined(",", record), F.lit(_FIELD_AFTER_COMMA))
     return F.when(record.contains('"'), with_quotes).otherwise(commas + 1)

@@ -20,6 +20,7 @@ YES_LABEL, NO_LABEL = "TXT076", "TXT077"
 
 
 def or_star(figure: Column) -> Column:
+    """The figure, or a star where there is none."""
     return F.coalesce(figure, F.lit(NO_VALUE))
 
 
@@ -29,6 +30,7 @@ def percent(figure: Column, lang: Column) -> Column:
 
 
 def money(figure: Column) -> Column:
+    """A compact figure in euros."""
     return or_star(joined(figure, "€"))
 
 
@@ -38,6 +40,7 @@ def profit(figure: Column, first_code: Column) -> Column:
 
 
 def numeric_or_star(text: Column, number: Column) -> Column:
+    """The answer as typed, provided that it has a number."""
     return or_star(F.when(number.isNotNull(), text))
 
 
@@ -47,14 +50,17 @@ def headcount(figure: Column, number: Column) -> Column:
 
 
 def two_state_mark(flag: Column) -> Column:
+    """A tick for yes, and a cross for anything else."""
     return F.when(flag, YES).otherwise(NO)
 
 
 def three_state_mark(flag: Column) -> Column:
+    """A tick for yes, a cross for no, and nothing for anything else."""
     return F.when(flag, YES).when(~flag, NO).otherwise("")
 
 
 def note_text(messages: Column, note_key: Column) -> Column:
+    """A footnote; just its star if the message is not translated."""
     return joined("* ", or_blank(messages[note_key]))
 
 
@@ -64,6 +70,7 @@ def hides_care_note(labour_rules_code: Column) -> Column:
 
 
 def title_key(assessment: Column) -> Column:
+    """The title of a balance for ``bal``, and that of an audit for any other answer."""
     return F.when(F.lower(assessment) == "bal", BALANCE_TITLE).otherwise(AUDIT_TITLE)
 
 
@@ -121,6 +128,7 @@ def pie_start_angle(shares: Column, mode: Column) -> Column:
 
 
 def footer_labels(messages: Column) -> Column:
+    """The footer's two captions and the legend of the marks."""
     return F.struct(
         F.upper(or_blank(messages[PROMOTER_LABEL])).alias("promoter_label"),
         F.upper(or_blank(messages[PARTNER_LABEL])).alias("partner_label"),
@@ -130,4 +138,5 @@ def footer_labels(messages: Column) -> Column:
 
 
 def footer_logos(*logos: Column | str) -> Column:
+    """Those of the logos that are not blank."""
     return F.array_remove(F.array(*logos), "")

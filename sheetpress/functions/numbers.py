@@ -35,6 +35,7 @@ def locale_number(text: Column) -> Column:
 
 
 def is_numeric(text: Column) -> Column:
+    """The text is a ``comma_number``."""
     return comma_number(text).isNotNull()
 
 

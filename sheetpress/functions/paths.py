@@ -27,6 +27,7 @@ def file_stem(nif: Column) -> Column:
 
 
 def stored_path(file_format: str, territory: Column, lang: Column, stem: Column) -> Column:
+    """``FORMAT/TERRITORY/LANGUAGE/STEM.FORMAT``, with the pieces as given."""
     return joined(f"{file_format}/", territory, "/", lang, "/", stem, f".{file_format}")
 
 

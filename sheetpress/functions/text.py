@@ -35,6 +35,7 @@ def trimmed(text: Column) -> Column:
 
 
 def or_blank(text: Column) -> Column:
+    """The text, or the empty string for null."""
     return F.coalesce(text, F.lit(""))
 
 

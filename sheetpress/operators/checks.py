@@ -25,6 +25,7 @@ def orphan_rows(name: str, rows: DataFrame, targets: DataFrame, key: Sequence[st
 
 
 def check_results(*checks: DataFrame) -> DataFrame:
+    """All checks in one table, with whether each ``passed``."""
     return reduce(lambda all_so_far, check: all_so_far.unionByName(check), checks).withColumn(
         "passed", F.col("failures") == 0
     )

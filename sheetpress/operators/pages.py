@@ -22,6 +22,7 @@ class Selection:
     languages: str = ""
 
     def apply(self, pages: DataFrame) -> DataFrame:
+        """Keep the rows whose ``territory`` and ``lang`` both pass."""
         for column, allow_list in (("territory", self.territories), ("lang", self.languages)):
             if allow_list:
                 pages = pages.where(is_allowed(F.col(column), allow_list))

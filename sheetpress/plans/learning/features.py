@@ -34,6 +34,7 @@ def feature_names(lookup: DataFrame, column: str) -> list[str]:
 
 
 def indicator_names(tables: Tables, kinds: Sequence[str], without: str) -> list[str]:
+    """The registered properties of some kinds, but for the one to be predicted."""
     registry = tables["property_registry"]
     return feature_names(registry.where(F.col("kind").isin(*kinds) & (F.col("property") != without)), "property")
 

@@ -7,6 +7,8 @@ from sheetpress.vocabulary import GENDER_SHARES, INCOME_SHARES, ORGANISATIONS, P
 
 
 class Style(Enum):
+    """How an indicator is shown; the rules are in ``functions.display``."""
+
     PERCENT = "percent"
     COUNT = "count"
     HEADCOUNT = "headcount"
@@ -21,6 +23,8 @@ class Style(Enum):
 
 
 class Section(NamedTuple):
+    """A block of the page: the catalog keys of its heading, and its indicators in order."""
+
     heading_keys: tuple[str, ...]
     fields: dict[str, Style]
 

@@ -45,6 +45,7 @@ class TableStore:
         return self._tables[name]["schema"]
 
     def read(self, name: str) -> DataFrame:
+        """All stored rows of a table."""
         return self._scan(name, self.folders(name))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
