@@ -63,7 +63,8 @@ _SELECTION = ("--territories", "--languages")
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a data check failed."""
     options = _parser().parse_args(arguments)
-    return options.command(SparkSession.getActiveSession() or build_session(), options) or 0
+    spark = SparkSession.getActiveSession() or build_session(dict(setting.split("=", 1) for setting in options.conf))
+    return options.command(spark, options) or 0
 
 
 def daily(spark: SparkSession, options: Options) -> None:
@@ -198,6 +199,12 @@ def stream(spark: SparkSession, options: Options) -> None:
     jobs[options.job]()
 
 
+def superseded(spark: SparkSession, options: Options) -> None:
+    """List the table folders under an output folder that are no longer in use."""
+    for folder in TableStore(spark, options.output).superseded_folders():
+        print(f"{options.output}/{folder}")
+
+
 def query(spark: SparkSession, options: Options) -> None:
     """Run any query on the input tables."""
     module, _, function = options.query.rpartition(".")
@@ -226,14 +233,16 @@ _COMMANDS = {
     refresh: (("--data", "--output"), ("--years", "--full-refresh")),
     register: (("--data", "--output"), ("--full-refresh",)),
     stream: (("--output",), ("job", "--feed", "--inbox", "--year", *_LOOKUPS)),
+    superseded: (("--output",), ()),
     query: (("--data",), ("query", "--save")),
 }
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sheetpress", description=__doc__)
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     parser.set_defaults(territory_file=None, catalog_file=None)
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="command")
     for command, (needed, others) in _COMMANDS.items():
         sub = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)

@@ -2,8 +2,7 @@
 
 Every write goes to a new folder, and a small numbered commit note then names the folders that make up each
 table. A job that stops halfway has therefore changed nothing, and a job can read the table it replaces.
-Nothing is ever deleted here; folders that the newest note no longer names are left to the storage's retention
-rules. A store has one writer at a time.
+Nothing is ever deleted here. A store has one writer at a time.
 """
 
 import json
@@ -39,6 +38,12 @@ class TableStore:
         """The folders, relative to the root, that hold the table."""
         return self._tables[name]["folders"] if name in self else []
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier versions and of unfinished writes, which no table uses."""
+        in_use = {"/".join(folder.split("/")[:2]) for name in self._tables for folder in self.folders(name)}
+        written = (f"{name}/{child}" for name in self._tables for child in self._path(name).child_names())
+        return [folder for folder in written if folder not in in_use]
+
     def schema(self, name: str) -> str:
         if name not in self:
             raise KeyError(f"{self.root} holds no table named {name}.")

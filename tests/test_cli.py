@@ -47,3 +47,19 @@ def test_a_failed_check_fails_the_command(tmp_path):
 def test_query(spark, awkward, tmp_path):
     main(["query", "analytics.totals.territory_totals", f"--data={awkward}", f"--save={tmp_path / 'totals'}"])
     assert spark.read.parquet(str(tmp_path / "totals")).where("level = 'year'").count() > 0
+
+
+@pytest.mark.parametrize("command, table", {
+    "archive --inbox {inbox} --year 2025": "landed_sheets.parquet",
+    "ingest --inbox {inbox}": "cells",
+    "records --data {data}": "records",
+    "export --data {data} --territories NOR --regenerate": "export_worklist",
+    "refresh --data {data} --years 2024 2025": "standing_respondents",
+    "register --data {data}": "register",
+    "models --data {data} --select sheets": "sheets",
+    "stream totals --inbox {inbox} --data {data}": "totals",
+}.items())
+def test_commands_that_store_a_table(from_files, awkward, tmp_path, command, table):
+    arguments = [word.format(inbox=tmp_path / "inbox", data=awkward) for word in command.split()]
+    main([*arguments, f"--output={tmp_path / 'out'}"])
+    assert any(path.endswith(".parquet") for path in files_under(tmp_path / "out" / table))

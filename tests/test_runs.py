@@ -36,7 +36,7 @@ def run(tmp_path):
     return DailyRun(str(tmp_path / "inbox"), str(tmp_path / "out"), 2025, logical_at=day(0.25))
 
 
-def test_daily_run_publishes_pages_inputs_and_rejects(spark, tables, run, tmp_path):
+def test_daily_run_publishes_pages_inputs_and_rejects(spark, tables, run, tmp_path, caplog):
     (tmp_path / "inbox" / "_empty 12:30 entidades.csv").touch()
     (tmp_path / "inbox" / "nameless.csv").write_text(sheet_text(respondent("X9")))
     pages = run_daily_reports(tables, run)
@@ -56,6 +56,7 @@ def test_daily_run_publishes_pages_inputs_and_rejects(spark, tables, run, tmp_pa
     assert all(part in html for part in ("&lt;Second&gt;", "12,3mila€", "<b>eus four</b> five six 2025"))
     assert (SHEET.encode(),) in rows_of(snapshots.read("sheets", current), "content")
     assert rows_of(snapshots.read("warnings", current), "property") == [("extra",)]
+    assert any("warnings" in message and "1 problem" in message for message in caplog.messages)
     assert rows_of(snapshots.read("rejected_files", current), "reason") == [("bad_mode",), ("short_header",)]
     assert rows_of(snapshots.read("rejected_respondents", current), "nif", "reason") == [
         ("X4", "unknown_territory"),

@@ -133,6 +133,7 @@ def test_writes_are_invisible_until_committed(spark, tmp_path):
     assert "others" not in reader and reader.read("numbers").count() == 2
     writer.commit()
     assert TableStore(spark, str(tmp_path)).read("numbers").count() == 1
+    assert writer.superseded_folders() == reader.folders("numbers")
     with pytest.raises(RuntimeError, match="Another job"):
         rival.commit()
 
