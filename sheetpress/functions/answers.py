@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sheetpress.functions.text import present, replaced, trimmed
+from sheetpress.functions.expressions import constant
+from sheetpress.functions.text import list_entries, present, replaced
 
 
 def territory_code(heading: Column) -> Column:
@@ -18,14 +19,12 @@ def property_name(typed: Column) -> Column:
 
 def yes_no(text: Column) -> Column:
     """True for ``si`` and false for ``no``, in any case; null for anything else."""
-    word = F.lower(text)
-    return F.when(word == "si", True).when(word == "no", False)
+    return constant({"si": True, "no": False}, "map<string, boolean>")[F.lower(text)]
 
 
 def language_list(text: Column) -> Column:
     """The distinct lower-case languages of a ``;``-separated answer; empty if there is no answer."""
-    pieces = F.transform(F.split(text, ";"), lambda piece: F.lower(trimmed(piece)))
-    return F.coalesce(F.array_distinct(F.array_remove(pieces, "")), F.array())
+    return F.array_distinct(list_entries(F.lower(text), ";"))
 
 
 def size_band(workers: Column) -> Column:

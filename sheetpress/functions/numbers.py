@@ -21,12 +21,19 @@ def bare_amount(text: Column) -> Column:
     return replaced(text, {" ": "", "€": "", ".": ""})
 
 
+def written_number(text: Column) -> Column:
+    """What is written with a decimal comma or point, else null. An exponent can make it infinite."""
+    return F.when(text.rlike(_NUMBER), trimmed(replaced(text, {",": "."})).try_cast("double"))
+
+
+def finite(number: Column) -> Column:
+    """The number, or null if it is infinite. Zero has no sign."""
+    return F.when(F.abs(number) < math.inf, number + 0.0)
+
+
 def comma_number(text: Column) -> Column:
-    """The finite number written with a decimal comma or point, else null. Zero has no sign."""
-    pointed = replaced(text, {",": "."})
-    # Trimming costs more than the cast, and few cells need it.
-    value = F.coalesce(pointed.try_cast("double"), trimmed(pointed).try_cast("double"))
-    return F.when(text.rlike(_NUMBER), let(value, lambda number: F.when(F.abs(number) < math.inf, number + 0.0)))
+    """The finite number written with a decimal comma or point, else null."""
+    return finite(written_number(text))
 
 
 def locale_number(text: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sheetpress.functions.text import joined, or_blank, trimmed
+from sheetpress.functions.text import joined, list_entries
 
 STAMP_ZONE = "Europe/Madrid"
 _LONGEST_NAME_BYTES = 255
@@ -55,6 +55,5 @@ def run_stamp(utc_time: Column) -> Column:
 
 def is_allowed(code: Column, allow_list: Column | str | None) -> Column:
     """The upper-cased code is a whole entry of the comma-separated list. An empty list allows all."""
-    entries = F.split(or_blank(F.lit(allow_list)), ",")
-    entries = F.array_remove(F.transform(entries, trimmed), "")
+    entries = list_entries(F.lit(allow_list), ",")
     return (F.size(entries) == 0) | F.array_contains(entries, F.upper(code))

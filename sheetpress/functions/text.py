@@ -39,6 +39,12 @@ def or_blank(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def list_entries(text: Column, separator: str) -> Column:
+    """The trimmed, non-empty pieces between a punctuation mark; none for null."""
+    edge = rf"[^{separator}\p{{IsWhite_Space}}]"
+    return F.regexp_extract_all(or_blank(text), F.lit(f"{edge}(?:[^{separator}]*{edge})?"), 0)
+
+
 def joined(*pieces: Column | str) -> Column:
     """Columns and literal strings end to end; null if any piece is null."""
     return F.concat(*(F.lit(piece) for piece in pieces))
@@ -81,6 +87,9 @@ def fixed_pieces(markup: Column) -> Column:
 
 
 def fill_placeholders(pieces: Column, keys: Column, value_of: Callable[[Column], Column]) -> Column:
-    """Put each key's value between the fixed pieces. Inserted text is never expanded again."""
-    filled = F.zip_with(pieces, keys, lambda piece, key: F.concat_ws("", piece, F.when(key.isNotNull(), value_of(key))))
+    """Put each key's value between the fixed pieces. Inserted text is never expanded again.
+
+    The last piece has no key, so ``value_of`` must give nothing for null.
+    """
+    filled = F.zip_with(pieces, keys, lambda piece, key: F.concat(piece, or_blank(value_of(key))))
     return F.array_join(filled, "")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from sheetpress.functions.answers import property_name, yes_no
 from sheetpress.functions.expressions import built_once, fields_once, let
-from sheetpress.functions.numbers import bare_amount, comma_number, round_half_even
+from sheetpress.functions.numbers import bare_amount, finite, round_half_even, written_number
 from sheetpress.functions.text import present
-from sheetpress.vocabulary import AMOUNT_KINDS, INDICATOR_KINDS, NUMERIC_KINDS, REASON_CODES
+from sheetpress.vocabulary import AMOUNT_KINDS, INDICATOR_KINDS, REASON_CODES
 
 RESPONDENT = ("sheet_id", "col_no")
 CELL = (*RESPONDENT, "row_no")
@@ -27,11 +27,11 @@ def with_typed_values(answers: DataFrame, registry: DataFrame) -> DataFrame:
     ``note_key`` repeats the reason code where the registry says that it earns this property a note, and
     ``takes_notes`` tells whether any code would.
     """
+    of_registry, of_answer, of_bare, converted = _conversion_steps()
     indicators = registry.where(F.col("kind").isin(*INDICATOR_KINDS)).select("property", "kind", "note_codes")
-    kinds = answers.join(indicators, "property", "left").withColumns(
-        {"kind": F.coalesce("kind", F.lit("text")), "takes_notes": F.array_size("note_codes") > 0}
-    )
-    return kinds.select("*", fields_once(_converted())).drop("note_codes")
+    read = answers.join(indicators.withColumns(of_registry), "property", "left")
+    read = read.withColumns(of_answer).withColumns(of_bare)
+    return read.select(*answers.columns, "kind", "takes_notes", fields_once(converted))
 
 
 def answer_entry(values: Iterable[str]) -> Column:
@@ -52,13 +52,12 @@ def answers_map() -> Column:
         return F.map_from_arrays(entries["property"], entries["value"])
 
     def last_of_each(ordered: Column) -> Column:
-        return F.filter(ordered, lambda entry, at: ~entry["property"].eqNullSafe(F.get(ordered, at + 1)["property"]))
-
-    def without_replaced(entries: Column) -> Column:
-        no_repeats = F.size(F.array_distinct(entries["property"])) == F.size(entries)
-        return F.when(no_repeats, entries).otherwise(let(F.sort_array(entries), last_of_each))
+        last = F.filter(ordered, lambda entry, at: ~entry["property"].eqNullSafe(F.get(ordered, at + 1)["property"]))
+        return let(last, as_map)
 
-    return let(let(F.collect_set("entry"), without_replaced), as_map).alias("answers")
+    gathered = F.collect_set("entry")
+    no_repeats = F.size(F.array_distinct(gathered["property"])) == F.size(gathered)
+    return F.when(no_repeats, as_map(gathered)).otherwise(let(F.sort_array(gathered), last_of_each)).alias("answers")
 
 
 def last_typed_answers(cells: DataFrame, registry: DataFrame) -> DataFrame:
@@ -80,16 +79,24 @@ def _cleaning() -> dict[str, Column]:
 
 
 @built_once
-def _converted() -> Column:
-    kind, text = F.col("kind"), F.col("answer")
-
-    def convert(bare: Column) -> Column:
-        number, code = comma_number(bare), F.when(bare.isin(*REASON_CODES), bare)
-        return F.struct(
-            F.when(kind == "int", round_half_even(number)).when(kind.isin(*NUMERIC_KINDS), number).alias("number"),
-            F.when(kind == "boolean", yes_no(bare)).alias("flag"),
-            code.alias("reason_code"),
-            F.when(code.isNotNull() & F.array_contains("note_codes", bare), bare).alias("note_key"),
-        )
-
-    return let(F.when(kind.isin(*AMOUNT_KINDS), bare_amount(text)).when(kind != "text", text), convert)
+def _conversion_steps() -> tuple[dict[str, Column], dict[str, Column], dict[str, Column], Column]:
+    """This runs for every cell, so each step is a projection of its own and stays in generated code."""
+    kind, text, bare, value, code = (F.col(name) for name in ("kind", "answer", "bare", "value", "code"))
+    of_registry = {
+        "is_amount": kind.isin(*AMOUNT_KINDS),
+        "is_whole": kind == "int",
+        "is_flag": kind == "boolean",
+        "takes_notes": F.array_size("note_codes") > 0,
+    }
+    of_answer = {
+        "kind": F.coalesce(kind, F.lit("text")),
+        "bare": F.when(F.col("is_amount"), bare_amount(text)).when(kind.isNotNull(), text),
+    }
+    of_bare = {"value": F.when(~F.col("is_flag"), written_number(bare)), "code": F.when(bare.isin(*REASON_CODES), bare)}
+    converted = F.struct(
+        finite(F.when(F.col("is_whole"), round_half_even(value)).otherwise(value)).alias("number"),
+        F.when(F.col("is_flag"), yes_no(bare)).alias("flag"),
+        code.alias("reason_code"),
+        F.when(F.array_contains("note_codes", code), code).alias("note_key"),
+    )
+    return of_registry, of_answer, of_bare, converted

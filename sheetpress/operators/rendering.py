@@ -93,6 +93,6 @@ def _blank_reports(tables: Tables) -> DataFrame:
     label_keys = F.map_from_entries(F.collect_list(F.struct("property", "label_key"))).alias("label_keys")
     reports = fields.join(tables["property_registry"], "property", "left").groupBy("mode", "markup").agg(label_keys)
     reports = reports.withColumn("lang", F.explode(constant([*CATALOG_LANGUAGES, ""], "array<string>")))
-    return with_messages(reports, tables["message_catalog"]).select(
-        "mode", F.col("lang").alias("labels_lang"), styles.alias("styles"), fields_once(labelled())
+    return with_messages(reports.withColumn("styles", styles), tables["message_catalog"]).select(
+        "mode", F.col("lang").alias("labels_lang"), "styles", fields_once(labelled())
     )
