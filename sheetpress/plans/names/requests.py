@@ -18,7 +18,8 @@ def name_resolution(spark: SparkSession, data_dir: str, output: str | None = Non
     """Resolve each request to a name and tax id, and store those left over as the table ``review``."""
     tables, store = Tables(spark, data_dir), open_store(spark, output)
     requests = tables["name_requests"].dropDuplicates(["request_id"])
-    resolutions = store.replace("resolutions", resolve_requests(requests, sheet_candidates(tables)))
+    store.replace("resolutions", resolve_requests(requests, sheet_candidates(tables)))
+    resolutions = store.read("resolutions")
     store.replace("review", review_list(resolutions))
     store.commit()
     return resolutions.select("request_id", "status", "best_score", "name", "nif")

@@ -15,10 +15,12 @@ from sheetpress.workspace import checkpointed, fresh_folder, run_together
 
 
 def pages_for_layouts(tables: Tables) -> DataFrame:
-    """The archive's pages with just the answers that some layout names."""
+    """The archive's pages with just the answers and messages that some layout names."""
     keys = tables["page_layouts"].select(F.explode(placeholder_keys(F.col("markup"))).alias("layout_key")).distinct()
     cells = tables["sheet_cells"].join(keys, property_name(F.col("property")) == F.col("layout_key"), "left")
-    return archive_pages(tables.replacing(sheet_cells=cells), keep=F.col("layout_key").isNotNull())
+    catalog = tables["message_catalog"].join(keys, F.col("msg_key") == F.col("layout_key"), "left_semi")
+    narrowed = tables.replacing(sheet_cells=cells, message_catalog=catalog)
+    return archive_pages(narrowed, keep=F.col("layout_key").isNotNull())
 
 
 def layout_page_render(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ def build_and_test(models: Sequence[Model], tables: Tables, store: TableStore) -
         for model in models
         for check in model.checks(store.read(model.name), tables, store)
     ]
-    results = store.replace("check_results", check_results(*checks))
+    store.replace("check_results", check_results(*checks))
+    results = store.read("check_results")
     outcome = F.when(F.bool_and("passed"), "success").otherwise("failed").alias("outcome")
     failed = F.count_if(~F.col("passed")).alias("failed_checks")
     store.append("runs", results.agg(F.current_timestamp().alias("ended_at"), outcome, failed))

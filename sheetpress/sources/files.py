@@ -101,6 +101,8 @@ def read_files(listing: DataFrame, location: str) -> DataFrame:
 
 def without_existing(rows: DataFrame, location: str, path: Column) -> DataFrame:
     """The rows whose ``path`` is null or no file. Each path is probed, so no large folder is ever listed."""
+    if not HadoopPath(rows.sparkSession, location).exists():
+        return rows
     folder = Folder(rows.sparkSession, location)
 
     def probe(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -59,10 +59,9 @@ class TableStore:
         self._assign(name, rows, [*self.folders(name), folder])
         return self._scan(name, [folder])
 
-    def replace(self, name: str, rows: DataFrame, subfolders: Iterable[str] = ()) -> DataFrame:
-        """Replace the table, optionally foldered by some columns, and return it as read back."""
+    def replace(self, name: str, rows: DataFrame, subfolders: Iterable[str] = ()) -> None:
+        """Replace the table, optionally foldered by some columns."""
         self._assign(name, rows, [self._write(name, rows, subfolders)])
-        return self.read(name)
 
     def replace_slices(self, name: str, rows: DataFrame, column: str, values: Iterable[int] | None) -> None:
         """Replace the rows with the given values of an integer column (None: all) and keep the other files."""
@@ -127,9 +126,9 @@ def open_store(spark: SparkSession, output: str | None) -> TableStore:
 def save_table(rows: DataFrame, output: str | None, name: str, subfolders: Iterable[str] = ()) -> DataFrame:
     """Replace one stored table and return it as read back."""
     store = open_store(rows.sparkSession, output)
-    saved = store.replace(name, rows, subfolders)
+    store.replace(name, rows, subfolders)
     store.commit()
-    return saved
+    return store.read(name)
 
 
 def _folder_label(value: Column) -> Column:
