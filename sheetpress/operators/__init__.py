@@ -1,5 +1 @@
-"""DataFrame-to-DataFrame building blocks.
-
-Joins to lookup tables carry no broadcast hint: Spark broadcasts a side when its size is under
-``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles and splits skewed partitions.
-"""
+"""DataFrame-to-DataFrame building blocks."""

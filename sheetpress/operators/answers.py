@@ -10,6 +10,7 @@ from sheetpress.functions.expressions import built_once, fields_once, let
 from sheetpress.functions.numbers import bare_amount, finite, round_half_even, written_number
 from sheetpress.functions.text import present
 from sheetpress.vocabulary import AMOUNT_KINDS, INDICATOR_KINDS, REASON_CODES
+from sheetpress.workspace import broadcast_if_small
 
 RESPONDENT = ("sheet_id", "col_no")
 CELL = (*RESPONDENT, "row_no")
@@ -29,7 +30,7 @@ def with_typed_values(answers: DataFrame, registry: DataFrame) -> DataFrame:
     """
     of_registry, of_answer, of_bare, converted = _conversion_steps()
     indicators = registry.where(F.col("kind").isin(*INDICATOR_KINDS)).select("property", "kind", "note_codes")
-    read = answers.join(indicators.withColumns(of_registry), "property", "left")
+    read = answers.join(broadcast_if_small(indicators.withColumns(of_registry)), "property", "left")
     read = read.withColumns(of_answer).withColumns(of_bare)
     return read.select(*answers.columns, "kind", "takes_notes", fields_once(converted))
 

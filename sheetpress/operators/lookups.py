@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sheetpress.functions.answers import answer, asked
 from sheetpress.functions.text import or_blank, present, trimmed
 from sheetpress.vocabulary import CATALOG_LANGUAGES, TERRITORY_ATTRIBUTES
+from sheetpress.workspace import broadcast_if_small
 
 
 def territory_attributes(territories: DataFrame) -> DataFrame:
@@ -17,7 +18,7 @@ def territory_attributes(territories: DataFrame) -> DataFrame:
 def with_territory_attributes(respondents: DataFrame, territories: DataFrame) -> DataFrame:
     """Keep the respondents of known territories and add logos and contacts, which sheet rows may override."""
     own = {name: F.when(asked(name), or_blank(answer(name))).otherwise(F.col(name)) for name in TERRITORY_ATTRIBUTES}
-    return respondents.join(territory_attributes(territories), "territory").withColumns(own)
+    return respondents.join(broadcast_if_small(territory_attributes(territories)), "territory").withColumns(own)
 
 
 def catalog_messages(catalog: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def language_bundles(messages: DataFrame) -> DataFrame:
 
 def with_messages(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add each page's ``messages``. A language outside the catalog gets null, never another language."""
-    return pages.join(language_bundles(catalog_messages(catalog)), "lang", "left")
+    return pages.join(broadcast_if_small(language_bundles(catalog_messages(catalog))), "lang", "left")
 
 
 def shown_properties(registry: DataFrame) -> DataFrame:

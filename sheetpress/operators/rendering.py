@@ -21,6 +21,7 @@ from sheetpress.report_design import fields_of
 from sheetpress.sources.files import write_files
 from sheetpress.sources.tables import Tables
 from sheetpress.vocabulary import ASSESSMENT, BASQUE, CATALOG_LANGUAGES, INCOME, LOGO, MODES, TERRITORY_ATTRIBUTES
+from sheetpress.workspace import broadcast_if_small
 
 # The answers that respondents must bring along, typed, to be rendered as a full report.
 REPORT_PROPERTIES = (ASSESSMENT, LOGO, *TERRITORY_ATTRIBUTES, *(prop for mode in MODES for prop in fields_of(mode)))
@@ -46,8 +47,8 @@ def with_layout(pages: DataFrame, layouts: DataFrame) -> DataFrame:
     defaults = layouts.select(F.col("layout_name").alias("mode"), parsed.alias("layout"))
     return (
         pages.withColumn("variant_name", F.concat_ws("_", "mode", F.upper("lang")))
-        .join(variants, "variant_name", "left")
-        .join(defaults, "mode", "left")
+        .join(broadcast_if_small(variants), "variant_name", "left")
+        .join(broadcast_if_small(defaults), "mode", "left")
         .withColumn("layout", F.coalesce("variant", "layout"))
         .where(F.col("layout").isNotNull())
         .drop("variant", "variant_name")

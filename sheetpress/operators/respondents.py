@@ -22,6 +22,7 @@ from sheetpress.operators.pruning import names_one_of, rows_near
 from sheetpress.operators.sheets import record_cells, sheet_records
 from sheetpress.sources.tables import Tables
 from sheetpress.vocabulary import LANGUAGES, MODES, NAME, NIF
+from sheetpress.workspace import broadcast_if_small
 
 ARRIVAL = ("arrived_at", "sheet_id", "col_no")
 IDENTITY = (NIF, NAME, LANGUAGES)
@@ -110,7 +111,7 @@ def one_per_key(rows: DataFrame, key: list[str], order: Iterable[str] = ARRIVAL,
 def with_known_territory(records: DataFrame, territories: DataFrame) -> DataFrame:
     """Add ``known_territory``: the code is in the territory list, in exactly that case."""
     codes = territories.select(F.col("code").alias("territory")).distinct().withColumn("known_territory", F.lit(True))
-    return records.join(codes, "territory", "left").fillna({"known_territory": False})
+    return records.join(broadcast_if_small(codes), "territory", "left").fillna({"known_territory": False})
 
 
 def _named(rows: DataFrame, keep: Keep, also: Column | bool = False) -> DataFrame:

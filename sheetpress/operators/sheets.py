@@ -9,6 +9,7 @@ from sheetpress.functions.expressions import built_once, fields_once, let
 from sheetpress.functions.paths import is_sheet, mode_from_name
 from sheetpress.functions.text import present
 from sheetpress.vocabulary import MODES
+from sheetpress.workspace import broadcast_if_small
 
 PROPERTY_FIELD = 1
 FIRST_RESPONDENT_FIELD = 4
@@ -73,7 +74,7 @@ def unregistered_rows(uploads: DataFrame, registry: DataFrame) -> DataFrame:
     """The records, headers included, whose name as typed is missing or not in the registry."""
     records = sheet_records(uploads).withColumn("property", present(F.col("property")))
     filled = F.filter(respondent_fields(F.col("record")), lambda cell: present(cell).isNotNull())
-    return records.join(registry, "property", "left_anti").select(
+    return records.join(broadcast_if_small(registry), "property", "left_anti").select(
         "file_id", "row_no", "property", F.size(filled).cast("long").alias("filled_cells")
     )
 

@@ -11,7 +11,7 @@ from sheetpress.operators.respondents import standing_respondents
 from sheetpress.operators.skew import exact_median, with_ranks
 from sheetpress.sources.tables import Tables
 from sheetpress.vocabulary import EXPENSES, INCOME, ORGANISATIONS, PAY_GAP, SALARY_RATIO, WORKERS
-from sheetpress.workspace import checkpointed
+from sheetpress.workspace import broadcast_if_small, checkpointed
 
 # Besides those named: women in senior posts, and purchases within the sector for either mode.
 BENCHMARKED = (INCOME, WORKERS, "ind20d", PAY_GAP, SALARY_RATIO, "ind254", "ind254A")
@@ -37,7 +37,8 @@ def practice_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     is_practice, adopted = F.col("kind") == "boolean", F.col("adopted")
     practices = shown_properties(tables["property_registry"].where(is_practice)).select("mode", "property")
-    answers = standing_respondents(tables, is_practice, typed=True, flags=answer_values("flag")).join(practices, "mode")
+    standing = standing_respondents(tables, is_practice, typed=True, flags=answer_values("flag"))
+    answers = standing.join(broadcast_if_small(practices), "mode")
     answers = answers.withColumn("adopted", F.col("flags")[F.col("property")])
     counts = answers.groupBy("survey_year", "territory", "mode", "property").agg(
         F.count_if(adopted).alias("yes_count"),

@@ -7,6 +7,7 @@ from sheetpress.functions.answers import territory_code
 from sheetpress.functions.text import present, trimmed
 from sheetpress.operators.sheets import sheet_records
 from sheetpress.sources.tables import Tables
+from sheetpress.workspace import broadcast_if_small
 
 
 def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = tables["territories"].select(F.lit("territory").alias("sort"), F.col("code").alias("known"))
     names = tables["property_registry"].select(F.lit("property").alias("sort"), F.col("property").alias("known"))
     spellings = codes.unionByName(names).groupBy("sort", _loosely(F.col("known")).alias("loose"))
-    spellings = spellings.agg(F.collect_set("known").alias("known"))
+    spellings = broadcast_if_small(spellings.agg(F.collect_set("known").alias("known")))
 
     matched = counted.withColumn("loose", _loosely(F.col("typed"))).join(spellings, ["sort", "loose"])
     return matched.where(~F.array_contains("known", F.col("typed"))).select(

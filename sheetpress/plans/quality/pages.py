@@ -21,7 +21,7 @@ from sheetpress.vocabulary import (
     REQUIRED_PROPERTIES,
     SELF_EMPLOYED,
 )
-from sheetpress.workspace import checkpointed
+from sheetpress.workspace import broadcast_if_small, checkpointed
 
 
 def sheet_layout_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +32,8 @@ def sheet_layout_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = cells.groupBy("sheet_id").agg(F.count_distinct("col_no").alias("respondents"))
     shown = shown_properties(tables["property_registry"]).groupBy("mode").agg(F.collect_set("property").alias("shown"))
     properties = F.array_union(F.lit(list(REQUIRED_PROPERTIES)), F.coalesce("shown", F.array()))
-    needed = sheets.where(F.col("mode").isin(*MODES)).join(sizes, "sheet_id").join(shown, "mode", "left")
-    needed = needed.withColumn("property", F.explode(properties))
+    needed = sheets.where(F.col("mode").isin(*MODES)).join(sizes, "sheet_id")
+    needed = needed.join(broadcast_if_small(shown), "mode", "left").withColumn("property", F.explode(properties))
     rows = cells.select("sheet_id", "property").distinct().withColumn("property", property_name(F.col("property")))
     return needed.join(rows, ["sheet_id", "property"], "left_anti").select(
         "sheet_id", "property", F.col("property").isin(*REQUIRED_PROPERTIES).alias("required"), "respondents"

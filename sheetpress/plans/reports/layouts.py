@@ -11,13 +11,14 @@ from sheetpress.operators.respondents import ARRIVAL
 from sheetpress.sources.files import list_files, read_files
 from sheetpress.sources.store import save_table
 from sheetpress.sources.tables import Tables
-from sheetpress.workspace import checkpointed, fresh_folder, run_together
+from sheetpress.workspace import broadcast_if_small, checkpointed, fresh_folder, run_together
 
 
 def pages_for_layouts(tables: Tables) -> DataFrame:
     """The archive's pages with just the answers and messages that some layout names."""
     keys = tables["page_layouts"].select(F.explode(placeholder_keys(F.col("markup"))).alias("layout_key")).distinct()
-    cells = tables["sheet_cells"].join(keys, property_name(F.col("property")) == F.col("layout_key"), "left")
+    is_named = property_name(F.col("property")) == F.col("layout_key")
+    cells = tables["sheet_cells"].join(broadcast_if_small(keys), is_named, "left")
     catalog = tables["message_catalog"].join(keys, F.col("msg_key") == F.col("layout_key"), "left_semi")
     narrowed = tables.replacing(sheet_cells=cells, message_catalog=catalog)
     return archive_pages(narrowed, keep=F.col("layout_key").isNotNull())

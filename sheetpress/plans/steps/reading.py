@@ -14,6 +14,7 @@ from sheetpress.operators.sheets import record_cells, sheet_records, unpivot_she
 from sheetpress.operators.timeline import with_next_run
 from sheetpress.sources.tables import Tables
 from sheetpress.vocabulary import TERRITORY_ATTRIBUTES
+from sheetpress.workspace import broadcast_if_small
 
 
 def sheet_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,7 @@ def whole_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def territory_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived respondents of known territories with the territory's own attributes."""
     tables = Tables(spark, data_dir)
-    members = archive_records(tables).join(territory_attributes(tables["territories"]), "territory")
+    members = archive_records(tables).join(broadcast_if_small(territory_attributes(tables["territories"])), "territory")
     return members.select(*RESPONDENT, "territory", *TERRITORY_ATTRIBUTES)
 
 

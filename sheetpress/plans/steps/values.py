@@ -10,6 +10,7 @@ from sheetpress.functions.answers import yes_no
 from sheetpress.operators.answers import CELL, cleaned, with_typed_values
 from sheetpress.sources.tables import Tables
 from sheetpress.vocabulary import AMOUNT_KINDS
+from sheetpress.workspace import broadcast_if_small
 
 
 def present_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,5 +73,5 @@ def _whole_amount() -> Column:
 
 def _converted(tables: Tables, kinds: Iterable[str], **values: Column) -> DataFrame:
     properties = tables["property_registry"].where(F.col("kind").isin(*kinds))
-    cells = cleaned(tables["sheet_cells"]).join(properties, "property", "left_semi")
+    cells = cleaned(tables["sheet_cells"]).join(broadcast_if_small(properties), "property", "left_semi")
     return cells.select(*CELL, "property", "answer").withColumns(values)

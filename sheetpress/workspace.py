@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_LOOKUP_BYTES = 8 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,6 +37,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup table for broadcast if its files show it to be small; otherwise its join will shuffle.
+
+    Lookups have few keys, such as a handful of languages, so shuffling by them would be badly skewed.
+    """
+    size = int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return lookup.hint("broadcast") if size <= MAX_LOOKUP_BYTES else lookup
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for steps that are slow per byte, which adaptive execution would pack into too few tasks."""
     cores = spark.sparkContext.defaultParallelism

@@ -4,12 +4,14 @@ import re
 
 import pytest
 
+from sheetpress import workspace
 from sheetpress.operators.respondents import inbox_respondents, valid_respondents
 from sheetpress.plans.analytics.totals import peer_benchmark, territory_totals
 from sheetpress.plans.intake.uploads import upload_waits
 from sheetpress.plans.names.directory import near_duplicate_names
 from sheetpress.plans.names.requests import name_best_matches
 from sheetpress.plans.quality.pages import proofreading_sample
+from sheetpress.plans.reports.content import compact_amounts
 from sheetpress.plans.reports.documents import rendered_reports
 from sheetpress.sources.tables import Tables
 
@@ -37,6 +39,14 @@ def test_sheets_are_split_once_and_shuffled_once_as_strips(spark, awkward, plan_
     assert sorted(shuffle_keys) == ["file_id, strip", "territory"]
 
 
+def test_lookups_are_broadcast_only_while_they_are_small(spark, awkward, plan_of, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert plan_of(compact_amounts(session, awkward)).count(") BroadcastHashJoin") == 3
+    monkeypatch.setattr(workspace, "MAX_LOOKUP_BYTES", 10)
+    assert "Broadcast" not in plan_of(compact_amounts(session, awkward))
+
+
 def test_reports_are_rendered_without_python(spark, awkward, plan_of):
     assert not re.search("Python|Arrow|Pandas", plan_of(rendered_reports(spark, awkward)))
 
