@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sheetpress.workspace import checkpointed, task_count
 
-TILE_SIZE = 2000
+TILE_SIZE = 4000
 _SIDES = ("typed", "candidate")
 
 
@@ -93,8 +93,11 @@ class FormBlock:
     def __init__(self, forms: list[str], floor: int, limit: int):
         self._forms, self._floor, self._limit = forms, floor, limit
         self._lengths = np.array([len(form) for form in forms])
-        self._starts = np.cumsum(self._lengths + 1) - self._lengths - 1
-        self._codes = np.frombuffer("\0".join([*forms, ""]).encode("utf-32-le"), np.uint32)
+        # Each form gets whole bytes, with at least one spare bit to absorb a carry.
+        sizes = self._lengths // 8 + 1
+        self._starts = np.cumsum(sizes) - sizes
+        padded = "".join(form.ljust(8 * size, "\0") for form, size in zip(forms, sizes))
+        self._codes = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
         self._inside = _as_integer(self._codes != 0)
         self._places: dict[str, int] = {}
         self._answers: dict[str, list[tuple[int, int]]] = {}
@@ -103,7 +106,7 @@ class FormBlock:
         """(position, score) of the best candidates, best first."""
         if typed not in self._answers:
             ceilings, ranked = self._ceilings(typed), []
-            for at in np.argsort(-ceilings, kind="stable").tolist():
+            for at in map(int, np.argsort(-ceilings, kind="stable")):
                 if ceilings[at] < self._floor or (len(ranked) == self._limit and (-ceilings[at], at) > ranked[-1]):
                     break
                 insort(ranked, (-name_score(typed, self._forms[at]), at))
@@ -117,10 +120,10 @@ class FormBlock:
             if character not in self._places:
                 self._places[character] = _as_integer(self._codes == ord(character))
             hits = unmatched & self._places[character]
-            unmatched = ((unmatched + hits) | (unmatched - hits)) & self._inside
-        matched = (unmatched ^ self._inside).to_bytes(len(self._codes) // 8 + 1, "little")
-        bits = np.unpackbits(np.frombuffer(matched, np.uint8), bitorder="little")
-        common, total = np.add.reduceat(bits, self._starts, dtype=np.int64), self._lengths + len(typed)
+            unmatched = ((unmatched + hits) | (unmatched ^ hits)) & self._inside
+        matched = np.frombuffer((unmatched ^ self._inside).to_bytes(len(self._codes) // 8, "little"), np.uint8)
+        common = np.add.reduceat(np.bitwise_count(matched), self._starts, dtype=np.int64)
+        total = self._lengths + len(typed)
         return np.where(total == 0, 100, np.rint(100 * (2 * common / np.maximum(total, 1)))).astype(np.int8)
 
 
