@@ -1,8 +1,8 @@
 """Connected components of a large graph.
 
-This alternates the two steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), so
-chains shrink geometrically. The small-star step is widened to a whole bucket of edges at a time. Leaves are set
-aside after each pass and labelled on the way back, so every pass works on a smaller graph than the one before.
+Each pass takes two steps in the manner of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
+The first collapses a whole bucket of edges into stars, and the second points every node at its grandparent, so
+chains shrink geometrically and the number of edges never grows.
 """
 
 import math
@@ -12,54 +12,53 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetpress.operators.skew import salted_join
-from sheetpress.workspace import checkpointed
+from sheetpress.workspace import checkpointed, task_count
 
-EDGES_PER_BUCKET = 200_000
+EDGES_PER_BUCKET = 1_000_000
 
 
 def connected_components(edges: DataFrame, edges_per_bucket: int = EDGES_PER_BUCKET) -> DataFrame:
     """Map each ``node`` to the smallest node of its ``component``; that smallest node itself gets no row.
 
-    An edge leads from a long ``node`` to a smaller long ``parent``. A node may have any number of children.
+    An edge leads from a long ``node`` to a smaller long ``parent``. A node may have any number of children: they
+    are bucketed by their own ids, and both sides of the join are stored, so adaptive execution can split a hub.
+    A graph of any size is spread over at least as many buckets as there are tasks.
     """
-    edges = checkpointed(edges)
-    buckets = max(1, math.ceil(edges.count() / edges_per_bucket))
-    bucketed = edges.withColumn("bucket", F.pmod(F.xxhash64("node"), F.lit(buckets))).groupBy("bucket")
-    stars = checkpointed(bucketed.applyInArrow(_collapse, "node long, parent long"))
-    if buckets == 1:
-        return stars.withColumnRenamed("parent", "component")
+    edges = checkpointed(edges.select("node", "parent", F.lit(True).alias("is_inner")))
+    buckets = max(task_count(edges.sparkSession), math.ceil(edges.count() / edges_per_bucket))
+    while not edges.where(F.col("is_inner")).isEmpty():
+        bucketed = edges.select("node", "parent", F.pmod(F.xxhash64("node"), F.lit(buckets)).alias("bucket"))
+        stars = bucketed.groupBy("bucket").applyInArrow(_collapse, "node long, parent long, is_home boolean")
+        stars = checkpointed(stars)
+        above = stars.where(F.col("is_home")).select(F.col("node").alias("parent"), F.col("parent").alias("higher"))
+        edges = checkpointed(
+            stars.join(above, "parent", "left").select(
+                "node",
+                F.coalesce("higher", "parent").alias("parent"),
+                (~F.col("is_home") | F.col("higher").isNotNull()).alias("is_inner"),
+            )
+        )
+    return edges.select("node", F.col("parent").alias("component"))
 
-    stars = checkpointed(stars.join(_inner_nodes(stars), "node", "left"))
-    inner = connected_components(_to_grandparents(stars.where("is_inner")), edges_per_bucket)
-    of_parents = inner.withColumnRenamed("node", "parent")
-    leaves = salted_join(stars.where("is_inner IS NULL"), of_parents, ["parent"], spread_by="node")
-    return checkpointed(inner.unionByName(leaves.select("node", F.coalesce("component", "parent").alias("component"))))
 
-
-def _collapse(edges: pa.Table) -> pa.Table:
-    """Point every node at the smallest node that it can reach through this bucket's edges."""
-    ends = np.concatenate([edges["node"].to_numpy(), edges["parent"].to_numpy()])
-    nodes, numbered = np.unique(ends, return_inverse=True)
-    left, right = np.split(numbered, 2)
-    root = np.arange(len(nodes))
-    while (left != right).any():
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Given each position's smallest connected position, the same after linking ``left`` with ``right``."""
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
         while (root != root[root]).any():
             root = root[root]
-        left, right = root[left], root[right]
-    linked = nodes[root] != nodes
-    return pa.table({"node": nodes[linked], "parent": nodes[root[linked]]})
-
+    return root
 
-def _to_grandparents(edges: DataFrame) -> DataFrame:
-    lowest = edges.groupBy("node").agg(F.min("parent").alias("grandparent")).withColumnRenamed("node", "parent")
-    jumped = salted_join(edges, lowest, ["parent"], spread_by="node")
-    return jumped.select("node", F.coalesce("grandparent", "parent").alias("parent"))
 
+def _collapse(edges: pa.Table) -> pa.Table:
+    """Point every node at the smallest node that it can reach through this bucket's edges.
 
-def _inner_nodes(edges: DataFrame) -> DataFrame:
-    """The nodes that have a parent and some other edge besides."""
-    ends = edges.select(F.posexplode(F.array("node", "parent")).alias("end", "node"))
-    roles = ends.groupBy("node").agg(((F.min("end") == 0) & (F.count("*") > 1)).alias("is_inner"))
-    return roles.where("is_inner")
+    A node ``is_home`` in the one bucket that holds the edges to its parents.
+    """
+    ends = np.concatenate([edges["node"].to_numpy(), edges["parent"].to_numpy()])
+    nodes, numbered = np.unique(ends, return_inverse=True)
+    children, parents = np.split(numbered, 2)
+    root = merge_roots(np.arange(len(nodes)), children, parents)
+    is_home = np.bincount(children, minlength=len(nodes)) > 0
+    linked = nodes[root] != nodes
+    return pa.table({"node": nodes[linked], "parent": nodes[root[linked]], "is_home": is_home[linked]})
