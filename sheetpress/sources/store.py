@@ -7,16 +7,20 @@ Nothing is ever deleted here. A store has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from hashlib import sha256
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetpress.sources.hadoop import HadoopPath
-from sheetpress.workspace import fresh_folder
+from sheetpress.workspace import fresh_folder, task_count
 
-_COMMITS = "_commits"
 MAX_UNMERGED_UPSERTS = 16
+_DIGEST_DIGITS = 16
 
 
 class TableStore:
@@ -25,9 +29,13 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        notes = [name for name in self._path(_COMMITS).child_names() if name.endswith(".json")]
-        note = json.loads(self._path(f"{_COMMITS}/{notes[-1]}").read()) if notes else {}
-        self._version = note.get("version", 0)
+        # Notes are numbered without gaps, so doubling and halving finds the last one without listing them all.
+        beyond = 1
+        while self._note(beyond).exists():
+            beyond *= 2
+        self._version = bisect_left(range(1, beyond), True, key=lambda version: not self._note(version).exists())
+        note = json.loads(self._note(self._version).read()) if self._version else {}
+        self._buckets = note.get("buckets") or task_count(spark)
         self._tables = note.get("tables", {})
         self.last_batch_id = note.get("batch_id", -1)
 
@@ -49,19 +57,40 @@ class TableStore:
             raise KeyError(f"{self.root} holds no table named {name}.")
         return self._tables[name]["schema"]
 
-    def read(self, name: str) -> DataFrame:
-        """All stored rows of a table."""
-        return self._scan(name, self.folders(name))
+    def read(self, name: str, **wanted: Iterable[int | str]) -> DataFrame:
+        """The stored rows of a table; with ``wanted``, only those in the folders of some values of its columns.
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows, and return just those as read back from storage."""
-        folder = self._write(name, rows)
-        self._assign(name, rows, [*self.folders(name), folder])
-        return self._scan(name, [folder])
+        Text is foldered by its upper case, so ``read("reports", territory=["NOR"])`` opens the files of ``Nor``.
+        """
+        folders, columns = self.folders(name), self._tables[name]["subfolders"] if wanted else []
+        if wanted.keys() - set(columns):
+            raise ValueError(f"The table {name} is foldered by {columns} only.")
+        for column in columns:
+            folders = [
+                child
+                for folder in folders
+                for child in ([folder] if f"/{column}_folder=" in folder else self._subfolders(folder))
+            ]
+            if column in wanted:
+                endings = tuple(
+                    f"={value}" if isinstance(value, int) else sha256(value.encode()).hexdigest()[:_DIGEST_DIGITS]
+                    for value in wanted[column]
+                )
+                folders = [folder for folder in folders if folder.endswith(endings)]
+        return self._scan(name, folders)
+
+    def bucket_of(self, key: Sequence[str]) -> Column:
+        """The ``bucket`` of a row in tables that are kept by ``key``. The first commit fixes the number of buckets."""
+        return F.pmod(F.xxhash64(*key), F.lit(self._buckets)).alias("bucket")
+
+    def append(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """Add rows, optionally in buckets by a ``key``, and return just those as read back from storage."""
+        return self.upsert(name, rows, lambda piled_up: piled_up, key)
 
     def replace(self, name: str, rows: DataFrame, subfolders: Iterable[str] = ()) -> None:
-        """Replace the table, optionally foldered by some columns."""
-        self._assign(name, rows, [self._write(name, rows, subfolders)])
+        """Replace the table, optionally foldered by some text columns."""
+        labels = {column: _folder_label(F.col(column)) for column in subfolders}
+        self._assign(name, rows, [self._write(name, rows, labels)], labels)
 
     def replace_slices(self, name: str, rows: DataFrame, column: str, values: Iterable[int] | None) -> None:
         """Replace the rows with the given values of an integer column (None: all) and keep the other files."""
@@ -71,43 +100,64 @@ class TableStore:
             rows = rows.where(F.col(column).isin(values))
             endings = tuple(f"={value}" for value in values)
             kept = [folder for folder in self.folders(name) if not folder.endswith(endings)]
-        parent = self._write(name, rows, [column])
-        slices = [f"{parent}/{child}" for child in self._path(parent).child_names() if "=" in child]
-        self._assign(name, rows, kept + slices)
+        slices = self._subfolders(self._write(name, rows, {column: F.col(column)}))
+        self._assign(name, rows, kept + slices, [column])
 
-    def upsert(self, name: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert into a table that is read as ``merge(store.read(name))``.
+    def upsert(
+        self, name: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], key: Sequence[str] = ()
+    ) -> DataFrame:
+        """Upsert into a table that is read as ``merge(store.read(name))``, and return the new rows as read back.
 
-        Only the changed rows are written, so an upsert costs as much as its batch rather than its table.
-        Now and then the piled-up changes are merged for good.
+        Only the changed rows are written. Where small writes pile up in a bucket they are merged into one, and such
+        merged writes in turn, so a row is rewritten a few times in its life and other buckets are left alone.
         """
-        if len(self.folders(name)) < MAX_UNMERGED_UPSERTS:
-            self.append(name, rows)
-        else:
-            self.replace(name, merge(self.read(name).unionByName(rows)))
+        labels = {"bucket": self.bucket_of(key)} if key else {}
+
+        def write(batch: DataFrame, merges: int) -> list[str]:
+            folder = self._write(name, batch, labels, merges)
+            return self._subfolders(folder) if key else [folder]
+
+        added = write(rows, 0)
+        self._assign(name, rows, self.folders(name) + added, labels)
+        for merges in count():
+            piles = defaultdict(list)
+            for folder in self.folders(name):
+                if folder.split("/")[1].endswith(f"-{merges}"):
+                    piles[folder.partition("=")[2]].append(folder)
+            due = {folder for pile in piles.values() if len(pile) > MAX_UNMERGED_UPSERTS for folder in pile}
+            if not due:
+                return self._scan(name, added)
+            merged = write(merge(self._scan(name, sorted(due))), merges + 1)
+            self._assign(name, rows, [folder for folder in self.folders(name) if folder not in due] + merged, labels)
 
     def commit(self, batch_id: int | None = None) -> None:
         """Make all writes visible at once. Streams pass their batch id, to recognise a replay by."""
         version, batch_id = self._version + 1, self.last_batch_id if batch_id is None else batch_id
-        note = json.dumps({"version": version, "batch_id": batch_id, "tables": self._tables}, indent=1)
-        if not self._path(f"{_COMMITS}/{version:012d}.json").create(note.encode()):
+        note = {"version": version, "batch_id": batch_id, "buckets": self._buckets, "tables": self._tables}
+        if not self._note(version).create(json.dumps(note, indent=1).encode()):
             raise RuntimeError(f"Another job has changed {self.root} since this one started.")
         self._version, self.last_batch_id = version, batch_id
 
     def _path(self, relative: str) -> HadoopPath:
         return HadoopPath(self.spark, f"{self.root}/{relative}")
 
-    def _write(self, name: str, rows: DataFrame, subfolders: Iterable[str] = ()) -> str:
-        folder = f"{name}/{self._version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        labels = {f"{column}_folder": _folder_label(F.col(column)) for column in subfolders}
+    def _note(self, version: int) -> HadoopPath:
+        return self._path(f"_commits/{version:012d}.json")
+
+    def _subfolders(self, folder: str) -> list[str]:
+        return [f"{folder}/{child}" for child in self._path(folder).child_names() if "=" in child]
+
+    def _write(self, name: str, rows: DataFrame, labels: Mapping[str, Column], merges: int = 0) -> str:
+        folder = f"{name}/{self._version + 1:06d}-{uuid.uuid4().hex[:12]}-{merges}"
+        labels = {f"{column}_folder": label for column, label in labels.items()}
         if labels:
             # Rebalancing gives a small folder one file and cuts a crowded folder into many tasks.
             rows = rows.withColumns(labels).hint("rebalance", *labels)
         rows.write.partitionBy(*labels).parquet(f"{self.root}/{folder}")
         return folder
 
-    def _assign(self, name: str, rows: DataFrame, folders: list[str]) -> None:
-        self._tables[name] = {"schema": rows.schema.toDDL(), "folders": folders}
+    def _assign(self, name: str, rows: DataFrame, folders: list[str], subfolders: Iterable[str]) -> None:
+        self._tables[name] = {"schema": rows.schema.toDDL(), "folders": folders, "subfolders": list(subfolders)}
 
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         return read_folders(self.spark, self.schema(name), [f"{self.root}/{folder}" for folder in folders])
@@ -132,6 +182,7 @@ def save_table(rows: DataFrame, output: str | None, name: str, subfolders: Itera
 
 
 def _folder_label(value: Column) -> Column:
-    """Values are typed by people; those that would make awkward folder names share one folder."""
-    text = value.cast("string")
-    return F.when(text.rlike(r"\A[A-Za-z0-9_-]{1,64}\z"), F.upper(text)).otherwise("other")
+    """Values are typed by people, so each is labelled by a digest, after a few safe characters for the eye."""
+    text = F.upper(value)
+    readable = F.regexp_replace(F.substring(text, 1, 32), "[^A-Z0-9-]", "_")
+    return F.concat(readable, F.lit("-"), F.substring(F.sha2(text, 256), 1, _DIGEST_DIGITS))

@@ -46,19 +46,22 @@ def test_report_fields_are_stored_by_territory_and_language(spark, tmp_path):
     data = Inputs().sheet(
         1,
         respondent("A", Idioma="cas;eus", ind118="1.200", ind1d="40", q1405="R1", q1406="500"),
-        respondent("B", heading="SuR", Idioma="x" * 300, q1406="500"),
+        respondent("B", heading="SuR", Idioma="català;" + "x" * 300, q1406="500"),
     ).write(tmp_path / "in")
     report = content.organisation_report(spark, data, str(tmp_path / "out"))
     assert rows_of(report, "lang", "ind118", "ind1d", "q1406", "ind58", "ind71") == [
         ("cas", "1,2mil", "40%", "*", "", "✗"),
+        ("català", None, "*", "500€", "", "✗"),
         ("eus", "1,2mila", "%40", "*", "", "✗"),
         ("x" * 300, None, "*", "500€", "", "✗"),
     ]
-    assert {tuple(path.split("/")[2:4]) for path in files_under(tmp_path / "out") if path.endswith(".parquet")} == {
+    folders = [path.split("/")[2:4] for path in files_under(tmp_path / "out") if path.endswith(".parquet")]
+    assert [tuple(name.rpartition("-")[0] for name in names) for names in folders] == [
         ("territory_folder=NOR", "lang_folder=CAS"),
         ("territory_folder=NOR", "lang_folder=EUS"),
-        ("territory_folder=SUR", "lang_folder=other"),
-    }
+        ("territory_folder=SUR", "lang_folder=CATAL_"),
+        ("territory_folder=SUR", "lang_folder=" + "X" * 32),
+    ]
 
 
 def test_two_languages_with_one_folder_are_one_claim(spark, tmp_path):

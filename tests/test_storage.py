@@ -155,3 +155,29 @@ def test_scratch_folders_lie_in_the_configured_shared_folder(spark, tmp_path):
     first, second = fresh_folder(spark, "work"), fresh_folder(spark, "work")
     assert first != second
     assert second.startswith(configured or spark.sparkContext.getCheckpointDir())
+
+
+def test_reading_some_values_opens_only_their_files(spark, tmp_path):
+    languages = ["cas", "català", "catalá", "x" * 300, "x" * 301, "../a/b", "", None]
+    rows = [(territory, lang) for territory in ("Nor", "SuR") for lang in languages]
+    store = TableStore(spark, str(tmp_path))
+    store.replace("pages", spark.createDataFrame(rows, "territory string, lang string"), ["territory", "lang"])
+    assert len(store.read("pages").inputFiles()) == 16
+    assert len(store.read("pages", territory=["NOR"]).inputFiles()) == 8
+    catalan = store.read("pages", lang=["CATALÀ"])
+    assert len(catalan.inputFiles()) == 2 and rows_of(catalan) == [("Nor", "català"), ("SuR", "català")]
+    with pytest.raises(ValueError, match="foldered"):
+        store.read("pages", mode=["ENTIDADES"])
+
+
+def test_merging_a_busy_bucket_leaves_the_others_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_UNMERGED_UPSERTS", 2)
+    store = TableStore(spark, str(tmp_path))
+    store.append("numbers", spark.range(200), key=["id"])
+    history = store.folders("numbers")
+    for _ in range(5):
+        store.commit()
+        store = TableStore(spark, str(tmp_path))
+        store.append("numbers", spark.range(1), key=["id"])
+    assert len(set(history) - set(store.folders("numbers"))) == 1 and len(store.folders("numbers")) == len(history) + 1
+    assert rows_of(store.read("numbers")) == [(0,)] * 5 + [(number,) for number in range(200)]
