@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from sheetpress.sources.tables import Tables
 from sheetpress.vocabulary import NUMERIC_KINDS, ORGANISATIONS
 from sheetpress.workspace import checkpointed
 
-MAX_FEATURE_NAMES = 1000
+# Territories are hashed into a sparse vector of this length, however many there are.
+TERRITORY_SLOTS = 256
 
 
 class YearSplit(NamedTuple):
@@ -26,11 +28,8 @@ class YearSplit(NamedTuple):
 
 
 def feature_names(lookup: DataFrame, column: str) -> list[str]:
-    """The sorted values of a lookup column. Like the values of a pivot they become columns, so they are bounded."""
-    rows = lookup.select(column).dropna().distinct().take(MAX_FEATURE_NAMES + 1)
-    if len(rows) > MAX_FEATURE_NAMES:
-        raise ValueError(f"More than {MAX_FEATURE_NAMES} values of {column} cannot each be a feature.")
-    return sorted(row[0] for row in rows)
+    """The sorted values of a column of the registry, which has a row per question of the questionnaire."""
+    return sorted(row[0] for row in lookup.select(column).dropna().distinct().collect())
 
 
 def indicator_names(tables: Tables, kinds: Sequence[str], without: str) -> list[str]:
@@ -55,22 +54,24 @@ def flag_features(properties: list[str]) -> Column:
 
 
 def respondent_features(tables: Tables, without: str) -> Column:
-    """Mode, territory and every indicator but the one to be predicted."""
-    territories = constant(feature_names(tables["territories"], "code"), "array<string>")
+    """Mode and every indicator but the one to be predicted."""
     return F.concat(
         F.array((F.col("mode") == ORGANISATIONS).cast("double")),
-        F.transform(territories, lambda code: (F.col("territory") == code).cast("double")),
         number_features(indicator_names(tables, NUMERIC_KINDS, without)),
         flag_features(indicator_names(tables, ["boolean"], without)),
     )
 
 
 def split_by_year(tables: Tables, target: Column, features: Column) -> YearSplit:
-    """Hold the latest year of the standing respondents out from training."""
+    """Add the territory to the features of the standing respondents, and hold the latest year out from training."""
     standing = standing_respondents(tables, is_indicator(), typed=True, target=target, features=features)
-    rows = checkpointed(standing.select(*RESPONDENT, "survey_year", "target", "features"))
+    rows = checkpointed(standing.select(*RESPONDENT, "survey_year", "territory", "target", "features"))
     is_latest = F.col("survey_year") == rows.agg(F.max("survey_year")).first()[0]
-    rows = rows.withColumn("features", array_to_vector("features"))
+    rows = rows.withColumn("answers", array_to_vector("features")).drop("features")
+    rows = FeatureHasher(numFeatures=TERRITORY_SLOTS, inputCols=["territory"], outputCol="place").transform(rows)
+    assembler = VectorAssembler(inputCols=["answers", "place"], outputCol="features")
+    # The assembler learns the vectors' lengths from the first row, so it needs one.
+    rows = rows.withColumn("features", F.col("answers")) if rows.isEmpty() else assembler.transform(rows)
     return YearSplit(rows.where(~is_latest), rows.where(is_latest))
 
 
