@@ -12,11 +12,15 @@ SURE_SCORE = 95
 # A score comes to 95 only if at most 11 in 200 characters of the two forms together stay unmatched.
 _UNMATCHED, _PER = 11, 200
 
-# The characters of forms, commonest first in Spanish text. "_" also stands for all other characters.
+# The characters of forms, commonest first in Spanish text. Any other counts as one of these, by its code point.
 ALPHABET = "a eorinlsctdumpbgvfzhjqyxk0123456789w_"
 
 # Forms with about as many unmatched characters to spare share one family of signatures.
 EDIT_TIERS = (1, 2, 3, 4, 5, 7, 9, 14, 19)
+# With more to spare, two sure forms still match in so few pieces that one of them has this many characters.
+SHARED_RUN = 9
+# Forms of over a thousand characters are pasted texts rather than names, and would have too many such runs.
+MAX_RUN_EDITS = 120
 
 
 def name_form(name: Column) -> Column:
@@ -53,7 +57,8 @@ def sure_match_signatures(form: Column) -> Column:
 
     Each hashes the form with some of the alphabet struck out. Once the characters in which two forms differ
     are struck out, the rest is equal. What remains comes from all over the name, so a common first word does
-    not crowd names into one bucket.
+    not crowd names into one bucket. Forms so long that their differences can touch the whole alphabet hash their
+    runs of ``SHARED_RUN`` characters instead, and the very longest only their length.
     """
     length = F.length(form).cast("long")
     fewest, most = (F.floor(length * 2 * _UNMATCHED / (_PER + spare)) for spare in (_UNMATCHED, -_UNMATCHED))
@@ -72,10 +77,20 @@ def sure_match_signatures(form: Column) -> Column:
             lambda letters: F.xxhash64(letters, F.call_function("translate", folded, letters, F.lit(""))),
         )
 
-    by_letters = let(F.regexp_replace(form, "[^a-z0-9 ]", "_"), hashes)
-    # Forms so long that their differences can touch the whole alphabet are brought together by length alone.
-    by_length = F.array(*(F.xxhash64(F.floor(F.log2(edits))) for edits in (fewest, most)))
-    return F.concat(by_letters, F.when(most > EDIT_TIERS[-1], F.array_distinct(by_length)).otherwise(F.array()))
+    def stand_in(character: Column) -> Column:
+        by_code_point = F.substring(F.lit(ALPHABET), F.ascii(character) % len(ALPHABET) + 1, 1)
+        return F.when(F.ascii(character) < 128, character).otherwise(by_code_point)
+
+    stand_ins = F.array_join(F.transform(F.regexp_extract_all(form, F.lit("."), 0), stand_in), "")
+    by_letters = let(F.when(F.octet_length(form) == length, form).otherwise(stand_ins), hashes)
+    runs = F.regexp_extract_all(form, F.lit(f"(?=(.{{{SHARED_RUN}}}))."), 1)
+    by_runs = F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
+    by_length = F.array_distinct(F.array(*(F.xxhash64(F.floor(F.log2(edits))) for edits in (fewest, most))))
+    return F.concat(
+        by_letters,
+        F.when((most > EDIT_TIERS[-1]) & (fewest <= MAX_RUN_EDITS), by_runs).otherwise(F.array()),
+        F.when(most > MAX_RUN_EDITS, by_length).otherwise(F.array()),
+    )
 
 
 def _struck_out(edits: int) -> list[str]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetpress.functions.names import SURE_SCORE, name_form, sure_match_signatures
@@ -27,14 +27,52 @@ def sheet_candidates(tables: Tables) -> DataFrame:
 def sheet_scores(
     requests: DataFrame, candidates: DataFrame, floor: int = 0, limit: int | None = None, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """Score distinct requests against their own sheet's candidates; ``floor`` and ``limit`` apply per tile."""
-    bucket = F.col("sheet_id").alias("bucket")
-    typed = F.struct("request_id", name_form(F.col("typed_name")).alias("form"))
-    candidate = F.struct("col_no", "name", "nif", name_form(F.col("name")).alias("form"))
-    asking = requests.where(F.col("typed_name").isNotNull()).select(bucket, typed.alias("typed"))
-    members = asking.unionByName(candidates.select(bucket, candidate.alias("candidate")), allowMissingColumns=True)
-    scored = score_tiles(tiles(checkpointed(members), tile_size), floor, limit)
-    return scored.select("typed.request_id", "candidate.col_no", "candidate.name", "candidate.nif", "score")
+    """Score distinct requests against their own sheet's candidates; ``floor`` and ``limit`` apply per tile.
+
+    Each form that is typed for a sheet is scored once. The names of a sheet that overflows a tile are blocked by
+    length. A form first meets the block of its own length, and then only those whose length allows a score that
+    reaches the floor and its ``limit``-th best so far.
+    """
+    typed_form = name_form(F.col("typed_name")).alias("form")
+    asked = requests.where(F.col("typed_name").isNotNull()).select("request_id", "sheet_id", typed_form)
+    candidate = F.struct("col_no", "name", "nif", name_form(F.col("name")).alias("form")).alias("candidate")
+    both = checkpointed(asked.unionByName(candidates.select("sheet_id", candidate), allowMissingColumns=True))
+    asked, names = both.where(F.col("candidate").isNull()).drop("candidate"), both.where(F.col("candidate").isNotNull())
+    forms = asked.select("sheet_id", "form").distinct()
+
+    def score(visits: DataFrame, blocks: DataFrame) -> DataFrame:
+        bucket = F.struct("sheet_id", "block").alias("bucket")
+        members = visits.select(bucket, F.struct("sheet_id", "form").alias("typed")).unionByName(
+            blocks.select(bucket, "candidate"), allowMissingColumns=True
+        )
+        scored = score_tiles(tiles(members, tile_size), floor, limit)
+        return scored.select("typed.*", "candidate.col_no", "candidate.name", "candidate.nif", "score")
+
+    crowded = names.groupBy("sheet_id").agg(
+        F.count("*").alias("names"), F.collect_set(F.length("candidate.form")).alias("lengths")
+    ).where(F.col("names") > tile_size)
+    if crowded.isEmpty():
+        scores = score(forms.withColumn("block", F.lit(0)), names.withColumn("block", F.lit(0)))
+    else:
+        crowded, length, is_crowded = checkpointed(crowded), F.length("form"), F.col("names").isNotNull()
+        block = F.when(is_crowded, F.length("candidate.form")).otherwise(0)
+        blocks = checkpointed(names.join(crowded.drop("lengths"), "sheet_id", "left").withColumn("block", block))
+        forms = checkpointed(forms.join(crowded, "sheet_id", "left"))
+        scores = checkpointed(score(forms.withColumn("block", F.when(is_crowded, length).otherwise(0)), blocks))
+        needed = F.lit(floor)
+        if limit:
+            rank = F.row_number().over(Window.partitionBy("sheet_id", "form").orderBy(F.desc("score")))
+            last_placed = scores.withColumn("rank", rank).where(F.col("rank") == limit)
+            forms = forms.join(last_placed.select("sheet_id", "form", "score"), ["sheet_id", "form"], "left")
+            needed = F.greatest(needed, "score")
+
+        def can_reach(other: Column) -> Column:
+            # At best the shorter form matches whole; half a point less still rounds up.
+            return (other != length) & (200 * F.least(other, length) >= (needed - 0.5) * (other + length))
+
+        visits = forms.withColumn("block", F.explode(F.filter("lengths", can_reach)))
+        scores = scores.unionByName(score(checkpointed(visits.select("sheet_id", "form", "block")), blocks))
+    return asked.join(scores, ["sheet_id", "form"]).select("request_id", "col_no", "name", "nif", "score")
 
 
 def best_matches(requests: DataFrame, candidates: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -97,5 +135,6 @@ def sure_form_pairs(forms: DataFrame, scope: Sequence[str] = (), tile_size: int
     for column in scope:
         scored = scored.where(F.col("typed")[column] == F.col("candidate")[column])
     close = scored.select("candidate.*", F.col("typed.form").alias("typed_form"), "score").distinct()
-    equal = distinct.where("is_typed AND is_candidate").withColumns({"typed_form": F.col("form"), "score": F.lit(100)})
+    equal = distinct.where(F.col("is_typed") & F.col("is_candidate"))
+    equal = equal.withColumns({"typed_form": F.col("form"), "score": F.lit(100)})
     return close.unionByName(equal.select(*close.columns))

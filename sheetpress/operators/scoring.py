@@ -28,7 +28,7 @@ def tiles(members: DataFrame, size: int = TILE_SIZE) -> DataFrame:
         F.count("*").alias("members"), *(F.ceil(F.count(side) / size).alias(f"{side}_blocks") for side in _SIDES)
     )
     # The checkpoint gives this side its own shuffle, without which Spark could not split a crowded bucket.
-    busy = checkpointed(counts.where("members > 1 AND typed_blocks > 0 AND candidate_blocks > 0"))
+    busy = checkpointed(counts.where((F.col("members") > 1) & (F.least("typed_blocks", "candidate_blocks") > 0)))
     placed = members.join(busy, "bucket").withColumn("side", F.explode(F.lit(list(_SIDES))))
     placed = placed.withColumns({side: F.when(F.col("side") == side, F.col(side)) for side in _SIDES})
     placed = placed.dropna(how="all", subset=_SIDES)
@@ -37,7 +37,7 @@ def tiles(members: DataFrame, size: int = TILE_SIZE) -> DataFrame:
     tile = ["bucket", "typed_block", "candidate_block"]
     grouped = placed.repartition(task_count(members.sparkSession), *tile).groupBy(*tile)
     filled = grouped.agg(*(F.sort_array(F.collect_list(side)).alias(side) for side in _SIDES))
-    return filled.where("size(typed) > 0 AND size(candidate) > 0").select(*_SIDES)
+    return filled.where((F.size("typed") > 0) & (F.size("candidate") > 0)).select(*_SIDES)
 
 
 def score_tiles(tiled: DataFrame, floor: int = 0, limit: int | None = None) -> DataFrame:

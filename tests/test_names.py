@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sheetpress.functions.names import ALPHABET, EDIT_TIERS, covering_alphabets, name_form
+from sheetpress.operators import matching
 from sheetpress.operators.matching import best_matches, sure_form_pairs
 from sheetpress.operators.scoring import FormBlock, name_score
 from sheetpress.plans.names.directory import archive_name_search, near_duplicate_names
@@ -61,7 +62,7 @@ def test_some_alphabet_avoids_any_edited_characters(edits):
 
 def test_no_sure_pair_is_missed_at_any_length(spark):
     dice, families = random.Random(3), []
-    for length in [*range(8, 100, 2), 130, 170, 175, 185, 290, 300]:
+    for length in [*range(8, 100, 2), 130, 170, 175, 185, 290, 300, 1090]:
         name = "".join(dice.choices(ALPHABET[:20] + "λ", k=length))
         families.append({name, *(mistyped(dice, name, length // 9 + extra) for extra in (-1, 0, 0, 1))})
     expected = sorted(
@@ -91,6 +92,43 @@ def test_a_crowded_sheet_is_cut_into_tiles_without_changing_the_best_three(spark
     ]
 
 
+@pytest.fixture
+def compared_pairs(monkeypatch):
+    """How many pairs of names lie in the tiles of each pass."""
+    counts, score_tiles = [], matching.score_tiles
+
+    def counting(tiled, *arguments, **settings):
+        counts.append(tiled.agg(F.sum(F.size("typed") * F.size("candidate"))).first()[0] or 0)
+        return score_tiles(tiled, *arguments, **settings)
+
+    monkeypatch.setattr(matching, "score_tiles", counting)
+    return counts
+
+
+@pytest.mark.parametrize("letters, length", [("абвгдежзиклмнопрстуфхцчшэюя", 20), (ALPHABET[:20], 200)])
+def test_unrelated_names_are_hardly_compared_in_any_script_or_length(spark, compared_pairs, letters, length):
+    dice = random.Random(7)
+    names = ["".join(dice.choices(letters, k=length)) for _ in range(1000)]
+    rows = [(form, True, True) for form in [*names, names[0][1:]]]
+    found = sure_form_pairs(spark.createDataFrame(rows, ["form", "is_typed", "is_candidate"]))
+    assert found.where(F.col("form") != F.col("typed_form")).count() == 2
+    assert sum(compared_pairs) < 5 * len(names)
+
+
+def test_a_crowded_sheet_compares_far_fewer_pairs_than_requests_times_names(spark, compared_pairs):
+    dice = random.Random(8)
+    typed = ["".join(dice.choices("aeorinlsctdu", k=length)) for length in range(12, 72, 2)]
+    names = [name[:at] + "x" + name[at + 1:] for name in typed for at in range(4)] + [name + "z" for name in typed]
+    one_sheet = {"sheet_id": F.lit(1), "nif": F.lit("X")}
+    candidates = spark.createDataFrame(enumerate(names), ["col_no", "name"]).withColumns(one_sheet)
+    requests = spark.createDataFrame(enumerate(typed * 2), ["request_id", "typed_name"]).withColumns(one_sheet)
+    best = {text: sorted(names, key=lambda name: -brute_force.score(text, name))[:3] for text in typed}
+    assert rows_of(best_matches(requests, candidates, tile_size=16), "request_id", "match_rank", "name") == [
+        (at, rank, name) for at, text in enumerate(typed * 2) for rank, name in enumerate(best[text], start=1)
+    ]
+    assert sum(compared_pairs) < len(typed) * len(names) / 8
+
+
 def test_best_and_likely_matches(spark, data):
     rankings = sorted(brute_force.rankings(data).items())
     assert rows_of(name_best_matches(spark, data)) == [
