@@ -4,17 +4,19 @@ import argparse
 import importlib
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetpress.operators.matching import sheet_candidates
 from sheetpress.operators.pages import Selection
+from sheetpress.operators.rendering import Design
 from sheetpress.plans.intake.archiving import add_to_archive, inbox_as_archive
 from sheetpress.plans.intake.landing import ingest_sheets, store_records
 from sheetpress.plans.published.working_tree import export_worklist
 from sheetpress.plans.reports.bundles import build_bundles, find_bundle_drift
-from sheetpress.plans.runs.archive import missing_report_run, selected_report_run, serve_requests
+from sheetpress.plans.runs.archive import missing_report_run, selected_report_run, serve_name, serve_requests
 from sheetpress.plans.runs.daily import DailyRun, run_daily_reports
 from sheetpress.plans.runs.replay import snapshot_publish
 from sheetpress.plans.warehouse.nightly import nightly_refresh
@@ -24,10 +26,11 @@ from sheetpress.session import build_session
 from sheetpress.sources.inbox import decoded, list_inbox, read_inbox
 from sheetpress.sources.lookup_files import read_catalog, read_territories
 from sheetpress.sources.standard_registry import standard_registry
-from sheetpress.sources.store import TableStore, save_table
+from sheetpress.sources.store import TableStore
 from sheetpress.sources.tables import SCHEMAS, Tables
 from sheetpress.streaming import cells, requests, uploads
 from sheetpress.streaming.feeds import inbox_feed, table_feed
+from sheetpress.workspace import checkpointed
 
 Options = argparse.Namespace
 
@@ -41,6 +44,9 @@ _OPTIONS = {
     "--bundles": {"help": "folder of the JSON language bundles"},
     "--territories": {"default": "", "help": "allow-list such as 'NOR, SUR' (default: all)"},
     "--languages": {"default": "", "help": "allow-list such as 'CAS, EUS' (default: all)"},
+    "--layouts": {"type": Path, "help": "local folder of report layouts such as entidades.html or entidades_EUS.html"},
+    "--partner-logo": {"help": "address of the partner's logo in the footer"},
+    "--sheet": {"help": "the file name of the only sheet to search (default: all)"},
     "--regenerate": {"action": "store_true", "help": "also redo what exists already"},
     "--keep-existing": {"action": "store_true", "help": "skip pages that an earlier snapshot holds"},
     "--only-new": {"action": "store_true", "help": "skip sheets that an earlier snapshot holds"},
@@ -58,6 +64,7 @@ _OPTIONS = {
 }
 _LOOKUPS = ("--data", "--territory-file", "--catalog-file")
 _SELECTION = ("--territories", "--languages")
+_PAGES = (*_SELECTION, "--layouts", "--partner-logo")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -77,46 +84,46 @@ def daily(spark: SparkSession, options: Options) -> None:
         regenerate=not options.keep_existing,
         only_new=options.only_new,
         logical_at=options.logical_at or datetime.now(timezone.utc),
+        design=_design(options),
     )
     print(f"{run_daily_reports(_tables(spark, options), run).count()} pages")
 
 
 def one(spark: SparkSession, options: Options) -> None:
     """Make the pages of one respondent, found by name in the inbox's sheets."""
+    sheets = _uploads(spark, options)
+    if options.sheet and sheets.isEmpty():
+        raise SystemExit(f"The inbox has no sheet named {options.sheet}.")
     listing = spark.createDataFrame([], SCHEMAS["output_files"])
-    tables = _tables(spark, options).replacing(inbox_files=_uploads(spark, options), output_files=listing)
-    tables = inbox_as_archive(tables, options.year)
-    asked = tables["landed_sheets"].select(
-        F.col("sheet_id").alias("request_id"),
-        "sheet_id",
-        F.lit(options.name).alias("typed_name"),
-        F.lit(options.pick).cast("string").alias("pick"),
-        F.lit(options.regenerate).alias("regenerate"),
-        F.col("landed_at").alias("requested_at"),
+    tables = inbox_as_archive(_tables(spark, options).replacing(inbox_files=sheets, output_files=listing), options.year)
+    served = serve_name(
+        tables, options.name, options.output, options.pick, options.regenerate, _selection(options), _design(options)
     )
-    served = serve_requests(tables, asked, options.output)
     (TableStore(spark, options.output).read("review") if served.isEmpty() else served).show(truncate=False)
 
 
 def named(spark: SparkSession, options: Options) -> None:
     """Serve the table of requests for single reports."""
     tables = _tables(spark, options)
-    print(f"{serve_requests(tables, tables['name_requests'], options.output).count()} pages")
+    pages = serve_requests(tables, tables["name_requests"], options.output, _selection(options), _design(options))
+    print(f"{pages.count()} pages")
 
 
 def missing(spark: SparkSession, options: Options) -> None:
     """Make the archive's pages that do not exist yet."""
-    print(f"{missing_report_run(spark, options.data, options.output).count()} pages")
+    pages = missing_report_run(spark, options.data, options.output, _selection(options), _design(options))
+    print(f"{pages.count()} pages")
 
 
 def selected(spark: SparkSession, options: Options) -> None:
     """Regenerate the archive's pages for some territories and languages."""
-    print(f"{selected_report_run(spark, options.data, options.output, _selection(options)).count()} pages")
+    pages = selected_report_run(spark, options.data, options.output, _selection(options), _design(options))
+    print(f"{pages.count()} pages")
 
 
 def replay(spark: SparkSession, options: Options) -> None:
     """Publish a snapshot for each successful run in the log that has none yet."""
-    snapshot_publish(spark, options.data, options.output).where("is_current").show()
+    snapshot_publish(spark, options.data, options.output).where(F.col("is_current")).show()
 
 
 def export(spark: SparkSession, options: Options) -> None:
@@ -180,13 +187,15 @@ def stream(spark: SparkSession, options: Options) -> None:
 
     def feed(table: str) -> DataFrame:
         if options.inbox and table == "inbox_files":
-            return inbox_feed(spark, options.inbox)
+            return inbox_feed(spark, options.inbox, f"{output}/feed")
         if not options.feed:
             raise SystemExit(f"This stream needs --feed, a folder of {table} files.")
         return table_feed(spark, options.feed, table)
 
     jobs = {
-        "reports": lambda: uploads.update_reports(feed("inbox_files"), tables, output, options.year),
+        "reports": lambda: uploads.update_reports(
+            feed("inbox_files"), tables, output, options.year, _selection(options), _design(options)
+        ),
         "uploads": lambda: uploads.land_uploads(feed("inbox_files"), output),
         "totals": lambda: uploads.update_territory_totals(feed("inbox_files"), tables, output),
         "cells": lambda: cells.land_cells(feed("sheet_cells"), output),
@@ -215,12 +224,12 @@ def query(spark: SparkSession, options: Options) -> None:
 _COMMANDS = {
     daily: (
         ("--inbox", "--output", "--year"),
-        (*_LOOKUPS, *_SELECTION, "--keep-existing", "--only-new", "--logical-at"),
+        (*_LOOKUPS, *_PAGES, "--keep-existing", "--only-new", "--logical-at"),
     ),
-    one: (("--inbox", "--output", "--year", "--name"), (*_LOOKUPS, "--pick", "--regenerate")),
-    named: (("--data", "--output"), ()),
-    missing: (("--data", "--output"), ()),
-    selected: (("--data", "--output"), _SELECTION),
+    one: (("--inbox", "--output", "--year", "--name"), (*_LOOKUPS, *_PAGES, "--sheet", "--pick", "--regenerate")),
+    named: (("--data", "--output"), _PAGES),
+    missing: (("--data", "--output"), _PAGES),
+    selected: (("--data", "--output"), _PAGES),
     replay: (("--data", "--output"), ()),
     export: (("--data", "--output"), (*_SELECTION, "--nif", "--regenerate")),
     ingest: (("--inbox", "--output"), ()),
@@ -232,7 +241,7 @@ _COMMANDS = {
     models: (("--data", "--output"), ("--select",)),
     refresh: (("--data", "--output"), ("--years", "--full-refresh")),
     register: (("--data", "--output"), ("--full-refresh",)),
-    stream: (("--output",), ("job", "--feed", "--inbox", "--year", *_LOOKUPS)),
+    stream: (("--output",), ("job", "--feed", "--inbox", "--year", *_LOOKUPS, *_PAGES)),
     superseded: (("--output",), ()),
     query: (("--data",), ("query", "--save")),
 }
@@ -241,7 +250,7 @@ _COMMANDS = {
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sheetpress", description=__doc__)
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
-    parser.set_defaults(territory_file=None, catalog_file=None)
+    parser.set_defaults(territory_file=None, catalog_file=None, sheet=None)
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, (needed, others) in _COMMANDS.items():
         sub = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
@@ -263,8 +272,15 @@ def _tables(spark: SparkSession, options: Options) -> Tables:
 
 
 def _uploads(spark: SparkSession, options: Options) -> DataFrame:
-    sheets = decoded(read_inbox(list_inbox(spark, options.inbox), options.inbox))
-    return save_table(sheets, output=None, name="inbox_files")
+    waiting = list_inbox(spark, options.inbox)
+    if options.sheet:
+        waiting = waiting.where(F.col("file_name") == options.sheet)
+    return checkpointed(decoded(read_inbox(waiting, options.inbox)))
+
+
+def _design(options: Options) -> Design:
+    files = [path for path in options.layouts.iterdir() if path.suffix == ".html"] if options.layouts else []
+    return Design({path.stem: path.read_text(encoding="utf-8") for path in files}, options.partner_logo)
 
 
 def _selection(options: Options) -> Selection:
@@ -280,4 +296,4 @@ def _deliver(result: DataFrame, options: Options) -> None:
 
 def _verdict(checks: DataFrame) -> int:
     checks.show(truncate=False)
-    return 0 if checks.where("NOT passed").isEmpty() else 1
+    return 0 if checks.where(~F.col("passed")).isEmpty() else 1

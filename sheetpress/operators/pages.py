@@ -52,7 +52,8 @@ def winning_claims(claims: DataFrame, regenerate: bool) -> DataFrame:
 
 def listed_paths(listing: DataFrame) -> DataFrame:
     """Each ``page_path`` that a listing of the report store has in its working tree."""
-    return listing.select(F.col("file_path").alias("page_path")).where("page_path LIKE 'html/%'").distinct()
+    path = F.col("file_path")
+    return listing.where(path.startswith("html/")).select(path.alias("page_path")).distinct()
 
 
 def without_listed(pages: DataFrame, listing: DataFrame) -> DataFrame:

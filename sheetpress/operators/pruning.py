@@ -44,7 +44,7 @@ def mark_repeats(cells: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> DataFrame
     """
     keyed = cells.withColumn("sheet_property", F.xxhash64("sheet_id", property_name(F.col("property"))))
     spans = keyed.groupBy("sheet_property").agg((F.min("row_no") < F.max("row_no")).alias("maybe_repeated"))
-    repeats = checkpointed(spans.where("maybe_repeated"))
+    repeats = checkpointed(spans.where(F.col("maybe_repeated")))
     if repeats.count() > limit:
         return cells.withColumn("maybe_repeated", F.lit(True))
     marked = keyed.join(F.broadcast(repeats), "sheet_property", "left")

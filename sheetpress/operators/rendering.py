@@ -1,4 +1,8 @@
-"""Pages as HTML: the built-in full report, and short pages from supplied layouts."""
+"""Pages as HTML: the full report, and short pages from the layouts in a table."""
+
+import html
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,13 +31,27 @@ from sheetpress.workspace import broadcast_if_small
 REPORT_PROPERTIES = (ASSESSMENT, LOGO, *TERRITORY_ATTRIBUTES, *(prop for mode in MODES for prop in fields_of(mode)))
 
 
-def render_reports(pages: DataFrame, tables: Tables) -> DataFrame:
+@dataclass(frozen=True)
+class Design:
+    """A caller's own look for the full report.
+
+    ``layouts`` maps a mode, or a mode and a language such as ``entidades_EUS``, to markup with the placeholders of
+    ``report_markup``. A page takes the layout for its language, else that for its mode, else the built-in one.
+    ``partner_logo`` is the address of the image after the partner's caption.
+    """
+
+    layouts: Mapping[str, str] = field(default_factory=dict)
+    partner_logo: str | None = None
+
+
+def render_reports(pages: DataFrame, tables: Tables, design: Design = Design()) -> DataFrame:
     """Swap the pages' ``answers`` for their ``layout``, ``income`` and ``html``."""
-    labels_lang = or_blank(F.when(F.col("lang").isin(*CATALOG_LANGUAGES), F.col("lang")))
+    languages = sorted({"", *CATALOG_LANGUAGES, *(name.partition("_")[2].lower() for name in design.layouts)})
+    labels_lang = or_blank(F.when(F.col("lang").isin(languages), F.col("lang")))
     dressed = with_territory_attributes(pages, tables["territories"]).withColumn("labels_lang", labels_lang)
-    return dressed.join(F.broadcast(_blank_reports(tables)), ["mode", "labels_lang"]).select(
+    return dressed.join(F.broadcast(_blank_reports(tables, design, languages)), ["mode", "labels_lang"]).select(
         *(column for column in pages.columns if column != "answers"),
-        F.concat_ws("_", "mode", F.when(F.col("lang") == BASQUE, BASQUE.upper())).alias("layout"),
+        "layout",
         number(INCOME).alias("income"),
         report_html().alias("html"),
     )
@@ -69,10 +87,10 @@ def render_layouts(pages: DataFrame, tables: Tables) -> DataFrame:
     """Add ``layout_name`` and the filled-in ``html`` to pages that have their messages."""
     dressed = with_layout(with_territory_attributes(pages, tables["territories"]), tables["page_layouts"])
     sources = {f"source_{rank}": source for rank, source in enumerate(layout_sources())}
-    html = fill_placeholders(
+    filled = fill_placeholders(
         F.col("layout.pieces"), F.col("layout.keys"), lambda key: escape_html(first_having(key, *map(F.col, sources)))
     )
-    return dressed.withColumns(sources).select(*pages.columns, "layout.layout_name", html.alias("html"))
+    return dressed.withColumns(sources).select(*pages.columns, "layout.layout_name", filled.alias("html"))
 
 
 def write_page_files(pages: DataFrame, folder: str) -> int:
@@ -86,14 +104,30 @@ def unwritable_pages(pages: DataFrame) -> DataFrame:
     return pages.where(~is_writable(F.col("page_path"))).select("page_path", "sheet_id", "col_no")
 
 
-def _blank_reports(tables: Tables) -> DataFrame:
-    """Fourteen rows: each mode's report with the labels of each catalog language, and with blank labels."""
-    modes = tables.spark.tvf.explode(constant({mode: report_markup(mode) for mode in MODES}, "map<string, string>"))
+def _blank_reports(tables: Tables, design: Design, languages: list[str]) -> DataFrame:
+    """A row per mode and language: its layout with that language's labels, which are blank outside the catalog."""
+    address = html.escape(design.partner_logo or "").replace("{", "&#123;")
+    logo = f'<img alt="" src="{address}">' if address else ""
+    variants = {mode: [] for mode in MODES}
+    for mode in MODES:
+        for lang in languages:
+            name = f"{mode}_{lang.upper()}"
+            markup = design.layouts.get(name, design.layouts.get(mode, report_markup(mode)))
+            # The built-in report has a Basque variant, which puts the percent sign first.
+            is_variant = name in design.layouts or (lang == BASQUE and mode not in design.layouts)
+            variants[mode].append({
+                "lang": lang,
+                "layout": name if is_variant else mode,
+                "markup": markup.replace("{{setting:partner_logo}}", logo),
+            })
+
     styles = field_styles({mode: fields_of(mode) for mode in MODES})
-    fields = modes.toDF("mode", "markup").withColumn("property", F.explode(F.map_keys(styles)))
+    modes = tables.spark.tvf.explode(F.lit(list(MODES))).toDF("mode")
+    fields = modes.withColumn("property", F.explode(F.map_keys(styles)))
     label_keys = F.map_from_entries(F.collect_list(F.struct("property", "label_key"))).alias("label_keys")
-    reports = fields.join(tables["property_registry"], "property", "left").groupBy("mode", "markup").agg(label_keys)
-    reports = reports.withColumn("lang", F.explode(constant([*CATALOG_LANGUAGES, ""], "array<string>")))
-    return with_messages(reports.withColumn("styles", styles), tables["message_catalog"]).select(
-        "mode", F.col("lang").alias("labels_lang"), "styles", fields_once(labelled())
+    reports = fields.join(tables["property_registry"], "property", "left").groupBy("mode").agg(label_keys)
+    of_mode = constant(variants, "map<string, array<struct<lang: string, layout: string, markup: string>>>")
+    reports = reports.select("*", styles.alias("styles"), F.inline(of_mode[F.col("mode")]))
+    return with_messages(reports, tables["message_catalog"]).select(
+        "mode", F.col("lang").alias("labels_lang"), "layout", "styles", fields_once(labelled())
     )

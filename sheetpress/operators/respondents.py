@@ -91,8 +91,7 @@ def with_answers(rows: DataFrame, tables: Tables, keep: Keep, typed: bool = Fals
     """Fetch the archived ``answers`` of chosen respondents. ``rows`` is read twice, so it should be stored."""
     cells = rows_near(_named(tables["sheet_cells"], keep), rows, RESPONDENT)
     records = _entries(cells, tables, keep, typed).groupBy(*RESPONDENT).agg(answers_map())
-    # Hashing the narrow side spares the wide records, which are partitioned by respondent already, a sort.
-    return rows.hint("shuffle_hash").join(records, list(RESPONDENT))
+    return rows.join(records, list(RESPONDENT))
 
 
 def only_sheets(tables: Tables, condition: Column) -> Tables:

@@ -19,8 +19,11 @@ STRIP_WIDTH = 500
 def split_sheets(uploads: DataFrame) -> DataFrame:
     """Add each upload's ``mode``, raw ``records``, respondents' ``headings`` and what ``problem`` makes it unreadable.
 
-    All four are null for uploads that are no sheets.
+    All four are null for uploads that are no sheets. Uploads that are split already stay as they are, so a job with
+    several outputs can split once, store the result and pass it to any function that takes uploads.
     """
+    if "records" in uploads.columns:
+        return uploads
     return uploads.select("*", fields_once(_outline()))
 
 

@@ -42,5 +42,5 @@ def add_to_archive(uploads: DataFrame, archive: str, year: int) -> Tables:
 def archive_uploads(spark: SparkSession, data_dir: str, output: str | None = None, year: int = 2025) -> DataFrame:
     """Add ``inbox_files`` to the archive in ``output``, and return its sheets with their number of cells."""
     archive = add_to_archive(Tables(spark, data_dir)["inbox_files"], output or fresh_folder(spark, "archive"), year)
-    sizes = archive["sheet_cells"].groupBy("sheet_id").agg(F.count("*").alias("cells"))
+    sizes = archive["sheet_cells"].groupBy("sheet_id").agg(F.count_distinct("col_no", "row_no").alias("cells"))
     return archive["landed_sheets"].join(sizes, "sheet_id", "left").fillna({"cells": 0})

@@ -26,20 +26,20 @@ def ingest_sheets(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     waiting = list_inbox(spark, inbox)
     if "loaded_files" in store:
         waiting = waiting.join(store.read("loaded_files"), "file_id", "left_anti")
-    append_sheets(checkpointed(decoded(read_inbox(waiting, inbox))), store)
+    append_sheets(decoded(read_inbox(waiting, inbox)), store)
     store.commit()
     return store.read("cells")
 
 
 def append_sheets(uploads: DataFrame, store: TableStore) -> None:
     """Write the sheets among the uploads to ``cells``, ``quarantine`` and ``loaded_files``, uncommitted."""
-    sheets = uploads.where(is_sheet(F.col("file_name")))
-    unreadable = split_sheets(sheets).select("file_id", "file_name", F.col("problem").alias("reason"))
+    sheets = checkpointed(split_sheets(uploads.where(is_sheet(F.col("file_name")))).drop("file_text"))
+    unreadable = sheets.select("file_id", "file_name", F.col("problem").alias("reason"))
     run_together(
         store.spark,
         lambda: store.append("cells", unpivot_sheets(sheets)),
         lambda: store.append("quarantine", unreadable.dropna(subset="reason")),
-        lambda: store.append("loaded_files", sheets.drop("file_text")),
+        lambda: store.append("loaded_files", sheets.select("file_id", "file_name", "uploaded_at")),
     )
 
 
@@ -67,7 +67,7 @@ def store_records(tables: Tables, output: str) -> DataFrame:
         F.size(F.array_compact(F.map_values("answers")["answer"])).cast("long").alias("answered"),
         answer_values().alias("answers"),
     )
-    rejects = with_known_territory(archive_records(tables), territories).where("NOT known_territory")
+    rejects = with_known_territory(archive_records(tables), territories).where(~F.col("known_territory"))
     rejects = rejects.select(*RESPONDENT, F.lit("unknown_territory").alias("reason"), "territory", "nif", "name")
     run_together(tables.spark, lambda: store.replace("records", records), lambda: store.replace("rejects", rejects))
     store.commit()

@@ -27,7 +27,7 @@ def respondent_identity_clusters(spark: SparkSession, data_dir: str) -> DataFram
     # Everyone who shares a value is tied to one holder of it, rather than to each of the others.
     holders = nodes.select("node", F.explode("values").alias("value"))
     hubs = holders.groupBy("value").agg(F.min("node").alias("parent"))
-    edges = salted_join(holders, hubs, ["value"], spread_by="node").where("node > parent").select("node", "parent")
+    edges = salted_join(holders, hubs, ["value"], spread_by="node").where(F.col("node") > F.col("parent"))
 
     members = nodes.join(connected_components(edges), "node", "left")
     members = members.select("node", *ARRIVAL, F.coalesce("component", "node").alias("component"))

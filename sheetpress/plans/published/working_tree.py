@@ -34,13 +34,14 @@ def export_worklist(
     reports = files.groupBy(*report).agg(
         *(F.bool_or(F.col("file_format") == name).alias(f"has_{name}") for name in FILE_FORMATS)
     )
-    worklist = reports.where("has_html").select(
+    worklist = reports.where(F.col("has_html")).select(
         stored_path("html", *report).alias("file_path"),
         *report,
         *(stored_path(name, *report).alias(f"{name}_path") for name in ("png", "pdf")),
         *((~F.col(f"has_{name}") | regenerate).alias(f"needs_{name}") for name in ("png", "pdf")),
     )
-    return save_table(worklist.where("needs_png OR needs_pdf"), output, "export_worklist", ["territory", "lang"])
+    worklist = worklist.where(F.col("needs_png") | F.col("needs_pdf"))
+    return save_table(worklist, output, "export_worklist", ["territory", "lang"])
 
 
 def stale_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def unconsented_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     respondents = valid_respondents(tables, [CONSENT]).withColumn("consents", yes_no(answer(CONSENT)))
-    owners = winning_claims(page_claims(respondents.drop("answers")), regenerate=True).where("NOT consents")
+    owners = winning_claims(page_claims(respondents.drop("answers")), regenerate=True).where(~F.col("consents"))
     stored = owners.join(_stored_pages(tables), "page_path")
     return stored.select("page_path", *RESPONDENT, "nif", "name", "modified_at")
 

@@ -59,7 +59,7 @@ def frequent_unparsed_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overwritten_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a repeated property row silently replaces or blanks what was answered higher up."""
-    cells = cleaned(mark_repeats(Tables(spark, data_dir)["sheet_cells"]).where("maybe_repeated"))
+    cells = cleaned(mark_repeats(Tables(spark, data_dir)["sheet_cells"]).where(F.col("maybe_repeated")))
     # Gathering by respondent drops copies, and leaves the rows partitioned for the next grouping too.
     columns = cells.dropna(subset="property").groupBy(*RESPONDENT)
     distinct = columns.agg(F.collect_set(F.struct("property", "row_no", "answer")).alias("cells"))
@@ -70,7 +70,7 @@ def overwritten_answers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("row_no").alias("last_row_no"),
         (F.min(F.struct("answer")) != F.max(F.struct("answer"))).alias("differs"),
     )
-    return rows.where("differs").drop("differs").withColumn("blanked", F.col("answer").isNull())
+    return rows.where(F.col("differs")).drop("differs").withColumn("blanked", F.col("answer").isNull())
 
 
 def resubmission_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def resubmission_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     submissions = valid_respondents(tables).select("survey_year", "nif", *ARRIVAL)
     versions = in_order(submissions, ["survey_year", "nif"], ARRIVAL, carry=RESPONDENT)
-    versions = checkpointed(versions.where("position_total > 1"))
+    versions = checkpointed(versions.where(F.col("position_total") > 1))
     filled = with_answers(versions, tables, keep=F.lit(True)).withColumn("texts", answer_values())
 
     # A submission is the old side of the next comparison and the new side of its own.

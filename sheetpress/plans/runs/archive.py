@@ -1,6 +1,6 @@
 """Runs over the archive that bring a working tree of ``html/TERRITORY/LANGUAGE/NIF.html`` files up to date.
 
-Each returns the pages that it dealt with. Pages whose path cannot be written are listed in the stored table
+Each returns the pages that it dealt with. Pages whose path cannot be written are added to the stored table
 ``set_aside`` of the output folder.
 """
 
@@ -12,35 +12,55 @@ from sheetpress.functions.paths import is_writable
 from sheetpress.operators.answers import RESPONDENT
 from sheetpress.operators.matching import resolve_requests, review_list, sheet_candidates
 from sheetpress.operators.pages import Selection, listed_paths, page_claims, winning_claims, without_listed
-from sheetpress.operators.rendering import REPORT_PROPERTIES, render_reports, unwritable_pages, write_page_files
+from sheetpress.operators.rendering import REPORT_PROPERTIES, Design, render_reports, unwritable_pages, write_page_files
 from sheetpress.operators.respondents import one_per_key, valid_respondents, with_answers
-from sheetpress.operators.skew import salted_join
+from sheetpress.operators.skew import in_order, salted_join
 from sheetpress.sources.files import without_existing
-from sheetpress.sources.store import save_table
+from sheetpress.sources.store import TableStore, save_table
 from sheetpress.sources.tables import Tables
 from sheetpress.vocabulary import INCOME
 from sheetpress.workspace import checkpointed, fresh_folder, run_together
 
-DEFAULT_SELECTION = Selection(territories="BRU, LQU, ALT, TE", languages="CAS, EUS")
+# The territories and languages in which new reports are tried out first.
+PILOT = Selection(territories="BRU, LQU, ALT, TE", languages="CAS, EUS")
 
 
-def missing_report_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Make only the pages that are neither in the listing ``output_files`` nor in ``output`` already.
+def missing_report_run(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    selection: Selection = Selection(),
+    design: Design = Design(),
+) -> DataFrame:
+    """Make only the selected pages that are neither in the listing ``output_files`` nor in ``output`` already.
 
-    Existing pages stay untouched, so an interrupted run that is started again writes just the rest.
+    Existing pages stay untouched, so an interrupted run that is started again writes just the rest. Pages that an
+    earlier run has set aside are not tried again.
     """
     tables, output = Tables(spark, data_dir), output or fresh_folder(spark, "pages")
-    unlisted = without_listed(winning_claims(_claims(tables), regenerate=False), tables["output_files"])
-    pages = _publish(tables, _not_on_disk(unlisted, output), output)
+    wanted = winning_claims(selection.apply(_claims(tables)), regenerate=False)
+    unlisted, store = without_listed(wanted, tables["output_files"]), TableStore(spark, output)
+    if "set_aside" in store:
+        unlisted = unlisted.join(store.read("set_aside"), "page_path", "left_anti")
+    pages = _publish(tables, _not_on_disk(unlisted, output), output, design)
     return pages.select("page_path", "territory", "lang", "mode", *RESPONDENT, "nif", "name", "income")
 
 
+def pilot_report_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Regenerate the pages of just the ``PILOT`` territories and languages."""
+    return selected_report_run(spark, data_dir, output, PILOT)
+
+
 def selected_report_run(
-    spark: SparkSession, data_dir: str, output: str | None = None, selection: Selection = DEFAULT_SELECTION
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    selection: Selection = Selection(),
+    design: Design = Design(),
 ) -> DataFrame:
-    """Regenerate the pages of the selected territories and languages, and leave all other folders alone."""
+    """Regenerate the pages of the selected territories and languages, by default all, and leave other folders alone."""
     tables, output = Tables(spark, data_dir), output or fresh_folder(spark, "pages")
-    pages = _publish(tables, winning_claims(selection.apply(_claims(tables)), regenerate=True), output)
+    pages = _publish(tables, winning_claims(selection.apply(_claims(tables)), regenerate=True), output, design)
     return pages.select("page_path", "territory", "lang", "mode", "survey_year", *RESPONDENT, "nif", "name", "income")
 
 
@@ -50,17 +70,52 @@ def named_report_run(spark: SparkSession, data_dir: str, output: str | None = No
     return serve_requests(tables, tables["name_requests"], output or fresh_folder(spark, "pages"))
 
 
-def serve_requests(tables: Tables, requests: DataFrame, output: str) -> DataFrame:
-    """Find each request's name in its sheet and make the pages of everyone there who has that name.
+def serve_requests(
+    tables: Tables, requests: DataFrame, output: str, selection: Selection = Selection(), design: Design = Design()
+) -> DataFrame:
+    """Find each request's name in its sheet and make the selected pages of everyone there who has that name.
 
     A page is ``written`` if the request regenerates or the listing lacks it, and ``to_export`` if it carries
     the tax id that the name resolved to. Only a regenerating request replaces a file, and of several the latest.
     Unresolved requests go to the stored table ``review`` with the names on offer.
     """
+    resolutions = resolve_requests(requests.dropDuplicates(["request_id"]), sheet_candidates(tables))
+    return _serve(tables, resolutions, output, selection, design)
+
+
+def serve_name(
+    tables: Tables,
+    name: str,
+    output: str,
+    pick: str | None = None,
+    regenerate: bool = False,
+    selection: Selection = Selection(),
+    design: Design = Design(),
+) -> DataFrame:
+    """Serve one request that names no sheet. The names of all sheets are ranked together, so a pick means one name.
+
+    A name that several sheets have is served from the last of them to land.
+    """
+    arrival = ["landed_at", "sheet_id", "col_no"]
+    named = sheet_candidates(tables).join(tables["landed_sheets"].select("sheet_id", "landed_at"), "sheet_id")
+    names = checkpointed(in_order(one_per_key(named, ["name"], arrival), [], arrival))
+    any_sheet = F.lit(0).cast("long")
+    request = tables.spark.range(1).select(
+        F.col("id").alias("request_id"),
+        any_sheet.alias("sheet_id"),
+        F.lit(name).alias("typed_name"),
+        F.lit(pick).cast("string").alias("pick"),
+        F.lit(regenerate).alias("regenerate"),
+        F.localtimestamp().alias("requested_at"),
+    )
+    pooled = names.select(any_sheet.alias("sheet_id"), "name", F.col("position").alias("col_no"), "nif")
+    resolution = resolve_requests(request, pooled).drop("sheet_id")
+    return _serve(tables, resolution.join(names.select("name", "sheet_id"), "name", "left"), output, selection, design)
+
+
+def _serve(tables: Tables, resolved: DataFrame, output: str, selection: Selection, design: Design) -> DataFrame:
     resolutions, namesakes = run_together(
-        tables.spark,
-        lambda: checkpointed(resolve_requests(requests.dropDuplicates(["request_id"]), sheet_candidates(tables))),
-        lambda: checkpointed(_claims_by_name(tables)),
+        tables.spark, lambda: checkpointed(resolved), lambda: checkpointed(_claims_by_name(tables, selection))
     )
     regenerate = F.col("regenerate")
     claimed = resolutions.withColumnRenamed("nif", "resolved_nif").join(namesakes, ["sheet_id", "name"])
@@ -70,10 +125,12 @@ def serve_requests(tables: Tables, requests: DataFrame, output: str) -> DataFram
         .withColumn("claim", F.when(regenerate, F.col("last_claim")).otherwise(F.col("first_claim")))
         .withColumn("written", regenerate | F.col("listed").isNull())
         .withColumn("to_export", F.col("claim.nif").eqNullSafe(F.col("resolved_nif")))
-        .select(*requests.columns, "page_path", "name", "claim.*", "written", "to_export")
+        .select(
+            "request_id", "sheet_id", "regenerate", "requested_at", "page_path", "name", "claim.*", "written", "to_export"
+        )
     )
-    to_write = one_per_key(served.where("written"), ["page_path"], ["regenerate", "requested_at", "request_id"])
-    _publish(tables, _not_on_disk(to_write, output, unless=regenerate), output)
+    to_write = one_per_key(served.where(F.col("written")), ["page_path"], ["regenerate", "requested_at", "request_id"])
+    _publish(tables, _not_on_disk(to_write, output, unless=regenerate), output, design)
     save_table(review_list(resolutions), output, "review")
     return served.select("request_id", "page_path", "lang", "col_no", "nif", "name", "written", "to_export")
 
@@ -83,10 +140,10 @@ def _claims(tables: Tables) -> DataFrame:
     return page_claims(respondents.withColumn("income", number(INCOME)).drop("answers"))
 
 
-def _claims_by_name(tables: Tables) -> DataFrame:
+def _claims_by_name(tables: Tables, selection: Selection) -> DataFrame:
     """The first and last claim per sheet, name and path, so that requests never meet each repeated column."""
     claim = F.struct("col_no", "nif", "territory", "lang", "mode", "survey_year")
-    claims = page_claims(valid_respondents(tables)).groupBy("sheet_id", "name", "page_path")
+    claims = selection.apply(page_claims(valid_respondents(tables))).groupBy("sheet_id", "name", "page_path")
     return claims.agg(F.min(claim).alias("first_claim"), F.max(claim).alias("last_claim"))
 
 
@@ -95,14 +152,18 @@ def _not_on_disk(pages: DataFrame, output: str, unless: Column | bool = False) -
     return without_existing(pages, output, F.when(is_writable(path) & ~F.lit(unless), path))
 
 
-def _publish(tables: Tables, pages: DataFrame, output: str) -> DataFrame:
+def _publish(tables: Tables, pages: DataFrame, output: str, design: Design) -> DataFrame:
     """Fix the choice of pages, then fetch the full answers of just their respondents, render and write."""
     pages = checkpointed(pages)
     chosen = pages.select("page_path", *RESPONDENT, "territory", "lang", "mode", "survey_year", "name")
     filled = with_answers(chosen, tables, REPORT_PROPERTIES, typed=True)
+    store, unwritable = TableStore(tables.spark, output), unwritable_pages(pages)
+    if "set_aside" in store:
+        unwritable = unwritable.join(store.read("set_aside"), "page_path", "left_anti")
     run_together(
         tables.spark,
-        lambda: write_page_files(render_reports(filled, tables), output),
-        lambda: save_table(unwritable_pages(pages), output, "set_aside"),
+        lambda: write_page_files(render_reports(filled, tables, design), output),
+        lambda: store.append("set_aside", unwritable),
     )
+    store.commit()
     return pages

@@ -8,7 +8,7 @@ from sheetpress.operators.matching import sheet_candidates, sheet_scores
 from sheetpress.operators.pages import PAGE, Selection, page_claims, per_language, winning_claims, without_listed
 from sheetpress.operators.respondents import archive_respondents, inbox_respondents, valid, valid_respondents
 from sheetpress.operators.skew import salted_join
-from sheetpress.plans.runs.archive import DEFAULT_SELECTION
+from sheetpress.plans.runs.archive import PILOT
 from sheetpress.sources.tables import Tables
 from sheetpress.workspace import checkpointed
 
@@ -24,14 +24,14 @@ def page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_language(valid_respondents(Tables(spark, data_dir))).select(*PAGE, "territory", "nif", "page_path")
 
 
-def pages_of_territories(spark: SparkSession, data_dir: str, allowed: str = DEFAULT_SELECTION.territories) -> DataFrame:
-    """The wanted pages that pass an allow-list of territories."""
-    return Selection(territories=allowed).apply(page_paths(spark, data_dir))
+def pages_of_pilot_territories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wanted pages that pass the pilot run's allow-list of territories."""
+    return Selection(territories=PILOT.territories).apply(page_paths(spark, data_dir))
 
 
-def pages_of_languages(spark: SparkSession, data_dir: str, allowed: str = DEFAULT_SELECTION.languages) -> DataFrame:
-    """The wanted pages that pass an allow-list of languages."""
-    return Selection(languages=allowed).apply(page_paths(spark, data_dir))
+def pages_of_pilot_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wanted pages that pass the pilot run's allow-list of languages."""
+    return Selection(languages=PILOT.languages).apply(page_paths(spark, data_dir))
 
 
 def pages_of_uploaded_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def requested_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
     asked = tables["name_requests"].select("sheet_id", F.col("typed_name").alias("name"), F.lit(True).alias("asked"))
     respondents = checkpointed(valid_respondents(tables).select(*RESPONDENT, "name", "nif"))
     marked = salted_join(respondents, asked.distinct(), ["sheet_id", "name"], spread_by="col_no")
-    return marked.where("asked").select(*respondents.columns)
+    return marked.where(F.col("asked")).select(*respondents.columns)
 
 
 def tax_ids_by_name(spark: SparkSession, data_dir: str) -> DataFrame:

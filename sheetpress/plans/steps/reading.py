@@ -14,12 +14,13 @@ from sheetpress.operators.sheets import record_cells, sheet_records, unpivot_she
 from sheetpress.operators.timeline import with_next_run
 from sheetpress.sources.tables import Tables
 from sheetpress.vocabulary import TERRITORY_ATTRIBUTES
-from sheetpress.workspace import broadcast_if_small
+from sheetpress.workspace import broadcast_if_small, task_count
 
 
 def sheet_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unquoted field of every readable inbox sheet, by record and position."""
-    records = sheet_records(Tables(spark, data_dir)["inbox_files"])
+    # Records are spread before they are split, so that a very wide sheet keeps all tasks busy.
+    records = sheet_records(Tables(spark, data_dir)["inbox_files"]).repartition(task_count(spark), "file_id", "row_no")
     return records.select("file_id", "row_no", F.posexplode(split_fields(F.col("record"))).alias("col_no", "field"))
 
 
@@ -61,11 +62,10 @@ def property_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def whole_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each archived respondent's whole record, as a line of ``property=answer`` per property."""
-    entries = F.sort_array(F.map_entries(answer_values()))
-    lines = F.transform(entries, lambda entry: F.concat_ws("=", entry["key"], entry["value"]))
+    """Each archived respondent's whole record as a JSON object, sorted by property; a missing answer is null."""
+    record = F.to_json(F.map_from_entries(F.sort_array(F.map_entries(answer_values()))))
     records = archive_records(Tables(spark, data_dir), keep=F.lit(True))
-    return records.select(*RESPONDENT, "territory", F.array_join(lines, "\n").alias("record"))
+    return records.select(*RESPONDENT, "territory", record.alias("record"))
 
 
 def territory_members(spark: SparkSession, data_dir: str) -> DataFrame:

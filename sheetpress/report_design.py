@@ -23,10 +23,14 @@ class Style(Enum):
 
 
 class Section(NamedTuple):
-    """A block of the page: the catalog keys of its heading, and its indicators in order."""
+    """A block of the page: the catalog keys of its heading, and its indicators in order.
+
+    ``chapter_key`` is the heading of a group of blocks that begins with this one.
+    """
 
     heading_keys: tuple[str, ...]
     fields: dict[str, Style]
+    chapter_key: str | None = None
 
 
 def _each(style: Style, *properties: str) -> dict[str, Style]:
@@ -35,7 +39,7 @@ def _each(style: Style, *properties: str) -> dict[str, Style]:
 
 _ACCOUNTS = _each(Style.MONEY, "q1203", "q1201")
 _COOPERATION = _each(Style.YES_OR_NO, "q5305a", "q5305b", "q5305c", "q5305d", "ind71")
-_INCOME_SOURCES = Section(("TXT051",), _each(Style.CHART, *INCOME_SHARES))
+_INCOME_SOURCES = Section(("TXT051",), _each(Style.CHART, *INCOME_SHARES), chapter_key="TXT050")
 
 SECTIONS = {
     ORGANISATIONS: (

@@ -24,9 +24,10 @@ def land_cells(cells: DataFrame, output: str) -> TableStore:
 
     def apply(batch: DataFrame, store: TableStore) -> None:
         deliveries = _sum_deliveries(batch.withColumn("deliveries", F.lit(1)))
+        new = batch.transform(first_deliveries(batch, store, "cells", CELL))
         run_together(
             store.spark,
-            lambda: store.append("cells", batch.transform(first_deliveries(batch, store, "cells", CELL))),
+            lambda: store.append("cells", new, key=["sheet_id"]),
             lambda: store.upsert("deliveries", deliveries, _sum_deliveries),
         )
 
@@ -99,7 +100,8 @@ def watch_intake(cells: DataFrame, registry: DataFrame, output: str) -> TableSto
             F.col("reason_code").isNotNull().cast("int").alias("reason_codes"),
             is_unparsed().cast("int").alias("unparsed"),
         )
-        new = store.append("counted_cells", judged.transform(first_deliveries(batch, store, "counted_cells", CELL)))
+        uncounted = judged.transform(first_deliveries(batch, store, "counted_cells", CELL))
+        new = store.append("counted_cells", uncounted, key=["sheet_id"])
         store.upsert("windows", _sum_windows(new.withColumn("cells", F.lit(1))), _sum_windows)
 
     return drain(cells, output, apply)

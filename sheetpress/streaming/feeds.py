@@ -3,29 +3,45 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from sheetpress.sources.inbox import as_listing, decoded, read_inbox
+from sheetpress.operators.pruning import rows_near
+from sheetpress.sources.hadoop import HadoopPath
+from sheetpress.sources.inbox import decoded, list_inbox, read_inbox
 from sheetpress.sources.store import TableStore
 from sheetpress.sources.tables import SCHEMAS
+from sheetpress.workspace import checkpointed
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
+def table_feed(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None, max_age_days: int = 36_500
+) -> DataFrame:
+    """The Parquet files that appear anywhere under ``folder``, as a stream of one of the input tables.
 
-def table_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that appear anywhere under ``folder``, as a stream of one of the input tables."""
-    return _reader(spark, files_per_batch).schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(folder)
+    Spark ignores, and forgets, files that are ``max_age_days`` older than the newest that it has seen. Set that where
+    files are written in place. It is off by default, since a file that is moved in keeps its old time.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge=f"{max_age_days}d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
-def inbox_feed(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-    """The sheets that appear in an inbox folder, as a stream of ``inbox_files`` rows.
+def inbox_feed(spark: SparkSession, inbox: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
+    """Add the inbox's new sheets to the Parquet table ``feed``, and return that as a stream of ``inbox_files`` rows.
 
-    A file stream takes each path once, so a name that is used again needs a receipt in front of it. So does a
-    name that starts with ``_`` or ``.``, which Spark takes for a hidden file.
+    A file stream on the inbox itself would take each path only once, and skip names that start with ``_`` or ``.``.
+    Here every name counts, and a sheet that is saved again is a new upload. The feed's own ids are the ledger of
+    what has been taken, so a call that stops halfway takes just the rest next time.
     """
-    reader = _reader(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILES)
-    return decoded(read_inbox(as_listing(reader.option("pathGlobFilter", "*.csv").load(inbox)), inbox))
+    waiting, has_begun = list_inbox(spark, inbox), HadoopPath(spark, feed).exists()
+    if has_begun:
+        waiting = waiting.join(spark.read.schema("file_id bigint").parquet(feed), "file_id", "left_anti")
+    waiting = checkpointed(waiting)
+    if not has_begun or not waiting.isEmpty():
+        # A stream counts files, so a limit on the sheets of a batch needs a file per sheet.
+        sheets = decoded(read_inbox(waiting, inbox)).hint("rebalance")
+        sheets.write.option("maxRecordsPerFile", 1 if files_per_batch else 0).mode("append").parquet(feed)
+    return table_feed(spark, feed, "inbox_files", files_per_batch)
 
 
 def drain(stream: DataFrame, output: str, apply: Callable[[DataFrame, TableStore], None]) -> TableStore:
@@ -58,18 +74,13 @@ def first_deliveries(
 ) -> Callable[[DataFrame], DataFrame]:
     """A transform for rows made from the batch: it drops copies, and rows whose key the stored table has.
 
-    The table is the memory of what was seen, so the stream's own state does not grow. Only its files and row
-    groups within the batch's range of the first key column are read.
+    The table is the memory of what was seen, so the stream's own state does not grow. It must be kept in buckets by
+    the first key column. Only the batch's buckets are read, and only its values of that column are shuffled.
     """
     if table not in store:
         return lambda rows: rows.distinct()
-    low, high = batch.agg(F.min(key[0]), F.max(key[0])).first()
+    ids = checkpointed(batch.select(key[0]).distinct())
+    touched = [row.bucket for row in ids.select(store.bucket_of(key[:1])).distinct().collect()]
     # Keys compress so well that their files' size would pass for broadcastable long after they are not.
-    seen = store.read(table).where(F.col(key[0]).between(low, high)).hint("merge")
+    seen = rows_near(store.read(table, bucket=touched), ids, key[:1]).hint("merge")
     return lambda rows: rows.distinct().join(seen, list(key), "left_anti")
-
-
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    # By default a file stream ignores files that are a week older than the newest it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

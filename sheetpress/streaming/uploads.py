@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetpress.functions.answers import number
-from sheetpress.operators.pages import page_claims
-from sheetpress.operators.rendering import REPORT_PROPERTIES, render_reports
+from sheetpress.operators.pages import Selection, page_claims
+from sheetpress.operators.rendering import REPORT_PROPERTIES, Design, render_reports
 from sheetpress.operators.respondents import ARRIVAL, inbox_respondents, one_per_key, rejected, valid
-from sheetpress.operators.sheets import rejected_files
+from sheetpress.operators.sheets import rejected_files, split_sheets
 from sheetpress.plans.intake.landing import append_sheets
 from sheetpress.sources.store import TableStore
 from sheetpress.sources.tables import Tables
@@ -24,21 +24,29 @@ def land_uploads(uploads: DataFrame, output: str) -> TableStore:
     return drain(uploads, output, append_sheets)
 
 
-def update_reports(uploads: DataFrame, tables: Tables, output: str, year: int) -> TableStore:
-    """Render the pages of each batch of uploads and upsert them by path; see ``read_reports``.
+def update_reports(
+    uploads: DataFrame,
+    tables: Tables,
+    output: str,
+    year: int,
+    selection: Selection = Selection(),
+    design: Design = Design(),
+) -> TableStore:
+    """Render the selected pages of each batch of uploads and upsert them by path; see ``read_reports``.
 
     What gives no page is quarantined with a reason, in ``rejected_files`` and ``rejected_respondents``.
     """
 
     def apply(batch: DataFrame, store: TableStore) -> None:
-        everyone = inbox_respondents(tables.replacing(inbox_files=batch), REPORT_PROPERTIES, typed=True, year=year)
+        sheets = checkpointed(split_sheets(batch).drop("file_text"))
+        everyone = inbox_respondents(tables.replacing(inbox_files=sheets), REPORT_PROPERTIES, typed=True, year=year)
         respondents = checkpointed(everyone)
-        winners = _merge_reports(page_claims(valid(respondents)).withColumn("versions", F.lit(1)))
+        winners = _merge_reports(selection.apply(page_claims(valid(respondents))).withColumn("versions", F.lit(1)))
         rejects = rejected(respondents).withColumnRenamed("sheet_id", "file_id")
         run_together(
             tables.spark,
-            lambda: store.upsert("reports", render_reports(winners, tables), _merge_reports),
-            lambda: store.append("rejected_files", rejected_files(batch)),
+            lambda: store.upsert("reports", render_reports(winners, tables, design), _merge_reports),
+            lambda: store.append("rejected_files", rejected_files(sheets)),
             lambda: store.append("rejected_respondents", rejects),
         )
 
@@ -54,8 +62,9 @@ def read_reports(store: TableStore) -> DataFrame:
 def update_territory_totals(uploads: DataFrame, tables: Tables, output: str) -> TableStore:
     """Keep the table ``totals`` per territory and mode, counting each tax id by its last valid respondent.
 
-    Totals are summed afresh from one narrow row per tax id. Subtracting a corrected figure instead would
-    leave floating-point residue, and could not undo a greatest upload time.
+    Tax ids are kept in buckets with a subtotal each, and a batch sums afresh only the buckets that it touches.
+    Subtracting a corrected figure instead would leave floating-point residue, and could not undo a greatest
+    upload time.
     """
 
     def last_per_nif(figures: DataFrame) -> DataFrame:
@@ -66,13 +75,22 @@ def update_territory_totals(uploads: DataFrame, tables: Tables, output: str) ->
         figures = respondents.select(
             "nif", *ARRIVAL, "territory", "mode", number(WORKERS).alias("workers"), number(INCOME).alias("income")
         )
-        store.upsert("figures", last_per_nif(figures), last_per_nif)
-        totals = last_per_nif(store.read("figures")).groupBy("territory", "mode").agg(
+        bucket = store.bucket_of(["nif"])
+        changed = store.upsert("figures", last_per_nif(figures), last_per_nif, key=["nif"])
+        touched = [row.bucket for row in changed.select(bucket).distinct().collect()]
+        subtotals = last_per_nif(store.read("figures", bucket=touched)).groupBy(bucket, "territory", "mode").agg(
             F.count("*").alias("respondents"),
             F.sum("workers").alias("workers"),
             F.sum("income").alias("income"),
             F.max("arrived_at").alias("last_uploaded_at"),
         )
+        if "subtotals" in store:
+            subtotals = subtotals.unionByName(store.read("subtotals").where(~F.col("bucket").isin(touched)))
+        store.replace("subtotals", subtotals)
+        totals = store.read("subtotals").groupBy("territory", "mode").agg(
+            *(F.sum(name).alias(name) for name in ("respondents", "workers", "income")),
+            F.max("last_uploaded_at").alias("last_uploaded_at"),
+        )
         store.replace("totals", totals)
 
     return drain(uploads, output, apply)

@@ -39,6 +39,16 @@ def test_one_report_by_name_offers_names_until_one_is_picked(from_files, tmp_pat
     assert "<h1>Huerta Sol</h1>" in page.read_text()
 
 
+def test_a_pick_means_one_name_however_many_sheets_there_are(from_files, tmp_path):
+    (tmp_path / "inbox" / "spring autonomas.csv").write_text(sheet_text(respondent("P1", "Pepe Gomez")))
+    main(["one", *from_files, "--name=taller", "--pick=1"])
+    assert files_under(tmp_path / "out/html") == ["NOR/CAS/X1.html"]
+    main(["one", *from_files, "--name=taller", "--pick=1", "--sheet=spring autonomas.csv"])
+    assert files_under(tmp_path / "out/html") == ["NOR/CAS/P1.html", "NOR/CAS/X1.html"]
+    with pytest.raises(SystemExit, match="no sheet"):
+        main(["one", *from_files, "--name=taller", "--sheet=autumn entidades.csv"])
+
+
 def test_a_failed_check_fails_the_command(tmp_path):
     data = Inputs().sheet(1, respondent(None)).write(tmp_path)
     assert main(["nightly", f"--data={data}", f"--output={tmp_path / 'out'}"]) == 1

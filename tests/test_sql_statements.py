@@ -2,6 +2,7 @@
 
 import importlib
 import inspect
+import os
 import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -23,7 +24,7 @@ QUERIES = [
 
 @pytest.fixture(scope="module")
 def folders(awkward):
-    return {"awkward": awkward, "sample": sample_folder("sf0.001")}
+    return {"awkward": awkward} | ({"sample": sample_folder("sf0.001")} if "TEST_DATA_DIR" in os.environ else {})
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +35,7 @@ def results(request, spark, folders):
     yield {
         (case["query"], case["tables"]): pool.submit(_run, case["query"], spark, folders[case["tables"]])
         for case in cases
+        if case["tables"] in folders
     }
     pool.shutdown(cancel_futures=True)
 
@@ -45,7 +47,8 @@ def _run(query, spark, folder):
 @pytest.mark.parametrize("tables", ["awkward", "sample"])
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_same_rows(results, folders, query, tables):
-    expected = duckdb_over(folders[tables]).sql(duckdb_sql(query)).to_arrow_table()
+    folder = folders.get(tables) or sample_folder("sf0.001")
+    expected = duckdb_over(folder).sql(duckdb_sql(query)).to_arrow_table()
     assert tables == "sample" or expected.num_rows > 0
     assert_same_rows(results[query, tables].result(), expected)
 

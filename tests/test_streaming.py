@@ -1,5 +1,6 @@
 """Each stream gets its table shuffled into deliveries, with a restart for each and one batch replayed."""
 
+import os
 import random
 from collections import Counter
 
@@ -7,13 +8,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sheetpress.operators.matching import STATUSES, sheet_candidates
+from sheetpress.operators.pages import Selection
+from sheetpress.sources import store as store_module
 from sheetpress.sources.store import TableStore
 from sheetpress.sources.tables import Tables
 from sheetpress.streaming import cells, requests, uploads
 from sheetpress.streaming.feeds import drain, inbox_feed, table_feed
 from tests import brute_force
 from tests.awkward import awkward_tables
-from tests.builders import respondent, sheet_text, write_table
+from tests.builders import Inputs, day, respondent, sheet_text, write_table
 from tests.support import files_under, in_any_order, rows_of, sql_rows
 
 
@@ -133,7 +136,8 @@ def test_a_sheet_that_arrives_mid_batch_waits_and_an_idle_run_changes_nothing(sp
         store.append("seen", batch)
 
     def run():
-        return rows_of(drain(inbox_feed(spark, str(inbox)), str(output), apply).read("seen"), "file_name")
+        feed = inbox_feed(spark, str(inbox), str(output / "feed"))
+        return rows_of(drain(feed, str(output), apply).read("seen"), "file_name")
 
     assert run() == [("first 100% entidades.csv",)]
     assert run() == [("first 100% entidades.csv",), ("late entidades.csv",)]
@@ -146,6 +150,63 @@ def test_a_reused_name_is_a_new_upload(spark, tmp_path):
     inbox.mkdir()
     for file_id in (1, 2):
         (inbox / f"20250301T000000.000000Z_{file_id}_a entidades.csv").write_text(sheet_text(respondent("A")))
-    store = uploads.land_uploads(inbox_feed(spark, str(inbox), files_per_batch=1), output)
+    store = uploads.land_uploads(inbox_feed(spark, str(inbox), f"{output}/feed", files_per_batch=1), output)
     assert store.last_batch_id == 1
     assert rows_of(store.read("cells").groupBy("file_id").count()) == [(1, 3), (2, 3)]
+
+
+def test_hidden_names_and_corrections_without_a_receipt_give_their_pages_once(spark, tables, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "out")
+    inbox.mkdir()
+
+    def run():
+        feed = inbox_feed(spark, str(inbox), f"{output}/feed")
+        store = uploads.update_reports(feed, tables, output, 2025, Selection(languages="CAS"))
+        return rows_of(uploads.read_reports(store), "page_path", "name", "versions")
+
+    (inbox / "a entidades.csv").write_text(sheet_text(respondent("A", "Old name", Idioma="cas;eus")))
+    os.utime(inbox / "a entidades.csv", (1e9, 1e9))
+    (inbox / "_b entidades.csv").write_text(sheet_text(respondent("B", "Hidden")))
+    assert run() == [("html/NOR/CAS/A.html", "Old name", 1), ("html/NOR/CAS/B.html", "Hidden", 1)]
+    (inbox / "a entidades.csv").write_text(sheet_text(respondent("A", "New name")))
+    assert run() == run() == [("html/NOR/CAS/A.html", "New name", 2), ("html/NOR/CAS/B.html", "Hidden", 1)]
+
+
+@pytest.fixture
+def late_batch(spark, tmp_path, monkeypatch):
+    """Land a history and then one late row, and check that just one bucket of a stored table is read and written."""
+
+    def deliver(table, history, late, job, stored):
+        feed, output, opened, read_folders = tmp_path / "feed", str(tmp_path / "out"), [], store_module.read_folders
+        write_table(feed / "1.parquet", table, history)
+        before = job(table_feed(spark, str(feed), table), output).folders(stored)
+        write_table(feed / "2.parquet", table, late)
+        with monkeypatch.context() as patch:
+            patch.setattr(store_module, "read_folders", lambda *given: opened.extend(given[2]) or read_folders(*given))
+            store = job(table_feed(spark, str(feed), table), output)
+        assert len(before) == 8 and store.folders(stored)[:-1] == before
+        assert {path[-16:] for path in opened if f"/{stored}/" in path} == {store.folders(stored)[-1][-16:]}
+        return store
+
+    monkeypatch.setattr(store_module, "task_count", lambda _: 8)
+    return deliver
+
+
+def test_a_late_cell_touches_only_the_bucket_of_its_sheet(late_batch):
+    history = [(sheet_id, 4, row_no, "Nor", "NIF", "A", day(0)) for sheet_id in range(300) for row_no in range(1, 20)]
+    store = late_batch("sheet_cells", history, [history[0], (0, 4, 99, "Nor", "ind2", "7", day(9))], cells.land_cells, "cells")
+    assert store.read("cells").count() == len(history) + 1
+
+
+def test_a_correction_sums_only_the_bucket_of_its_tax_id(spark, late_batch, tmp_path):
+    tables = Tables(spark, Inputs().write(tmp_path / "in"))
+    history = [(1, "a entidades.csv", day(1), sheet_text(*(respondent(f"N{n}", ind118="2") for n in range(300))))]
+    late = [(2, "b entidades.csv", day(2), sheet_text(respondent("N5", heading="SuR", ind118="9")))]
+
+    def job(feed, output):
+        return uploads.update_territory_totals(feed, tables, output)
+
+    assert rows_of(late_batch("inbox_files", history, late, job, "figures").read("totals")) == [
+        ("Nor", "entidades", 299, 598.0, None, day(1)),
+        ("SuR", "entidades", 1, 9.0, None, day(2)),
+    ]
