@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sheetpress.llm.mixing import STANDARD_RECIPE, mix_sources, mixed_documents
 from sheetpress.llm.near_duplicates import MinHash, drop_near_duplicates
-from sheetpress.llm.pieces import decode_pieces, encode_pieces
+from sheetpress.llm.pieces import encode_pieces
 from sheetpress.llm.quality import fit_line_model, judge_quality
 from sheetpress.llm.toxicity import fit_toxicity, is_held_out, score_toxicity
 from sheetpress.workspace import fresh_folder
@@ -60,12 +60,11 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text is an empty one, and repeated rows stay repeated. The model lies in ``TOKENIZER_DIR``.
     """
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode_pieces(docs, model_file, keep=("doc_id", "source"))
-    return decode_pieces(encoded, model_file, keep=encoded.columns).select(
+    return encode_pieces(docs, model_file, keep=("doc_id", "source"), round_trip=True).select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "source",
         "ids",
     )

@@ -28,7 +28,7 @@ from sheetpress.llm import text_arrays as arrays
 
 # What the model's normaliser makes of a space.
 SPACE_MARK = "▁"
-CACHE_ENTRIES = 2**18
+CACHE_ENTRIES = 2**17
 
 
 class PrefixTableEncoder:
@@ -129,11 +129,15 @@ class PrefixTableEncoder:
                 right_rank, next_head, _ = next(rights)
 
 
-def encode_pieces(docs: DataFrame, model_file: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_file: str, keep: Sequence[str] = ("doc_id",), round_trip: bool = False
+) -> DataFrame:
     """The columns in ``keep`` and the packed ``ids`` of each row's whole ``text``, with the begin and the end id.
 
     A null text is an empty one and has just those two. Every row is encoded by itself, including repeated rows and
     rows without an id, and all other columns are ignored. Only Spark's driver reads ``model_file``.
+
+    With ``round_trip``, the same task also gives what the ids are ``decoded`` to, which saves a second Python worker.
     """
     model = Path(model_file).read_bytes()
     trial = PrefixTableEncoder(model)
@@ -145,16 +149,21 @@ def encode_pieces(docs: DataFrame, model_file: str, keep: Sequence[str] = ("doc_
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in arrays.sized_slices(batches, "text", 2**23):
+        for batch in arrays.sized_slices(batches, "text", 2**22):
             encoder = encoder or PrefixTableEncoder(model)
-            yield pa.record_batch({**{name: batch[name] for name in keep}, "ids": encoder.encode(batch["text"])})
+            columns = {name: batch[name] for name in keep} | {"ids": encoder.encode(batch["text"])}
+            if round_trip:
+                columns["decoded"] = _decode(encoder.processor, columns["ids"])
+            yield pa.record_batch(columns)
 
     schema = StructType([*docs.select(*keep).schema]).add("ids", "binary")
+    if round_trip:
+        schema.add("decoded", "string")
     return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(encode, schema)
 
 
 def decode_pieces(rows: DataFrame, model_file: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The columns in ``keep`` and the ``text`` that each row's packed ``ids`` stand for.
+    """The columns in ``keep`` and the ``decoded`` text that each row's packed ``ids`` stand for.
 
     Begin and end ids leave no trace, and null ids are none. All other columns are ignored.
     """
@@ -163,20 +172,25 @@ def decode_pieces(rows: DataFrame, model_file: str, keep: Sequence[str] = ("doc_
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = SentencePieceProcessor(model_proto=model)
         for batch in arrays.sized_slices(batches, "ids"):
-            packed, bounds = arrays.flat_bytes(batch["ids"])
-            texts = [processor.decode(ids.tolist()) for ids in np.split(packed.view("<u4"), bounds[1:-1] // 4)]
-            yield pa.record_batch({**{name: batch[name] for name in keep}, "text": pa.array(texts, pa.string())})
+            yield pa.record_batch({name: batch[name] for name in keep} | {"decoded": _decode(processor, batch["ids"])})
 
-    schema = StructType([*rows.select(*keep).schema]).add("text", "string")
+    schema = StructType([*rows.select(*keep).schema]).add("decoded", "string")
     return rows.select(*dict.fromkeys([*keep, "ids"])).mapInArrow(decode, schema)
 
 
+def _decode(processor: SentencePieceProcessor, ids: pa.Array) -> pa.Array:
+    packed, bounds = arrays.flat_bytes(ids)
+    rows = np.split(packed.view("<u4"), bounds[1:-1] // 4)
+    return pa.array([processor.decode(row.tolist()) for row in rows], pa.string())
+
+
 def piece_round_trip(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """Encode and decode every document, and return the number of its ids and digests of both results."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode_pieces(spark.read.parquet(f"{folder}/documents.parquet"), model_file).withColumns(
-        {"n_tokens": (F.length("ids") / 4).cast("long"), "ids_sha256": F.sha2("ids", 256)}
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return encode_pieces(docs, model_file, round_trip=True).select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    described = ["doc_id", "n_tokens", "ids_sha256"]
-    decoded = decode_pieces(encoded, model_file, keep=described)
-    return decoded.select(*described, F.sha2("text", 256).alias("decoded_sha256"))

@@ -10,17 +10,27 @@ import pyarrow.compute as pc
 # A word is a run of any bytes but ASCII white space.
 NOT_SPACE = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
+RELEASE_BYTES = 2**22
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def sized_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = 2**19) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that ``column`` holds about ``size`` bytes in each, plus at most one long value."""
+    """Cut batches between rows, so that ``column`` holds about ``size`` bytes in each, plus at most one long value.
+
+    Python workers outlive their tasks, so memory that earlier work has freed is handed back on the way.
+    """
+    since_release = RELEASE_BYTES
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(), dtype=np.int64)
         cuts = np.flatnonzero(np.diff(ends // size, prepend=-1))
         for start, stop in pairwise([*cuts, batch.num_rows]):
+            if since_release >= RELEASE_BYTES:
+                pa.default_memory_pool().release_unused()
+                pa.system_memory_pool().release_unused()
+                since_release = 0
             yield batch.slice(start, stop - start)
+            since_release += size
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -52,9 +52,10 @@ def test_round_trip_of_odd_rows(spark, tmp_path, encoder):
     assert rows_of(piece_round_trip(spark, write_corpus(tmp_path, ODD_ROWS))) == in_any_order(expected)
 
 
-def test_null_ids_decode_to_an_empty_text(spark):
-    rows = spark.createDataFrame([(1, None, "clash")], "doc_id long, ids binary, text string")
-    assert rows_of(decode_pieces(rows, tokenizer_file(MODEL))) == [(1, "")]
+def test_stored_ids_decode_and_null_ids_are_none(spark, encoder):
+    stored = encoder.encode(pa.array([" Olá 🙂"]))[0].as_py()
+    rows = spark.createDataFrame([(1, None, "clash"), (2, stored, "clash")], "doc_id long, ids binary, decoded string")
+    assert rows_of(decode_pieces(rows, tokenizer_file(MODEL))) == [(1, ""), (2, " Olá 🙂")]
 
 
 def test_empty_table(spark, tmp_path):
