@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from sheetpress.functions.expressions import constant
 
 # After A-Z is lower-cased, a word is a run of a-z, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The JVM matches this several times faster than the negation of all other characters.
+WORD = "[a-z0-9\x80-\U0010FFFF]++"
 INDEXED_WORDS = 3
 
 # Labels and the bare phrases that earn them.
