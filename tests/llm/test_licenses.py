@@ -37,7 +37,8 @@ def test_report_matches_brute_force_without_python_or_a_shuffle(spark, tmp_path)
     report = license_report(spark, write_corpus(tmp_path, rows))
     assert not re.search("Python|Arrow|Exchange|from_json", report._jdf.queryExecution().executedPlan().toString())
     found = rows_of(report)
-    assert [row[:-1] for row in found] == in_any_order((n, *base_columns(text), LABELLED.get(text, "")) for n, text in rows)
+    expected = in_any_order((doc_id, *base_columns(text), LABELLED.get(text, "")) for doc_id, text in rows)
+    assert [row[:-1] for row in found] == expected
     assert all(0 < score <= 1 if labels else score == 0 for *_, labels, score in found)
 
 

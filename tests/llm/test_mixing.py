@@ -27,8 +27,8 @@ def test_shards_draw_varying_counts_that_use_up_the_quotas():
 def test_permutations_are_whole_and_depend_on_their_key(spark):
     rows = [(size, key, index) for size in (1, 2, 7, 100) for key in (1, 2) for index in range(size)]
     place = mixing.permuted(F.col("index"), F.col("size"), F.col("key"))
-    orders = defaultdict(list)
-    for size, key, _, found in rows_of(spark.createDataFrame(rows, "size long, key long, index long").select("*", place)):
+    indexes, orders = spark.createDataFrame(rows, "size long, key long, index long"), defaultdict(list)
+    for size, key, _, found in rows_of(indexes.select("*", place)):
         orders[size, key].append(found)
     assert all(sorted(order) == list(range(size)) for (size, _), order in orders.items())
     assert list(range(100)) != orders[100, 1] != orders[100, 2]

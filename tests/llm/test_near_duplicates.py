@@ -22,7 +22,8 @@ def brute_force(rows, width):
             low, high = sorted([component[one], component[other]])
             component = {doc_id: low if root == high else root for doc_id, root in component.items()}
     return in_any_order(
-        (doc_id, len(shingles), component[doc_id], component[doc_id] == doc_id) for (doc_id, _), shingles in zip(rows, sets)
+        (doc_id, len(shingles), component[doc_id], component[doc_id] == doc_id)
+        for (doc_id, _), shingles in zip(rows, sets)
     )
 
 

@@ -7,7 +7,15 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sheetpress.llm.quality import COUNTS, LineModel, fit_line_model, fit_sequences, judge_quality, quality_verdicts, viterbi
+from sheetpress.llm.quality import (
+    COUNTS,
+    LineModel,
+    fit_line_model,
+    fit_sequences,
+    judge_quality,
+    quality_verdicts,
+    viterbi,
+)
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of, write_corpus
 from tests.support import in_any_order, rows_of, sample_folder
 
@@ -69,7 +77,8 @@ def test_base_counts_match_brute_force(spark, tmp_path):
         prose(11, 20),
     ]))
     odd_labels = [(None, 1, 0), (0, None, 0), (9100, 1, 0), (9100, 1, 0), (9000, 0, 0), (55_555, 0, 0)]
-    verdicts = rows_of(quality_verdicts(spark, write_corpus(tmp_path, rows, odd_labels)), "doc_id", *COUNTS, "base_failed", "kept")
+    folder = write_corpus(tmp_path, rows, odd_labels)
+    verdicts = rows_of(quality_verdicts(spark, folder), "doc_id", *COUNTS, "base_failed", "kept")
     assert [row[:-1] for row in verdicts] == in_any_order((doc_id, *base_counts(text)) for doc_id, text in rows)
     assert not any(failed and kept for *_, failed, kept in verdicts)
     assert {row[0]: row[-2] for row in verdicts if row[0] in (2, 3, 8, 9)} == {2: False, 3: True, 8: True, 9: False}
@@ -90,7 +99,8 @@ def test_held_out_accuracy(spark):
     docs, labels = (spark.read.parquet(f"{sample_folder('sf0.1')}/{name}.parquet") for name in ("documents", "labels"))
     is_even = F.col("doc_id") % 2 == 0
     judged = judge_quality(docs, fit_line_model(docs, labels.where(is_even))).where(~F.col("base_failed"))
-    kept = dict(judged.join(labels.where(~is_even), "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    held_out = judged.join(labels.where(~is_even), "doc_id")
+    kept = dict(held_out.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept == pytest.approx({0: 0, 1: 1}, abs=0.01)
 
 

@@ -43,7 +43,8 @@ def test_texts_are_exchanged_once_and_a_given_order_holds(spark):
 def test_every_row_gets_a_place(spark, tmp_path, rows):
     found = document_shards(spark, write_corpus(tmp_path, rows)).collect()
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    assert Counter(row[:4] for row in found) == Counter((n, len(text) + 1, zlib.crc32(text), "bytes") for n, text in encoded)
+    expected = Counter((doc_id, len(text) + 1, zlib.crc32(text), "bytes") for doc_id, text in encoded)
+    assert Counter(row[:4] for row in found) == expected
     assert all(0 <= row.shard < 8 and row.grown_shard is None for row in found)
     assert_gapless([(row.shard, row.slot) for row in found])
 

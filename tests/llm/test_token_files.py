@@ -10,7 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from sheetpress.llm.token_files import BLOCK_IDS, HuffmanCode, limited_code_lengths, token_file_round_trip, write_token_files
+from sheetpress.llm.token_files import (
+    BLOCK_IDS,
+    HuffmanCode,
+    limited_code_lengths,
+    token_file_round_trip,
+    write_token_files,
+)
 from tests.llm.corpus import ODD_ROWS, documents, prose, tokenizer_file, write_corpus
 from tests.support import in_any_order, rows_of
 
@@ -54,7 +60,8 @@ def test_each_block_decodes_alone_also_with_the_longest_code_words():
 def test_round_trip(spark, tmp_path, rows):
     library = Tokenizer.from_file(tokenizer_file(TOKENIZER))
     encoded = [(n, np.array([*library.encode(text or "", add_special_tokens=False).ids, 0], "<u4")) for n, text in rows]
-    found = rows_of(token_file_round_trip(spark, write_corpus(tmp_path, rows)), "start", "doc_id", "n_tokens", "ids_crc32")
+    folder = write_corpus(tmp_path, rows)
+    found = rows_of(token_file_round_trip(spark, folder), "start", "doc_id", "n_tokens", "ids_crc32")
     assert Counter(row[1:] for row in found) == Counter((n, len(ids), zlib.crc32(ids)) for n, ids in encoded)
     assert [row[1:2] for row in found] == in_any_order(row[:1] for row in rows)
     assert [row[0] for row in found] == list(accumulate((row[2] for row in found), initial=0))[:-1]

@@ -23,7 +23,7 @@ def test_index_finds_what_brute_force_finds_and_skips_postings(monkeypatch):
     vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
     index = BlockMaxIndex(*np.nonzero(vectors), vectors[vectors > 0], 40)
     opened, ranges = [], text_arrays.ranges
-    monkeypatch.setattr(text_arrays, "ranges", lambda starts, counts: opened.append(counts.sum()) or ranges(starts, counts))
+    monkeypatch.setattr(text_arrays, "ranges", lambda at, counts: opened.append(counts.sum()) or ranges(at, counts))
     postings = 0
     for query in vectors[:200]:
         products = (vectors @ query).round(12)

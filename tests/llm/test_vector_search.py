@@ -29,7 +29,8 @@ def brute_force(rows, k):
     ]
     found = []
     for query_id, query in {row for row in vectors if row[0] % 20 == 0}:
-        scores = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id]
+        others = [row for row in vectors if row[0] != query_id]
+        scores = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in others]
         found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1)]
     return sorted(found)
 
@@ -37,15 +38,17 @@ def brute_force(rows, k):
 def test_sample_matches_its_sql(spark):
     folder, connection = sample_folder("sf0.1"), duckdb.connect()
     connection.read_parquet(f"{folder}/embeddings.parquet").create_view("embeddings")
-    assert_same_rows(nearest_embeddings(spark, folder).toArrow(), connection.sql(NEAREST_EMBEDDINGS_SQL).to_arrow_table())
+    expected = connection.sql(NEAREST_EMBEDDINGS_SQL).to_arrow_table()
+    assert_same_rows(nearest_embeddings(spark, folder).toArrow(), expected)
 
 
 def test_odd_rows_in_many_tiles_match_brute_force(spark):
     chance = np.random.default_rng(6)
     rows = list(enumerate(chance.normal(0, 0.1, (500, 50)).tolist(), start=-40))
     rows += [(1000 + number, rows[0][1]) for number in range(150)]
-    rows += [rows[1], rows[20], (0, rows[7][1]), (None, rows[0][1]), (2000, None), (2020, [0.5, None]), (2040, [math.nan])]
-    rows += [(2060, [-math.inf]), (2080, []), (2100, [0.0] * 50), (2120, [-0.001, 0.5]), (2140, [3e6 + 1] * 40)]
+    rows += [rows[1], rows[20], (0, rows[7][1]), (None, rows[0][1])]
+    rows += [(2000, None), (2020, [0.5, None]), (2040, [math.nan]), (2060, [-math.inf])]
+    rows += [(2080, []), (2100, [0.0] * 50), (2120, [-0.001, 0.5]), (2140, [3e6 + 1] * 40)]
     rows += [(2141, [3e6 + 0.25] * 39 + [1 / 64]), (2142, [3e6 + 0.25] * 39 + [2 / 64])]
     assert search(spark, rows, 5, query_block=10, candidate_block=200) == brute_force(rows, 5)
 
