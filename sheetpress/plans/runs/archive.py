@@ -117,7 +117,7 @@ def _serve(tables: Tables, resolved: DataFrame, output: str, selection: Selectio
     resolutions, namesakes = run_together(
         tables.spark, lambda: checkpointed(resolved), lambda: checkpointed(_claims_by_name(tables, selection))
     )
-    regenerate = F.col("regenerate")
+    regenerate, of_request = F.col("regenerate"), ["request_id", "sheet_id", "regenerate", "requested_at"]
     claimed = resolutions.withColumnRenamed("nif", "resolved_nif").join(namesakes, ["sheet_id", "name"])
     listed = listed_paths(tables["output_files"]).withColumn("listed", F.lit(True))
     served = checkpointed(
@@ -125,9 +125,7 @@ def _serve(tables: Tables, resolved: DataFrame, output: str, selection: Selectio
         .withColumn("claim", F.when(regenerate, F.col("last_claim")).otherwise(F.col("first_claim")))
         .withColumn("written", regenerate | F.col("listed").isNull())
         .withColumn("to_export", F.col("claim.nif").eqNullSafe(F.col("resolved_nif")))
-        .select(
-            "request_id", "sheet_id", "regenerate", "requested_at", "page_path", "name", "claim.*", "written", "to_export"
-        )
+        .select(*of_request, "page_path", "name", "claim.*", "written", "to_export")
     )
     to_write = one_per_key(served.where(F.col("written")), ["page_path"], ["regenerate", "requested_at", "request_id"])
     _publish(tables, _not_on_disk(to_write, output, unless=regenerate), output, design)

@@ -50,7 +50,8 @@ def test_cells_that_a_retry_delivers_again_count_once(spark, tmp_path, monkeypat
 
 
 def test_different_records_have_different_texts(spark, tmp_path):
-    inputs = Inputs().sheet(1, {"heading": "Nor", "x": "1\ny=2"}).sheet(2, {"heading": "Nor", "y": "2", "x": "1", "z": "NA"})
+    inputs = Inputs().sheet(1, {"heading": "Nor", "x": "1\ny=2"})
+    inputs.sheet(2, {"heading": "Nor", "y": "2", "x": "1", "z": "NA"})
     assert rows_of(whole_records(spark, inputs.write(tmp_path))) == [
         (1, 4, "Nor", '{"x":"1\\ny=2"}'),
         (2, 4, "Nor", '{"x":"1","y":"2","z":null}'),
@@ -82,10 +83,11 @@ def test_a_small_graph_is_spread_over_buckets_too(spark, monkeypatch):
 
 def test_models_run_with_thousands_of_territories(spark, tmp_path):
     inputs = Inputs().add("territories", *((10 + n, f"T{n}", None, None, None, None) for n in range(5000)))
-    for sheet_id, year in ((1, 2024), (2, 2025)):
-        answers = [{"q1203": f"{n + 1}000", "q1201": f"{n + 1}000", "ind71": "si" if n % 2 else "no"} for n in range(1500)]
-        inputs.sheet(sheet_id, *(respondent(f"N{n}", heading=f"T{n}", **one) for n, one in enumerate(answers)), year=year)
-    data = inputs.write(tmp_path)
+    everyone = [
+        respondent(f"N{n}", heading=f"T{n}", q1203=f"{n + 1}000", q1201=f"{n + 1}000", ind71="si" if n % 2 else "no")
+        for n in range(1500)
+    ]
+    data = inputs.sheet(1, *everyone, year=2024).sheet(2, *everyone, year=2025).write(tmp_path)
     estimates = rows_of(income_imputation(spark, data), "income", "estimate")
     assert len(estimates) == 1500 and all(estimate == pytest.approx(income, rel=0.05) for income, estimate in estimates)
     assert ethical_finance_propensity(spark, data).where(F.col("probability").between(0, 1)).count() == 1500

@@ -194,7 +194,8 @@ def late_batch(spark, tmp_path, monkeypatch):
 
 def test_a_late_cell_touches_only_the_bucket_of_its_sheet(late_batch):
     history = [(sheet_id, 4, row_no, "Nor", "NIF", "A", day(0)) for sheet_id in range(300) for row_no in range(1, 20)]
-    store = late_batch("sheet_cells", history, [history[0], (0, 4, 99, "Nor", "ind2", "7", day(9))], cells.land_cells, "cells")
+    late = [history[0], (0, 4, 99, "Nor", "ind2", "7", day(9))]
+    store = late_batch("sheet_cells", history, late, cells.land_cells, "cells")
     assert store.read("cells").count() == len(history) + 1
 
 

@@ -60,7 +60,8 @@ def test_pay_gaps_at_the_edges_of_the_bands_and_with_an_even_median(run):
 
 def test_tied_peers_share_a_percentile_and_a_lone_one_gets_fifty(run):
     north = [respondent(f"N{n}", ind118=size) for n, size in enumerate(["2", "2", "4", "9"])]
-    assert rows_of(run(totals.peer_benchmark, Inputs().sheet(1, *north, respondent("S", heading="SuR", ind118="1")))) == [
+    inputs = Inputs().sheet(1, *north, respondent("S", heading="SuR", ind118="1"))
+    assert rows_of(run(totals.peer_benchmark, inputs)) == [
         (1, 4, "ind118", 2.0, 4, 3.0, 25.0),
         (1, 5, "ind118", 2.0, 4, 3.0, 25.0),
         (1, 6, "ind118", 4.0, 4, 3.0, 62.5),
