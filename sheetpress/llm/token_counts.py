@@ -58,8 +58,11 @@ class ByteLevelEncoder:
             raise ValueError("Only plain byte-level tokenizers are supported.")
         self.token_bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int32)
         self.token_bytes[list(settings["model"]["vocab"].values())] = list(map(len, settings["model"]["vocab"]))
+        self.is_visible = ~self.MAYBE_SPACE
         for token in added:
             self.token_bytes[token["id"]] = len(token["content"].encode())
+            # Added tokens are taken out first, so to the pattern the text seems to end before one.
+            self.is_visible[token["content"].encode()[0]] = False
         self.id_type = np.dtype("<u2" if len(self.token_bytes) <= 2**16 else "<u4")
         self.memory = arrays.WordMemory(self._encode_words)
 
@@ -69,7 +72,7 @@ class ByteLevelEncoder:
         is_last = np.zeros(len(data) + 1, bool)
         is_last[bounds - 1] = True
         gaps = np.flatnonzero(((data == ord(" ")) | (data == ord("\n"))) & ~is_last[:-1])
-        gaps = gaps[~self.MAYBE_SPACE.take(data[1:].take(gaps))]
+        gaps = gaps[self.is_visible.take(data[1:].take(gaps))]
         marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
         marks = marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
         return self.memory.encode(data, bounds, np.concatenate([gaps, gaps[data[gaps] == ord("\n")] + 1, marks]))
@@ -79,7 +82,7 @@ class ByteLevelEncoder:
         data, bounds = arrays.flat_bytes(words)
         starts = bounds[:-1]
         follows = (data[starts] == ord(" ")) & (np.diff(bounds) > 1)
-        follows &= ~self.MAYBE_SPACE.take(data.take(starts + 1, mode="clip"))
+        follows &= self.is_visible.take(data.take(starts + 1, mode="clip"))
         opens = ~follows | (np.diff(starts // self.BYTES_PER_CALL, prepend=-1) > 0)
         ids = []
         for run in arrays.binary_rows(data, np.append(starts[opens], len(data))).cast(pa.string()).to_pylist():
