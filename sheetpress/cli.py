@@ -13,11 +13,13 @@ from sheetpress.operators.matching import sheet_candidates
 from sheetpress.operators.pages import Selection
 from sheetpress.operators.rendering import Design
 from sheetpress.plans.intake.archiving import add_to_archive, inbox_as_archive
+from sheetpress.plans.intake.export import sheet_export
 from sheetpress.plans.intake.landing import ingest_sheets, store_records
 from sheetpress.plans.published.working_tree import export_worklist
 from sheetpress.plans.reports.bundles import build_bundles, find_bundle_drift
 from sheetpress.plans.runs.archive import missing_report_run, selected_report_run, serve_name, serve_requests
 from sheetpress.plans.runs.daily import DailyRun, run_daily_reports
+from sheetpress.plans.runs.own_layouts import full_report_layout, publish_in_layouts
 from sheetpress.plans.runs.replay import snapshot_publish
 from sheetpress.plans.warehouse.nightly import nightly_refresh
 from sheetpress.plans.warehouse.registers import REGISTER, build_register, merge_into_register, refresh_standing
@@ -29,7 +31,9 @@ from sheetpress.sources.standard_registry import standard_registry
 from sheetpress.sources.store import TableStore
 from sheetpress.sources.tables import SCHEMAS, Tables
 from sheetpress.streaming import cells, requests, uploads
+from sheetpress.streaming.drop_folder import serve_drop_folder
 from sheetpress.streaming.feeds import inbox_feed, table_feed
+from sheetpress.vocabulary import MODES
 from sheetpress.workspace import checkpointed
 
 Options = argparse.Namespace
@@ -45,6 +49,8 @@ _OPTIONS = {
     "--territories": {"default": "", "help": "allow-list such as 'NOR, SUR' (default: all)"},
     "--languages": {"default": "", "help": "allow-list such as 'CAS, EUS' (default: all)"},
     "--layouts": {"type": Path, "help": "local folder of report layouts such as entidades.html or entidades_EUS.html"},
+    "--layout-folder": {"help": "shared folder of layouts like those that the command layout prints"},
+    "--set": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "a setting for the layouts"},
     "--partner-logo": {"help": "address of the partner's logo in the footer"},
     "--sheet": {"help": "the file name of the only sheet to search (default: all)"},
     "--regenerate": {"action": "store_true", "help": "also redo what exists already"},
@@ -60,6 +66,7 @@ _OPTIONS = {
     "--feed": {"help": "folder in which the Parquet files of the stream appear"},
     "--save": {"help": "new folder for the result as Parquet (default: print the first rows)"},
     "job": {"choices": ["reports", "uploads", "totals", "cells", "records", "intake", "requests"]},
+    "mode": {"choices": MODES},
     "query": {"help": "a function of sheetpress.plans, such as analytics.totals.territory_totals"},
 }
 _LOOKUPS = ("--data", "--territory-file", "--catalog-file")
@@ -89,6 +96,27 @@ def daily(spark: SparkSession, options: Options) -> None:
     print(f"{run_daily_reports(_tables(spark, options), run).count()} pages")
 
 
+def drop(spark: SparkSession, options: Options) -> None:
+    """Update the pages from the sheets that were saved into a folder, or saved again, since the last run."""
+    tables = _tables(spark, options)
+    serve_drop_folder(tables, options.inbox, options.output, options.year, _selection(options), _design(options))
+
+
+def publish(spark: SparkSession, options: Options) -> None:
+    """Write the inbox's report pages in your own layouts."""
+    settings = {"YEAR": str(options.year), "PARTNER_LOGO": options.partner_logo or ""}
+    settings |= dict(setting.split("=", 1) for setting in options.set)
+    pages = publish_in_layouts(
+        _tables(spark, options), options.inbox, options.layout_folder, options.output, settings, _selection(options)
+    )
+    print(f"{pages.count()} pages")
+
+
+def layout(spark: SparkSession, options: Options) -> None:
+    """Print a layout of a mode's full report, to adapt for the command publish."""
+    print(full_report_layout(options.mode), end="")
+
+
 def one(spark: SparkSession, options: Options) -> None:
     """Make the pages of one respondent, found by name in the inbox's sheets."""
     sheets = _uploads(spark, options)
@@ -142,6 +170,11 @@ def archive(spark: SparkSession, options: Options) -> None:
     add_to_archive(_uploads(spark, options), options.output, options.year)
 
 
+def sheets(spark: SparkSession, options: Options) -> None:
+    """Write the archive's standing respondents as CSV sheets, to be corrected and uploaded again."""
+    print(f"{sheet_export(spark, options.data, options.output).count()} sheets")
+
+
 def records(spark: SparkSession, options: Options) -> None:
     """Store one whole record per archived respondent."""
     store_records(_tables(spark, options), options.output)
@@ -226,6 +259,12 @@ _COMMANDS = {
         ("--inbox", "--output", "--year"),
         (*_LOOKUPS, *_PAGES, "--keep-existing", "--only-new", "--logical-at"),
     ),
+    drop: (("--inbox", "--output", "--year"), (*_LOOKUPS, *_PAGES)),
+    publish: (
+        ("--inbox", "--layout-folder", "--output", "--year"),
+        (*_LOOKUPS, *_SELECTION, "--partner-logo", "--set"),
+    ),
+    layout: ((), ("mode",)),
     one: (("--inbox", "--output", "--year", "--name"), (*_LOOKUPS, *_PAGES, "--sheet", "--pick", "--regenerate")),
     named: (("--data", "--output"), _PAGES),
     missing: (("--data", "--output"), _PAGES),
@@ -234,6 +273,7 @@ _COMMANDS = {
     export: (("--data", "--output"), (*_SELECTION, "--nif", "--regenerate")),
     ingest: (("--inbox", "--output"), ()),
     archive: (("--inbox", "--output", "--year"), ()),
+    sheets: (("--data", "--output"), ()),
     records: (("--data", "--output"), ("--territory-file",)),
     bundles: (("--bundles",), ("--data", "--catalog-file", "--languages")),
     drift: (("--bundles",), ("--data", "--catalog-file", "--save")),
