@@ -104,27 +104,38 @@ def window_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np
 
 
 class WordMemory:
-    """Encodes texts word by word, and each distinct word only once while it is remembered.
+    """Encodes texts word by word, and a word only once while it is remembered.
 
-    ``encode_words`` turns a binary array of words into a binary array of their packed ids. When the memory is
-    full, the half that was met first stays, as it holds the frequent words.
+    ``encode_words`` turns a binary array of words into a binary array of their packed ids. A hash of a word picks the
+    one slot in which it is looked for, and the word found there is compared in full, so a collision costs only time.
+    When the memory is full, the half that was met first stays, as it holds the frequent words.
     """
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.Array], max_bytes: int = 2**24):
-        self.encode_words, self.max_bytes = encode_words, max_bytes
-        self.words = self.ids = pa.array([], pa.binary())
+    def __init__(self, encode_words: Callable[[pa.Array], pa.Array], max_bytes: int = 2**24, slot_bits: int = 22):
+        self.encode_words, self.max_bytes, self.slot_bits = encode_words, max_bytes, slot_bits
+        # Free slots point at the empty word, which no text has.
+        self.words = self.ids = pa.array([b""], pa.binary())
+        self.slots = np.zeros(2**slot_bits, np.int32)
 
     def encode(self, data: np.ndarray, bounds: np.ndarray, word_starts: np.ndarray) -> pa.Array:
         """The packed ids of each text in ``flat_bytes`` form, which is cut into words at ``word_starts``."""
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[word_starts] = is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        known = len(self.words)
-        numbered = pa.concat_arrays([self.words, binary_rows(data, cuts)]).dictionary_encode()
-        self.words = numbered.dictionary
-        self.ids = pa.concat_arrays([self.ids, self.encode_words(self.words[known:])])
-        packed, word_bounds = flat_bytes(self.ids.take(numbered.indices[known:]))
-        while self.words.nbytes > self.max_bytes and len(self.words):
+        words = binary_rows(data, cuts)
+        slots = (span_hashes(data, cuts[:-1], cuts[1:]) >> (64 - self.slot_bits)).view(np.int64)
+        numbers = self.slots.take(slots)
+        missed = np.flatnonzero(pc.not_equal(self.words.take(numbers), words).to_numpy(zero_copy_only=False))
+
+        new = words.take(missed).dictionary_encode()
+        new_ids = self.encode_words(new.dictionary)
+        numbers[missed] = len(self.words) + new.indices.to_numpy()
+        self.words, self.ids = pa.concat_arrays([self.words, new.dictionary]), pa.concat_arrays([self.ids, new_ids])
+        self.slots[slots[missed]] = numbers[missed]
+
+        packed, word_bounds = flat_bytes(self.ids.take(numbers))
+        while self.words.nbytes > self.max_bytes and len(self.words) > 1:
             half = len(self.words) // 2
+            self.slots[self.slots >= half] = 0
             self.words, self.ids = self.words[:half], self.ids[:half]
         return binary_rows(packed, word_bounds[np.searchsorted(cuts, bounds)])

@@ -8,6 +8,7 @@ Tokens are sorted by position, so that interval join is a binary search inside t
 import json
 import os
 from collections.abc import Iterator, Mapping, Sequence
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -91,6 +92,12 @@ class ByteLevelEncoder:
         return arrays.binary_rows(ids, np.searchsorted(arrays.bounds_of(self.token_bytes[ids]), bounds))
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> ByteLevelEncoder:
+    """One encoder per Python worker, so that its tasks share the loaded tokenizer and the words met so far."""
+    return ByteLevelEncoder(definition)
+
+
 def joined_fields(fields: Mapping[str, Column], separator: str) -> tuple[Column, Column]:
     """The ``text`` that some named fields make when joined, null as empty, and its ``sections``, one per field."""
     values = [F.coalesce(value, F.lit("")) for value in fields.values()]

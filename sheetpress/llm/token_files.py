@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sheetpress.functions.expressions import constant
 from sheetpress.llm import text_arrays as arrays
 from sheetpress.llm.sharding import Histogram, range_number, sortable_digits
-from sheetpress.llm.token_counts import ByteLevelEncoder
+from sheetpress.llm.token_counts import ByteLevelEncoder, worker_encoder
 from sheetpress.workspace import fresh_folder, scratch_folder
 
 BLOCK_IDS = 250
@@ -119,10 +119,9 @@ def write_token_files(
         raise ValueError(f"The tokenizer has no id {end_id}.")
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = None, np.array(end_id, id_type).tobytes()
-        for batch in arrays.sized_slices(batches, "text", 2**23):
-            encoder = encoder or ByteLevelEncoder(definition)
-            ids = pc.binary_join_element_wise(encoder.encode(batch["text"]), end, b"")
+        end = np.array(end_id, id_type).tobytes()
+        for batch in arrays.sized_slices(batches, "text", 2**21):
+            ids = pc.binary_join_element_wise(worker_encoder(definition).encode(batch["text"]), end, b"")
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
     def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
