@@ -7,7 +7,7 @@ Tokens are sorted by position, so that interval join is a binary search inside t
 
 import json
 import os
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import lru_cache
 from pathlib import Path
 
@@ -109,29 +109,28 @@ def joined_fields(fields: Mapping[str, Column], separator: str) -> tuple[Column,
     return F.concat_ws(separator, *values).alias("text"), F.array(*sections).alias("sections")
 
 
-def sentence_sections(text: Column) -> Column:
+def sentence_sections(texts: pa.Array) -> pa.ListArray:
     """Sections that cover a text. One ends after a line feed, or after the space that follows ``.``, ``!`` or ``?``."""
-
-    @F.arrow_udf(SECTIONS)
-    def sentences(texts: pa.Array) -> pa.Array:
-        data, bounds = arrays.flat_bytes(texts)
-        is_cut = np.append(True, data == ord("\n"))
-        stops = data[:-1]
-        is_cut[2:] |= ((stops == ord(".")) | (stops == ord("!")) | (stops == ord("?"))) & (data[1:] == ord(" "))
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        firsts = np.searchsorted(cuts, bounds)
-        cuts -= np.searchsorted(np.flatnonzero(data & 0xC0 == 0x80), cuts)
-        text_start = np.repeat(cuts[firsts[:-1]], np.diff(firsts))
-        fields = [pa.repeat("sentence", len(text_start)), cuts[:-1] - text_start, cuts[1:] - text_start]
-        sections = pa.StructArray.from_arrays(fields, ["name", "start", "end"])
-        return pa.ListArray.from_arrays(firsts.astype(np.int32), sections)
-
-    return sentences(text)
+    data, bounds = arrays.flat_bytes(texts)
+    is_cut = np.append(True, data == ord("\n"))
+    stops = data[:-1]
+    is_cut[2:] |= ((stops == ord(".")) | (stops == ord("!")) | (stops == ord("?"))) & (data[1:] == ord(" "))
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    firsts = np.searchsorted(cuts, bounds)
+    cuts -= np.searchsorted(np.flatnonzero(data & 0xC0 == 0x80), cuts)
+    text_start = np.repeat(cuts[firsts[:-1]], np.diff(firsts))
+    fields = [pa.repeat("sentence", len(text_start)), cuts[:-1] - text_start, cuts[1:] - text_start]
+    sections = pa.StructArray.from_arrays(fields, ["name", "start", "end"])
+    return pa.ListArray.from_arrays(firsts.astype(np.int32), sections)
 
 
 def attribute_tokens(
-    docs: DataFrame, tokenizer_file: str, rule: str = "middle", keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    tokenizer_file: str,
+    rule: str = "middle",
+    keep: Sequence[str] = ("doc_id",),
+    find_sections: Callable[[pa.Array], pa.ListArray] | None = None,
 ) -> DataFrame:
     """The columns in ``keep``, the ``n_tokens`` of the whole ``text``, and its ``sections`` with their counts.
 
@@ -139,6 +138,9 @@ def attribute_tokens(
     middle ones the later counts. Sections that cover the text without overlap thus add up to its total. Sections
     may also leave gaps or nest. ``n_crossing`` counts the tokens that lie partly inside a section and partly outside.
 
+    Sections come from the column ``sections``, or from ``find_sections``, which is given the texts in the same task
+    and so needs no Python worker of its own.
+
     A null text is an empty one, and null sections are none. Spans are clipped to the text, and one that is reversed
     or lacks a bound has no tokens. Every row is counted by itself, including repeated rows and rows without an id,
     and all other columns are ignored. Only Spark's driver reads ``tokenizer_file``.
@@ -146,9 +148,8 @@ def attribute_tokens(
     definition, deciding_character = Path(tokenizer_file).read_text(encoding="utf-8"), RULES[rule]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in arrays.sized_slices(batches, "text", 2**23):
-            encoder = encoder or ByteLevelEncoder(definition)
+        for batch in arrays.sized_slices(batches, "text", 2**21):
+            encoder = worker_encoder(definition)
             packed, id_bounds = arrays.flat_bytes(encoder.encode(batch["text"]))
             data, bounds = arrays.flat_bytes(batch["text"])
             # Positions run through the whole batch. A token that holds part of a character covers that character.
@@ -156,8 +157,9 @@ def attribute_tokens(
             edges = arrays.bounds_of(encoder.token_bytes.take(packed.view(encoder.id_type)))
             token_starts, token_ends = characters_before[1:].take(edges[:-1]) - 1, characters_before.take(edges[1:])
 
-            n_sections = pc.list_value_length(batch["sections"]).fill_null(0).to_numpy()
-            names, starts, ends = batch["sections"].flatten().flatten()
+            sections = find_sections(batch["text"]) if find_sections else batch["sections"]
+            n_sections = pc.list_value_length(sections).fill_null(0).to_numpy()
+            names, starts, ends = sections.flatten().flatten()
             text_start = np.repeat(characters_before[bounds[:-1]], n_sections)
             text_length = np.repeat(np.diff(characters_before[bounds]), n_sections)
             low = np.clip(starts.fill_null(2**62).to_numpy(), 0, text_length)
@@ -179,7 +181,8 @@ def attribute_tokens(
             })
 
     added = StructType.fromDDL(f"n_tokens long, sections {COUNTED_SECTIONS}")
-    inputs = docs.select(*dict.fromkeys([*keep, "text"]), F.col("sections").cast(SECTIONS))
+    given = [] if find_sections else [F.col("sections").cast(SECTIONS)]
+    inputs = docs.select(*dict.fromkeys([*keep, "text"]), *given)
     return inputs.mapInArrow(count, StructType([*docs.select(*keep).schema, *added]))
 
 
@@ -187,4 +190,4 @@ def sentence_token_counts(spark: SparkSession, folder: str, tokenizer_file: str
     """The tokens of every document and of each of its sentences; a token goes where its middle character lies."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return attribute_tokens(docs.withColumn("sections", sentence_sections(F.col("text"))), tokenizer_file)
+    return attribute_tokens(docs, tokenizer_file, find_sections=sentence_sections)
