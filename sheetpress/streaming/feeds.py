@@ -38,8 +38,10 @@ def inbox_feed(spark: SparkSession, inbox: str, feed: str, files_per_batch: int
         waiting = waiting.join(spark.read.schema("file_id bigint").parquet(feed), "file_id", "left_anti")
     waiting = checkpointed(waiting)
     if not has_begun or not waiting.isEmpty():
+        # A sheet that was saved again while it was being read has a new id by now, and waits for the next call.
+        sheets = checkpointed(decoded(read_inbox(waiting, inbox)))
+        sheets = sheets.join(list_inbox(spark, inbox), "file_id", "left_semi").hint("rebalance")
         # A stream counts files, so a limit on the sheets of a batch needs a file per sheet.
-        sheets = decoded(read_inbox(waiting, inbox)).hint("rebalance")
         sheets.write.option("maxRecordsPerFile", 1 if files_per_batch else 0).mode("append").parquet(feed)
     return table_feed(spark, feed, "inbox_files", files_per_batch)
 

@@ -7,7 +7,7 @@ import pytest
 from sheetpress.operators.pages import Selection
 from sheetpress.sources.store import TableStore
 from sheetpress.sources.tables import Tables
-from sheetpress.streaming import drop_folder
+from sheetpress.streaming import drop_folder, feeds
 from sheetpress.streaming.drop_folder import follow_saves, read_pages, serve_drop_folder
 from sheetpress.streaming.feeds import table_feed
 from tests.builders import Inputs, day, respondent, sheet_text, write_table
@@ -54,6 +54,22 @@ def test_every_save_is_taken_once_across_corrections_and_stops(spark, tmp_path,
     assert rows_of(store.read("rejected_respondents"), "reason") == [("no_nif",)]
 
 
+def test_a_feed_takes_a_sheet_that_is_saved_during_its_reading_once(spark, tmp_path, monkeypatch):
+    sheet, feed, read_inbox = tmp_path / "a entidades.csv", str(tmp_path / "feed"), feeds.read_inbox
+    sheet.write_text("first")
+    os.utime(sheet, (1, 1))
+
+    def correct_and_read(listing, inbox):
+        sheet.write_text("corrected")
+        return read_inbox(listing, inbox)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(feeds, "read_inbox", correct_and_read)
+        feeds.inbox_feed(spark, str(tmp_path), feed)
+    feeds.inbox_feed(spark, str(tmp_path), feed)
+    assert rows_of(spark.read.parquet(feed), "file_text") == [("corrected",)]
+
+
 def test_a_run_whose_saves_span_batches_reads_only_the_last_of_a_name(spark, tmp_path):
     runs = [(1, 1, "success", None), (2, 2, "failed", None), (3, 3, "success", "NOR")]
     inputs = Inputs().add("report_runs", *((n, day(at), day(at), None, end, only, None) for n, at, end, only in runs))
