@@ -21,12 +21,16 @@ MAX_BROADCAST_KEYS = 2_000_000
 @built_once
 def names_one_of(*properties: str) -> Column:
     """On raw cells: the row names one of the properties. Tests the name as typed, so it reaches the scan."""
+    # Each underscore doubles the spellings, so names with many are compared after cleaning instead.
+    ambiguous = [prop for prop in properties if prop.count("_") > 4]
     spellings = {
         "".join(letters)
         for prop in properties
+        if prop not in ambiguous
         for letters in product(*("_/" if letter == "_" else letter for letter in prop))
     }
-    return F.col("property").isin(*sorted(spellings))
+    is_spelt = F.col("property").isin(*sorted(spellings))
+    return is_spelt | property_name(F.col("property")).isin(ambiguous) if ambiguous else is_spelt
 
 
 def rows_near(rows: DataFrame, wanted: DataFrame, key: Sequence[str], limit: int = MAX_BROADCAST_KEYS) -> DataFrame:

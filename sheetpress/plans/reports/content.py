@@ -7,8 +7,9 @@ from sheetpress.functions import display
 from sheetpress.functions.answers import answer, number
 from sheetpress.functions.numbers import compact_number, magnitude_scale
 from sheetpress.functions.report_fields import field_styles, income_shares, shown_notes, shown_values
-from sheetpress.operators.lookups import with_territory_attributes
+from sheetpress.operators.lookups import with_messages, with_territory_attributes
 from sheetpress.operators.pages import PAGE, archive_pages
+from sheetpress.operators.respondents import only_sheets, valid_respondents
 from sheetpress.report_design import HEADCOUNT_NOTE_KEYS, Style, fields_of
 from sheetpress.sources.store import save_table
 from sheetpress.sources.tables import Tables
@@ -37,15 +38,43 @@ def self_employed_report(spark: SparkSession, data_dir: str, output: str | None
 
 
 def displayed_fields(tables: Tables, mode: str) -> DataFrame:
-    """One row per page of a mode, with a column per indicator: its text, or its number for the chart."""
+    """One row per page of a mode, with a column per indicator: its text, or its number for the chart.
+
+    Figures are formatted once per respondent, with K for thousands. Each of its pages then only puts in its own word
+    for that, and in Basque moves the percent sign.
+    """
     fields = fields_of(mode)
-    columns = [
-        (F.coalesce(number(prop), F.lit(0.0)) if style is Style.CHART else F.col("shown")[at]).alias(prop.lower())
-        for at, (prop, style) in enumerate(fields.items())
-    ]
-    pages = archive_pages(tables, [LOGO, *fields], typed=True, mode=mode)
-    pages = pages.withColumn("styles", field_styles({mode: fields})).withColumn("shown", shown_values())
-    return pages.select("territory", *PAGE, "name", answer(LOGO).alias("logo"), *columns)
+    respondents = valid_respondents(only_sheets(tables, F.col("mode") == mode), [LOGO, *fields], typed=True)
+    formatted = respondents.withColumns({
+        "styles": field_styles({mode: fields}),
+        "lang": F.lit(""),
+        "messages": F.create_map(F.lit(display.THOUSAND_WORD), F.lit("K")),
+    }).select(
+        "sheet_id",
+        "col_no",
+        "territory",
+        "name",
+        "languages",
+        answer(LOGO).alias("logo"),
+        shown_values().alias("shown"),
+        income_shares().alias("shares"),
+    )
+
+    columns = []
+    for at, (prop, style) in enumerate(fields.items()):
+        value = F.col("shares")[INCOME_SHARES.index(prop)] if style is Style.CHART else F.col("shown")[at]
+        if style in (Style.PERCENT, Style.GAP):
+            figure = F.when(value != display.NO_VALUE, F.substring_index(value, "%", 1))
+            value = display.percent(figure, F.col("lang"))
+        if style in (Style.PERCENT, Style.COUNT, Style.HEADCOUNT, Style.MONEY, Style.PROFIT):
+            value = F.replace(value, F.lit("K"), F.col("thousand_word"))
+        columns.append(value.alias(prop.lower()))
+    catalog = tables["message_catalog"].where(F.col("msg_key") == display.THOUSAND_WORD)
+    return (
+        with_messages(formatted.withColumn("lang", F.explode("languages")), catalog)
+        .withColumn("thousand_word", F.coalesce(F.col("messages")[display.THOUSAND_WORD], F.lit("")))
+        .select("territory", *PAGE, "name", "logo", *columns)
+    )
 
 
 def compact_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +99,11 @@ def report_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notes that say why an indicator, a headcount or the profit split does not apply to an organisation."""
-    keep = F.col("takes_notes") | F.col("property").isin(LABOUR_RULES, *HEADCOUNT_NOTE_KEYS)
-    pages = archive_pages(Tables(spark, data_dir), keep, typed=True, mode=ORGANISATIONS)
+    tables = Tables(spark, data_dir)
+    # The registry has a row per question, so these names are few. As literals they reach the scan of the cells.
+    noted = tables["property_registry"].where(F.array_size("note_codes") > 0).select("property").collect()
+    keep = [LABOUR_RULES, *HEADCOUNT_NOTE_KEYS, *(row.property for row in noted)]
+    pages = archive_pages(tables, keep, typed=True, mode=ORGANISATIONS)
     notes = pages.select(*PAGE, "messages", F.inline(shown_notes()))
     return notes.withColumn("note", display.note_text(F.col("messages"), F.col("note_key"))).drop("messages")
 

@@ -3,25 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetpress.functions.answers import property_name
 from sheetpress.functions.text import placeholder_keys
 from sheetpress.operators.pages import PAGE, archive_pages, winning_claims
-from sheetpress.operators.rendering import render_layouts, unwritable_pages, write_page_files
-from sheetpress.operators.respondents import ARRIVAL
+from sheetpress.operators.rendering import render_layouts, unwritable_pages, with_layout, write_page_files
 from sheetpress.sources.files import list_files, read_files
 from sheetpress.sources.store import save_table
 from sheetpress.sources.tables import Tables
-from sheetpress.workspace import broadcast_if_small, checkpointed, fresh_folder, run_together
+from sheetpress.workspace import checkpointed, fresh_folder, run_together
 
 
 def pages_for_layouts(tables: Tables) -> DataFrame:
     """The archive's pages with just the answers and messages that some layout names."""
-    keys = tables["page_layouts"].select(F.explode(placeholder_keys(F.col("markup"))).alias("layout_key")).distinct()
-    is_named = property_name(F.col("property")) == F.col("layout_key")
-    cells = tables["sheet_cells"].join(broadcast_if_small(keys), is_named, "left")
-    catalog = tables["message_catalog"].join(keys, F.col("msg_key") == F.col("layout_key"), "left_semi")
-    narrowed = tables.replacing(sheet_cells=cells, message_catalog=catalog)
-    return archive_pages(narrowed, keep=F.col("layout_key").isNotNull())
+    # The layouts are settings, so their keys are few. As literals they reach the scan of the cells.
+    named = tables["page_layouts"].select(F.explode(placeholder_keys(F.col("markup"))).alias("key")).distinct()
+    keys = sorted(row.key for row in named.collect())
+    catalog = tables["message_catalog"].where(F.col("msg_key").isin(keys))
+    return archive_pages(tables.replacing(message_catalog=catalog), keep=keys)
 
 
 def layout_page_render(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +33,9 @@ def page_file_tree(spark: SparkSession, data_dir: str, output: str | None = None
     Pages that cannot be written are listed in the stored table ``set_aside``.
     """
     tables, output = Tables(spark, data_dir), output or fresh_folder(spark, "pages")
-    claims = render_layouts(pages_for_layouts(tables), tables).select("page_path", *ARRIVAL, "html")
-    pages = checkpointed(winning_claims(claims, regenerate=True))
+    claims = with_layout(pages_for_layouts(tables), tables["page_layouts"]).drop("layout")
+    winners = winning_claims(claims, regenerate=True)
+    pages = checkpointed(render_layouts(winners, tables).select("page_path", "sheet_id", "col_no", "html"))
     run_together(
         spark, lambda: write_page_files(pages, output), lambda: save_table(unwritable_pages(pages), output, "set_aside")
     )

@@ -11,9 +11,12 @@ from sheetpress.plans.intake.uploads import upload_waits
 from sheetpress.plans.names.directory import near_duplicate_names
 from sheetpress.plans.names.requests import name_best_matches
 from sheetpress.plans.quality.pages import proofreading_sample
-from sheetpress.plans.reports.content import compact_amounts
+from sheetpress.plans.reports.content import compact_amounts, report_notes
 from sheetpress.plans.reports.documents import rendered_reports
+from sheetpress.plans.reports.layouts import layout_page_render
 from sheetpress.sources.tables import Tables
+from tests.builders import Inputs, respondent
+from tests.support import rows_of
 
 
 @pytest.fixture
@@ -32,6 +35,17 @@ def test_only_the_wanted_cells_are_read_and_shuffled(spark, awkward, plan_of):
     assert "partial_collect_set" in plan and "SortMergeJoin" not in plan
 
 
+@pytest.mark.parametrize("query", [report_notes, layout_page_render])
+def test_properties_that_settings_name_reach_the_scan(spark, awkward, plan_of, query):
+    assert re.search(r"PushedFilters: \[In\(property, \[.*Idioma", plan_of(query(spark, awkward)))
+
+
+def test_a_key_with_many_underscores_is_found_without_listing_its_spellings(spark, tmp_path):
+    inputs = Inputs().sheet(1, respondent("A", **{"a/a_" * 30: "found"}))
+    inputs.rows["page_layouts"] = [("entidades", "{{" + "a_" * 60 + "}}")]
+    assert rows_of(layout_page_render(spark, inputs.write(tmp_path)), "html") == [("found",)]
+
+
 def test_sheets_are_split_once_and_shuffled_once_as_strips(spark, awkward, plan_of):
     plan = plan_of(inbox_respondents(Tables(spark, awkward), ["q1203"], typed=True))
     assert plan.count("regexp_extract_all(file_text") == 1
