@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from sheetpress.functions.expressions import constant
 from sheetpress.workspace import broadcast_if_small, checkpointed
 
-TEXT_HASH_DIGITS = 16
+# Ends the part of a key that names its group. It sorts before every digit, so a group precedes longer ones.
+GROUP_END = "."
 
 
 class Interval(NamedTuple):
@@ -51,10 +52,10 @@ class Histogram:
         self.intervals = self._probe({"": (0, 0)})
         self.total = sum(interval.weight for interval in self.intervals)
 
-    def splitters(self, goals: Sequence[tuple[float, float]], group_digits: int | None = None) -> list[Splitter]:
+    def splitters(self, goals: Sequence[tuple[float, float]]) -> list[Splitter]:
         """The sorted cuts for goals that each give the weight wanted below the cut and how far it may be missed.
 
-        Rows with one key are never parted. Rows whose keys agree in the first ``group_digits`` are parted only if
+        Rows with one key are never parted. Rows whose keys agree up to a ``GROUP_END`` are parted only if
         the goal would otherwise also be missed by more than the heaviest row.
         """
         if not self.intervals:
@@ -68,7 +69,7 @@ class Histogram:
                 if wanted - cut.weight_below > around.weight / 2:
                     # "!" sorts before every digit, so no key lies between the interval and this cut.
                     cut = Splitter(f"{around.high}!", cut.weight_below + around.weight, cut.rows_below + around.rows)
-                is_one_group = around.low[:group_digits] == around.high[:group_digits]
+                is_one_group = around.low.partition(GROUP_END)[0] == around.high.partition(GROUP_END)[0]
                 if around.low == around.high or abs(cut.weight_below - wanted) <= max(slack, heaviest * is_one_group):
                     cuts.append(cut)
                 else:
@@ -83,7 +84,7 @@ class Histogram:
     def _probe(self, below: dict[str, tuple[int, int]]) -> list[Interval]:
         """Cut the keys under some prefixes of one length by their next digits, given the weight and rows below each.
 
-        A prefix gives at most 256 intervals, and at most 16 where there are very many prefixes.
+        A prefix gives at most 17 x 17 intervals, and at most 17 where there are very many prefixes.
         """
         depth = len(next(iter(below)))
         digits = 2 if len(below) <= 1024 else 1
@@ -124,18 +125,15 @@ def shard_by_bytes(
     """Every row with its ``shard`` and its ``slot`` in it, gapless from 0, in place of columns of those names.
 
     A row weighs the UTF-8 bytes of its ``text``, none if that is null, plus 1. Shards are ranges of ``order``, a
-    string or binary column in which null counts as empty, and rows that tie in it stay together. The default order
-    is a hash of the text and then ``doc_id``, null first. It shuffles the corpus and keeps copies in one shard, unless
-    there are too many of them for an even cut.
+    string or binary column in which null counts as empty, and then of ``doc_id``, null first. The default order is a
+    hash of the text, which shuffles the corpus. Rows that tie in the order, such as copies or the pages of one host,
+    stay in one shard unless there are too many of them for an even cut. Only ties in both are never parted.
 
-    Every cut is within ``tolerance`` of a shard's size from the ideal, or within the heaviest row or tie if that is
-    more. Shards may thus be empty where rows are few. A shard is sorted in ranges of about ``task_bytes`` at most.
+    Every cut is within ``tolerance`` of a shard's size from the ideal, or within the heaviest row or full tie if that
+    is more. Shards may thus be empty where rows are few. A shard is sorted in ranges of about ``task_bytes`` at most.
     """
-    if order is None:
-        text_hash = F.lpad(F.hex(F.xxhash64("text")), TEXT_HASH_DIGITS, "0")
-        key, group_digits = F.concat(text_hash, sortable_digits(F.col("doc_id"))), TEXT_HASH_DIGITS
-    else:
-        key, group_digits = F.coalesce(F.hex(order), F.lit("")), None
+    group = F.lpad(F.hex(F.xxhash64("text")), 16, "0") if order is None else F.coalesce(F.hex(order), F.lit(""))
+    key = F.concat(group, F.lit(GROUP_END), sortable_digits(F.col("doc_id")))
     weight = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
     histogram = Histogram(checkpointed(docs.select(key.alias("key"), weight.alias("weight"))))
 
@@ -145,7 +143,7 @@ def shard_by_bytes(
     # Cuts inside a shard only share out the work, so they may be rough.
     rough, fine = range_bytes / 5, range_bytes * min(tolerance * per_shard, 1 / 5)
     goals = [(cut * range_bytes, rough if cut % per_shard else fine) for cut in range(1, shards * per_shard)]
-    splitters = histogram.splitters(goals, group_digits)
+    splitters = histogram.splitters(goals)
     rows_below = [0, *(splitter.rows_below for splitter in splitters)]
     first_slots = [rows - rows_below[number - number % per_shard] for number, rows in enumerate(rows_below)]
 
@@ -153,7 +151,7 @@ def shard_by_bytes(
         docs.select(F.struct("*").alias("row"), key.alias("key"))
         .withColumn("range", range_number(F.col("key"), splitters))
         .repartitionById(shards * per_shard, "range")
-        .withColumn("place", F.row_number().over(Window.partitionBy("range").orderBy("key", "row.doc_id")))
+        .withColumn("place", F.row_number().over(Window.partitionBy("range").orderBy("key")))
     )
     slot = F.get(constant(first_slots, "array<long>"), F.col("range")) + F.col("place") - 1
     placed = F.col("row").withField("shard", (F.col("range") / per_shard).cast("int")).withField("slot", slot)

@@ -39,6 +39,17 @@ def test_texts_are_exchanged_once_and_a_given_order_holds(spark):
     assert Counter(shard for shard, _, _ in rows) == {0: 69, 1: 69, 2: 69}
 
 
+def test_a_value_of_the_order_with_a_third_of_the_rows_spreads_over_shards_and_tasks(spark):
+    hosts = ["host1"] * 800 + [f"host{number}" for number in range(1600)]
+    docs = spark.createDataFrame(documents((number - 400, "text", host) for number, host in enumerate(hosts)))
+    sharded = shard_by_bytes(docs, 8, order=F.col("source"), task_bytes=500).withColumn("task", F.spark_partition_id())
+    rows = rows_of(sharded, "shard", "slot", "source", "doc_id", "task")
+    assert [row[2:4] for row in rows] == sorted((host, number - 400) for number, host in enumerate(hosts))
+    assert_gapless([row[:2] for row in rows])
+    assert list(Counter(row[0] for row in rows).values()) == pytest.approx([300] * 8, rel=0.02)
+    assert max(Counter(row[4] for row in rows).values()) <= 140
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, ODD_ROWS[:1], []], ids=["odd", "one", "none"])
 def test_every_row_gets_a_place(spark, tmp_path, rows):
     found = document_shards(spark, write_corpus(tmp_path, rows)).collect()
