@@ -7,6 +7,7 @@ The stages use the columns in ``DOCUMENT_COLUMNS`` and drop any others. Texts of
 table stays empty.
 """
 
+import argparse
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from sheetpress.llm.near_duplicates import MinHash, drop_near_duplicates
 from sheetpress.llm.pieces import encode_pieces
 from sheetpress.llm.quality import fit_line_model, judge_quality
 from sheetpress.llm.toxicity import fit_toxicity, is_held_out, score_toxicity
+from sheetpress.session import build_session
+from sheetpress.sources.hadoop import HadoopPath
 from sheetpress.workspace import fresh_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -79,14 +82,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir``, and return what the last one wrote.
 
-    Each stage writes a table under its name into ``output``, by default a new folder in the shared one.
+    Each stage writes a table under its name into ``output``, by default a new folder in the shared one. With
+    ``resume``, the leading stages that an earlier run over the same documents finished there are not run again.
+    Nothing is ever overwritten, so the folder of a stage that stopped halfway must be removed first.
     """
     output = output or fresh_folder(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        resume = resume and HadoopPath(spark, f"{output}/{name}/_SUCCESS").exists()
+        if not resume:
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and encode a corpus for training.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="folder that gets a table per stage")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that an earlier run finished")
+    options = parser.parse_args()
+    run(build_session(), options.data, options.output, options.resume)

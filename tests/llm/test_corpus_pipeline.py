@@ -3,6 +3,8 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -51,5 +53,26 @@ def test_stages_on_odd_rows(spark, tmp_path):
     assert corpus_pipeline.encode(spark, docs, folder).count() == len(rows)
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder, output, calls = write_corpus(tmp_path, [(1, "a"), (2, "b"), (3, "c")]), str(tmp_path / "out"), []
+
+    def without(doc_id):
+        def stage(spark, docs, folder):
+            calls.append(doc_id)
+            if calls == [1, 2]:
+                raise InterruptedError
+            return docs.where(F.col("doc_id") != doc_id)
+
+        return stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", without(1)), ("second", without(2))])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder, output)
+    assert rows_of(corpus_pipeline.run(spark, folder, output, resume=True), "doc_id") == [(3,)]
+    assert calls == [1, 2, 2]
+    with pytest.raises(AnalysisException, match="already exists"):
+        corpus_pipeline.run(spark, folder, output)
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []
