@@ -65,6 +65,12 @@ def test_daily_run_publishes_pages_inputs_and_rejects(spark, tables, run, tmp_pa
     assert rows_of(snapshots.read("set_aside", current), "page_path") == [("html/SUR/../X3.html",)]
 
 
+def test_a_run_without_any_respondent_counts_zero(spark, tables, run, tmp_path):
+    (tmp_path / "inbox" / "a entidades.csv").write_text("")
+    assert run_daily_reports(tables, run).isEmpty()
+    assert rows_of(Snapshots(spark, run.output).current(), "sheets", "respondents", "pages") == [(1, 0, 0)]
+
+
 def test_only_complete_runs_with_sheets_become_current(spark, tables, run, monkeypatch):
     def stop(*_):
         raise OSError("disk full")
