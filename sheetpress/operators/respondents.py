@@ -36,6 +36,13 @@ def archive_records(tables: Tables, keep: Keep = (), typed: bool = False) -> Dat
     return _from_archive(_headings(tables).withColumn("origin", _origin()), tables, keep, typed)
 
 
+def full_records(cells: DataFrame) -> DataFrame:
+    """``archive_records`` with every answer. No cell is left out, so the same scan gives the headings."""
+    entries = cleaned(cells).withColumn("entry", answer_entry(["answer"]))
+    territory = territory_code(F.min_by("heading", "row_no")).alias("territory")
+    return entries.groupBy(*RESPONDENT).agg(territory, answers_map()).select("*", *_identity_columns())
+
+
 def archive_respondents(tables: Tables, keep: Keep = (), typed: bool = False) -> DataFrame:
     """Every archived respondent, with the ``rejection`` that denies it a report, if any."""
     # The list of sheets grows too large to broadcast, so it meets the narrow headings rather than whole records.

@@ -7,7 +7,7 @@ from sheetpress.functions.answers import answer_values
 from sheetpress.functions.paths import is_sheet, page_path
 from sheetpress.operators.answers import RESPONDENT, last_typed_answers
 from sheetpress.operators.lookups import with_territory_attributes
-from sheetpress.operators.respondents import archive_records, archive_respondents, with_known_territory
+from sheetpress.operators.respondents import archive_records, archive_respondents, full_records, with_known_territory
 from sheetpress.operators.sheets import split_sheets, unpivot_sheets
 from sheetpress.sources.inbox import decoded, list_inbox, read_inbox
 from sheetpress.sources.store import TableStore, save_table
@@ -56,7 +56,7 @@ def store_records(tables: Tables, output: str) -> DataFrame:
     Respondents of unknown territories go to ``rejects``. Returns the table ``records`` without its answers.
     """
     store, territories = TableStore(tables.spark, output), tables["territories"]
-    whole = with_territory_attributes(archive_records(tables, keep=F.lit(True)), territories)
+    whole = with_territory_attributes(full_records(tables["sheet_cells"]), territories)
     records = whole.select(
         *RESPONDENT,
         "territory",

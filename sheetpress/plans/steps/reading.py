@@ -9,7 +9,7 @@ from sheetpress.functions.paths import is_sheet, mode_from_name, run_stamp
 from sheetpress.operators.answers import RESPONDENT
 from sheetpress.operators.listing import page_files
 from sheetpress.operators.lookups import territory_attributes
-from sheetpress.operators.respondents import archive_records
+from sheetpress.operators.respondents import archive_records, full_records
 from sheetpress.operators.sheets import record_cells, sheet_records, unpivot_sheets
 from sheetpress.operators.timeline import with_next_run
 from sheetpress.sources.tables import Tables
@@ -64,7 +64,7 @@ def property_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def whole_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived respondent's whole record as a JSON object, sorted by property; a missing answer is null."""
     record = F.to_json(F.map_from_entries(F.sort_array(F.map_entries(answer_values()))))
-    records = archive_records(Tables(spark, data_dir), keep=F.lit(True))
+    records = full_records(Tables(spark, data_dir)["sheet_cells"])
     return records.select(*RESPONDENT, "territory", record.alias("record"))
 
 

@@ -9,7 +9,7 @@ from sheetpress.functions.paths import mode_from_name
 from sheetpress.functions.text import or_blank
 from sheetpress.operators.answers import RESPONDENT
 from sheetpress.operators.checks import offending_rows, orphan_rows, repeated_keys
-from sheetpress.operators.respondents import archive_records
+from sheetpress.operators.respondents import full_records
 from sheetpress.plans.warehouse.build import Model, build_and_test
 from sheetpress.sources.store import TableStore, open_store
 from sheetpress.sources.tables import Tables
@@ -54,7 +54,7 @@ def _sheet_checks(sheets: DataFrame, tables: Tables, store: TableStore) -> list[
 def _submissions(tables: Tables, store: TableStore) -> DataFrame:
     """One row per respondent, with a map of which properties it was asked and whether it answered."""
     answered = F.transform_values("answers", lambda _, value: value["answer"].isNotNull())
-    records = archive_records(tables, keep=F.lit(True))
+    records = full_records(tables["sheet_cells"])
     return records.select(*RESPONDENT, "territory", "nif", "name", answered.alias("answered"))
 
 

@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from sheetpress import workspace
-from sheetpress.operators.respondents import inbox_respondents, valid_respondents
+from sheetpress.operators.respondents import archive_records, full_records, inbox_respondents, valid_respondents
 from sheetpress.plans.analytics.totals import peer_benchmark, territory_totals
 from sheetpress.plans.intake.uploads import upload_waits
 from sheetpress.plans.names.directory import near_duplicate_names
@@ -35,6 +36,15 @@ def test_only_the_wanted_cells_are_read_and_shuffled(spark, awkward, plan_of):
     assert "partial_collect_set" in plan and "SortMergeJoin" not in plan
 
 
+def test_full_records_take_one_scan_and_one_shuffle(spark, awkward, plan_of):
+    tables = Tables(spark, awkward)
+    records = full_records(tables["sheet_cells"])
+    plan = plan_of(records)
+    assert plan.count(") Scan parquet") == plan.count(") Exchange") == 1
+    from_two_scans = archive_records(tables, keep=F.lit(True))
+    assert records.orderBy("sheet_id", "col_no").collect() == from_two_scans.orderBy("sheet_id", "col_no").collect()
+
+
 @pytest.mark.parametrize("query", [report_notes, layout_page_render])
 def test_properties_that_settings_name_reach_the_scan(spark, awkward, plan_of, query):
     assert re.search(r"PushedFilters: \[In\(property, \[.*Idioma", plan_of(query(spark, awkward)))
