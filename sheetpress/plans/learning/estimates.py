@@ -1,7 +1,6 @@
 """Estimating the latest year's unanswered questions from the years before it."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,28 +22,31 @@ def income_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     no_expenses = F.when(number(EXPENSES) > 0, 0.0).otherwise(1.0)
     fallback = F.transform(number_features([WORKERS, *PROFIT_SPLIT]), lambda value: value * no_expenses)
     features = F.concat(respondent_features(tables, without=INCOME), F.array(no_expenses), fallback)
-    earlier, latest = split_by_year(tables, number(INCOME), features)
+    years = split_by_year(tables, number(INCOME), features)
 
-    training = earlier.where(income > 0).withColumn("label", F.ln(income))
+    training = years.earlier.where(income > 0).withColumn("label", F.ln(income))
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     estimate = F.lit(None).cast("double")
     if lowest is not None:
-        latest = LinearRegression(regParam=1e-3).fit(training).transform(latest)
-        estimate = F.exp(F.least(F.greatest(F.round("prediction", _DECIMALS), F.lit(lowest)), F.lit(highest)))
-    filled = F.when(income > 0, income).otherwise(estimate)
-    return latest.select(*RESPONDENT, income.alias("income"), estimate.alias("estimate"), filled.alias("filled_income"))
+        model = LinearRegression(regParam=1e-3).fit(years.with_features(training))
+        prediction = F.round(years.linear_value(model.coefficients, model.intercept), _DECIMALS)
+        estimate = F.exp(F.least(F.greatest(prediction, F.lit(lowest)), F.lit(highest)))
+    filled = F.when(income > 0, income).otherwise(F.col("estimate"))
+    latest = years.latest.withColumn("estimate", estimate)
+    return latest.select(*RESPONDENT, income.alias("income"), "estimate", filled.alias("filled_income"))
 
 
 def ethical_finance_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each respondent of the latest year is to use ethical finance; pages show no answer as a no."""
     tables = Tables(spark, data_dir)
-    earlier, latest = split_by_year(tables, flag(ETHICAL_FINANCE), respondent_features(tables, without=ETHICAL_FINANCE))
+    years = split_by_year(tables, flag(ETHICAL_FINANCE), respondent_features(tables, without=ETHICAL_FINANCE))
 
-    training = earlier.dropna(subset="target").withColumn("label", F.col("target").cast("double"))
+    training = years.earlier.dropna(subset="target").withColumn("label", F.col("target").cast("double"))
     examples = training.count()
     probability = F.lit(None).cast("double")
     if examples:
         # The penalty is a fixed prior, so it fades as the examples grow.
-        model = LogisticRegression(family="binomial", regParam=100 / examples, tol=1e-4).fit(training)
-        latest, probability = model.transform(latest), F.round(vector_to_array(F.col("probability"))[1], _DECIMALS)
-    return latest.select(*RESPONDENT, F.col("target").alias("flag"), probability.alias("probability"))
+        regression = LogisticRegression(family="binomial", regParam=100 / examples, tol=1e-4)
+        model = regression.fit(years.with_features(training))
+        probability = F.round(1 / (1 + F.exp(-years.linear_value(model.coefficients, model.intercept))), _DECIMALS)
+    return years.latest.select(*RESPONDENT, F.col("target").alias("flag"), probability.alias("probability"))

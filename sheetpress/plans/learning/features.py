@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,19 +17,33 @@ from sheetpress.sources.tables import Tables
 from sheetpress.vocabulary import NUMERIC_KINDS, ORGANISATIONS
 from sheetpress.workspace import checkpointed
 
-# Territories are hashed into a sparse vector of this length, however many there are.
-TERRITORY_SLOTS = 256
-
 
 class YearSplit(NamedTuple):
-    """Rows of ``target`` and ``features``: of the years before the latest, and of the latest."""
+    """Rows of ``target``, ``inputs`` and ``territory``: of the years before the latest, and of the latest."""
 
     earlier: DataFrame
     latest: DataFrame
+    territories: list[str]
+
+    def with_features(self, rows: DataFrame) -> DataFrame:
+        """Add ``features`` to at least one row: the inputs, followed by a sparse slot for every territory."""
+        rows = rows.withColumns({"dense": array_to_vector("inputs"), "codes": F.array("territory")})
+        rows = CountVectorizerModel.from_vocabulary(self.territories, "codes", "place").transform(rows)
+        return VectorAssembler(inputCols=["dense", "place"], outputCol="features").transform(rows)
+
+    def linear_value(self, coefficients: Vector, intercept: float) -> Column:
+        """What a linear model over ``with_features`` gives, as a plain expression.
+
+        A fitted model refers to its session through its training summary, and so cannot always be sent to tasks.
+        """
+        weights, inputs = coefficients.toArray().tolist(), len(coefficients) - len(self.territories)
+        terms = F.zip_with("inputs", constant(weights[:inputs], "array<double>"), lambda value, weight: value * weight)
+        of_territory = constant(dict(zip(self.territories, weights[inputs:])), "map<string, double>")
+        return F.aggregate(terms, of_territory[F.col("territory")] + intercept, lambda total, term: total + term)
 
 
 def feature_names(lookup: DataFrame, column: str) -> list[str]:
-    """The sorted values of a column of the registry, which has a row per question of the questionnaire."""
+    """The sorted values of a column of a fixed list, such as the registry or the territories."""
     return sorted(row[0] for row in lookup.select(column).dropna().distinct().collect())
 
 
@@ -62,17 +77,12 @@ def respondent_features(tables: Tables, without: str) -> Column:
     )
 
 
-def split_by_year(tables: Tables, target: Column, features: Column) -> YearSplit:
-    """Add the territory to the features of the standing respondents, and hold the latest year out from training."""
-    standing = standing_respondents(tables, is_indicator(), typed=True, target=target, features=features)
-    rows = checkpointed(standing.select(*RESPONDENT, "survey_year", "territory", "target", "features"))
+def split_by_year(tables: Tables, target: Column, inputs: Column) -> YearSplit:
+    """The standing respondents' targets and inputs, with the latest year held out from training."""
+    standing = standing_respondents(tables, is_indicator(), typed=True, target=target, inputs=inputs)
+    rows = checkpointed(standing.select(*RESPONDENT, "survey_year", "territory", "target", "inputs"))
     is_latest = F.col("survey_year") == rows.agg(F.max("survey_year")).first()[0]
-    rows = rows.withColumn("answers", array_to_vector("features")).drop("features")
-    rows = FeatureHasher(numFeatures=TERRITORY_SLOTS, inputCols=["territory"], outputCol="place").transform(rows)
-    assembler = VectorAssembler(inputCols=["answers", "place"], outputCol="features")
-    # The assembler learns the vectors' lengths from the first row, so it needs one.
-    rows = rows.withColumn("features", F.col("answers")) if rows.isEmpty() else assembler.transform(rows)
-    return YearSplit(rows.where(~is_latest), rows.where(is_latest))
+    return YearSplit(rows.where(~is_latest), rows.where(is_latest), feature_names(tables["territories"], "code"))
 
 
 def _answers(properties: list[str]) -> Column:

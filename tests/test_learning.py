@@ -4,10 +4,14 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from sheetpress.plans.learning.estimates import ethical_finance_propensity, income_imputation
+from sheetpress.plans.learning.features import split_by_year
 from sheetpress.plans.learning.modes import sheet_mode_inference
 from sheetpress.plans.learning.segments import fill_empty_segments, practice_segments
+from sheetpress.sources.tables import Tables
 from tests.awkward import awkward_tables
 from tests.builders import Inputs, day, respondent, sheet_text
 from tests.support import rows_of, sample_folder, sql_rows
@@ -15,6 +19,7 @@ from tests.support import rows_of, sample_folder, sql_rows
 EARLIER = """
     FROM standing JOIN answers USING (sheet_id, col_no) WHERE survey_year < (SELECT max(survey_year) FROM standing)
 """
+MODELS = [income_imputation, ethical_finance_propensity, practice_segments, sheet_mode_inference]
 TARGETS = [(income_imputation, "q1203", "7"), (ethical_finance_propensity, "ind71", "no")]
 
 
@@ -59,6 +64,34 @@ def test_estimates_need_one_training_row(spark, tmp_path, query, target, cell):
     assert [row[3] for row in query(spark, data).collect()] == [pytest.approx(7 if cell == "7" else 0)]
 
 
+@pytest.mark.parametrize("query", MODELS)
+def test_models_work_in_a_session_that_has_observed_a_write(spark, awkward, query):
+    observation = Observation()
+    spark.range(3).observe(observation, F.count("*").alias("rows")).write.format("noop").mode("append").save()
+    assert observation.get == {"rows": 3}
+    rows = query(spark, awkward).collect()
+    assert rows and all(row[-1] is not None for row in rows)
+
+
+def test_every_territory_has_a_feature_of_its_own(spark, tmp_path):
+    codes = [f"T{number}" for number in range(4998)]
+    inputs = Inputs().add("territories", *((line, code, *[None] * 4) for line, code in enumerate(codes, start=3)))
+    inputs.sheet(1, *(respondent(code, heading=code) for code in [*codes, "Nor", "SuR"]))
+    years = split_by_year(Tables(spark, inputs.write(tmp_path)), F.lit(0.0), F.array(F.lit(0.0)))
+    features = [row.features for row in years.with_features(years.latest).select("features").collect()]
+    assert {vector.size for vector in features} == {1 + 5000}
+    assert sorted(vector.indices.tolist() for vector in features) == [[slot] for slot in range(1, 5001)]
+
+
+def test_territories_get_estimates_of_their_own(spark, tmp_path):
+    inputs, incomes = Inputs(), {"Bru": "100", "Cor": "10.000"}
+    inputs.add("territories", *((line, code, *[None] * 4) for line, code in enumerate(incomes, start=3)))
+    earlier = (respondent(f"{code}{n}", heading=code, q1203=cell) for code, cell in incomes.items() for n in range(9))
+    inputs.sheet(1, *earlier, year=2024).sheet(2, *(respondent(code, heading=code) for code in incomes))
+    estimates = rows_of(income_imputation(spark, inputs.write(tmp_path)), "col_no", "estimate")
+    assert estimates == [(4, pytest.approx(100, rel=0.01)), (5, pytest.approx(10_000, rel=0.01))]
+
+
 def test_segments_are_tight_and_their_distances_right(spark):
     data = sample_folder("sf0.01")
     profiles = {row[:2]: np.array(row[2]) for row in sql_rows(data, """
