@@ -1,11 +1,13 @@
 """Finding respondents by a loosely typed name."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetpress.functions.names import SURE_SCORE, name_form, sure_match_signatures
+from sheetpress.operators.name_index import NameIndex
 from sheetpress.operators.respondents import archive_records, with_known_territory
 from sheetpress.operators.scoring import TILE_SIZE, score_tiles, tiles
 from sheetpress.sources.tables import Tables
@@ -14,6 +16,11 @@ from sheetpress.workspace import checkpointed, task_count
 OFFERED_NAMES = 3
 STATUSES = ("accepted", "picked", "review", "no_candidates")
 
+# One sweep over this many names costs less than one search in an index.
+SMALL_SHEET = 1000
+# A search for the best few names first hopes that they reach these scores, as a high bar needs few postings.
+HOPED_SCORES = (SURE_SCORE, 90)
+
 
 def sheet_candidates(tables: Tables) -> DataFrame:
     """Each sheet's distinct names of known territories, with the ``col_no`` and ``nif`` they first came with."""
@@ -25,70 +32,114 @@ def sheet_candidates(tables: Tables) -> DataFrame:
 
 
 def sheet_scores(
-    requests: DataFrame, candidates: DataFrame, floor: int = 0, limit: int | None = None, tile_size: int = TILE_SIZE
+    requests: DataFrame,
+    candidates: DataFrame,
+    floor: int = 0,
+    limit: int | None = None,
+    tile_size: int = TILE_SIZE,
+    sure_is_enough: bool = False,
 ) -> DataFrame:
-    """Score distinct requests against their own sheet's candidates; ``floor`` and ``limit`` apply per tile.
+    """The ``score`` of distinct requests with each candidate of their own sheet that reaches ``floor``.
 
-    Each form that is typed for a sheet is scored once. The names of a sheet that overflows a tile are blocked by
-    length. A form first meets the block of its own length, and then only those whose length allows a score that
-    reaches the floor and its ``limit``-th best so far.
+    With a ``limit``, only that many of a request's best are certain to be there, and with ``sure_is_enough`` only the
+    very best if it is sure. A small sheet is one tile, and a crowded one is searched through an index.
     """
-    typed_form = name_form(F.col("typed_name")).alias("form")
-    asked = requests.where(F.col("typed_name").isNotNull()).select("request_id", "sheet_id", typed_form)
+    typed = F.struct("request_id", name_form(F.col("typed_name")).alias("form")).alias("typed")
     candidate = F.struct("col_no", "name", "nif", name_form(F.col("name")).alias("form")).alias("candidate")
+    asked = requests.where(F.col("typed_name").isNotNull()).select("sheet_id", typed)
     both = checkpointed(asked.unionByName(candidates.select("sheet_id", candidate), allowMissingColumns=True))
-    asked, names = both.where(F.col("candidate").isNull()).drop("candidate"), both.where(F.col("candidate").isNotNull())
-    forms = asked.select("sheet_id", "form").distinct()
 
-    def score(visits: DataFrame, blocks: DataFrame) -> DataFrame:
-        bucket = F.struct("sheet_id", "block").alias("bucket")
-        members = visits.select(bucket, F.struct("sheet_id", "form").alias("typed")).unionByName(
-            blocks.select(bucket, "candidate"), allowMissingColumns=True
+    def as_whole_sheets(rows: DataFrame) -> DataFrame:
+        sheets = rows.repartition(task_count(rows.sparkSession), "sheet_id").groupBy("sheet_id").agg(
+            *(F.sort_array(F.collect_list(side)).alias(side) for side in ("typed", "candidate"))
         )
-        scored = score_tiles(tiles(members, tile_size), floor, limit)
-        return scored.select("typed.*", "candidate.col_no", "candidate.name", "candidate.nif", "score")
+        tiled = sheets.where((F.size("typed") > 0) & (F.size("candidate") > 0))
+        return score_tiles(tiled, floor, limit).select("typed.request_id", "candidate", "score")
 
-    crowded = names.groupBy("sheet_id").agg(
-        F.count("*").alias("names"), F.collect_set(F.length("candidate.form")).alias("lengths")
-    ).where(F.col("names") > tile_size)
+    sizes = both.groupBy("sheet_id").agg(F.count("typed").alias("requests"), F.count("candidate").alias("names"))
+    crowded = sizes.where(F.least("requests", "names") > 0).where(
+        (F.col("names") > min(SMALL_SHEET, tile_size)) | (F.col("requests") > tile_size)
+    )
     if crowded.isEmpty():
-        scores = score(forms.withColumn("block", F.lit(0)), names.withColumn("block", F.lit(0)))
+        scores = as_whole_sheets(both)
     else:
-        crowded, length, is_crowded = checkpointed(crowded), F.length("form"), F.col("names").isNotNull()
-        block = F.when(is_crowded, F.length("candidate.form")).otherwise(0)
-        blocks = checkpointed(names.join(crowded.drop("lengths"), "sheet_id", "left").withColumn("block", block))
-        forms = checkpointed(forms.join(crowded, "sheet_id", "left"))
-        scores = checkpointed(score(forms.withColumn("block", F.when(is_crowded, length).otherwise(0)), blocks))
-        needed = F.lit(floor)
-        if limit:
-            rank = F.row_number().over(Window.partitionBy("sheet_id", "form").orderBy(F.desc("score")))
-            last_placed = scores.withColumn("rank", rank).where(F.col("rank") == limit)
-            forms = forms.join(last_placed.select("sheet_id", "form", "score"), ["sheet_id", "form"], "left")
-            needed = F.greatest(needed, "score")
+        both = checkpointed(both.join(checkpointed(crowded), "sheet_id", "left"))
+        is_crowded = F.col("names").isNotNull()
+        asked = both.where(is_crowded & F.col("typed").isNotNull()).select("sheet_id", "names", "typed.*")
+        names = both.where(is_crowded & F.col("candidate").isNotNull()).select("sheet_id", "candidate")
+        # A form is searched for once, however many requests typed it.
+        searches = asked.drop("request_id").distinct().withColumn("search_no", F.monotonically_increasing_id())
+        searches = checkpointed(searches)
+        found = _search_crowded(searches, names, floor, limit, tile_size, sure_is_enough).join(searches, "search_no")
+        scores = as_whole_sheets(both.where(~is_crowded)).unionByName(
+            asked.join(found, ["sheet_id", "form"]).select("request_id", "candidate", "score")
+        )
+    return scores.select("request_id", "candidate.col_no", "candidate.name", "candidate.nif", "score")
 
-        def can_reach(other: Column) -> Column:
-            # At best the shorter form matches whole; half a point less still rounds up.
-            return (other != length) & (200 * F.least(other, length) >= (needed - 0.5) * (other + length))
 
-        visits = forms.withColumn("block", F.explode(F.filter("lengths", can_reach)))
-        scores = scores.unionByName(score(checkpointed(visits.select("sheet_id", "form", "block")), blocks))
-    return asked.join(scores, ["sheet_id", "form"]).select("request_id", "col_no", "name", "nif", "score")
+def _search_crowded(
+    searches: DataFrame, names: DataFrame, floor: int, limit: int | None, tile_size: int, sure_is_enough: bool
+) -> DataFrame:
+    """The ``candidate`` and ``score`` of each ``search_no``, found in passes that lower the bar.
 
+    A pass scores all names that can reach its bar. A search is settled once its ``limit``-th best reaches the bar too,
+    and otherwise that score is the lowest bar that it still needs. Where the bar is so low that most names could reach
+    it, the form is swept over its whole sheet in tiles.
+    """
+    index, answers, unsettled = NameIndex(names, tile_size), [], searches
+    pending, bar = searches.withColumn("reached", F.lit(floor)), F.col("bar")
+    for hoped in (*HOPED_SCORES, floor) if limit else (floor,):
+        probes = checkpointed(index.probes(pending.withColumn("bar", F.greatest("reached", F.lit(hoped)))))
+        if probes.isEmpty():
+            break
+        scores = score_tiles(index.candidate_tiles(probes), floor, limit).select("typed.search_no", "candidate", "score")
+        is_settled = F.col("reached") >= bar
+        if limit:
+            scores = checkpointed(scores)
+            rank = F.row_number().over(Window.partitionBy("search_no").orderBy(F.desc("score")))
+            placed = scores.select("search_no", "score", rank.alias("rank")).where(F.col("rank") <= limit)
+            standings = placed.groupBy("search_no").agg(
+                F.max("score").alias("best"), F.when(F.count("*") == limit, F.min("score")).alias("last")
+            )
+            probes = probes.join(standings, "search_no", "left").withColumn("reached", F.greatest("reached", "last"))
+            probes = checkpointed(probes.fillna({"best": 0}).drop("tokens"))
+            if sure_is_enough:
+                is_settled |= F.col("best") >= F.greatest(bar, F.lit(SURE_SCORE))
+        answers.append(scores.join(probes.where(is_settled), "search_no", "left_semi"))
+        unsettled = unsettled.join(probes.where(is_settled), "search_no", "left_anti")
+        pending = probes.where(~is_settled).select(*pending.columns)
+
+    members = unsettled.select("sheet_id", F.struct("search_no", "form").alias("typed"))
+    members = members.unionByName(names, allowMissingColumns=True).withColumnRenamed("sheet_id", "bucket")
+    swept = score_tiles(tiles(members, tile_size), floor, limit).select("typed.search_no", "candidate", "score")
+    return reduce(DataFrame.unionByName, answers, swept)
+
+
+def best_matches(
+    requests: DataFrame, candidates: DataFrame, tile_size: int = TILE_SIZE, sure_is_enough: bool = False
+) -> DataFrame:
+    """Exactly the three best candidates of each request, by ``match_rank``; ties keep sheet order.
 
-def best_matches(requests: DataFrame, candidates: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Exactly the three best candidates of each request, by ``match_rank``; ties keep sheet order."""
+    With ``sure_is_enough``, a request whose best candidate is sure gets no others. That spares the search for a second
+    and third name, which are often unrelated and therefore the hardest to find.
+    """
     ranking = Window.partitionBy("request_id").orderBy(F.desc("score"), "col_no")
-    scored = sheet_scores(requests, candidates, limit=OFFERED_NAMES, tile_size=tile_size)
-    return scored.withColumn("match_rank", F.row_number().over(ranking)).where(F.col("match_rank") <= OFFERED_NAMES)
+    scored = sheet_scores(requests, candidates, limit=OFFERED_NAMES, tile_size=tile_size, sure_is_enough=sure_is_enough)
+    best = scored.withColumn("match_rank", F.row_number().over(ranking)).where(F.col("match_rank") <= OFFERED_NAMES)
+    if not sure_is_enough:
+        return best
+    is_needed = (F.col("match_rank") == 1) | (F.first("score").over(ranking) < SURE_SCORE)
+    return best.withColumn("is_needed", is_needed).where(F.col("is_needed")).drop("is_needed")
 
 
 def resolve_requests(requests: DataFrame, candidates: DataFrame) -> DataFrame:
     """Add to distinct requests their ``offers``, ``best_score``, ``status`` and the chosen ``name`` and ``nif``.
 
-    A sure match is accepted whatever the person picked. Otherwise their pick decides, if it is on offer.
+    A sure match is the only offer, and is accepted whatever the person picked. Otherwise their pick decides, if it is
+    on offer.
     """
     offer = F.struct("match_rank", "name", "score", "nif")
-    offered = best_matches(requests, candidates).groupBy("request_id")
+    offered = best_matches(requests, candidates, sure_is_enough=True).groupBy("request_id")
     offered = offered.agg(F.sort_array(F.collect_list(offer)).alias("offers"))
 
     pick = F.when(F.col("pick").isin([str(rank + 1) for rank in range(OFFERED_NAMES)]), F.col("pick"))

@@ -3,14 +3,16 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetpress.functions.names import ALPHABET, EDIT_TIERS, covering_alphabets, name_form
-from sheetpress.operators import matching
-from sheetpress.operators.matching import best_matches, sure_form_pairs
+from sheetpress.operators import matching, name_index
+from sheetpress.operators.matching import best_matches, resolve_requests, sheet_scores, sure_form_pairs
 from sheetpress.operators.scoring import FormBlock, name_score
 from sheetpress.plans.names.directory import archive_name_search, near_duplicate_names
 from sheetpress.plans.names.identity import respondent_identity_clusters
@@ -129,6 +131,80 @@ def test_a_crowded_sheet_compares_far_fewer_pairs_than_requests_times_names(spar
     assert sum(compared_pairs) < len(typed) * len(names) / 8
 
 
+def as_one_sheet(spark, typed: list[str], names: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Requests and candidates of one sheet, numbered in the order given."""
+    shared = {"sheet_id": F.lit(1), "pick": F.lit("2")}
+    requests = spark.createDataFrame(pa.table({"request_id": range(len(typed)), "typed_name": typed}))
+    candidates = spark.createDataFrame(pa.table({"col_no": range(len(names)), "name": names, "nif": names}))
+    return requests.withColumns(shared), candidates.withColumns(shared)
+
+
+def similar_names(dice: random.Random, count: int) -> list[str]:
+    """Names of one length and script that all begin with the same word."""
+    return ["asociacion " + "".join(dice.choices("eorinlsctdumpbg", k=18)) for _ in range(count)]
+
+
+def test_pairs_grow_in_proportion_on_a_sheet_whose_names_have_one_length(spark, compared_pairs):
+    compared = []
+    for families in (400, 1600):
+        typed = similar_names(random.Random(9), families)
+        names = [name[:at] + "x" + name[at + 1:] for name in typed for at in (26, 14, 18, 22)]
+        compared_pairs.clear()
+        found = rows_of(best_matches(*as_one_sheet(spark, typed, names)), "request_id", "match_rank", "name")
+        compared.append(sum(compared_pairs))
+        # Scoring every name takes too long for all requests, so most are ranked within their own family.
+        rivals = [names if at < 5 else names[4 * at:4 * at + 4] for at in range(families)]
+        assert found == [
+            (at, rank, name)
+            for at, text in enumerate(typed)
+            for rank, name in enumerate(sorted(rivals[at], key=lambda name: -brute_force.score(text, name))[:3], 1)
+        ]
+    assert compared[1] < 5 * compared[0] and compared[1] < 10 * 1600
+
+
+def test_a_sure_request_is_resolved_without_ranking_unrelated_names(spark, compared_pairs):
+    names = similar_names(random.Random(10), 5000)
+    typed = [name[:20] + name[21:] for name in names[:1000]] + ["asociacion"]
+    found = resolve_requests(*as_one_sheet(spark, typed, names)).withColumn("offers", F.size("offers"))
+    second_best = sorted(names, key=lambda name: -brute_force.score(typed[-1], name))[1]
+    assert rows_of(found, "request_id", "status", "name", "offers") == [
+        *((at, "accepted", name, 1) for at, name in enumerate(names[:1000])),
+        (1000, "picked", second_best, 3),
+    ]
+    assert sum(compared_pairs) < 5 * 1000 + len(names)
+
+
+def test_scores_above_a_low_floor_leave_names_without_shared_letters_alone(spark, compared_pairs):
+    dice = random.Random(11)
+    typed = ["".join(dice.choices([chr(0x4E00 + letter) for letter in range(3000)], k=12)) for _ in range(200)]
+    related = [name[:kept] + "x" * (12 - kept) for name in typed for kept in (7, 8)]
+    found = sheet_scores(*as_one_sheet(spark, typed, related + similar_names(dice, 3000)), floor=60)
+    assert rows_of(found, "request_id", "name", "score") == [(at, related[2 * at + 1], 67) for at in range(200)]
+    assert sum(compared_pairs) < 5 * len(typed)
+
+
+def test_the_index_misses_no_name_at_any_bar(spark, monkeypatch):
+    monkeypatch.setattr(name_index, "FEW_POSTINGS", 10**9)
+    dice = random.Random(12)
+    typed = ["".join(dice.choices("abcdefghλ𠀀", k=length)) for length in (1, 2, 3, 5, 8, 12, 17, 19, 20, 31, 40, 64)]
+    names = sorted({mistyped(dice, text, dice.randrange(len(text) // 2 + 1)) for text in typed for _ in range(40)})
+    searches = [(text, bar) for text in typed for bar in (1, 40, 60, 75, 82, 86, 90, 93, 95, 97, 100)]
+    candidates = spark.createDataFrame(enumerate(names), ["col_no", "form"]).select(F.struct("*").alias("candidate"))
+    index = name_index.NameIndex(candidates.withColumn("sheet_id", F.lit(1)), tile_size=50)
+    asking = spark.createDataFrame([(at, *search) for at, search in enumerate(searches)], ["search_no", "form", "bar"])
+    tiled = index.candidate_tiles(index.probes(asking.withColumns({"sheet_id": F.lit(1), "names": F.lit(len(names))})))
+    met = Counter((tile.typed[0].search_no, name.form) for tile in tiled.collect() for name in tile.candidate)
+    scores = {(text, name): brute_force.form_score(text, name) for text in typed for name in names}
+    wanted = {(at, name) for at, (text, bar) in enumerate(searches) for name in names if scores[text, name] >= bar}
+    assert wanted <= set(met) and set(met.values()) == {1} and len(met) < len(searches) * len(names) / 2
+
+
+def test_the_index_gives_the_same_rows_as_whole_sheets(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(matching, "SMALL_SHEET", 1)
+    test_best_and_likely_matches(spark, awkward)
+    test_resolution_and_review(spark, awkward, tmp_path)
+
+
 def test_best_and_likely_matches(spark, data):
     rankings = sorted(brute_force.rankings(data).items())
     assert rows_of(name_best_matches(spark, data)) == [
