@@ -30,7 +30,7 @@ from sheetpress.sources.lookup_files import read_catalog, read_territories
 from sheetpress.sources.standard_registry import standard_registry
 from sheetpress.sources.store import TableStore
 from sheetpress.sources.tables import SCHEMAS, Tables
-from sheetpress.streaming import cells, requests, uploads
+from sheetpress.streaming import cells, requests, totals, uploads
 from sheetpress.streaming.drop_folder import serve_drop_folder
 from sheetpress.streaming.feeds import inbox_feed, table_feed
 from sheetpress.vocabulary import MODES
@@ -230,7 +230,7 @@ def stream(spark: SparkSession, options: Options) -> None:
             feed("inbox_files"), tables, output, options.year, _selection(options), _design(options)
         ),
         "uploads": lambda: uploads.land_uploads(feed("inbox_files"), output),
-        "totals": lambda: uploads.update_territory_totals(feed("inbox_files"), tables, output),
+        "totals": lambda: totals.update_territory_totals(feed("inbox_files"), tables, output),
         "cells": lambda: cells.land_cells(feed("sheet_cells"), output),
         "records": lambda: cells.assemble_respondents(feed("sheet_cells"), tables["property_registry"], output),
         "intake": lambda: cells.watch_intake(feed("sheet_cells"), tables["property_registry"], output),

@@ -16,6 +16,9 @@ from sheetpress.workspace import checkpointed
 
 # Keys are broadcast as 8-byte hashes, so this many make a table of some tens of megabytes.
 MAX_BROADCAST_KEYS = 2_000_000
+# So many values of at most so many bytes may stand in the filter of a scan.
+MAX_PUSHED_VALUES = 1000
+MAX_PUSHED_BYTES = 256
 
 
 @built_once
@@ -41,6 +44,20 @@ def rows_near(rows: DataFrame, wanted: DataFrame, key: Sequence[str], limit: int
     return rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("wanted_hash"), "left_semi")
 
 
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``rows_near`` for Parquet files that are sorted by the first key column, which is never null in ``wanted``.
+
+    A few values of that column are pushed into the scan, so a small batch need not even read a long history.
+    """
+    first = F.col(key[0])
+    short = F.when(F.octet_length(first.cast("string")) <= MAX_PUSHED_BYTES, first)
+    values = [row[0] for row in wanted.select(short).distinct().limit(MAX_PUSHED_VALUES + 1).collect()]
+    if len(values) > MAX_PUSHED_VALUES or None in values:
+        return rows_near(rows, wanted, key)
+    pushed = rows.where(first.isin(values))
+    return rows_near(pushed, wanted, key) if values and len(key) > 1 else pushed
+
+
 def mark_repeats(cells: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Add ``maybe_repeated`` to raw cells; where it is false, no other row can replace the cell.
 

@@ -46,7 +46,7 @@ def describe_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Path, folders, size and SHA-256 of every page under ``folder/html``."""
     listing = list_files(spark, folder, under="html", depth=2).where(F.col("path").endswith(".html"))
     pieces = F.split("path", "/")
-    return read_files(listing.drop("modified_at"), folder).select(
+    return read_files(listing, folder).select(
         F.col("path").alias("page_path"),
         pieces[1].alias("territory"),
         pieces[2].alias("lang"),

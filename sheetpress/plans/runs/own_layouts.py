@@ -34,7 +34,7 @@ from sheetpress.operators.rendering import REPORT_PROPERTIES, with_layout, write
 from sheetpress.operators.respondents import inbox_respondents, rejected, valid
 from sheetpress.operators.sheets import rejected_files, split_sheets
 from sheetpress.report_design import LEAD_IN_KEYS, SECTIONS, Style, fields_of
-from sheetpress.sources.files import list_files, read_files
+from sheetpress.sources.files import read_settings
 from sheetpress.sources.hadoop import HadoopPath
 from sheetpress.sources.inbox import decoded, list_inbox, read_inbox
 from sheetpress.sources.standard_registry import STANDARD_PROPERTIES
@@ -74,8 +74,7 @@ def publish_in_layouts(
     spark = tables.spark
     if not HadoopPath(spark, layout_folder).exists():
         raise FileNotFoundError(f"There is no layout folder {layout_folder}.")
-    layout_files = list_files(spark, layout_folder).where(F.col("path").endswith(".html"))
-    layouts = read_files(layout_files, layout_folder).select(
+    layouts = read_settings(spark, layout_folder, ".html").select(
         F.regexp_replace("path", r"\.html\z", "").alias("layout_name"), F.col("content").cast("string").alias("markup")
     )
     store = TableStore(spark, output)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetpress.functions.text import joined
-from sheetpress.sources.files import Batches, list_files, read_files, write_files
+from sheetpress.sources.files import Batches, read_settings, write_files
 
 
 def write_bundles(bundles: DataFrame, folder: str) -> None:
@@ -19,8 +19,7 @@ def write_bundles(bundles: DataFrame, folder: str) -> None:
 
 def read_bundles(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ``lang`` and ``msg_key``. A file that is not one whole JSON object is an empty bundle."""
-    files = read_files(list_files(spark, folder).where(F.col("path").endswith(".json")), folder)
-    return files.mapInArrow(_entries, "lang string, msg_key string, message string")
+    return read_settings(spark, folder, ".json").mapInArrow(_entries, "lang string, msg_key string, message string")
 
 
 def _entries(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -4,9 +4,12 @@ Spark's own file sources choose the names they write, and when reading they skip
 start with ``_`` or ``.``. Sheets and pages are named by people, so here any name must work.
 """
 
+import os
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from datetime import datetime
+from itertools import islice
 from posixpath import dirname
 
 import pyarrow as pa
@@ -16,20 +19,22 @@ from pyspark.sql import functions as F
 
 from sheetpress.functions.text import or_blank
 from sheetpress.sources.hadoop import HadoopPath
-from sheetpress.workspace import task_count
+from sheetpress.workspace import fresh_folder, task_count
 
-_LISTING = "path string, size_bytes bigint, modified_at timestamp_ntz"
+PAGE_SIZE = 10_000
 _BATCH_BYTES = 16 * 2**20
 
 Batches = Iterable[pa.RecordBatch]
+# A file's size and its modification time in UTC, which together tell one save of it from another.
+Identity = tuple[int, datetime]
 
 
 class Folder:
     """A folder on shared storage that tasks can use. Paths are relative to it."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        # Hadoop resolves the location, so that a bare path means the same here as it does to Spark.
-        uri = HadoopPath(spark, location).uri()
+    def __init__(self, spark: SparkSession | None, location: str):
+        """Hadoop resolves the location, so that a bare path means what it does to Spark; a URI needs no session."""
+        uri = HadoopPath(spark, location).uri() if spark else location
         if uri.startswith("file:"):
             self.system, self.root = fs.LocalFileSystem(), uri.removeprefix("file:")
         else:
@@ -38,11 +43,20 @@ class Folder:
     def locate(self, path: str) -> str:
         return f"{self.root}/{path}".rstrip("/")
 
-    def entries(self, path: str = "") -> list[fs.FileInfo]:
-        return self.system.get_file_info(fs.FileSelector(self.locate(path), allow_not_found=True))
-
-    def has_files(self, paths: list[str]) -> list[bool]:
-        return [info.is_file for info in self.system.get_file_info([self.locate(path) for path in paths])]
+    def scan(self, path: str) -> Iterator[tuple[str, bool]]:
+        """Each path in a folder of a mounted file system, and whether it is a folder itself, one at a time."""
+        try:
+            entries = os.scandir(self.locate(path))
+        except (FileNotFoundError, NotADirectoryError):
+            return
+        with entries:
+            for entry in entries:
+                yield f"{path}/{entry.name}".lstrip("/"), entry.is_dir()
+
+    def identities(self, paths: list[str]) -> list[Identity | None]:
+        """The identity of each path as of now; None where there is no file."""
+        infos = self.system.get_file_info([self.locate(path) for path in paths])
+        return [(info.size, info.mtime.replace(tzinfo=None)) if info.is_file else None for info in infos]
 
     def make(self, path: str) -> None:
         self.system.create_dir(self.locate(path))
@@ -51,6 +65,19 @@ class Folder:
         with self.system.open_input_stream(self.locate(path), compression=None) as stream:
             return stream.read()
 
+    def read_unchanged(self, path: str, identity: Identity) -> bytes | None:
+        """The file's bytes if it has this identity both before and after they are read, and otherwise None."""
+        if self.identities([path]) != [identity]:
+            return None
+        try:
+            content = self.read(path)
+        except OSError:
+            # Network file systems have errors of their own for a file that goes away while it is open.
+            if self.identities([path]) == [identity]:
+                raise
+            return None
+        return content if self.identities([path]) == [identity] else None
+
     def write(self, path: str, content: bytes, draft: str) -> None:
         """Write under the name ``draft`` first, so that ``path`` never holds half a file."""
         with self.system.open_output_stream(self.locate(draft), compression=None) as stream:
@@ -58,39 +85,87 @@ class Folder:
         self.system.move(self.locate(draft), self.locate(path))
 
 
-def list_files(spark: SparkSession, location: str, under: str = "", depth: int = 0) -> DataFrame:
-    """The ``path``, size and time of the files ``depth`` folders below ``under``, a task per folder."""
+def list_files(spark: SparkSession, location: str, under: str = "", depth: int | None = 0) -> DataFrame:
+    """The ``path``, ``size_bytes`` and ``modified_at`` of the files ``depth`` folders below ``under``."""
+    return describe_files(list_paths(spark, location, under, depth), location)
+
+
+def list_paths(spark: SparkSession, location: str, under: str = "", depth: int | None = 0) -> DataFrame:
+    """The ``path`` of each file ``depth`` folders below ``under``, or at any depth for None.
+
+    Names come in pages of ``PAGE_SIZE``, so no process ever holds the listing of a whole folder. On a mounted file
+    system, each folder on the way down is read by a task of its own.
+    """
     folder = Folder(spark, location)
+    if not isinstance(folder.system, fs.LocalFileSystem):
+        return list_paths_through_hadoop(spark, location, under, depth)
 
-    def children(parents: DataFrame, wanted: fs.FileType) -> DataFrame:
+    def below(parent: str, folders: bool = False, descend: bool = False) -> Iterator[str]:
+        for path, is_folder in folder.scan(parent):
+            if is_folder == folders:
+                yield path
+            elif descend:
+                yield from below(path, descend=True)
+
+    def children(parents: DataFrame, **which: bool) -> DataFrame:
         def list_each(batches: Batches) -> Iterator[pa.RecordBatch]:
-            for parent in _values(batches, "path"):
-                found = [entry for entry in folder.entries(parent) if entry.type == wanted]
-                paths = [f"{parent}/{entry.base_name}".lstrip("/") for entry in found]
-                yield from pa.table({
-                    "path": pa.array(paths, pa.string()),
-                    "size_bytes": pa.array([entry.size for entry in found], pa.int64()),
-                    "modified_at": pa.array([entry.mtime for entry in found], pa.timestamp("us")),
-                }).to_batches(max_chunksize=10_000)
+            yield from _pages(path for parent in _values(batches, "path") for path in below(parent, **which))
 
-        return parents.mapInArrow(list_each, _LISTING)
+        return parents.mapInArrow(list_each, "path string")
 
     parents = spark.range(1, numPartitions=1).select(F.lit(under).alias("path"))
+    if depth is None:
+        return children(parents).unionByName(children(_spread(children(parents, folders=True)), descend=True))
     for _ in range(depth):
-        parents = _spread(children(parents, fs.FileType.Directory))
-    return children(parents, fs.FileType.File)
+        parents = _spread(children(parents, folders=True))
+    return children(parents)
+
+
+def list_paths_through_hadoop(spark: SparkSession, location: str, under: str = "", depth: int | None = 0) -> DataFrame:
+    """``list_paths`` for HDFS and object stores, whose folders PyArrow can only list whole.
+
+    Hadoop's client asks such a store for one page after the other, and each page goes straight to a shared table.
+    """
+    start, table = HadoopPath(spark, f"{location}/{under}"), fresh_folder(spark, "listing")
+    wanted = (path for path in start.files(recursive=depth != 0) if depth in (None, path.count("/")))
+    spark.createDataFrame([], "path string").write.parquet(table)
+    for page in _pages(f"{under}/{path}".lstrip("/") for path in wanted):
+        spark.createDataFrame(pa.table(page)).coalesce(1).write.mode("append").parquet(table)
+    return spark.read.parquet(table)
+
+
+def describe_files(paths: DataFrame, location: str) -> DataFrame:
+    """Each distinct ``path`` that is still a file, with its ``size_bytes`` and ``modified_at``.
+
+    Asking for these is what makes a listing slow, so all tasks share that work, also for a single folder.
+    """
+    folder = Folder(paths.sparkSession, location)
+
+    def describe(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = folder.identities(batch["path"].to_pylist())
+            sizes, times = ([identity and identity[part] for identity in found] for part in (0, 1))
+            columns = [batch["path"], pa.array(sizes, pa.int64()), pa.array(times, pa.timestamp("us"))]
+            yield pa.record_batch(columns, ["path", "size_bytes", "modified_at"]).drop_null()
+
+    # A folder that changes while it is read may show a name twice.
+    distinct = _spread(paths.select("path")).distinct()
+    return distinct.mapInArrow(describe, "path string, size_bytes bigint, modified_at timestamp_ntz")
 
 
 def read_files(listing: DataFrame, location: str) -> DataFrame:
-    """Add the ``content`` bytes of each row's ``path``."""
+    """Add the ``content`` bytes of each listed file: exactly those of the save that was listed.
+
+    The content is null if the file has been saved again, renamed or deleted since, even in the middle of its reading.
+    """
     folder = Folder(listing.sparkSession, location)
 
     def read_each(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents, held = [], 0
-            for done, path in enumerate(batch["path"].to_pylist(), start=1):
-                contents.append(folder.read(path))
-                held += len(contents[-1])
+            for done, file in enumerate(batch.select(["path", "size_bytes", "modified_at"]).to_pylist(), start=1):
+                contents.append(folder.read_unchanged(file["path"], (file["size_bytes"], file["modified_at"])))
+                held += file["size_bytes"]
                 if held >= _BATCH_BYTES or done == len(batch):
                     rows = batch.slice(done - len(contents), len(contents))
                     yield rows.append_column("content", pa.array(contents, pa.binary()))
@@ -99,6 +174,13 @@ def read_files(listing: DataFrame, location: str) -> DataFrame:
     return _spread(listing).mapInArrow(read_each, f"{listing.schema.toDDL()}, content binary")
 
 
+def read_settings(spark: SparkSession, location: str, suffix: str) -> DataFrame:
+    """The ``path`` and ``content`` of a folder's files with a suffix, for a job that cannot do without any of them."""
+    files = read_files(list_files(spark, location).where(F.col("path").endswith(suffix)), location)
+    changed = F.raise_error(F.concat(F.col("path"), F.lit(f" in {location} was changed while it was being read.")))
+    return files.select("path", F.coalesce("content", changed).alias("content"))
+
+
 def without_existing(rows: DataFrame, location: str, path: Column) -> DataFrame:
     """The rows whose ``path`` is null or no file. Each path is probed, so no large folder is ever listed."""
     if not HadoopPath(rows.sparkSession, location).exists():
@@ -107,7 +189,7 @@ def without_existing(rows: DataFrame, location: str, path: Column) -> DataFrame:
 
     def probe(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            absent = [not found for found in folder.has_files(batch["probed_path"].to_pylist())]
+            absent = [found is None for found in folder.identities(batch["probed_path"].to_pylist())]
             yield batch.filter(pa.array(absent, pa.bool_()))
 
     probed = rows.withColumn("probed_path", or_blank(path))
@@ -146,5 +228,10 @@ def _values(batches: Batches, column: str) -> Iterator[str]:
         yield from batch[column].to_pylist()
 
 
+def _pages(paths: Iterator[str]) -> Iterator[pa.RecordBatch]:
+    while page := list(islice(paths, PAGE_SIZE)):
+        yield pa.record_batch({"path": page})
+
+
 def _spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), "path")

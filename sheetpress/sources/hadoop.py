@@ -1,6 +1,8 @@
 """The few file operations that jobs need outside tasks, on any storage that Spark itself can reach."""
 
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,13 @@ class HadoopPath:
         children = self._system.listStatus(self._path) if self.exists() else []
         return sorted(child.getPath().getName() for child in children)
 
+    def files(self, recursive: bool = False) -> Iterator[str]:
+        """The paths of the files in this folder, relative to it, fetched page by page; none if it does not exist."""
+        if self.exists():
+            statuses, prefix = self._system.listFiles(self._path, recursive), f"{self.uri().rstrip('/')}/"
+            while statuses.hasNext():
+                yield statuses.next().getPath().toString().removeprefix(prefix)
+
     def read(self) -> bytes:
         stream = self._system.open(self._path)
         try:
@@ -39,3 +48,11 @@ class HadoopPath:
         finally:
             stream.close()
         return not self.exists() and self._system.rename(draft, self._path)
+
+
+def last_number(note: Callable[[int], HadoopPath]) -> int:
+    """The number of the last of some notes that count from 1 without gaps, found by doubling and halving; else 0."""
+    beyond = 1
+    while note(beyond).exists():
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, key=lambda number: not note(number).exists())

@@ -7,8 +7,6 @@ Nothing is ever deleted here. A store has one writer at a time.
 
 import json
 import uuid
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from hashlib import sha256
 from itertools import count
@@ -16,8 +14,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetpress.sources.hadoop import HadoopPath
-from sheetpress.workspace import fresh_folder, task_count
+from sheetpress.operators.pruning import rows_with_keys
+from sheetpress.sources.hadoop import HadoopPath, last_number
+from sheetpress.workspace import fresh_folder
 
 MAX_UNMERGED_UPSERTS = 16
 _DIGEST_DIGITS = 16
@@ -29,13 +28,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        # Notes are numbered without gaps, so doubling and halving finds the last one without listing them all.
-        beyond = 1
-        while self._note(beyond).exists():
-            beyond *= 2
-        self._version = bisect_left(range(1, beyond), True, key=lambda version: not self._note(version).exists())
+        self._version = last_number(self._note)
         note = json.loads(self._note(self._version).read()) if self._version else {}
-        self._buckets = note.get("buckets") or task_count(spark)
         self._tables = note.get("tables", {})
         self.last_batch_id = note.get("batch_id", -1)
 
@@ -79,12 +73,12 @@ class TableStore:
                 folders = [folder for folder in folders if folder.endswith(endings)]
         return self._scan(name, folders)
 
-    def bucket_of(self, key: Sequence[str]) -> Column:
-        """The ``bucket`` of a row in tables that are kept by ``key``. The first commit fixes the number of buckets."""
-        return F.pmod(F.xxhash64(*key), F.lit(self._buckets)).alias("bucket")
+    def look_up(self, name: str, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows whose ``key`` occurs in ``wanted``, and possibly others; see ``rows_with_keys``."""
+        return rows_with_keys(self.read(name), wanted, key)
 
-    def append(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-        """Add rows, optionally in buckets by a ``key``, and return just those as read back from storage."""
+    def append(self, name: str, rows: DataFrame, key: str | None = None) -> DataFrame:
+        """Add rows, optionally sorted by the ``key`` that they are looked up by, and return them as read back."""
         return self.upsert(name, rows, lambda piled_up: piled_up, key)
 
     def replace(self, name: str, rows: DataFrame, subfolders: Iterable[str] = ()) -> None:
@@ -104,36 +98,31 @@ class TableStore:
         self._assign(name, rows, kept + slices, [column])
 
     def upsert(
-        self, name: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], key: Sequence[str] = ()
+        self, name: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], key: str | None = None
     ) -> DataFrame:
         """Upsert into a table that is read as ``merge(store.read(name))``, and return the new rows as read back.
 
-        Only the changed rows are written. Where small writes pile up in a bucket they are merged into one, and such
-        merged writes in turn, so a row is rewritten a few times in its life and other buckets are left alone.
+        Only the changed rows are written. Where small writes pile up they are merged into one, and such merged writes
+        in turn, so a row is rewritten a few times in its life. With a ``key``, files are sorted by it and have Bloom
+        filters, so that Parquet itself skips the row groups that a look-up does not need.
         """
-        labels = {"bucket": self.bucket_of(key)} if key else {}
-
-        def write(batch: DataFrame, merges: int) -> list[str]:
-            folder = self._write(name, batch, labels, merges)
-            return self._subfolders(folder) if key else [folder]
-
-        added = write(rows, 0)
-        self._assign(name, rows, self.folders(name) + added, labels)
+        added = self._write(name, rows.hint("rebalance") if key else rows, {}, key=key)
+        self._assign(name, rows, [*self.folders(name), added], [])
         for merges in count():
-            piles = defaultdict(list)
-            for folder in self.folders(name):
-                if folder.split("/")[1].endswith(f"-{merges}"):
-                    piles[folder.partition("=")[2]].append(folder)
-            due = {folder for pile in piles.values() if len(pile) > MAX_UNMERGED_UPSERTS for folder in pile}
-            if not due:
-                return self._scan(name, added)
-            merged = write(merge(self._scan(name, sorted(due))), merges + 1)
-            self._assign(name, rows, [folder for folder in self.folders(name) if folder not in due] + merged, labels)
+            pile = [folder for folder in self.folders(name) if folder.endswith(f"-{merges}")]
+            if len(pile) <= MAX_UNMERGED_UPSERTS:
+                return self._scan(name, [added])
+            merged = merge(self._scan(name, pile))
+            if key:
+                # The hash lets the rows of one key span files.
+                merged = merged.repartitionByRange(key, F.xxhash64(*merged.columns))
+            others = [folder for folder in self.folders(name) if folder not in pile]
+            self._assign(name, rows, [*others, self._write(name, merged, {}, merges + 1, key)], [])
 
     def commit(self, batch_id: int | None = None) -> None:
         """Make all writes visible at once. Streams pass their batch id, to recognise a replay by."""
         version, batch_id = self._version + 1, self.last_batch_id if batch_id is None else batch_id
-        note = {"version": version, "batch_id": batch_id, "buckets": self._buckets, "tables": self._tables}
+        note = {"version": version, "batch_id": batch_id, "tables": self._tables}
         if not self._note(version).create(json.dumps(note, indent=1).encode()):
             raise RuntimeError(f"Another job has changed {self.root} since this one started.")
         self._version, self.last_batch_id = version, batch_id
@@ -147,13 +136,17 @@ class TableStore:
     def _subfolders(self, folder: str) -> list[str]:
         return [f"{folder}/{child}" for child in self._path(folder).child_names() if "=" in child]
 
-    def _write(self, name: str, rows: DataFrame, labels: Mapping[str, Column], merges: int = 0) -> str:
+    def _write(
+        self, name: str, rows: DataFrame, labels: Mapping[str, Column], merges: int = 0, key: str | None = None
+    ) -> str:
         folder = f"{name}/{self._version + 1:06d}-{uuid.uuid4().hex[:12]}-{merges}"
         labels = {f"{column}_folder": label for column, label in labels.items()}
         if labels:
             # Rebalancing gives a small folder one file and cuts a crowded folder into many tasks.
             rows = rows.withColumns(labels).hint("rebalance", *labels)
-        rows.write.partitionBy(*labels).parquet(f"{self.root}/{folder}")
+        options = {f"parquet.bloom.filter.enabled#{key}": True, "parquet.bloom.filter.adaptive.enabled": True}
+        writer = rows.sortWithinPartitions(key).write.options(**options) if key else rows.write
+        writer.partitionBy(*labels).parquet(f"{self.root}/{folder}")
         return folder
 
     def _assign(self, name: str, rows: DataFrame, folders: list[str], subfolders: Iterable[str]) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 # All timestamps are UTC.
 SCHEMAS = {
     "inbox_files": "file_id bigint, file_name string, uploaded_at timestamp_ntz, file_text string",
+    "upload_years": "statement_id bigint, file_id bigint, survey_year int, stated_at timestamp_ntz",
     "landed_sheets": "sheet_id bigint, file_name string, survey_year int, landed_at timestamp_ntz",
     "sheet_cells": (
         "sheet_id bigint, col_no int, row_no int, heading string, property string, cell string, "

@@ -27,7 +27,7 @@ def land_cells(cells: DataFrame, output: str) -> TableStore:
         new = batch.transform(first_deliveries(batch, store, "cells", CELL))
         run_together(
             store.spark,
-            lambda: store.append("cells", new, key=["sheet_id"]),
+            lambda: store.append("cells", new, key="sheet_id"),
             lambda: store.upsert("deliveries", deliveries, _sum_deliveries),
         )
 
@@ -101,7 +101,7 @@ def watch_intake(cells: DataFrame, registry: DataFrame, output: str) -> TableSto
             is_unparsed().cast("int").alias("unparsed"),
         )
         uncounted = judged.transform(first_deliveries(batch, store, "counted_cells", CELL))
-        new = store.append("counted_cells", uncounted, key=["sheet_id"])
+        new = store.append("counted_cells", uncounted, key="sheet_id")
         store.upsert("windows", _sum_windows(new.withColumn("cells", F.lit(1))), _sum_windows)
 
     return drain(cells, output, apply)

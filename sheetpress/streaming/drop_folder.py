@@ -7,7 +7,8 @@ of the saves into a folder. Both keep these tables, which change together or not
 ``pages``
     The rendered pages; see ``read_pages``. None is ever deleted.
 ``consumed``, ``overwritten``
-    The saves that a run read, and those that a later save replaced before it could.
+    The saves that a run read, and those that a later save replaced before it could. ``mid_run`` marks those that
+    were saved over, renamed or deleted after the run had listed them.
 ``rejected_files``, ``rejected_respondents``
     What gave no page, with the reason.
 """
@@ -40,19 +41,18 @@ def serve_drop_folder(
 ) -> TableStore:
     """Run once on the sheets in ``folder`` that are new, or have been saved again since a run read them.
 
-    The folder is never changed. A sheet that is saved during the run is left for the next one, and a run that stops
-    halfway has consumed nothing. ``tables`` supplies ``territories``, ``message_catalog`` and ``property_registry``.
+    The folder is never changed. A sheet that is saved or renamed during the run is left for the next one, and a run
+    that stops halfway has consumed nothing. ``tables`` supplies ``territories``, ``message_catalog`` and
+    ``property_registry``.
     """
     spark, store = tables.spark, TableStore(tables.spark, output)
     started_at, run_id, waiting = datetime.now(timezone.utc), 1, list_inbox(spark, folder)
     if "consumed" in store:
         run_id += store.read("consumed").agg(F.max("run_id")).first()[0] or 0
-        waiting = waiting.join(store.read("consumed").unionByName(store.read("overwritten")), "file_id", "left_anti")
+        done_with = store.read("consumed").unionByName(store.read("overwritten").where("NOT mid_run").drop("mid_run"))
+        waiting = waiting.join(done_with, "file_id", "left_anti")
     waiting = checkpointed(waiting)
-    uploads = checkpointed(decoded(read_inbox(waiting, folder)))
-
-    # An id stands for a name and a time. If it is gone now, the bytes just read may be those of the next save.
-    unchanged = uploads.join(list_inbox(spark, folder), "file_id", "left_semi")
+    unchanged = decoded(read_inbox(waiting, folder))
     saves = waiting.select(
         *SAVE,
         F.lit(started_at.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz").alias("started_at"),
@@ -135,11 +135,13 @@ def _carry_out_runs(
     )
     pages = render_reports(winners, tables, design).withColumnRenamed("sheet_id", "file_id").drop("arrived_at")
     ledger = saves.select(*SAVE, *RUN_ORDER)
+    due = last_saves.select("file_id", F.lit(True).alias("mid_run"))
+    unread = ledger.join(sheets, "file_id", "left_anti").join(due, "file_id", "left").fillna({"mid_run": False})
     run_together(
         tables.spark,
         lambda: store.upsert("pages", pages, _merge_pages),
         lambda: store.append("consumed", ledger.join(sheets, "file_id", "left_semi")),
-        lambda: store.append("overwritten", ledger.join(sheets, "file_id", "left_anti")),
+        lambda: store.append("overwritten", unread),
         lambda: store.append("rejected_files", rejected_files(sheets)),
         lambda: store.append("rejected_respondents", rejected(respondents).withColumnRenamed("sheet_id", "file_id")),
     )

@@ -5,52 +5,47 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetpress.operators.pruning import rows_near
-from sheetpress.sources.hadoop import HadoopPath
+from sheetpress.sources.feed import FILES_PER_BATCH, Feed
 from sheetpress.sources.inbox import decoded, list_inbox, read_inbox
 from sheetpress.sources.store import TableStore
-from sheetpress.sources.tables import SCHEMAS
 from sheetpress.workspace import checkpointed
 
 
 def table_feed(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None, max_age_days: int = 36_500
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH, log: str | None = None
 ) -> DataFrame:
-    """The Parquet files that appear anywhere under ``folder``, as a stream of one of the input tables.
+    """The Parquet files that have appeared anywhere under ``folder``, as a stream of one of the input tables.
 
-    Spark ignores, and forgets, files that are ``max_age_days`` older than the newest that it has seen. Set that where
-    files are written in place. It is off by default, since a file that is moved in keeps its old time.
+    Each file is taken once, however old its own time is. ``log`` is as for ``Feed``.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge=f"{max_age_days}d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    feed = Feed(spark, folder, table, log)
+    feed.admit()
+    return feed.stream(files_per_batch)
 
 
-def inbox_feed(spark: SparkSession, inbox: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
-    """Add the inbox's new sheets to the Parquet table ``feed``, and return that as a stream of ``inbox_files`` rows.
+def inbox_feed(spark: SparkSession, inbox: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Publish the inbox's new sheets to the feed in ``folder``, and return that as a stream of ``inbox_files`` rows.
 
     A file stream on the inbox itself would take each path only once, and skip names that start with ``_`` or ``.``.
-    Here every name counts, and a sheet that is saved again is a new upload. The feed's own ids are the ledger of
-    what has been taken, so a call that stops halfway takes just the rest next time.
+    Here every name counts, and a sheet that is saved again is a new upload. One that changes or vanishes before it
+    has been read waits for the next call. The feed's own ids are the ledger of what has been taken, so a call that
+    stops halfway takes just the rest next time.
     """
-    waiting, has_begun = list_inbox(spark, inbox), HadoopPath(spark, feed).exists()
-    if has_begun:
-        waiting = waiting.join(spark.read.schema("file_id bigint").parquet(feed), "file_id", "left_anti")
-    waiting = checkpointed(waiting)
-    if not has_begun or not waiting.isEmpty():
-        # A sheet that was saved again while it was being read has a new id by now, and waits for the next call.
-        sheets = checkpointed(decoded(read_inbox(waiting, inbox)))
-        sheets = sheets.join(list_inbox(spark, inbox), "file_id", "left_semi").hint("rebalance")
+    feed, waiting = Feed(spark, folder, "inbox_files"), checkpointed(list_inbox(spark, inbox))
+    if feed.commits:
+        taken = rows_near(feed.read("file_id"), waiting, ["file_id"]).hint("merge")
+        waiting = checkpointed(waiting.join(taken, "file_id", "left_anti"))
+    if not waiting.isEmpty():
         # A stream counts files, so a limit on the sheets of a batch needs a file per sheet.
-        sheets.write.option("maxRecordsPerFile", 1 if files_per_batch else 0).mode("append").parquet(feed)
-    return table_feed(spark, feed, "inbox_files", files_per_batch)
+        feed.publish(decoded(read_inbox(waiting, inbox)).hint("rebalance"), rows_per_file=1 if files_per_batch else 0)
+    return feed.stream(files_per_batch or FILES_PER_BATCH)
 
 
 def drain(stream: DataFrame, output: str, apply: Callable[[DataFrame, TableStore], None]) -> TableStore:
     """Apply everything that has arrived to the store at ``output``, batch by batch, and return the store.
 
     A batch's writes are committed together with its id. If Spark replays a batch after a crash, it either
-    left no trace or is recognised and skipped. Files that appear meanwhile wait for the next call.
+    left no trace or is recognised and skipped. What a feed gets meanwhile waits for the next call.
     """
     spark = stream.sparkSession
 
@@ -59,11 +54,18 @@ def drain(stream: DataFrame, output: str, apply: Callable[[DataFrame, TableStore
         if batch_id < store.last_batch_id:
             raise RuntimeError(f"The saved progress under {output} is older than the tables there.")
         if batch_id > store.last_batch_id:
-            apply(batch, store)
+            # Jobs look at a batch several times, but its files need to be decoded only once.
+            try:
+                apply(batch.persist(), store)
+            finally:
+                batch.unpersist()
             store.commit(batch_id)
 
-    writer = stream.writeStream.option("checkpointLocation", f"{output}/_progress")
-    writer.foreachBatch(apply_once).trigger(availableNow=True).start().awaitTermination()
+    query = stream.writeStream.option("checkpointLocation", f"{output}/_progress").foreachBatch(apply_once).start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
     store = TableStore(spark, output)
     if store.last_batch_id < 0:
         # Nothing has ever arrived. Without committing anything, give the caller empty tables to read.
@@ -76,13 +78,11 @@ def first_deliveries(
 ) -> Callable[[DataFrame], DataFrame]:
     """A transform for rows made from the batch: it drops copies, and rows whose key the stored table has.
 
-    The table is the memory of what was seen, so the stream's own state does not grow. It must be kept in buckets by
-    the first key column. Only the batch's buckets are read, and only its values of that column are shuffled.
+    The table is the memory of what was seen, so the stream's own state does not grow. It should be stored by the
+    first key column. Only the rows with the batch's keys are shuffled.
     """
     if table not in store:
         return lambda rows: rows.distinct()
-    ids = checkpointed(batch.select(key[0]).distinct())
-    touched = [row.bucket for row in ids.select(store.bucket_of(key[:1])).distinct().collect()]
     # Keys compress so well that their files' size would pass for broadcastable long after they are not.
-    seen = rows_near(store.read(table, bucket=touched), ids, key[:1]).hint("merge")
+    seen = store.look_up(table, batch, key).hint("merge")
     return lambda rows: rows.distinct().join(seen, list(key), "left_anti")

@@ -15,7 +15,7 @@ def answer_requests(requests: DataFrame, candidates: DataFrame, output: str) ->
     def apply(batch: DataFrame, store: TableStore) -> None:
         new = batch.transform(first_deliveries(batch, store, "resolutions", ["request_id"]))
         asked_for = rows_near(candidates, batch, ["sheet_id"])
-        resolved = store.append("resolutions", resolve_requests(new, asked_for), key=["request_id"])
+        resolved = store.append("resolutions", resolve_requests(new, asked_for), key="request_id")
         ones = resolved.select(
             "sheet_id",
             F.lit(1).alias("requests"),

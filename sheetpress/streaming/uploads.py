@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetpress.functions.answers import number
 from sheetpress.operators.pages import Selection, page_claims
 from sheetpress.operators.rendering import REPORT_PROPERTIES, Design, render_reports
-from sheetpress.operators.respondents import ARRIVAL, inbox_respondents, one_per_key, rejected, valid
+from sheetpress.operators.respondents import ARRIVAL, inbox_respondents, rejected, valid
 from sheetpress.operators.sheets import rejected_files, split_sheets
 from sheetpress.plans.intake.landing import append_sheets
 from sheetpress.sources.store import TableStore
 from sheetpress.sources.tables import Tables
 from sheetpress.streaming.feeds import drain
-from sheetpress.vocabulary import INCOME, WORKERS
 from sheetpress.workspace import checkpointed, run_together
 
 
@@ -59,43 +57,6 @@ def read_reports(store: TableStore) -> DataFrame:
     return reports.withColumnsRenamed({"sheet_id": "file_id", "arrived_at": "uploaded_at"})
 
 
-def update_territory_totals(uploads: DataFrame, tables: Tables, output: str) -> TableStore:
-    """Keep the table ``totals`` per territory and mode, counting each tax id by its last valid respondent.
-
-    Tax ids are kept in buckets with a subtotal each, and a batch sums afresh only the buckets that it touches.
-    Subtracting a corrected figure instead would leave floating-point residue, and could not undo a greatest
-    upload time.
-    """
-
-    def last_per_nif(figures: DataFrame) -> DataFrame:
-        return one_per_key(figures, ["nif"])
-
-    def apply(batch: DataFrame, store: TableStore) -> None:
-        respondents = valid(inbox_respondents(tables.replacing(inbox_files=batch), [WORKERS, INCOME], typed=True))
-        figures = respondents.select(
-            "nif", *ARRIVAL, "territory", "mode", number(WORKERS).alias("workers"), number(INCOME).alias("income")
-        )
-        bucket = store.bucket_of(["nif"])
-        changed = store.upsert("figures", last_per_nif(figures), last_per_nif, key=["nif"])
-        touched = [row.bucket for row in changed.select(bucket).distinct().collect()]
-        subtotals = last_per_nif(store.read("figures", bucket=touched)).groupBy(bucket, "territory", "mode").agg(
-            F.count("*").alias("respondents"),
-            F.sum("workers").alias("workers"),
-            F.sum("income").alias("income"),
-            F.max("arrived_at").alias("last_uploaded_at"),
-        )
-        if "subtotals" in store:
-            subtotals = subtotals.unionByName(store.read("subtotals").where(~F.col("bucket").isin(touched)))
-        store.replace("subtotals", subtotals)
-        totals = store.read("subtotals").groupBy("territory", "mode").agg(
-            *(F.sum(name).alias(name) for name in ("respondents", "workers", "income")),
-            F.max("last_uploaded_at").alias("last_uploaded_at"),
-        )
-        store.replace("totals", totals)
-
-    return drain(uploads, output, apply)
-
-
 def _merge_reports(pages: DataFrame) -> DataFrame:
     """One aggregate per column, so that a reader who does not ask for the HTML does not shuffle it either."""
     arrival = F.struct(*ARRIVAL)

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from sheetpress.operators.pages import Selection
+from sheetpress.sources.feed import Feed
 from sheetpress.sources.store import TableStore
 from sheetpress.sources.tables import Tables
 from sheetpress.streaming import drop_folder, feeds
@@ -67,7 +68,7 @@ def test_a_feed_takes_a_sheet_that_is_saved_during_its_reading_once(spark, tmp_p
         patch.setattr(feeds, "read_inbox", correct_and_read)
         feeds.inbox_feed(spark, str(tmp_path), feed)
     feeds.inbox_feed(spark, str(tmp_path), feed)
-    assert rows_of(spark.read.parquet(feed), "file_text") == [("corrected",)]
+    assert rows_of(Feed(spark, feed, "inbox_files").read("file_text")) == [("corrected",)]
 
 
 def test_a_run_whose_saves_span_batches_reads_only_the_last_of_a_name(spark, tmp_path):

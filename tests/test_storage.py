@@ -2,6 +2,8 @@ import json
 import os
 from collections import Counter
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
@@ -170,14 +172,30 @@ def test_reading_some_values_opens_only_their_files(spark, tmp_path):
         store.read("pages", mode=["ENTIDADES"])
 
 
-def test_merging_a_busy_bucket_leaves_the_others_alone(spark, tmp_path, monkeypatch):
+def test_merging_recent_writes_leaves_the_merged_history_alone(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_UNMERGED_UPSERTS", 2)
     store = TableStore(spark, str(tmp_path))
-    store.append("numbers", spark.range(200), key=["id"])
-    history = store.folders("numbers")
+    for start in (0, 100, 200):
+        store.append("numbers", spark.range(start, start + 100), key="id")
+    (history,) = store.folders("numbers")
     for _ in range(5):
         store.commit()
         store = TableStore(spark, str(tmp_path))
-        store.append("numbers", spark.range(1), key=["id"])
-    assert len(set(history) - set(store.folders("numbers"))) == 1 and len(store.folders("numbers")) == len(history) + 1
-    assert rows_of(store.read("numbers")) == [(0,)] * 5 + [(number,) for number in range(200)]
+        store.append("numbers", spark.range(1), key="id")
+    assert history in store.folders("numbers") and len(store.folders("numbers")) == 4
+    assert rows_of(store.read("numbers")) == [(0,)] * 5 + [(number,) for number in range(300)]
+
+
+def test_a_look_up_pushes_a_few_keys_into_the_scan_of_sorted_files(spark, tmp_path, capsys):
+    store, names = TableStore(spark, str(tmp_path)), spark.range(20_000).select(F.md5(F.col("id").cast("string")))
+    stored = store.append("names", names.toDF("name"), key="name")
+    for path in tmp_path.rglob("*.parquet"):
+        assert (values := pq.read_table(path)["name"].to_pylist()) == sorted(values)
+        probe = duckdb.sql(f"SELECT bloom_filter_excludes FROM parquet_bloom_probe('{path}', 'name', '8 absent')")
+        assert probe.fetchall() == [(True,)]
+    some = rows_of(stored)[::10]
+    for wanted, is_pushed in ((some[:200], True), (some, False), ([*some[:2], ("long" * 99,)], False)):
+        found = store.look_up("names", spark.createDataFrame(wanted, ["name"]), ["name"])
+        found.explain("formatted")
+        assert ("PushedFilters: [In(name" in capsys.readouterr().out) == is_pushed
+        assert rows_of(found) == [name for name in wanted if name in some]

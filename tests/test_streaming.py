@@ -12,7 +12,7 @@ from sheetpress.operators.pages import Selection
 from sheetpress.sources import store as store_module
 from sheetpress.sources.store import TableStore
 from sheetpress.sources.tables import Tables
-from sheetpress.streaming import cells, requests, uploads
+from sheetpress.streaming import cells, requests, totals, uploads
 from sheetpress.streaming.feeds import drain, inbox_feed, table_feed
 from tests import brute_force
 from tests.awkward import awkward_tables
@@ -70,7 +70,7 @@ def test_report_table(replay, tables, awkward):
 
 
 def test_territory_totals(replay, tables, awkward):
-    store = replay("inbox_files", lambda feed, output: uploads.update_territory_totals(feed, tables, output))
+    store = replay("inbox_files", lambda feed, output: totals.update_territory_totals(feed, tables, output))
     assert_rows(store.read("totals"), awkward, """
         SELECT territory, mode, count(*), sum(workers), sum(income), max(arrived_at)
         FROM (FROM uploaded WHERE rejection ISNULL QUALIFY arrival = max(arrival) OVER (PARTITION BY nif)) GROUP BY ALL
@@ -173,41 +173,73 @@ def test_hidden_names_and_corrections_without_a_receipt_give_their_pages_once(sp
 
 
 @pytest.fixture
-def late_batch(spark, tmp_path, monkeypatch):
-    """Land a history and then one late row, and check that just one bucket of a stored table is read and written."""
+def late_batch(spark, tmp_path_factory, monkeypatch):
+    """Land a history and then a late batch; return the store and how many stored rows got past the batch's scans."""
+    read, look_up = TableStore.read, TableStore.look_up
 
     def deliver(table, history, late, job, stored):
-        feed, output, opened, read_folders = tmp_path / "feed", str(tmp_path / "out"), [], store_module.read_folders
-        write_table(feed / "1.parquet", table, history)
-        before = job(table_feed(spark, str(feed), table), output).folders(stored)
-        write_table(feed / "2.parquet", table, late)
+        folder, scans, rows = tmp_path_factory.mktemp("stream"), [], []
+
+        def counted_look_up(store, name, *keys):
+            found = look_up(store, name, *keys)
+            rows.append(found.count())
+            return found
+
+        write_table(folder / "feed/1.parquet", table, history)
+        before = job(table_feed(spark, f"{folder}/feed", table), f"{folder}/out").folders(stored)
+        write_table(folder / "feed/2.parquet", table, late)
         with monkeypatch.context() as patch:
-            patch.setattr(store_module, "read_folders", lambda *given: opened.extend(given[2]) or read_folders(*given))
-            store = job(table_feed(spark, str(feed), table), output)
-        assert len(before) == 8 and store.folders(stored)[:-1] == before
-        assert {path[-16:] for path in opened if f"/{stored}/" in path} == {store.folders(stored)[-1][-16:]}
-        return store
+            patch.setattr(TableStore, "read", lambda store, name: scans.append(name) or read(store, name))
+            patch.setattr(TableStore, "look_up", counted_look_up)
+            store = job(table_feed(spark, f"{folder}/feed", table), f"{folder}/out")
+        assert store.folders(stored)[:-1] == before and scans.count(stored) == len(rows)
+        return store, sum(rows)
 
-    monkeypatch.setattr(store_module, "task_count", lambda _: 8)
     return deliver
 
 
-def test_a_late_cell_touches_only_the_bucket_of_its_sheet(late_batch):
+def test_late_cells_of_many_sheets_meet_only_their_own_copies(late_batch):
     history = [(sheet_id, 4, row_no, "Nor", "NIF", "A", day(0)) for sheet_id in range(300) for row_no in range(1, 20)]
-    late = [history[0], (0, 4, 99, "Nor", "ind2", "7", day(9))]
-    store = late_batch("sheet_cells", history, late, cells.land_cells, "cells")
-    assert store.read("cells").count() == len(history) + 1
+    late = [*history[:3800:19], *((sheet_id, 4, 99, "Nor", "ind2", "7", day(9)) for sheet_id in range(200))]
+    store, rows = late_batch("sheet_cells", history, late, cells.land_cells, "cells")
+    assert rows == 200 and store.read("cells").count() == len(history) + 200
 
 
-def test_a_correction_sums_only_the_bucket_of_its_tax_id(spark, late_batch, tmp_path):
-    tables = Tables(spark, Inputs().write(tmp_path / "in"))
-    history = [(1, "a entidades.csv", day(1), sheet_text(*(respondent(f"N{n}", ind118="2") for n in range(300))))]
-    late = [(2, "b entidades.csv", day(2), sheet_text(respondent("N5", heading="SuR", ind118="9")))]
+@pytest.mark.parametrize("sheets", [2, 20])
+def test_corrections_meet_only_their_own_tax_ids_however_long_the_history(spark, late_batch, tmp_path, sheets):
+    tables = Tables(spark, Inputs().write(tmp_path))
+    history = [
+        (at, "a entidades.csv", day(at), sheet_text(*(respondent(f"N{500 * at + n}", ind118="2") for n in range(500))))
+        for at in range(sheets)
+    ]
+    moved = (respondent(f"N{n * 5 * sheets // 2}", heading="SuR", ind118="9") for n in range(200))
 
     def job(feed, output):
-        return uploads.update_territory_totals(feed, tables, output)
+        return totals.update_territory_totals(feed, tables, output)
 
-    assert rows_of(late_batch("inbox_files", history, late, job, "figures").read("totals")) == [
-        ("Nor", "entidades", 299, 598.0, None, day(1)),
-        ("SuR", "entidades", 1, 9.0, None, day(2)),
+    late = [(99, "b entidades.csv", day(99), sheet_text(*moved))]
+    store, rows = late_batch("inbox_files", history, late, job, "figures")
+    assert rows == 200 and rows_of(store.read("totals")) == [
+        ("Nor", "entidades", 500 * sheets - 200, 1000 * sheets - 400, None, day(sheets - 1)),
+        ("SuR", "entidades", 200, 1800, None, day(99)),
+    ]
+
+
+def test_withdrawals_restore_sums_times_and_nulls_exactly(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_UNMERGED_UPSERTS", 1)
+    tables, feed, found = Tables(spark, Inputs().write(tmp_path)), tmp_path / "feed", []
+    deliveries = [
+        {1: [respondent("A", q1203="7")], 3: [respondent("B", q1203="1e300", ind118="5")]},
+        {4: [respondent("B", heading="SuR", q1203="0")], 0: [respondent("A", q1203="99")]},
+        {5: [respondent("B", q1203="-2")]},
+    ]
+    for number, sheets in enumerate(deliveries):
+        rows = [(at, "a entidades.csv", day(at), sheet_text(*respondents)) for at, respondents in sheets.items()]
+        write_table(feed / f"{number}.parquet", "inbox_files", rows)
+        store = totals.update_territory_totals(table_feed(spark, str(feed), "inbox_files"), tables, f"{tmp_path}/out")
+        found.append(rows_of(store.read("totals").drop("mode")))
+    assert found == [
+        [("Nor", 2, 5, pytest.approx(1e300), day(3))],
+        [("Nor", 1, None, 7, day(1)), ("SuR", 1, None, 0, day(4))],
+        [("Nor", 2, None, 5, day(5))],
     ]
