@@ -15,22 +15,27 @@ from sheetpress.operators.rendering import Design
 from sheetpress.plans.intake.archiving import add_to_archive, inbox_as_archive
 from sheetpress.plans.intake.export import sheet_export
 from sheetpress.plans.intake.landing import ingest_sheets, store_records
+from sheetpress.plans.intake.repair import repair_sheets
+from sheetpress.plans.published.takedown import take_down
 from sheetpress.plans.published.working_tree import export_worklist
 from sheetpress.plans.reports.bundles import build_bundles, find_bundle_drift
 from sheetpress.plans.runs.archive import missing_report_run, selected_report_run, serve_name, serve_requests
 from sheetpress.plans.runs.daily import DailyRun, run_daily_reports
 from sheetpress.plans.runs.own_layouts import full_report_layout, publish_in_layouts
 from sheetpress.plans.runs.replay import snapshot_publish
+from sheetpress.plans.runs.sync import sync_working_tree
 from sheetpress.plans.warehouse.nightly import nightly_refresh
 from sheetpress.plans.warehouse.registers import REGISTER, build_register, merge_into_register, refresh_standing
 from sheetpress.plans.warehouse.response_mart import warehouse_models_build
 from sheetpress.session import build_session
+from sheetpress.sources.files import list_files
 from sheetpress.sources.inbox import decoded, list_inbox, read_inbox
 from sheetpress.sources.lookup_files import read_catalog, read_territories
 from sheetpress.sources.standard_registry import standard_registry
 from sheetpress.sources.store import TableStore
 from sheetpress.sources.tables import SCHEMAS, Tables
 from sheetpress.streaming import cells, requests, totals, uploads
+from sheetpress.streaming.archive import keep_archive
 from sheetpress.streaming.drop_folder import serve_drop_folder
 from sheetpress.streaming.feeds import inbox_feed, table_feed
 from sheetpress.vocabulary import MODES
@@ -64,8 +69,10 @@ _OPTIONS = {
     "--full-refresh": {"action": "store_true", "help": "rebuild everything"},
     "--select": {"nargs": "+", "default": (), "help": "the models to build (default: all)"},
     "--feed": {"help": "folder in which the Parquet files of the stream appear"},
+    "--statements": {"help": "folder in which the Parquet files of upload_years appear"},
+    "--tree": {"help": "report store to list, instead of trusting the table output_files"},
     "--save": {"help": "new folder for the result as Parquet (default: print the first rows)"},
-    "job": {"choices": ["reports", "uploads", "totals", "cells", "records", "intake", "requests"]},
+    "job": {"choices": ["reports", "uploads", "totals", "cells", "records", "intake", "requests", "archive"]},
     "mode": {"choices": MODES},
     "query": {"help": "a function of sheetpress.plans, such as analytics.totals.territory_totals"},
 }
@@ -149,6 +156,26 @@ def selected(spark: SparkSession, options: Options) -> None:
     print(f"{pages.count()} pages")
 
 
+def sync(spark: SparkSession, options: Options) -> None:
+    """Rewrite the outdated pages of the working tree, queue their images and PDFs, and retire the orphans."""
+    store = sync_working_tree(_tables(spark, options), options.output, _design(options))
+    store.read("outdated").groupBy("file_format", "reason").count().show()
+
+
+def takedown(spark: SparkSession, options: Options) -> None:
+    """List the published files of respondents who no longer want to be public, and all others apart."""
+    tables = _tables(spark, options)
+    if options.inbox:
+        tables = tables.replacing(inbox_files=_uploads(spark, options))
+    print(f"{take_down(tables, options.output).read('takedowns').count()} files to withdraw")
+
+
+def repair(spark: SparkSession, options: Options) -> None:
+    """Write corrected copies of the inbox's sheets that have a mistyped territory or property name."""
+    store = repair_sheets(_tables(spark, options).replacing(inbox_files=_uploads(spark, options)), options.output)
+    store.read("doubtful_fields").groupBy("sort", "status").count().show()
+
+
 def replay(spark: SparkSession, options: Options) -> None:
     """Publish a snapshot for each successful run in the log that has none yet."""
     snapshot_publish(spark, options.data, options.output).where(F.col("is_current")).show()
@@ -235,7 +262,12 @@ def stream(spark: SparkSession, options: Options) -> None:
         "records": lambda: cells.assemble_respondents(feed("sheet_cells"), tables["property_registry"], output),
         "intake": lambda: cells.watch_intake(feed("sheet_cells"), tables["property_registry"], output),
         "requests": lambda: requests.answer_requests(feed("name_requests"), sheet_candidates(tables), output),
+        "archive": lambda: keep_archive(
+            feed("inbox_files"), table_feed(spark, options.statements, "upload_years"), tables, output
+        ),
     }
+    if options.job == "archive" and not options.statements:
+        raise SystemExit("The archive stream needs --statements.")
     if options.job == "reports" and options.year is None:
         raise SystemExit("The reports stream needs --year.")
     jobs[options.job]()
@@ -269,6 +301,9 @@ _COMMANDS = {
     named: (("--data", "--output"), _PAGES),
     missing: (("--data", "--output"), _PAGES),
     selected: (("--data", "--output"), _PAGES),
+    sync: (("--data", "--output"), ("--tree", "--layouts", "--partner-logo")),
+    takedown: (("--data", "--output"), ("--tree", "--inbox")),
+    repair: (("--inbox", "--output"), ("--data", "--territory-file")),
     replay: (("--data", "--output"), ()),
     export: (("--data", "--output"), (*_SELECTION, "--nif", "--regenerate")),
     ingest: (("--inbox", "--output"), ()),
@@ -281,7 +316,7 @@ _COMMANDS = {
     models: (("--data", "--output"), ("--select",)),
     refresh: (("--data", "--output"), ("--years", "--full-refresh")),
     register: (("--data", "--output"), ("--full-refresh",)),
-    stream: (("--output",), ("job", "--feed", "--inbox", "--year", *_LOOKUPS, *_PAGES)),
+    stream: (("--output",), ("job", "--feed", "--inbox", "--statements", "--year", *_LOOKUPS, *_PAGES)),
     superseded: (("--output",), ()),
     query: (("--data",), ("query", "--save")),
 }
@@ -290,7 +325,7 @@ _COMMANDS = {
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sheetpress", description=__doc__)
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
-    parser.set_defaults(territory_file=None, catalog_file=None, sheet=None)
+    parser.set_defaults(territory_file=None, catalog_file=None, sheet=None, tree=None)
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, (needed, others) in _COMMANDS.items():
         sub = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
@@ -308,6 +343,8 @@ def _tables(spark: SparkSession, options: Options) -> Tables:
         given["territories"] = read_territories(spark, options.territory_file)
     if options.catalog_file:
         given["message_catalog"] = read_catalog(spark, options.catalog_file)
+    if options.tree:
+        given["output_files"] = list_files(spark, options.tree, depth=None).withColumnRenamed("path", "file_path")
     return Tables(spark, options.data, **given)
 
 

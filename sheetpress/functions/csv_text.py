@@ -49,5 +49,21 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.zip_with(quoted, plain, _unquoted)).otherwise(F.split(record, ","))
 
 
+def raw_fields(record: Column) -> Column:
+    """All fields of a record as they stand in it, so that joining them with commas gives the record again."""
+    with_commas = F.regexp_extract_all(joined(",", record), F.lit(_FIELD_AFTER_COMMA), 0)
+    return F.transform(with_commas, lambda field: F.substr(field, F.lit(2)))
+
+
+def as_field(text: Column) -> Column:
+    """A CSV field, in quotes only if it needs them."""
+    return F.when(text.rlike('[,"\r\n]'), joined('"', replaced(text, {'"': '""'}), '"')).otherwise(text)
+
+
+def as_text(records: Column) -> Column:
+    """The reverse of ``split_records``, with a byte order mark and CRLF, which no record can be confused with."""
+    return joined("\ufeff", F.array_join(records, "\r\n"), "\r\n")
+
+
 def _unquoted(quoted: Column, plain: Column) -> Column:
     return F.concat(replaced(quoted, {'""': '"'}), plain)

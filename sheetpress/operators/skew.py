@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetpress.workspace import checkpointed
+from sheetpress.workspace import MAX_LOOKUP_BYTES, checkpointed
 
 SALTS = 1024
 
@@ -88,3 +88,11 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_b
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     copies = salted.select(*key, "salt").distinct().join(lookup, list(key))
     return salted.join(copies, [*key, "salt"], "left").drop("salt")
+
+
+def joined_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
+    """``salted_join`` of two stored tables, or a broadcast if the lookup's rows are measured and found small."""
+    size = lookup.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
+    if size <= MAX_LOOKUP_BYTES:
+        return rows.join(F.broadcast(lookup), list(key), "left")
+    return salted_join(rows, lookup, key, spread_by)

@@ -11,15 +11,19 @@ from sheetpress.workspace import checkpointed, fresh_folder
 
 def inbox_as_archive(tables: Tables, year: int) -> Tables:
     """The same tables, with the readable inbox sheets standing in as an archive of the given year."""
-    uploads = tables["inbox_files"]
-    records = sheet_records(uploads, "file_name", "uploaded_at").withColumn("sheet_id", F.col("file_id"))
-    sheets = records.where(F.col("row_no") == 0).select(
-        "sheet_id", "file_name", F.lit(year).alias("survey_year"), F.col("uploaded_at").alias("landed_at")
+    headers = sheet_records(tables["inbox_files"], "file_name", "uploaded_at").where(F.col("row_no") == 0)
+    sheets = headers.select("file_id", "file_name", F.lit(year), "uploaded_at")
+    return tables.replacing(
+        landed_sheets=sheets.toDF("sheet_id", "file_name", "survey_year", "landed_at"),
+        sheet_cells=archived_cells(tables["inbox_files"]),
     )
-    cells = record_cells(records.where(F.col("row_no") > 0)).select(
-        "sheet_id", "col_no", "row_no", "heading", "property", "cell", F.col("uploaded_at").alias("loaded_at")
-    )
-    return tables.replacing(landed_sheets=sheets, sheet_cells=cells)
+
+
+def archived_cells(uploads: DataFrame) -> DataFrame:
+    """The readable sheets as ``sheet_cells`` rows: a cell, as typed, per respondent and record after the header."""
+    cells = record_cells(sheet_records(uploads, "uploaded_at").where(F.col("row_no") > 0))
+    renamed = cells.withColumnsRenamed({"file_id": "sheet_id", "uploaded_at": "loaded_at"})
+    return renamed.select("sheet_id", "col_no", "row_no", "heading", "property", "cell", "loaded_at")
 
 
 def add_to_archive(uploads: DataFrame, archive: str, year: int) -> Tables:

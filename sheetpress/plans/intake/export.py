@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetpress.functions.answers import answer_values
+from sheetpress.functions.csv_text import as_field
 from sheetpress.operators.respondents import standing_respondents, with_answers
 from sheetpress.operators.sheets import FIRST_RESPONDENT_FIELD, STRIP_WIDTH
 from sheetpress.operators.skew import in_order
@@ -56,7 +57,7 @@ def sheet_export(
         .repartition(*SHEET, "strip")
         .select(*SHEET, "width", "strip", "position", F.explode("column").alias("property", "answer"))
     )
-    field = F.struct("position", _quoted(F.coalesce("answer", F.lit(""))).alias("text"))
+    field = F.struct("position", as_field(F.coalesce("answer", F.lit(""))).alias("text"))
     strips = fields.groupBy(*SHEET, "width", "strip", "property").agg(
         F.sort_array(F.collect_list(field)).alias("fields"),
         F.min("position").alias("first"),
@@ -74,18 +75,12 @@ def sheet_export(
     name = F.when(prop == "", HEADER_NAME).when(prop == ASSESSMENT, ASSESSMENT_NAME).otherwise(prop)
     texts = strips.withColumns({
         "path": F.format_string("%d/%s-%s %s.csv", "survey_year", readable, digest, "mode"),
-        "opening": F.concat(F.lit(","), _quoted(name), F.lit(",,")).cast("binary"),
+        "opening": F.concat(F.lit(","), as_field(name), F.lit(",,")).cast("binary"),
         "text": F.array_join(F.transform("fields", after_its_commas), "").cast("binary"),
     })
     return _measure_sheets(_write_sheets(texts.drop("fields"), folder), folder).drop("path")
 
 
-def _quoted(text: Column) -> Column:
-    """A CSV field, in quotes only if it needs them."""
-    in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike('[,"\r\n]'), in_quotes).otherwise(text)
-
-
 def _write_sheets(strips: DataFrame, folder: Folder) -> DataFrame:
     """Stream each sheet's strips into its file, with empty fields where a strip lacks a record; a row per file.
 

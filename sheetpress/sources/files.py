@@ -17,7 +17,6 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetpress.functions.text import or_blank
 from sheetpress.sources.hadoop import HadoopPath
 from sheetpress.workspace import fresh_folder, task_count
 
@@ -139,18 +138,22 @@ def describe_files(paths: DataFrame, location: str) -> DataFrame:
 
     Asking for these is what makes a listing slow, so all tasks share that work, also for a single folder.
     """
-    folder = Folder(paths.sparkSession, location)
-
-    def describe(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = folder.identities(batch["path"].to_pylist())
-            sizes, times = ([identity and identity[part] for identity in found] for part in (0, 1))
-            columns = [batch["path"], pa.array(sizes, pa.int64()), pa.array(times, pa.timestamp("us"))]
-            yield pa.record_batch(columns, ["path", "size_bytes", "modified_at"]).drop_null()
-
     # A folder that changes while it is read may show a name twice.
     distinct = _spread(paths.select("path")).distinct()
-    return distinct.mapInArrow(describe, "path string, size_bytes bigint, modified_at timestamp_ntz")
+    return with_identity(distinct, location, F.col("path")).dropna(subset="identity").select("path", "identity.*")
+
+
+def with_identity(rows: DataFrame, location: str, path: Column) -> DataFrame:
+    """Add the ``identity`` of the file at each row's ``path``: its size and time, or null without a path or a file."""
+    folder = Folder(rows.sparkSession, location)
+
+    @F.arrow_udf("struct<size_bytes: bigint, modified_at: timestamp_ntz>")
+    def identities(paths: pa.Array) -> pa.Array:
+        found = iter(folder.identities(paths.drop_null().to_pylist()))
+        fields = pa.struct({"size_bytes": pa.int64(), "modified_at": pa.timestamp("us")})
+        return pa.array([next(found) if is_given else None for is_given in paths.is_valid().to_pylist()], fields)
+
+    return rows.withColumn("identity", identities.asNondeterministic()(path))
 
 
 def read_files(listing: DataFrame, location: str) -> DataFrame:
@@ -185,15 +188,7 @@ def without_existing(rows: DataFrame, location: str, path: Column) -> DataFrame:
     """The rows whose ``path`` is null or no file. Each path is probed, so no large folder is ever listed."""
     if not HadoopPath(rows.sparkSession, location).exists():
         return rows
-    folder = Folder(rows.sparkSession, location)
-
-    def probe(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            absent = [found is None for found in folder.identities(batch["probed_path"].to_pylist())]
-            yield batch.filter(pa.array(absent, pa.bool_()))
-
-    probed = rows.withColumn("probed_path", or_blank(path))
-    return probed.mapInArrow(probe, probed.schema).drop("probed_path")
+    return with_identity(rows, location, path).where(F.col("identity").isNull()).drop("identity")
 
 
 def write_files(files: DataFrame, location: str) -> int:

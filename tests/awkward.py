@@ -64,6 +64,9 @@ def awkward_tables(seed: int = 7) -> Inputs:
         inputs.add("name_requests", *[request] * dice.choice([1, 1, 2]))
     for rows in inputs.rows.values():
         dice.shuffle(rows)
+    for statement_id in range(120):
+        statement = (statement_id, dice.randrange(45), dice.choice([2024, 2025, 2025, 7, None]), day(dice.randrange(3)))
+        inputs.add("upload_years", *[statement] * dice.choice([1, 1, 2]))
     return inputs
 
 
