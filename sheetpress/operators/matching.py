@@ -86,14 +86,17 @@ def _search_crowded(
     and otherwise that score is the lowest bar that it still needs. Where the bar is so low that most names could reach
     it, the form is swept over its whole sheet in tiles.
     """
+
+    def score(tiled: DataFrame) -> DataFrame:
+        return score_tiles(tiled, floor, limit).select("typed.search_no", "candidate", "score")
+
     index, answers, unsettled = NameIndex(names, tile_size), [], searches
     pending, bar = searches.withColumn("reached", F.lit(floor)), F.col("bar")
     for hoped in (*HOPED_SCORES, floor) if limit else (floor,):
         probes = checkpointed(index.probes(pending.withColumn("bar", F.greatest("reached", F.lit(hoped)))))
         if probes.isEmpty():
             break
-        scores = score_tiles(index.candidate_tiles(probes), floor, limit).select("typed.search_no", "candidate", "score")
-        is_settled = F.col("reached") >= bar
+        scores, is_settled = score(index.candidate_tiles(probes)), F.col("reached") >= bar
         if limit:
             scores = checkpointed(scores)
             rank = F.row_number().over(Window.partitionBy("search_no").orderBy(F.desc("score")))
@@ -111,8 +114,7 @@ def _search_crowded(
 
     members = unsettled.select("sheet_id", F.struct("search_no", "form").alias("typed"))
     members = members.unionByName(names, allowMissingColumns=True).withColumnRenamed("sheet_id", "bucket")
-    swept = score_tiles(tiles(members, tile_size), floor, limit).select("typed.search_no", "candidate", "score")
-    return reduce(DataFrame.unionByName, answers, swept)
+    return reduce(DataFrame.unionByName, answers, score(tiles(members, tile_size)))
 
 
 def best_matches(

@@ -7,7 +7,8 @@ WITH choices AS (
 ), blocked AS (
     FROM choices AS refusal
     WHERE said = 'no' AND NOT EXISTS (
-        FROM choices AS later WHERE later.stem = refusal.stem AND later.turn > refusal.turn AND later.said IN ('si', 'sí')
+        FROM choices AS later
+        WHERE later.stem = refusal.stem AND later.turn > refusal.turn AND later.said IN ('si', 'sí')
     )
     QUALIFY turn = min(turn) OVER (PARTITION BY stem)
 )
