@@ -46,7 +46,14 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if _estimated_bytes(stored) < 2**63:
+        return stored
+    # A checkpoint inherits the size that Spark guessed for its plan, and each join multiplies such guesses. In a loop
+    # their digits would double with every pass until planning never ends, so an absurd guess is dropped.
+    session, plan = rows.sparkSession, stored._jdf
+    anew = session._jsparkSession.internalCreateDataFrame(plan.queryExecution().toRdd(), plan.schema(), False)
+    return DataFrame(anew, session)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -54,8 +61,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
     Lookups have few keys, such as a handful of languages, so shuffling by them would be badly skewed.
     """
-    size = int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return lookup.hint("broadcast") if size <= MAX_LOOKUP_BYTES else lookup
+    return lookup.hint("broadcast") if _estimated_bytes(lookup) <= MAX_LOOKUP_BYTES else lookup
 
 
 def task_count(spark: SparkSession) -> int:
@@ -72,5 +78,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in running]
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")

@@ -16,7 +16,7 @@ from sheetpress.sources.files import list_files, read_files, write_files
 from sheetpress.sources.inbox import decoded, list_inbox, read_inbox
 from sheetpress.sources.lookup_files import read_catalog, read_territories
 from sheetpress.sources.store import TableStore, save_table
-from sheetpress.workspace import fresh_folder
+from sheetpress.workspace import checkpointed, fresh_folder
 from tests.builders import day
 from tests.support import files_under, rows_of
 
@@ -159,6 +159,13 @@ def test_scratch_folders_lie_in_the_configured_shared_folder(spark, tmp_path):
     assert second.startswith(configured or spark.sparkContext.getCheckpointDir())
 
 
+def test_guessed_sizes_do_not_pile_up_in_a_loop_of_joins(spark):
+    rows = spark.range(3)
+    for _ in range(9):
+        rows = checkpointed(rows.join(rows, "id"))
+    assert rows.count() == 3 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**63
+
+
 def test_reading_some_values_opens_only_their_files(spark, tmp_path):
     languages = ["cas", "català", "catalá", "x" * 300, "x" * 301, "../a/b", "", None]
     rows = [(territory, lang) for territory in ("Nor", "SuR") for lang in languages]
