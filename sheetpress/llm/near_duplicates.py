@@ -1,11 +1,15 @@
 """Groups of near-duplicate documents by b-bit MinHash (Li and König, "b-Bit Minwise Hashing", 2010).
 
 1. Every text gets band keys and a signature that packs the low bits of its minima. Equal sets become one row.
-2. Sets that share a band are compared by counting signature bits. Those that may be similar form a neighbourhood.
-3. Only documents in a neighbourhood are read again, and their links are confirmed on the full shingle sets.
-
-Steps 2 and 3 never list the pairs of a group. They work in tiles of bounded size, skip pairs that are connected
-already, and return at most one link for each row of a tile.
+2. Sets that share a band are compared by counting signature bits, in small tiles. Those that may be similar are
+   suspects, and so are all members of a bucket that is too crowded for one tile.
+3. Only suspects are read again. Each is confirmed on the full shingle sets against one partner, which joins most
+   groups of near copies at one comparison a document.
+4. Where suspects are still apart, an exact prefix filter shows who could yet be linked. Texts from one template and
+   neighbouring crowds end here, and the rest are compared in tiles of bounded size.
+
+No step lists the pairs of a group or drops one that could be linked. Work grows faster than the input only where many
+texts lie just below the threshold from each other and have no rare shingles to tell them apart.
 """
 
 import math
@@ -18,22 +22,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from sheetpress.llm import linking, prefix_filter
 from sheetpress.llm import text_arrays as arrays
-from sheetpress.operators.components import connected_components, merge_roots
+from sheetpress.llm.columns import passed_on
+from sheetpress.operators.components import connected_components
 from sheetpress.operators.pruning import MAX_BROADCAST_KEYS, rows_near
-from sheetpress.workspace import checkpointed, task_count
+from sheetpress.workspace import checkpointed
 
 # The chance that two sets exactly at the threshold share no band. It falls steeply for more similar ones.
 MISS_RATE = 1e-5
-# A chunk holds about this many documents; a long one counts once for every SHINGLES_PER_WEIGHT shingles.
+# A tile of signatures holds about this many.
+SIGNATURES_PER_TILE = 64
+# A chunk of full sets holds about this many; a large one counts once for every SHINGLES_PER_WEIGHT shingles.
 CHUNK_WEIGHT = 512
 SHINGLES_PER_WEIGHT = 1024
-ANCHORS = 6
-
-# Given the payloads of some rows, a function that tells which pairs of row numbers match.
-Comparison = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -98,9 +101,36 @@ class MinHash:
         differing = np.bitwise_count(np.bitwise_or.reduce(left ^ right, axis=1)).sum(axis=1)
         return 1 - differing / self.permutations / (1 - 0.5**self.bits)
 
+    def by_signature(self, payloads: pa.Array) -> Callable:
+        """A ``Comparison`` of signatures: whether the sets may be similar."""
+        signatures = arrays.flat_bytes(payloads)[0].view(np.uint64).reshape(len(payloads), self.bits, -1)
+        least = self.least_estimate
+        return lambda left, right: self.estimate(signatures[left], signatures[right]) >= least
+
+    def by_full_set(self, payloads: pa.Array) -> Callable:
+        """A ``Comparison`` of signatures that are followed by their shingles: whether the sets are similar."""
+        cut = self.bits * self.permutations // 8
+        may_match = self.by_signature(pc.binary_slice(payloads, 0, cut))
+        data, bounds = arrays.flat_bytes(payloads)
+        each = [data[start + cut:stop].view(np.uint64) for start, stop in pairwise(bounds.tolist())]
+        sizes = (np.diff(bounds) - cut) // 8
+
+        def confirm(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            common = np.zeros(len(left), np.int64)
+            for pair in np.flatnonzero(may_match(left, right)):
+                ours, theirs = each[left[pair]], each[right[pair]]
+                common[pair] = np.count_nonzero(theirs.take(theirs.searchsorted(ours), mode="clip") == ours)
+            return (common > 0) & (100 * common >= self.min_percent * (sizes[left] + sizes[right] - common))
+
+        return confirm
+
 
 def sketch_documents(docs: DataFrame, minhash: MinHash, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The columns in ``keep``, ``n_shingles``, a 128-bit ``fingerprint`` of the set, ``signature`` and ``bands``."""
+    """The columns in ``keep``, ``n_shingles``, a 128-bit ``fingerprint`` of the set, ``signature`` and ``bands``.
+
+    A kept column gives way to an added one of the same name.
+    """
+    keep, schema = passed_on(docs, keep, "n_shingles long, fingerprint binary, signature binary, bands array<long>")
     rows = minhash.band_rows
     n_bands = minhash.permutations // rows
 
@@ -121,8 +151,6 @@ def sketch_documents(docs: DataFrame, minhash: MinHash, keep: Sequence[str] = ("
                 "bands": pa.ListArray.from_arrays(n_bands * steps, bands),
             })
 
-    added = StructType.fromDDL("n_shingles long, fingerprint binary, signature binary, bands array<long>")
-    schema = StructType([*docs.select(*keep).schema, *added])
     return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(sketch, schema)
 
 
@@ -134,7 +162,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), chunk_w
 
     A null or blank text has an empty set and no link. A row without an id has no link and no component, and is
     kept. Rows that share an id are one document with the links of all their texts, and each is returned. Texts of
-    any length count whole. Columns other than ``doc_id`` and ``text`` are ignored.
+    any length count whole, and an empty table stays empty. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = checkpointed(sketch_documents(docs, minhash))
@@ -151,40 +179,8 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), chunk_w
         .where(F.col("node") > F.col("parent"))
         .select("node", "parent")
     )
-
-    def by_signature(payloads: pa.Array) -> Callable:
-        signatures = arrays.flat_bytes(payloads)[0].view(np.uint64).reshape(len(payloads), minhash.bits, -1)
-        least = minhash.least_estimate
-        return lambda left, right: minhash.estimate(signatures[left], signatures[right]) >= least
-
-    buckets = sets.select(F.explode("bands").alias("group"), "doc_id", F.lit(1).cast("long").alias("weight"))
-    signatures = sets.select("doc_id", F.col("signature").alias("payload"))
-    candidates = connected_components(_link_within_groups(buckets, signatures, by_signature, chunk_weight))
-
-    def by_full_set(payloads: pa.Array) -> Callable:
-        shingles, bounds = minhash.shingle_sets(payloads)
-        signatures = minhash.pack(minhash.minima(shingles, bounds))
-        each, sizes, least = np.split(shingles, bounds[1:-1]), np.diff(bounds), minhash.least_estimate
-
-        def confirm(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            common = np.zeros(len(left), np.int64)
-            for pair in np.flatnonzero(minhash.estimate(signatures[left], signatures[right]) >= least):
-                ours, theirs = each[left[pair]], each[right[pair]]
-                common[pair] = np.count_nonzero(theirs.take(theirs.searchsorted(ours), mode="clip") == ours)
-            return (common > 0) & (100 * common >= minhash.min_percent * (sizes[left] + sizes[right] - common))
-
-        return confirm
-
-    neighbourhoods = checkpointed(
-        candidates.select(F.col("component").alias("group"), F.explode(F.array("node", "component")).alias("doc_id"))
-        .distinct()
-        .join(sets.select("doc_id", F.ceil(F.col("n_shingles") / SHINGLES_PER_WEIGHT).alias("weight")), "doc_id")
-    )
-    texts = rows_near(docs, neighbourhoods, ["doc_id"]).join(neighbourhoods, "doc_id", "left_semi")
-    texts = checkpointed(texts.select("doc_id", F.col("text").alias("payload")).distinct())
-    links = _link_within_groups(neighbourhoods, texts, by_full_set, chunk_weight)
-
-    components = connected_components(copy_links.unionByName(links)).withColumnRenamed("node", "doc_id")
+    links = _links_between(sets, docs, minhash, chunk_weight)
+    components = connected_components(copy_links.union(links)).withColumnRenamed("node", "doc_id")
     return sketches.join(components, "doc_id", "left").select(
         "doc_id",
         "n_shingles",
@@ -193,111 +189,76 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), chunk_w
     )
 
 
-def _link_within_groups(members: DataFrame, payloads: DataFrame, compare: Comparison, chunk_weight: int) -> DataFrame:
-    """Links (``node``, ``parent``) that connect just what comparing all pairs of each ``group`` would connect.
+def _links_between(sets: DataFrame, docs: DataFrame, minhash: MinHash, chunk_weight: int) -> DataFrame:
+    """Links that connect all that confirming every pair of distinct ``sets`` with a common band would connect."""
+    suspects = checkpointed(_suspects(sets, minhash))
+    partners = checkpointed(suspects.groupBy("doc_id").agg(F.min("label").alias("partner")))
+    full_sets = checkpointed(_full_sets(docs, partners, minhash))
+    proposed = linking.as_links(partners, "doc_id", "partner")
+    known = connected_components(linking.matching_pairs(proposed, full_sets, minhash.by_full_set))
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        joined = rows.join(known.toDF("doc_id", "component"), "doc_id", "left")
+        return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
-    A group is cut into chunks, and each chunk is linked within itself. A few anchors go to all chunks of their
-    group, and the members that reach the best anchor are the group's core. The core is connected, so only chunks of
-    the rest must meet each other and the core. A group of true near copies thus costs time in proportion to its size.
+    apart = checkpointed(prefix_filter.in_divided(labelled(suspects), "group").select("doc_id").distinct())
+    if apart.isEmpty():
+        return known
+    open_sets = checkpointed(rows_near(full_sets, apart, ["doc_id"]).join(apart, "doc_id", "left_semi"))
+    postings = labelled(prefix_filter.prefix_postings(_elements(open_sets, minhash), minhash.min_percent))
+    label, weight = F.col("component").alias("label"), F.ceil(F.col("size") / SHINGLES_PER_WEIGHT).alias("weight")
+    members = prefix_filter.contested_groups(postings).select("group", "doc_id", label, weight)
+    return known.union(linking.link_within_groups(checkpointed(members), open_sets, minhash.by_full_set, chunk_weight))
+
+
+def _suspects(sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each ``group`` of documents that a band and their signatures bring together, or a crowded band alone.
+
+    A member's ``label`` is the smallest id to which likely pairs lead within its tile.
     """
-    sizes = members.groupBy("group").agg(F.sum("weight").alias("total")).where(F.col("total") > 1)
-    sizes = checkpointed(sizes.select("group", F.ceil(F.col("total") / chunk_weight).alias("chunks")))
-    members = checkpointed(rows_near(members, sizes, ["group"]).join(sizes, "group"))
-
-    bits = [1 << number for number in range(ANCHORS)]
-    picks = [
-        F.struct(F.min_by("doc_id", F.xxhash64("doc_id", F.lit(bit))).alias("doc_id"), F.lit(bit).alias("anchors"))
-        for bit in bits
-    ]
-    anchors = (
-        members.where(F.col("chunks") > 1)
-        .groupBy("group", "chunks")
-        .agg(F.array(*picks).alias("picks"))
-        .select("group", "chunks", F.inline("picks"), F.lit(0).alias("weight"))
-        .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    )
-    dealt = members.withColumns({"anchors": F.lit(0), "chunk": F.pmod(F.xxhash64("doc_id"), F.col("chunks"))})
-    tiles = dealt.unionByName(anchors).withColumns(
-        {"tile": F.xxhash64("group", "chunk"), "side": F.lit(0), "label": F.col("doc_id")}
-    )
-    labelled = checkpointed(_link_tiles(tiles.join(payloads, "doc_id"), compare))
-    links = labelled.select("doc_id", "label")
-
-    crowded = labelled.where((F.col("chunks") > 1) & (F.col("weight") > 0))
-    reached = [
-        F.struct(
-            F.sum(F.when(F.col("anchors").bitwiseAND(bit) > 0, F.col("weight")).otherwise(0)).alias("weight"),
-            F.min(F.when(F.col("anchors").bitwiseAND(bit) > 0, F.col("doc_id"))).alias("label"),
-            F.lit(bit).alias("bit"),
-        )
-        for bit in bits
-    ]
-    cores = checkpointed(
-        crowded.groupBy("group")
-        .agg(F.greatest(*reached).alias("core"), F.sum("weight").alias("total"))
-        .where(F.col("total") > F.col("core.weight"))
-    )
-    if not cores.isEmpty():
-        in_core = F.col("anchors").bitwiseAND(F.col("core.bit")) > 0
-        rest_chunks = F.ceil((F.col("total") - F.col("core.weight")) / chunk_weight)
-        core_chunks = F.ceil(F.col("core.weight") / chunk_weight)
-        spread = F.xxhash64("doc_id")
-        chunk = F.when(in_core, rest_chunks + F.pmod(spread, core_chunks)).otherwise(F.pmod(spread, rest_chunks))
-        to_meet = F.when(in_core, rest_chunks).otherwise(rest_chunks + core_chunks)
-        visits = crowded.join(cores, "group").select(
-            "group",
-            "doc_id",
-            "anchors",
-            F.when(in_core, F.col("core.label")).otherwise(F.col("label")).alias("label"),
-            chunk.alias("chunk"),
-            F.explode(F.sequence(F.lit(0), to_meet - 1)).alias("other"),
-        )
-        tiles = visits.withColumns({
-            "tile": F.xxhash64("group", F.least("chunk", "other"), F.greatest("chunk", "other")),
-            "side": F.col("chunk") - F.col("other"),
-        })
-        links = links.unionByName(_link_tiles(tiles.join(payloads, "doc_id"), compare).select("doc_id", "label"))
-    return links.where(F.col("doc_id") != F.col("label")).select(
-        F.greatest("doc_id", "label").alias("node"), F.least("doc_id", "label").alias("parent")
+    buckets = sets.select(F.explode("bands").alias("band"), "doc_id")
+    shared = checkpointed(buckets.groupBy("band").count().where(F.col("count") > 1))
+    chunk = F.pmod(F.xxhash64("doc_id", "band"), F.ceil(F.col("count") / SIGNATURES_PER_TILE))
+    tiles = rows_near(buckets, shared, ["band"]).join(shared, "band").withColumns(
+        {"tile": F.xxhash64("band", chunk), "side": F.lit(0), "label": F.col("doc_id"), "anchors": F.lit(0)}
     )
+    signatures = sets.select("doc_id", F.col("signature").alias("payload"))
+    labelled = linking.link_tiles(tiles.join(signatures, "doc_id"), minhash.by_signature)
+    is_crowded = F.col("count") > SIGNATURES_PER_TILE
+    group = F.when(is_crowded, F.col("band")).otherwise(F.xxhash64("band", "label"))
+    ends = F.when(is_crowded, F.array("doc_id")).when(F.col("doc_id") != F.col("label"), F.array("doc_id", "label"))
+    return labelled.select(group.alias("group"), F.explode(ends).alias("doc_id"), "label")
 
 
-def _link_tiles(rows: DataFrame, compare: Comparison) -> DataFrame:
-    """Give the connected rows of each ``tile`` one ``label`` and the union of their ``anchors``.
+def _full_sets(docs: DataFrame, wanted: DataFrame, minhash: MinHash) -> DataFrame:
+    """For each distinct text of the ``wanted`` ids, a ``payload`` of its signature followed by its shingles."""
 
-    Rows that come with the same label are connected already, and rows on the same non-zero ``side`` are not compared.
-    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.sized_slices(batches, "text"):
+            shingles, bounds = minhash.shingle_sets(batch["text"])
+            signatures = minhash.pack(minhash.minima(shingles, bounds))
+            heads = arrays.binary_rows(signatures.ravel(), signatures[0].size * np.arange(len(batch) + 1))
+            payloads = pc.binary_join_element_wise(heads, arrays.binary_rows(shingles, bounds), b"")
+            yield pa.record_batch({"doc_id": batch["doc_id"], "payload": payloads})
+
+    texts = rows_near(docs, wanted, ["doc_id"]).join(wanted.hint("merge"), "doc_id", "left_semi").distinct()
+    return texts.mapInArrow(pack, "doc_id long, payload binary")
+
+
+def _elements(full_sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """A row for each shingle of each set, as the prefix filter takes them."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.sized_slices(batches, "shingles"):
+            data, bounds = arrays.flat_bytes(batch["shingles"])
+            sizes = np.diff(bounds) // 8
+            owners = batch.drop_columns("shingles").append_column("size", pa.array(sizes))
+            shingles = pa.array(data.view(np.int64))
+            yield owners.take(np.arange(len(batch)).repeat(sizes)).append_column("element", shingles)
 
-    def link(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tile, side, label, anchors = (batch[name].to_numpy() for name in ("tile", "side", "label", "anchors"))
-        matches, tile_end = compare(batch["payload"]), np.searchsorted(tile, tile, "right")
-        waiting = np.arange(batch.num_rows)
-        root = np.maximum.accumulate(waiting * ((tile != np.roll(tile, 1)) | (label != np.roll(label, 1))))
-        # All tiles advance together: first every row meets the next one, then the one after, and so on.
-        for gap in range(1, (tile_end - waiting).max()):
-            waiting = waiting[waiting + gap < tile_end[waiting]]
-            left = waiting[(root[waiting] != root[waiting + gap]) & (side[waiting] * side[waiting + gap] <= 0)]
-            if len(left):
-                left = left[matches(left, left + gap)]
-                root = merge_roots(root, left, left + gap)
-        united = np.zeros_like(anchors)
-        np.bitwise_or.at(united, root, anchors)
-        columns = {name: batch[name] for name in batch.schema.names if name != "payload"}
-        return pa.record_batch({**columns, "label": label[root], "anchors": united[root]})
-
-    def link_whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in arrays.sized_slices(batches, "payload"):
-            held.append(batch)
-            if held[0]["tile"][0] != batch["tile"][-1]:
-                unfinished = pc.index(batch["tile"], batch["tile"][-1]).as_py()
-                yield link(pa.concat_batches([*held[:-1], batch[:unfinished]]))
-                held = [batch[unfinished:]]
-        if held:
-            yield link(pa.concat_batches(held))
-
-    by_tile = rows.repartition(task_count(rows.sparkSession), "tile").sortWithinPartitions("tile", "label")
-    return by_tile.mapInArrow(link_whole_tiles, rows.drop("payload").schema)
+    shingles = F.substr("payload", F.lit(minhash.bits * minhash.permutations // 8 + 1)).alias("shingles")
+    sets = full_sets.select("doc_id", F.xxhash64("payload").alias("text_key"), shingles)
+    return sets.mapInArrow(unpack, "doc_id long, text_key long, size long, element long")
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:

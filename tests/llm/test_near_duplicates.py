@@ -1,3 +1,4 @@
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -5,7 +6,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sheetpress.llm.near_duplicates import MinHash, _link_within_groups, near_duplicate_groups, word_pair_duplicates
+from sheetpress.llm import linking
+from sheetpress.llm.near_duplicates import MinHash, near_duplicate_groups, word_pair_duplicates
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, edited, prose, words_of, write_corpus
 from tests.support import in_any_order, rows_of
 
@@ -60,6 +62,50 @@ def test_groups_match_brute_force_when_crowds_are_cut_into_tiles(spark, many_par
     assert rows_of(found) == brute_force(rows, 2)
 
 
+def test_many_texts_around_the_threshold_match_brute_force(spark, monkeypatch):
+    tiled, link_within_groups, chance = [], linking.link_within_groups, np.random.default_rng(5)
+    monkeypatch.setattr(linking, "link_within_groups", lambda *given: tiled.append(1) or link_within_groups(*given))
+    # Every text picks one of two words in each of 16 places, so no shingle is rare.
+    picks = chance.integers(0, 2, (300, 16))
+    rows = [(n, " ".join(f"pick{at}-{pick} a{at} b{at} c{at}" for at, pick in enumerate(picks[n]))) for n in range(300)]
+    found = near_duplicate_groups(spark.createDataFrame(documents(rows)), MinHash(shingle_words=2), chunk_weight=40)
+    assert rows_of(found) == brute_force(rows, 2) and tiled
+
+
+def test_work_grows_in_proportion_for_a_template_a_chain_and_two_crowds(spark, monkeypatch):
+    work, matching_pairs, link_tiles = {}, linking.matching_pairs, linking.link_tiles
+    kind = F.floor(F.col("doc_id") / 10**6).alias("kind")
+
+    def count(costs, compare):
+        for kind_no, compared, moved in costs.collect():
+            work[size][compare.__name__, "compared", kind_no] += compared
+            work[size][compare.__name__, "moved", kind_no] += moved
+
+    def counted_pairs(pairs, payloads, compare):
+        count(pairs.withColumnRenamed("node", "doc_id").groupBy(kind).agg(F.count("*"), 2 * F.count("*")), compare)
+        return matching_pairs(pairs, payloads, compare)
+
+    def counted_tiles(rows, compare):
+        tiles = rows.groupBy(kind, "tile").count()
+        count(tiles.groupBy("kind").agg(F.sum(F.col("count") ** 2 / 2), F.sum("count")), compare)
+        return link_tiles(rows, compare)
+
+    monkeypatch.setattr(linking, "matching_pairs", counted_pairs)
+    monkeypatch.setattr(linking, "link_tiles", counted_tiles)
+    for size in (1000, 4000):
+        work[size], ids = Counter(), np.random.default_rng(size).permutation(size).tolist()
+        texts = [
+            [f"{counting(0, 80)} {counting(100 + 20 * n, 120 + 20 * n)}" for n in range(size)],
+            [counting(10**6 + 4 * n, 10**6 + 4 * n + 100) for n in range(size)],
+            [f"{counting(-200, -120)} {counting(-100 + n % 2 * 50, -86 + n % 2 * 50)} own{n}" for n in range(size)],
+        ]
+        rows = [(10**6 * number + n, text) for number, own in enumerate(texts) for n, text in zip(ids, own)]
+        found = near_duplicate_groups(spark.createDataFrame(documents(rows)), MinHash(shingle_words=2))
+        assert rows_of(found.groupBy(kind).agg(F.count_distinct("component_id"))) == [(0, size), (1, 1), (2, 2)]
+    assert all(amount < 5.5 * work[1000][what] for what, amount in work[4000].items()), work
+    assert all(work[4000]["by_full_set", "moved", number] < 8 * 4000 for number in range(3)), work
+
+
 def test_a_crowd_of_near_copies_costs_comparisons_in_proportion_to_its_size(spark):
     compared = spark.sparkContext.accumulator(0)
 
@@ -67,7 +113,8 @@ def test_a_crowd_of_near_copies_costs_comparisons_in_proportion_to_its_size(spar
         return lambda left, right: compared.add(len(left)) or np.ones(len(left), bool)
 
     members = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit(7).alias("group"), F.lit(1).alias("weight"))
-    links = _link_within_groups(members, members.select("doc_id", F.lit("same").alias("payload")), all_match, 200)
+    payloads = members.select("doc_id", F.lit("same").alias("payload"))
+    links = linking.link_within_groups(members.withColumn("label", F.col("doc_id")), payloads, all_match, 200)
     assert 19_999 <= links.count() < 21_000 and compared.value < 21_000
 
 
