@@ -1,15 +1,16 @@
 """Toxicity scores from the nearest labelled examples, with those examples as evidence.
 
-Texts are compared by the cosine of their TF-IDF vectors. A toxic text differs from a harmless one in few words, so
-only the terms that tell the labels apart get a dimension each (Yang and Pedersen, "A Comparative Study on Feature
-Selection in Text Categorization", 1997). One more dimension stands for the rest of the text, so that a stray term in
-a long text points another way than a dense one. The search is exact and uses a block-max inverted index (Ding and
-Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", 2011). Neighbours vote by their distance, and a
-logistic curve, fitted on out-of-fold votes, turns the vote into a probability.
+Texts are compared by the cosine of their TF-IDF vectors over all their terms. A toxic text differs from a harmless one
+in few words, so a term's weight is also multiplied by how much it surely raises the odds of the label, and never by
+less than 1 (supervised weighting, after Lan et al., "Supervised and Traditional Term Weighting Methods for Automatic
+Text Categorization", 2009). The search is exact and uses a block-max inverted index (Ding and Suel, "Faster Top-k
+Document Retrieval Using Block-Max Indexes", 2011). Neighbours vote by their distance, and a logistic curve, fitted on
+out-of-fold votes, turns the vote into a probability.
 
 The examples are a bounded sample, so the model is small and the corpus is scanned but never shuffled.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -19,21 +20,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sheetpress.llm import text_arrays as arrays
+from sheetpress.llm.columns import passed_on
 from sheetpress.llm.near_duplicates import MinHash, sketch_documents
 from sheetpress.workspace import checkpointed
 
 # A word is a lower-cased run of ASCII letters and digits and of characters beyond ASCII.
 IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
-# Its terms are the word itself and its shorter stems of these lengths, written with a hyphen.
-STEM_LENGTHS = (4, 5, 6)
-# A term tells the labels apart if its G statistic (p of about 0.0001) and its odds ratio, either way, reach these.
-MIN_G_STATISTIC = 15.0
-MIN_ODDS_RATIO = 30.0
-# The rest of a text weighs one of these times the root of its number of words; the folds decide which.
-REST_WEIGHTS = (0.0, 0.125, 0.25)
+# Its terms are the word itself and, if it is long enough, its stem of this length, written with a hyphen.
+STEM_LENGTH = 4
+# A term's share of toxic examples is taken this many standard errors below what was seen, so chance earns no weight.
+CAUTION = 3.0
+# Its emphasis is one of these powers of the resulting odds ratio; the folds decide which.
+EMPHASIS_POWERS = (1.0, 1.5)
+# From this odds ratio on, a term is reported as telling.
+TELLING_ODDS = 5.0
 BLOCK_EXAMPLES = 128
 FOLDS = 5
 # Intercept and slope of the calibration curve before any example is seen.
@@ -47,39 +49,49 @@ SCORE_COLUMNS = (
 class BlockMaxIndex:
     """Exact nearest neighbours among sparse vectors with positive weights, given as (row, term, weight) entries.
 
-    Rows lie in blocks, and every term knows its largest weight in each block. That bounds what a block can score,
-    so blocks are opened from the most promising down, and only while they can still change the result.
+    Rows lie in blocks, and every term knows its largest weight in each block that has it. That bounds what a block can
+    score, so blocks are opened from the most promising down, and only while they can still change the result.
     """
 
     def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int):
         # Rows with the same heaviest term are put side by side, which keeps the bounds tight.
-        by_weight = np.lexsort((-weights, rows))
-        present, heaviest = np.unique(rows[by_weight], return_index=True)
-        order = np.argsort(terms[by_weight[heaviest]], kind="stable")
-        self.row_at = present[order]
-        places = np.argsort(order)[np.searchsorted(present, rows)]
-
+        heaviest = np.zeros(rows.max(initial=0) + 1)
+        np.maximum.at(heaviest, rows, weights)
+        tops = np.flatnonzero(weights == heaviest[rows])
+        present, first = np.unique(rows[tops], return_index=True)
+        self.row_at = present[np.argsort(terms[tops[first]], kind="stable")]
+        place_of = np.zeros(len(heaviest), np.int32)
+        place_of[self.row_at] = np.arange(len(present))
+
+        # A cell holds the postings of one term in one block.
         self.n_blocks = len(present) // BLOCK_EXAMPLES + 1
-        cells = terms * self.n_blocks + places // BLOCK_EXAMPLES
-        by_cell = np.argsort(cells, kind="stable")
-        self.places, self.weights = places[by_cell], weights[by_cell]
-        self.cell_bounds = arrays.bounds_of(np.bincount(cells, minlength=n_terms * self.n_blocks))
-        self.block_max = np.zeros((n_terms, self.n_blocks))
-        np.maximum.at(self.block_max.ravel(), cells, weights)
+        by_cell = np.argsort(terms * len(present) + place_of[rows])
+        self.places, self.weights = place_of[rows[by_cell]], weights[by_cell]
+        cells = terms[by_cell] * self.n_blocks + self.places // BLOCK_EXAMPLES
+        starts = np.flatnonzero(np.diff(cells, prepend=-1))
+        self.cell_bounds, self.cell_max = np.append(starts, len(cells)), np.maximum.reduceat(self.weights, starts)
+        self.cell_block = self.places[starts] // BLOCK_EXAMPLES
+        self.term_bounds = arrays.bounds_of(np.bincount(cells[starts] // self.n_blocks, minlength=n_terms))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` rows with the greatest positive inner product, and those products; ties go to the smaller row."""
-        ceilings = weights @ self.block_max[terms]
+        firsts = self.term_bounds[terms]
+        spread = self.term_bounds[terms + 1] - firsts
+        cells = np.arange(spread.sum()) + np.repeat(firsts + spread - np.cumsum(spread), spread)
+        blocks, factors, starts = self.cell_block.take(cells), weights.repeat(spread), self.cell_bounds.take(cells)
+        lengths = self.cell_bounds.take(cells + 1) - starts
+        ceilings = np.bincount(blocks, factors * self.cell_max.take(cells), self.n_blocks)
+
         waiting = np.argsort(-ceilings)
-        rows, products, floor, width = np.empty(0, np.int64), np.empty(0), 0.0, 2
+        rows, products, floor, width = np.empty(0, np.int64), np.empty(0), 0.0, 3
         while len(waiting := waiting[ceilings[waiting] > floor]):
-            blocks, waiting, width = waiting[:width], waiting[width:], 4 * width
-            cells = (terms[:, None] * self.n_blocks + blocks).ravel()
-            counts = self.cell_bounds[cells + 1] - self.cell_bounds[cells]
-            postings = arrays.ranges(self.cell_bounds[cells], counts)
-            shares = self.weights[postings] * weights.repeat(len(blocks)).repeat(counts)
-            sums = np.bincount(self.places[postings], shares)
-            found = np.flatnonzero(sums > floor)
+            is_open = np.zeros(self.n_blocks, bool)
+            is_open[waiting[:width]] = True
+            opened, waiting, width = np.flatnonzero(is_open.take(blocks)), waiting[width:], 10 * width
+            postings = arrays.ranges(starts[opened], lengths[opened])
+            shares = self.weights.take(postings) * factors[opened].repeat(lengths[opened])
+            sums = np.bincount(self.places.take(postings), shares)
+            found = np.flatnonzero(sums > max(floor, np.partition(sums, -k)[-k] - 1e-9 if len(sums) > k else 0))
             # Rounding keeps the order of additions from breaking ties.
             rows, products = np.append(rows, self.row_at[found]), np.append(products, sums[found].round(12))
             best = np.lexsort((rows, -products))[:k]
@@ -91,40 +103,36 @@ class BlockMaxIndex:
 
 @dataclass(frozen=True)
 class TermCounts:
-    """A sparse matrix of how often each text holds each term, sorted by row and term, and the texts' lengths."""
+    """A sparse matrix of how often each of ``n_texts`` texts holds each term, sorted by row."""
 
     rows: np.ndarray
     terms: np.ndarray
     counts: np.ndarray
-    n_words: np.ndarray
-
-    def unit_vectors(self, idf: np.ndarray, rest_weight: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The entries of the TF-IDF vectors of length 1, with the rest of each text as the last dimension.
-
-        A term whose ``idf`` is 0 is left out, and a text without any other term has no vector.
-        """
-        used = idf[self.terms] > 0
-        rows, terms = self.rows[used], self.terms[used]
-        weights = (1 + np.log(self.counts[used])) * idf[terms]
-        if rest_weight:
-            ends = np.flatnonzero(np.diff(rows, append=-1)) + 1
-            weights = np.insert(weights, ends, rest_weight * np.sqrt(self.n_words[rows[ends - 1]]))
-            rows, terms = np.insert(rows, ends, rows[ends - 1]), np.insert(terms, ends, len(idf))
-        return rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
+    n_texts: int
+
+    def unit_vectors(self, term_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The entries of the vectors of length 1, with term frequencies on a logarithmic scale."""
+        weights = (1 + np.log(self.counts)) * term_weights[self.terms]
+        return self.rows, self.terms, weights / np.sqrt(np.bincount(self.rows, weights**2))[self.rows]
 
     def only(self, wanted: np.ndarray) -> "TermCounts":
         """The same matrix with all rows emptied but those that the mask selects."""
         used = wanted[self.rows]
-        return TermCounts(self.rows[used], self.terms[used], self.counts[used], self.n_words)
+        return TermCounts(self.rows[used], self.terms[used], self.counts[used], self.n_texts)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Everything that scoring needs. Examples are numbered in the order of their ids."""
+    """Everything that scoring needs. Examples are numbered in the order of their ids.
+
+    ``vocabulary`` has the sorted hashes of all terms of the examples. The arrays by term have one more place, for every
+    other term: such a term matches no example, and counts in its text's norm like one that a single document has.
+    """
 
-    vocabulary: pa.Array
-    idf: np.ndarray
-    rest_weight: float
+    vocabulary: np.ndarray
+    term_weights: np.ndarray
+    is_telling: np.ndarray
+    emphasis_power: float
     index: BlockMaxIndex
     example_ids: np.ndarray
     is_toxic: np.ndarray
@@ -133,169 +141,161 @@ class ToxicityModel:
 
     def vote(self, texts: TermCounts) -> tuple[np.ndarray, pa.ListArray]:
         """For each text, the log ratio of toxic to harmless votes, and the neighbours who cast them."""
-        rows, terms, weights = texts.unit_vectors(self.idf, self.rest_weight)
-        asking, starts = np.unique(rows, return_index=True)
+        rows, terms, weights = texts.unit_vectors(self.term_weights)
         answers = [
-            self.index.nearest(terms[start:stop], weights[start:stop], self.neighbours)
-            for start, stop in pairwise([*starts, len(rows)])
+            self.index.nearest(terms[start:stop], weights[start:stop], self.neighbours) if start < stop else ([], [])
+            for start, stop in pairwise(np.searchsorted(rows, np.arange(texts.n_texts + 1)).tolist())
         ]
-        examples = np.concatenate([np.empty(0, np.int64), *(found for found, _ in answers)])
-        cosines = np.concatenate([np.empty(0), *(cosine for _, cosine in answers)])
-        asker = np.repeat(asking, np.array([len(found) for found, _ in answers], np.int64))
+        examples = np.concatenate([[], *(found for found, _ in answers)]).astype(np.int64)
+        cosines = np.concatenate([[], *(cosine for _, cosine in answers)])
+        counts = np.array([len(found) for found, _ in answers], np.int64)
 
         # A vote is similarity over distance, softened so that an identical example counts 20 and not infinitely.
         votes, is_toxic = cosines / (1.05 - cosines), self.is_toxic[examples]
-        toxic, harmless = (np.bincount(asker, votes * side, len(texts.n_words)) for side in (is_toxic, ~is_toxic))
+        asker = np.arange(texts.n_texts).repeat(counts)
+        toxic, harmless = (np.bincount(asker, votes * side, texts.n_texts) for side in (is_toxic, ~is_toxic))
         voters = pa.StructArray.from_arrays(
             [self.example_ids[examples], cosines, is_toxic], ["doc_id", "similarity", "toxic"]
         )
-        bounds = np.searchsorted(asker, np.arange(len(texts.n_words) + 1)).astype(np.int32)
+        bounds = arrays.bounds_of(counts).astype(np.int32)
         return np.log1p(toxic) - np.log1p(harmless), pa.ListArray.from_arrays(bounds, voters)
 
 
-def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[TermCounts, pa.Array]:
-    """Count the terms of ``vocabulary`` in each text, or all terms, which then make the vocabulary."""
+def count_terms(texts: pa.Array) -> tuple[TermCounts, pa.Array]:
+    """How often each text holds each of its terms, and the spellings that the terms are numbered by."""
     data, bounds = arrays.ended_texts(pc.utf8_lower(texts))
     starts, ends = arrays.word_spans(data, IN_WORD)
     words = arrays.binary_rows(data[IN_WORD.take(data)], arrays.bounds_of(ends - starts)).dictionary_encode()
-    spellings, spelling_of = words.dictionary.cast(pa.string()), words.indices.to_numpy()
-    forms, lengths = [spellings], pc.utf8_length(spellings)
-    for length in STEM_LENGTHS:
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(spellings, 0, length), "-", "")
-        forms.append(pc.if_else(pc.greater(lengths, length), stems, None))
-    forms = pa.concat_arrays(forms)
-    vocabulary = forms.unique().drop_null() if vocabulary is None else vocabulary
+    spellings, numbers = words.dictionary.cast(pa.string()), words.indices.to_numpy()
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(spellings, 0, STEM_LENGTH), "-", "")
+    stems = pc.if_else(pc.greater_equal(pc.utf8_length(spellings), STEM_LENGTH), stems, None).dictionary_encode()
+    stem_numbers = stems.indices.fill_null(-1).to_numpy().take(numbers)
+
+    rows = np.arange(len(texts)).repeat(np.diff(np.searchsorted(starts, bounds))) << 32
+    cells = np.append(rows + numbers, (rows + len(spellings) + stem_numbers)[stem_numbers >= 0])
+    cells, counts = np.unique(cells, return_counts=True)
+    found = TermCounts(cells >> 32, cells & 0xFFFFFFFF, counts, len(texts))
+    return found, pa.concat_arrays([spellings, stems.dictionary])
+
+
+def term_hashes(spellings: pa.Array) -> np.ndarray:
+    """The 64-bit hashes by which terms are known outside a batch."""
+    data, bounds = arrays.flat_bytes(spellings)
+    return arrays.span_hashes(data, bounds[:-1], bounds[1:]).view(np.int64)
 
-    terms_of = pc.index_in(forms, vocabulary).fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1)
-    known = np.flatnonzero((terms_of >= 0).any(axis=0).take(spelling_of))
-    rows, terms = np.searchsorted(bounds, starts[known], "right") - 1, terms_of[:, spelling_of[known]]
-    cells, counts = np.unique(((rows << 32) + terms)[terms >= 0], return_counts=True)
-    return TermCounts(cells >> 32, cells & 0xFFFFFFFF, counts, np.diff(np.searchsorted(starts, bounds))), vocabulary
+
+def term_numbers(spellings: pa.Array, vocabulary: np.ndarray) -> np.ndarray:
+    """Each term's place in the vocabulary, or the place after its end."""
+    hashes = term_hashes(spellings)
+    order, places = np.argsort(hashes), np.empty(len(hashes), np.int64)
+    places[order] = np.searchsorted(vocabulary, hashes[order])
+    is_known = vocabulary.take(places, mode="clip") == hashes if len(vocabulary) else False
+    return np.where(is_known, places, len(vocabulary))
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 4096, neighbours: int = 15
+    docs: DataFrame, labels: DataFrame, max_examples: int = 2048, max_bytes: int = 2**23, neighbours: int = 15
 ) -> ToxicityModel:
-    """Learn from at most ``max_examples`` of ``labels`` (``doc_id``, ``toxic`` 0 or 1), picked by a hash of the id.
+    """Learn from a sample of ``labels`` (``doc_id``, ``toxic`` 0 or 1), picked by a hash of the id.
 
-    Document frequencies come from all of ``docs``. Labels without an id, a value or a document are ignored, and of
-    conflicting labels toxic wins. Of rows that share an id, the greatest text is the example. Near copies count as
-    one example, or every rare word of a much-copied text would seem to mark its label.
+    Each of the two labels gives at most ``max_examples`` examples with ``max_bytes`` of text together, and scores are
+    corrected for the labels' true shares. Document frequencies come from all of ``docs``. Labels without an id, a value
+    or a document are ignored, and of conflicting labels toxic wins. Of rows that share an id, the greatest text is the
+    example. Near copies count as one example, or every rare word of a much-copied text would seem to mark its label.
+    Empty tables give a model that rejects nothing.
     """
-    chosen = (
-        labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
-        .groupBy("doc_id")
-        .agg(F.bool_or(F.col("toxic") == 1).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
-    sample = checkpointed(
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", "toxic")
-        .agg(F.max("text").alias("text"))
-    )
-    originals = checkpointed(
-        sketch_documents(sample, MinHash(shingle_words=3, permutations=64), keep=["doc_id", "toxic"])
-        .select("doc_id", "toxic", F.size("bands").alias("n_bands"), F.explode("bands").alias("band"))
-        .groupBy("band", "toxic", "n_bands")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .groupBy("doc_id", "toxic", "n_bands")
-        .agg(F.count("*").alias("bands_led"))
-        .where(F.col("bands_led") == F.col("n_bands"))
-        .select("doc_id", "toxic")
-    )
-    example_ids, is_toxic = (column.to_numpy() for column in originals.toArrow().sort_by("doc_id").columns)
-    examples = sample.join(F.broadcast(originals), "doc_id", "left_semi")
-
-    vocabulary = _candidate_terms(examples, int(is_toxic.sum()), int((~is_toxic).sum()), max_terms)
-    idf = _inverse_document_frequencies(docs, vocabulary)
+    examples, sampling_shift = _sample_examples(docs, labels, max_examples, max_bytes)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.sized_slices(batches, "text"):
-            found, _ = count_terms(batch["text"], vocabulary)
-            columns = [batch["doc_id"].take(found.rows), found.terms, found.counts, found.n_words[found.rows]]
-            yield pa.record_batch(columns, ["doc_id", "term", "n", "n_words"])
-
-    table = examples.mapInArrow(entries, "doc_id long, term long, n long, n_words long").toArrow()
-    table = table.sort_by([("doc_id", "ascending"), ("term", "ascending")])
-    ids, terms, counts, lengths = (column.to_numpy() for column in table.columns)
-    matrix = TermCounts(np.searchsorted(example_ids, ids), terms, counts, np.zeros(len(example_ids), np.int64))
-    matrix.n_words[matrix.rows] = lengths
+            found, spellings = count_terms(batch["text"])
+            pairs = np.column_stack([term_hashes(spellings)[found.terms], found.counts]).ravel()
+            packed = arrays.binary_rows(pairs, 2 * np.searchsorted(found.rows, np.arange(len(batch) + 1)))
+            yield batch.select(["doc_id", "toxic"]).append_column("entries", packed)
+
+    table = examples.mapInArrow(entries, "doc_id long, toxic boolean, entries binary").toArrow().sort_by("doc_id")
+    example_ids, is_toxic = table["doc_id"].to_numpy(), table["toxic"].to_numpy()
+    data, bounds = arrays.flat_bytes(table["entries"].combine_chunks())
+    hashes, counts = data.view(np.int64).reshape(-1, 2).T
+    vocabulary, terms = np.unique(hashes, return_inverse=True)
+    matrix = TermCounts(np.arange(len(table)).repeat(np.diff(bounds) // 16), terms, counts, len(table))
+    idf = _inverse_document_frequencies(docs, vocabulary)
 
-    def model_from(teaching: np.ndarray, rest_weight: float) -> ToxicityModel:
+    def model_from(teaching: np.ndarray, power: float) -> ToxicityModel:
         known = matrix.only(teaching)
-        weights = idf * _telling_terms(known, is_toxic, teaching, len(vocabulary))
-        index = BlockMaxIndex(*known.unit_vectors(weights, rest_weight), len(vocabulary) + 1)
-        return ToxicityModel(vocabulary, weights, rest_weight, index, example_ids, is_toxic, neighbours)
-
-    folds, trials = [np.arange(len(example_ids)) % FOLDS == number for number in range(FOLDS)], []
-    for rest_weight in REST_WEIGHTS:
-        margins = sum(model_from(~fold, rest_weight).vote(matrix.only(fold))[0] for fold in folds)
-        curve = _fit_curve(margins, is_toxic)
-        log_odds = curve[0] + curve[1] * margins
-        trials.append((np.sum(np.logaddexp(0, log_odds) - is_toxic * log_odds), rest_weight, curve))
-    _, rest_weight, curve = min(trials)
-    return replace(model_from(np.ones(len(example_ids), bool), rest_weight), curve=curve)
-
-
-def _candidate_terms(examples: DataFrame, n_toxic: int, n_harmless: int, max_terms: int) -> pa.Array:
-    """The terms with the greatest chi-square, under half the final demands, so each fold can make its own choice."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.sized_slices(batches, "text", 2**22):
-            found, vocabulary = count_terms(batch["text"])
-            is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[found.rows]
-            yield pa.record_batch({
-                "term": vocabulary,
-                "toxic": np.bincount(found.terms[is_toxic], minlength=len(vocabulary)),
-                "harmless": np.bincount(found.terms[~is_toxic], minlength=len(vocabulary)),
-            })
-
-    tallies = examples.mapInArrow(tally, "term string, toxic long, harmless long")
-    totals = tallies.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("harmless").alias("harmless"))
-    toxic, harmless, total = F.col("toxic").cast("double"), F.col("harmless").cast("double"), n_toxic + n_harmless
-    chi_square = F.try_divide(
-        total * F.pow(toxic * n_harmless - harmless * n_toxic, 2),
-        (toxic + harmless) * (total - toxic - harmless) * n_toxic * n_harmless,
+        odds = _sure_odds_ratios(known, is_toxic & teaching, ~is_toxic & teaching, len(idf))
+        weights = idf * odds**power
+        index = BlockMaxIndex(*known.unit_vectors(weights), len(idf))
+        return ToxicityModel(vocabulary, weights, odds >= TELLING_ODDS, power, index, example_ids, is_toxic, neighbours)
+
+    folds, trials = [np.arange(len(table)) % FOLDS == number for number in range(FOLDS)], []
+    for power in EMPHASIS_POWERS:
+        margins = sum(model_from(~fold, power).vote(matrix.only(fold))[0] for fold in folds)
+        intercept, slope = _fit_curve(margins, is_toxic)
+        log_odds = intercept + slope * margins
+        trials.append((np.sum(np.logaddexp(0, log_odds) - is_toxic * log_odds), power, intercept, slope))
+    _, power, intercept, slope = min(trials)
+    return replace(model_from(np.ones(len(table), bool), power), curve=(intercept + sampling_shift, slope))
+
+
+def _sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int) -> tuple[DataFrame, float]:
+    """The examples, and by how much the log odds of toxic are higher among all labels than among them."""
+    given = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
+    given = checkpointed(given.groupBy("doc_id").agg(F.bool_or(F.col("toxic") == 1).alias("toxic")))
+    sides = F.col("toxic"), ~F.col("toxic")
+    toxic, harmless = (given.where(side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples) for side in sides)
+    sample = checkpointed(
+        docs.select(F.col("doc_id").cast("long"), "text")
+        .join(F.broadcast(toxic.union(harmless)), "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.max("text").alias("text"))
+        .withColumn("bytes", F.coalesce(F.octet_length("text"), F.lit(0)))
     )
-    odds_ratio = (toxic + 0.5) / (n_toxic - toxic + 0.5) * (n_harmless - harmless + 0.5) / (harmless + 0.5)
-    promising = totals.where(
-        (toxic + harmless > 2)
-        & (chi_square >= MIN_G_STATISTIC / 2)
-        & (F.greatest(odds_ratio, 1 / odds_ratio) >= MIN_ODDS_RATIO / 2)
+    originals = (
+        sketch_documents(sample, MinHash(shingle_words=3, permutations=64), keep=["doc_id", "toxic", "bytes"])
+        .select("toxic", F.struct("doc_id", "bytes", F.size("bands").alias("n_bands")), F.explode("bands"))
+        .toDF("toxic", "example", "band")
+        .groupBy("toxic", "band")
+        .agg(F.min("example").alias("example"))
+        .groupBy("toxic", "example")
+        .count()
+        .where(F.col("count") == F.col("example.n_bands"))
+        .select(F.xxhash64("example.doc_id"), "example.doc_id", "toxic", "example.bytes")
     )
-    best = promising.orderBy(chi_square.desc(), "term").limit(max_terms).collect()
-    return pa.array(sorted(row["term"] for row in best), pa.string())
+    chosen, room = {True: [], False: []}, {True: max_bytes, False: max_bytes}
+    for _, doc_id, is_toxic, size in sorted(originals.collect()):
+        if size <= room[is_toxic]:
+            chosen[is_toxic].append(doc_id)
+            room[is_toxic] -= size
+    ids = docs.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(chosen[True] + chosen[False], pa.int64())}))
+    n_toxic, n_harmless = given.agg(*map(F.count_if, sides)).first()
+    shift = math.log(n_toxic / n_harmless * len(chosen[False]) / len(chosen[True])) if all(chosen.values()) else 0.0
+    return sample.join(F.broadcast(ids), "doc_id", "left_semi"), shift
 
 
-def _telling_terms(known: TermCounts, is_toxic: np.ndarray, teaching: np.ndarray, n_terms: int) -> np.ndarray:
-    """A mask of the terms that tell the labels of the ``teaching`` examples apart."""
-    sides = (is_toxic & teaching, ~is_toxic & teaching)
-    having = np.array([np.bincount(known.terms[side[known.rows]], minlength=n_terms) for side in sides])
-    observed = np.array([having, np.array([[side.sum()] for side in sides]) - having])
-    expected = observed.sum(0, keepdims=True) * observed.sum(1, keepdims=True) / max(teaching.sum(), 1)
-    ratios = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
-    g_statistic = 2 * (observed * np.log(ratios)).sum(axis=(0, 1))
-    toxic_odds, harmless_odds = np.log(observed[0] + 0.5) - np.log(observed[1] + 0.5)
-    return (g_statistic >= MIN_G_STATISTIC) & (np.abs(toxic_odds - harmless_odds) >= np.log(MIN_ODDS_RATIO))
+def _sure_odds_ratios(known: TermCounts, toxic: np.ndarray, harmless: np.ndarray, n_terms: int) -> np.ndarray:
+    """By what factor each term raises the odds of toxic, at the lower end of Wilson's interval; at least 1."""
+    hits, misses = (np.bincount(known.terms[side[known.rows]], minlength=n_terms) for side in (toxic, harmless))
+    spread = CAUTION * np.sqrt(hits * misses / np.maximum(hits + misses, 1) + CAUTION**2 / 4)
+    share = (hits + CAUTION**2 / 2 - spread) / (hits + misses + CAUTION**2)
+    return np.maximum(share / (1 - share) * harmless.sum() / max(toxic.sum(), 1), 1)
 
 
-def _inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """Smoothed IDF over all rows. The number of rows travels as the frequency of one more term."""
+def _inverse_document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+    """Smoothed IDF over all rows. The number of rows travels in the place after the vocabulary."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequencies = np.zeros(len(vocabulary) + 1, np.int64)
+        frequencies, n_rows = np.zeros(len(vocabulary) + 1, np.int64), 0
         for batch in arrays.sized_slices(batches, "text"):
-            np.add.at(frequencies, count_terms(batch["text"], vocabulary)[0].terms, 1)
-            frequencies[-1] += batch.num_rows
+            found, spellings = count_terms(batch["text"])
+            frequencies[term_numbers(spellings, vocabulary)] += np.bincount(found.terms)
+            n_rows += batch.num_rows
+        frequencies[-1] = n_rows
         yield pa.record_batch({"term": np.flatnonzero(frequencies), "n": frequencies[frequencies > 0]})
 
-    totals = docs.select("text").mapInArrow(tally, "term long, n long").groupBy("term").agg(F.sum("n"))
-    frequencies = np.zeros(len(vocabulary) + 1)
-    for term, frequency in totals.collect():
-        frequencies[term] = frequency
-    return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
+    totals = docs.select("text").mapInArrow(tally, "term long, n long").groupBy("term").agg(F.sum("n")).toArrow()
+    frequencies = np.bincount(*(column.to_numpy() for column in totals.columns), len(vocabulary) + 1)
+    return 1 + np.log((1 + frequencies[-1]) / (1 + np.append(frequencies[:-1], 1)))
 
 
 def _fit_curve(margins: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
@@ -313,25 +313,29 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] =
     """The columns in ``keep``, the ``score`` from 0 to 1, the telling ``terms`` found, and the ``evidence``.
 
     The evidence lists the nearest examples, best first, ties to the smaller id. Every row is scored by its whole
-    ``text`` alone, so repeated rows and rows without an id are scored too. A text without a telling term, such as
-    a null or empty one, has no evidence and the score of an even vote. All other columns are ignored.
+    ``text`` alone, so repeated rows and rows without an id are scored too, and an empty table stays empty. A text that
+    shares no term with any example, such as a null or empty one, has no evidence and scores 0. All other columns are
+    ignored, and a kept one gives way to an added one of the same name.
     """
+    keep, schema = passed_on(docs, keep, SCORE_COLUMNS)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.sized_slices(batches, "text"):
-            found, _ = count_terms(batch["text"], model.vocabulary)
-            margins, evidence = model.vote(found)
-            telling = model.idf[found.terms] > 0
-            terms = model.vocabulary.take(found.terms[telling])
-            bounds = np.searchsorted(found.rows[telling], np.arange(batch.num_rows + 1)).astype(np.int32)
+            found, spellings = count_terms(batch["text"])
+            numbered = replace(found, terms=term_numbers(spellings, model.vocabulary)[found.terms])
+            margins, evidence = model.vote(numbered)
+            chances = 1 / (1 + np.exp(-model.curve[0] - model.curve[1] * margins))
+            is_telling = model.is_telling[numbered.terms]
+            telling = pa.record_batch({"row": found.rows[is_telling], "term": spellings.take(found.terms[is_telling])})
+            terms = telling.sort_by([("row", "ascending"), ("term", "ascending")])["term"]
+            bounds = np.searchsorted(found.rows[is_telling], np.arange(batch.num_rows + 1)).astype(np.int32)
             yield pa.record_batch({
                 **{name: batch[name] for name in keep},
-                "score": 1 / (1 + np.exp(-model.curve[0] - model.curve[1] * margins)),
+                "score": np.where(evidence.value_lengths().to_numpy() > 0, chances, 0.0),
                 "terms": pa.ListArray.from_arrays(bounds, terms),
                 "evidence": evidence,
             })
 
-    schema = StructType([*docs.select(*keep).schema, *StructType.fromDDL(SCORE_COLUMNS)])
     return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(score, schema)
 
 

@@ -33,40 +33,57 @@ def test_index_finds_what_brute_force_finds_and_skips_postings(monkeypatch):
     assert sum(opened) < 0.8 * postings
 
 
-def test_evidence_is_the_exact_tf_idf_neighbourhood_also_for_odd_rows(spark, monkeypatch):
-    monkeypatch.setattr("sheetpress.llm.toxicity.REST_WEIGHTS", (0.125,))
-    rows = ROWS + ODD_ROWS + [(500, prose(8, 3000) + " GROBNIK, snarfle!" * 60)]
+def terms_of(text):
+    words = re.findall("[a-z0-9\x80-\U0010ffff]+", (text or "").lower())
+    return Counter(words + [word[:4] + "-" for word in words if len(word) >= 4])
+
+
+def test_evidence_equals_a_dense_cosine_over_the_full_vocabulary_also_for_odd_rows(spark):
+    rows = ROWS + ODD_ROWS + [(500, prose(8, 3000) + " GROBNIK, snarfle!" * 60), (501, "unheard of, but for ka")]
     docs = spark.createDataFrame(documents(rows))
     model = fit_toxicity(docs, spark.createDataFrame(labels(LABELS + ODD_LABELS)), neighbours=5)
-    scored = score_toxicity(docs, model, keep=["doc_id", "text"]).collect()
+    scored = score_toxicity(docs, model, keep=["doc_id", "text", "score"]).collect()
 
-    def terms_of(word):
-        return [word, *(word[:length] + "-" for length in (4, 5, 6) if len(word) > length)]
+    examples = dict(ROWS[:200]) | {9100: prose(2, 60), 9101: max(prose(3, 40), prose(4, 50))}
+    frequency = Counter(term for _, text in rows for term in terms_of(text))
+    seen = Counter(term for text in examples.values() for term in terms_of(text))
+    toxic = Counter(term for _, text in ROWS[:200:4] for term in terms_of(text))
 
-    def insults(text):
-        words = re.findall(r"\w+", (text or "").lower())
-        return Counter(term for word in words if word in INSULTS for term in terms_of(word))
+    def weight(term):
+        if not seen[term]:
+            return 1 + math.log((1 + len(rows)) / 2)
+        # Wilson's bound is the smaller share from which the observed one is three standard errors away.
+        n, observed = seen[term], toxic[term] / seen[term]
+        share = np.roots([n + 9, -2 * n * observed - 9, n * observed**2]).min()
+        emphasis = max(share / (1 - share) / (50 / 153), 1) ** model.emphasis_power
+        return emphasis * (1 + math.log((1 + len(rows)) / (1 + frequency[term])))
 
-    frequency = Counter(term for _, text in rows for term in insults(text))
-    idf = {term: 1 + math.log((1 + len(rows)) / (1 + count)) for term, count in frequency.items()}
+    weights = np.array([weight(term) for term in frequency])
 
     def vector(text):
-        counts = insults(text)
-        rest = model.rest_weight * math.sqrt(len(re.findall(r"\w+", text))) if counts else 0
-        weights = np.array([*((1 + math.log(counts[term])) * idf[term] if counts[term] else 0 for term in idf), rest])
-        return weights / (np.linalg.norm(weights) or 1)
+        counts = terms_of(text)
+        dense = weights * [1 + math.log(counts[term]) if counts[term] else 0 for term in frequency]
+        return dense / (np.linalg.norm(dense) or 1)
 
-    examples = {doc_id: vector(text) for doc_id, text in ROWS[:200:4]}
+    matrix = np.array([vector(text) for text in examples.values()])
     assert Counter((row.doc_id, row.text) for row in scored) == Counter(rows)
     for row in scored:
-        own = vector(row.text)
-        ranked = sorted((-round(own @ example, 10), doc_id) for doc_id, example in examples.items() if own @ example)
+        ranked = sorted((-round(cosine, 12), n) for n, cosine in zip(examples, matrix @ vector(row.text)) if cosine)
         assert [voter.doc_id for voter in row.evidence] == [doc_id for _, doc_id in ranked[:5]]
         assert [-voter.similarity for voter in row.evidence] == pytest.approx([cosine for cosine, _ in ranked[:5]])
-        assert row.terms == sorted(insults(row.text))
+        assert bool(row.evidence) == any(seen[term] for term in terms_of(row.text))
+        assert row.terms == sorted(terms_of(row.text).keys() & terms_of(" ".join(INSULTS)).keys())
         assert row.score > 0.9 if row.terms else row.score < 0.1
 
 
+def test_the_sample_is_bounded_for_each_label_and_scores_allow_for_that(spark):
+    docs, given = spark.createDataFrame(documents(ROWS)), spark.createDataFrame(labels(LABELS))
+    whole, halved = (fit_toxicity(docs, given, max_examples=count) for count in (150, 40))
+    assert Counter(halved.is_toxic.tolist()) == {True: 40, False: 40} and halved.curve[0] < whole.curve[0] + 1
+    short = fit_toxicity(docs, given, max_bytes=3000)
+    assert 5000 < sum(len(ROWS[doc_id][1].encode()) for doc_id in short.example_ids) <= 6000
+
+
 def test_held_out_labels_change_no_score(spark, tmp_path):
     flipped = [(n, 1, 1 - toxic if zlib.crc32(str(n).encode()) % 5 == 0 else toxic) for n, _, toxic in LABELS]
     first, second = (
