@@ -27,6 +27,7 @@ from sheetpress.workspace import broadcast_if_small, checkpointed
 WORD = r"[^\x20\x09-\x0D]+"
 WORD_AND_SPACE = WORD + r"[\x20\x09-\x0D]*"
 SHUFFLE_ROUNDS = 48
+PLACE = ("shard", "slot", "offset")
 
 
 @dataclass(frozen=True)
@@ -122,7 +123,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mixture:
 
     Blocks are full, except the last of each pass over a source. Null is a source like any other, and a null or blank
     text has size 0 and is never taken. A long text spans many blocks. Repeated rows and rows without an id are
-    documents of their own. Columns other than ``doc_id``, ``source`` and ``text`` are ignored.
+    documents of their own, and an empty table gives an empty mix. Columns other than ``doc_id``, ``source`` and
+    ``text`` are ignored.
     """
     spark, block_words = docs.sparkSession, recipe.block_words
     sized = docs.select("doc_id", "source", _row_key().alias("row_key"), word_count("text").alias("size"))
@@ -226,22 +228,27 @@ def mixed_blocks(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """The mix with the columns of ``docs``: each document once for every pass that takes from it.
+    """The mix with the columns of ``docs``: a row for each part of a document that a block holds.
 
-    The last pass over a source may take only some of a document's blocks. The text then holds just those words,
-    each with the white space that followed it.
+    A part is an unbroken piece of the text, with the white space after its last word, or the whole text if that lies in
+    one block. Sorting by ``shard``, ``slot`` and ``offset``, which replace any columns of those names, gives the order
+    that was drawn.
     """
-    wanted = mixture.spans.groupBy("row_no", "row_key", "pass_no").agg(
-        F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("spans"),
-        (F.sum("n_words") == F.max("size")).alias("is_whole"),
-    )
+    span = F.struct(*PLACE, "first_word", "n_words")
+    wanted = mixture.spans.groupBy("row_no", "row_key", "size").agg(F.collect_list(span).alias("spans"))
     texts = docs.select(_row_key().alias("row_key"), F.struct("*").alias("row")).dropDuplicates(["row_key"])
-    taken = let(
-        F.regexp_extract_all("row.text", F.lit(WORD_AND_SPACE), 0),
-        lambda words: F.flatten(F.transform("spans", lambda s: F.slice(words, s.first_word + 1, s.n_words))),
-    )
-    text = F.when(F.col("is_whole"), F.col("row.text")).otherwise(F.array_join(taken, ""))
-    return texts.join(wanted, "row_key").select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+    def part(span: Column, words: Column) -> Column:
+        piece = F.array_join(F.slice(words, span.first_word + 1, span.n_words), "")
+        row = F.col("row").withField("text", F.when(span.n_words == F.col("size"), F.col("row.text")).otherwise(piece))
+        for name in PLACE:
+            row = row.withField(name, span[name])
+        return row
+
+    is_cut = F.array_min("spans.n_words") < F.col("size")
+    words = F.when(is_cut, F.regexp_extract_all("row.text", F.lit(WORD_AND_SPACE), 0))
+    parts = let(words, lambda words: F.transform("spans", lambda span: part(span, words)))
+    return texts.join(wanted, "row_key").select(F.inline(parts))
 
 
 def _row_key() -> Column:

@@ -67,9 +67,27 @@ def test_blocks_and_documents_hold_the_planned_words(spark, many_partitions):
     assert in_blocks.total() == pytest.approx(1.5 * sum(len(words_of(row[1])) for row in rows), abs=1)
     assert (in_blocks["lone"], in_blocks["twin"], in_blocks["d0w0"]) == (2, 4, 2)
     mixed = mixing.mixed_documents(docs, mixture)
-    texts = [text for text, in rows_of(mixed, "text")]
-    assert mixed.columns == docs.columns and Counter(word for text in texts for word in words_of(text)) == in_blocks
-    assert set(texts) > {text for _, text, _ in rows if text}
+    parts, originals = rows_of(mixed, *mixing.PLACE, "doc_id", "text"), {doc_id: text for doc_id, text, _ in rows}
+    assert mixed.columns == [*docs.columns, "offset"] and all(text in originals[doc_id] for *_, doc_id, text in parts)
+    assert [word for *_, text in parts for word in words_of(text)] == [word for block in blocks for word in block[3]]
+    assert set(in_blocks) == {word for _, text, _ in rows for word in words_of(text)}
+
+
+def test_what_is_taken_equals_dealing_out_the_words_one_by_one(spark):
+    rows = [(n, prose(n, 1 + 7 * n % 50), "abb"[n % 3]) for n in range(60)]
+    docs = spark.createDataFrame(documents(rows))
+    mixture = mixing.mix_sources(docs, mixing.Recipe({"a": 2, "b": 1}, volume=0.9, max_passes=2, block_words=16))
+    shuffled = rows_of(docs.select(F.xxhash64("doc_id", "source", F.lit(False), "text"), "doc_id", "text", "source"))
+    total, expected = sum(len(words_of(text)) for _, text, _ in rows), Counter()
+    for number, (source, share) in enumerate([("a", 2 / 3), ("b", 1 / 3)]):
+        stream = [doc_id for _, doc_id, text, own in shuffled if own == source for _ in words_of(text)]
+        full, dealt = len(stream) // 16, []
+        for pass_no in (0, 1):
+            key = F.xxhash64(F.lit(0), F.lit(number).cast("long"), F.lit(pass_no).cast("long"))
+            order = rows_of(spark.range(full).select("id", mixing.permuted(F.col("id"), F.lit(full), key)))
+            dealt += [doc_id for _, block in [*order, (full, full)] for doc_id in stream[16 * block:16 * block + 16]]
+        expected.update(dealt[:round(0.9 * total * share)])
+    assert dict(rows_of(mixture.spans.groupBy("doc_id").sum("n_words"))) == expected
 
 
 def test_a_source_without_weight_gives_nothing(spark):
