@@ -19,11 +19,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetpress.functions.expressions import constant
+from sheetpress.llm.columns import passed_on
 
 # After A-Z is lower-cased, a word is a run of a-z, digits and characters beyond ASCII.
 # The JVM matches this several times faster than the negation of all other characters.
 WORD = "[a-z0-9\x80-\U0010FFFF]++"
 INDEXED_WORDS = 3
+# A notice of which this many words stand in place is as likely to be meant as to be chance.
+EVEN_EVIDENCE = 3
+
+SCAN_COLUMNS = "n_words long, notices array<struct<template: int, label: string, start: long, score: double>>"
 
 # Labels and the bare phrases that earn them.
 BASE_TEMPLATES = (
@@ -34,6 +39,7 @@ BASE_TEMPLATES = (
 # Labels and the customary wordings of the notices of public licences.
 NOTICE_TEMPLATES = (
     ("agpl", "under the terms of the GNU {Affero General Public License}"),
+    ("agpl", "{SPDX-License-Identifier: AGPL}"),
     ("apache", "Licensed under the {Apache License}"),
     ("apache-2.0", "Licensed under the {Apache License, Version 2.0}"),
     ("apache-2.0", "Licensed under the {Apache License 2.0}"),
@@ -45,7 +51,10 @@ NOTICE_TEMPLATES = (
     ("cc-by-nc", "Licensed under {CC BY-NC}"),
     ("cc-by-nc", "This work is licensed under a Creative Commons {Attribution-NonCommercial}"),
     ("cc-by-nc-nd", "Licensed under {CC BY-NC-ND}"),
+    ("cc-by-nc-nd", "This work is licensed under a Creative Commons {Attribution-NonCommercial-NoDerivatives}"),
+    ("cc-by-nc-nd", "This work is licensed under a Creative Commons {Attribution-NonCommercial-NoDerivs}"),
     ("cc-by-nc-sa", "Licensed under {CC BY-NC-SA}"),
+    ("cc-by-nc-sa", "This work is licensed under a Creative Commons {Attribution-NonCommercial-ShareAlike}"),
     ("cc-by-nd", "Licensed under {CC BY-ND}"),
     ("cc-by-nd", "This work is licensed under a Creative Commons {Attribution-NoDerivatives}"),
     ("cc-by-sa", "Licensed under {CC BY-SA}"),
@@ -60,10 +69,12 @@ NOTICE_TEMPLATES = (
     ("gpl-3.0", "{GNU General Public License} as published by the Free Software Foundation, either {version 3}"),
     ("isc", "{Permission to use, copy, modify}, and/or distribute this software for any purpose {with or without fee}"),
     ("lgpl", "under the terms of the GNU {Lesser General Public License}"),
+    ("lgpl", "{SPDX-License-Identifier: LGPL}"),
     ("mit", "Released under the {MIT License}"),
     ("mit", "{Permission is hereby granted, free of charge}, to any person obtaining a copy of this software"),
     ("mit", "{SPDX-License-Identifier: MIT}"),
     ("mpl", "This Source Code Form is subject to the terms of the {Mozilla Public License}"),
+    ("mpl", "{SPDX-License-Identifier: MPL}"),
     ("unlicense", "This is {free and unencumbered software} released into the {public domain}"),
 )
 
@@ -78,8 +89,10 @@ def scan_licenses(
     A notice has the number of its ``template``, its ``label``, the word at which it would ``start`` (below 0 if the
     text begins within it), and a ``score``: the share of the template's IDF weight that stands in its place. Notices
     may overlap. A null text is an empty one. Every row is scanned by itself, including repeated rows and rows
-    without an id, and all other columns are ignored.
+    without an id, and an empty table stays empty. All other columns are ignored, and a kept one gives way to an added
+    one of the same name.
     """
+    keep, _ = passed_on(docs, keep, SCAN_COLUMNS)
     lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     split = docs.select(F.struct(*keep).alias("kept"), F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
     wordings = [_template_words(text) for _, text in templates]
@@ -152,7 +165,13 @@ def _template_words(text: str) -> list[tuple[str, bool]]:
 
 
 def license_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: how often and where the bare phrases stand, their labels, all labels, and the best score."""
+    """Per document: how often and where the bare phrases stand, their labels, all labels, and a score.
+
+    The score grows from 0 towards 1 with the words of the best notice that stand in place, so two words that may have
+    met by chance count for less than half of a long notice.
+    """
+    lengths = constant([len(_template_words(text)) for _, text in BASE_TEMPLATES + NOTICE_TEMPLATES], "array<int>")
+    evidence = F.array_max(F.transform("notices", lambda notice: notice["score"] * lengths[notice["template"]]))
     scanned = scan_licenses(spark.read.parquet(f"{folder}/documents.parquet"))
     base = F.filter("notices", lambda notice: notice["template"] < len(BASE_TEMPLATES))
     return scanned.select(
@@ -163,5 +182,5 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
         F.array_max(base["start"]).alias("last_word"),
         F.array_join(F.sort_array(F.array_distinct(base["label"])), ",").alias("base_labels"),
         F.array_join(F.sort_array(F.array_distinct("notices.label")), ",").alias("labels"),
-        F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"),
+        F.coalesce(1 - EVEN_EVIDENCE / (evidence + EVEN_EVIDENCE), F.lit(0.0)).alias("score"),
     )

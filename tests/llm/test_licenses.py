@@ -1,4 +1,5 @@
 import math
+import random
 import re
 
 import pytest
@@ -16,6 +17,12 @@ LABELLED = {
     "Licensed under the Apache License, Version 2.0.": "apache,apache-2.0",
     "ccby écc by cc by cc by2 all rights are reserved public general license; mit der License; all rights": "",
     "This is free and unencumbered software released into the wild": "",
+    "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0": "cc-by,cc-by-nc,cc-by-nc-nd",
+    "Creative Commons Attribution-NonCommercial-ShareAlike 4.0": "cc-by,cc-by-nc,cc-by-nc-sa",
+    "SPDX-License-Identifier: AGPL-3.0-or-later": "agpl",
+    "SPDX-License-Identifier: LGPL-2.1-only": "lgpl",
+    "SPDX-License-Identifier: MPL-2.0": "mpl",
+    "I was put on cc by mistake": "cc-by",
     prose(12, 40_000) + " general public license": "gpl",
 }
 
@@ -40,6 +47,34 @@ def test_report_matches_brute_force_without_python_or_a_shuffle(spark, tmp_path)
     expected = in_any_order((doc_id, *base_columns(text), LABELLED.get(text, "")) for doc_id, text in rows)
     assert [row[:-1] for row in found] == expected
     assert all(0 < score <= 1 if labels else score == 0 for *_, labels, score in found)
+    scores = {dict(rows)[row[0]]: row[-1] for row in found}
+    real = [score for text, score in scores.items() if (text or "").startswith(("Creative", "SPDX", "Licensed"))]
+    assert scores["I was put on cc by mistake"] < 0.5 < min(real)
+
+
+def test_labels_equal_trying_every_template_at_every_word(spark):
+    chance, texts = random.Random(4), []
+    wordings = [
+        [(word, at % 2) for at, part in enumerate(re.split("[{}]", text.lower())) for word in re.findall(r"\w+", part)]
+        for _, text in NOTICE_TEMPLATES
+    ]
+    for _ in range(300):
+        words = [word for wording in chance.choices(wordings, k=3) for word, _ in wording[chance.randrange(6):]]
+        texts.append([word if chance.random() < 0.9 else "other" for word in words if chance.random() < 0.95])
+
+    def stands_in(words, wording):
+        placed = dict(enumerate(words))
+        return any(
+            all(placed.get(start + offset) == word for offset, (word, is_key) in enumerate(wording) if is_key)
+            for start in range(-len(wording), len(words))
+        )
+
+    docs = spark.createDataFrame(documents(enumerate(map(" ".join, texts))))
+    found = rows_of(scan_licenses(docs, NOTICE_TEMPLATES, ["doc_id", "n_words"]), "doc_id", "n_words", "notices.label")
+    assert [(n_words, set(labels)) for _, n_words, labels in found] == [
+        (len(words), {label for (label, _), wording in zip(NOTICE_TEMPLATES, wordings) if stands_in(words, wording)})
+        for words in texts
+    ]
 
 
 def test_every_template_finds_its_own_wording(spark):
