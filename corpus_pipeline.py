@@ -3,8 +3,8 @@
 Each stage takes all that the one before it kept. Its result is written as Parquet and read again, so a lost
 executor costs part of one stage at most, and every stage can be inspected afterwards.
 
-The stages use the columns in ``DOCUMENT_COLUMNS`` and drop any others. Texts of any length count whole, and an empty
-table stays empty.
+The stages use the columns in ``DOCUMENT_COLUMNS`` and drop any others. Mixing adds each row's place in the drawn order
+after them, and encoding passes it on. Texts of any length count whole, and an empty table stays empty.
 """
 
 import argparse
@@ -13,14 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetpress.llm.mixing import STANDARD_RECIPE, mix_sources, mixed_documents
+from sheetpress.llm.mixing import PLACE, STANDARD_RECIPE, mix_sources, mixed_documents
 from sheetpress.llm.near_duplicates import MinHash, drop_near_duplicates
 from sheetpress.llm.pieces import encode_pieces
 from sheetpress.llm.quality import fit_line_model, judge_quality
 from sheetpress.llm.toxicity import fit_toxicity, is_held_out, score_toxicity
 from sheetpress.session import build_session
-from sheetpress.sources.hadoop import HadoopPath
-from sheetpress.workspace import fresh_folder
+from sheetpress.sources.store import open_store
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -50,6 +49,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring every source to its target: a document comes twice, once, in part or not at all.
 
+    A row is the unbroken piece of a document that one block holds, at its ``shard``, ``slot`` and ``offset``.
     Null is a source of its own, texts without a word go, and repeated rows count as different documents.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
@@ -63,12 +63,14 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text is an empty one, and repeated rows stay repeated. The model lies in ``TOKENIZER_DIR``.
     """
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode_pieces(docs, model_file, keep=("doc_id", "source"), round_trip=True).select(
+    place = [name for name in PLACE if name in docs.columns]
+    return encode_pieces(docs, model_file, keep=("doc_id", "source", *place), round_trip=True).select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "source",
+        *place,
         "ids",
     )
 
@@ -85,20 +87,27 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir``, and return what the last one wrote.
 
-    Each stage writes a table under its name into ``output``, by default a new folder in the shared one. With
-    ``resume``, the leading stages that an earlier run over the same documents finished there are not run again.
-    Nothing is ever overwritten, so the folder of a stage that stopped halfway must be removed first.
+    Each stage is stored under its name in the ``TableStore`` at ``output``, by default a new one in the shared folder,
+    together with a record of its input. Every attempt writes a new folder, so one that stopped halfway is in nobody's
+    way. With ``resume``, a stage that an earlier run finished on the very same input is not run again.
     """
-    output = output or fresh_folder(spark, "corpus")
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    store, docs = open_store(spark, output), spark.read.parquet(f"{sf_dir}/documents.parquet")
+    made_from = " ".join(_fingerprint(table) for table in (docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
     for name, stage in STAGES:
-        resume = resume and HadoopPath(spark, f"{output}/{name}/_SUCCESS").exists()
-        if not resume:
-            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+        if not (resume and name in store and store.read(f"{name}_input").first()[0] == made_from):
+            store.replace(name, stage(spark, docs, sf_dir))
+            store.replace(f"{name}_input", spark.range(1, numPartitions=1).select(F.lit(made_from).alias("made_from")))
+            store.commit()
+        docs, (made_from,) = store.read(name), store.folders(name)
     return docs
 
 
+def _fingerprint(table: DataFrame) -> str:
+    """A hash of the paths, sizes and times of the files that hold a table's rows."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return str(files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0])
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and encode a corpus for training.")
     parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
