@@ -21,10 +21,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
 from sheetpress.llm import text_arrays as arrays
+from sheetpress.llm.columns import passed_on
 
 # What the model's normaliser makes of a space.
 SPACE_MARK = "▁"
@@ -135,10 +135,12 @@ def encode_pieces(
     """The columns in ``keep`` and the packed ``ids`` of each row's whole ``text``, with the begin and the end id.
 
     A null text is an empty one and has just those two. Every row is encoded by itself, including repeated rows and
-    rows without an id, and all other columns are ignored. Only Spark's driver reads ``model_file``.
+    rows without an id, and an empty table stays empty. All other columns are ignored, and a kept one gives way to an
+    added one of the same name. Only Spark's driver reads ``model_file``.
 
     With ``round_trip``, the same task also gives what the ids are ``decoded`` to, which saves a second Python worker.
     """
+    keep, schema = passed_on(docs, keep, "ids binary, decoded string" if round_trip else "ids binary")
     model = Path(model_file).read_bytes()
     trial = PrefixTableEncoder(model)
     pieces = list(trial.ranks)
@@ -156,17 +158,15 @@ def encode_pieces(
                 columns["decoded"] = _decode(encoder.processor, columns["ids"])
             yield pa.record_batch(columns)
 
-    schema = StructType([*docs.select(*keep).schema]).add("ids", "binary")
-    if round_trip:
-        schema.add("decoded", "string")
     return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(encode, schema)
 
 
 def decode_pieces(rows: DataFrame, model_file: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The columns in ``keep`` and the ``decoded`` text that each row's packed ``ids`` stand for.
 
-    Begin and end ids leave no trace, and null ids are none. All other columns are ignored.
+    Begin and end ids leave no trace, and null ids are none. Other columns fare as in ``encode_pieces``.
     """
+    keep, schema = passed_on(rows, keep, "decoded string")
     model = Path(model_file).read_bytes()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +174,6 @@ def decode_pieces(rows: DataFrame, model_file: str, keep: Sequence[str] = ("doc_
         for batch in arrays.sized_slices(batches, "ids"):
             yield pa.record_batch({name: batch[name] for name in keep} | {"decoded": _decode(processor, batch["ids"])})
 
-    schema = StructType([*rows.select(*keep).schema]).add("decoded", "string")
     return rows.select(*dict.fromkeys([*keep, "ids"])).mapInArrow(decode, schema)
 
 

@@ -14,9 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sheetpress.llm import text_arrays as arrays
+from sheetpress.llm.columns import passed_on
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -202,8 +202,11 @@ def judge_quality(
     ``min_content_share`` of its word characters lie in content lines. Lines without a word get no label.
 
     Every row is judged by its whole ``text`` alone, including repeated rows and rows without an id. A null or blank
-    text has counts and a share of 0, and fails. All other columns are ignored.
+    text has counts and a share of 0, and fails. An empty table stays empty. All other columns are ignored, and a kept
+    one gives way to an added one of the same name.
     """
+    added = ", ".join([*(f"{name} long" for name in COUNTS), "content_share double, line_is_content array<boolean>"])
+    keep, schema = passed_on(docs, [name for name in keep if name.lower() not in ("base_failed", "kept")], added)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.sized_slices(batches, "text"):
@@ -221,8 +224,6 @@ def judge_quality(
                 "line_is_content": pa.ListArray.from_arrays(bounds.astype(np.int32), is_content),
             })
 
-    added = ", ".join([*(f"{name} long" for name in COUNTS), "content_share double, line_is_content array<boolean>"])
-    schema = StructType([*docs.select(*keep).schema, *StructType.fromDDL(added)])
     labelled = docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(label, schema)
     n_words = F.col("n_words")
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)

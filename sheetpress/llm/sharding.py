@@ -131,6 +131,7 @@ def shard_by_bytes(
 
     Every cut is within ``tolerance`` of a shard's size from the ideal, or within the heaviest row or full tie if that
     is more. Shards may thus be empty where rows are few. A shard is sorted in ranges of about ``task_bytes`` at most.
+    An empty table stays empty.
     """
     group = F.lpad(F.hex(F.xxhash64("text")), 16, "0") if order is None else F.coalesce(F.hex(order), F.lit(""))
     key = F.concat(group, F.lit(GROUP_END), sortable_digits(F.col("doc_id")))

@@ -16,10 +16,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from sheetpress.llm import text_arrays as arrays
+from sheetpress.llm.columns import passed_on
 
 # Characters count from 0, and ``end`` is the first one after the section.
 SECTIONS = "array<struct<name: string, start: long, end: long>>"
@@ -143,8 +143,10 @@ def attribute_tokens(
 
     A null text is an empty one, and null sections are none. Spans are clipped to the text, and one that is reversed
     or lacks a bound has no tokens. Every row is counted by itself, including repeated rows and rows without an id,
-    and all other columns are ignored. Only Spark's driver reads ``tokenizer_file``.
+    and an empty table stays empty. All other columns are ignored, and a kept one gives way to an added one of the same
+    name. Only Spark's driver reads ``tokenizer_file``.
     """
+    keep, schema = passed_on(docs, keep, f"n_tokens long, sections {COUNTED_SECTIONS}")
     definition, deciding_character = Path(tokenizer_file).read_text(encoding="utf-8"), RULES[rule]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,10 +182,9 @@ def attribute_tokens(
                 "sections": pa.ListArray.from_arrays(arrays.bounds_of(n_sections).astype(np.int32), counted),
             })
 
-    added = StructType.fromDDL(f"n_tokens long, sections {COUNTED_SECTIONS}")
     given = [] if find_sections else [F.col("sections").cast(SECTIONS)]
     inputs = docs.select(*dict.fromkeys([*keep, "text"]), *given)
-    return inputs.mapInArrow(count, StructType([*docs.select(*keep).schema, *added]))
+    return inputs.mapInArrow(count, schema)
 
 
 def sentence_token_counts(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:

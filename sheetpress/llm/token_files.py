@@ -107,7 +107,8 @@ def write_token_files(
     """Encode each row's whole ``text``, append ``end_id``, and write the two tables into the new folder ``output``.
 
     A null text is an empty one and has just the end id. Rows without an id come first. Rows that share an id are all
-    written, ordered by a checksum of their ids. Columns other than ``doc_id`` and ``text`` are ignored.
+    written, ordered by a checksum of their ids. Columns other than ``doc_id`` and ``text`` are ignored. An empty table
+    gives files that read back as an empty table.
 
     Texts are tokenized once, into a scratch table, and only compressed ids are shuffled. Only Spark's driver reads
     ``tokenizer_file``.

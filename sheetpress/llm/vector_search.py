@@ -54,7 +54,8 @@ def top_inner_products(
     Both sides are in the form that ``quantize`` gives, and their other columns are ignored. A query never finds its
     own id, and ties go to the smaller id. A shorter vector counts as filled up with zeros. A repeated candidate takes
     a rank each time. A repeated query is asked once, and different vectors under one query id are ranked apart.
-    Scores are exact; one that a long cannot hold is given as the largest long, with its sign.
+    Scores are exact; one that a long cannot hold is given as the largest long, with its sign. If either side is empty,
+    so is the result.
     """
     queries, candidates = queries.select("vec_id", "vector").distinct(), candidates.select("vec_id", "vector")
     tasks = task_count(candidates.sparkSession)

@@ -3,12 +3,14 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from tests.llm.corpus import INSULTS, ODD_ROWS, edited, prose, tokenizer_file, words_of, write_corpus
+from sheetpress.llm.mixing import PLACE
+from sheetpress.sources.store import TableStore
+from tests.llm.corpus import INSULTS, ODD_ROWS, documents, edited, prose, tokenizer_file, words_of, write_corpus
 from tests.support import rows_of
 
 
@@ -23,8 +25,9 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     folder = write_corpus(tmp_path, clean + toxic + junk + copies + survivor + [(500, "Too short.", None)], labels)
     result = corpus_pipeline.run(spark, folder, str(tmp_path / "out")).collect()
 
-    tables = [pq.read_table(tmp_path / "out" / name) for name, _ in corpus_pipeline.STAGES[:-1]]
-    assert all(tuple(table.column_names) == corpus_pipeline.DOCUMENT_COLUMNS for table in tables)
+    tables = [TableStore(spark, f"{tmp_path}/out").read(name).toArrow() for name, _ in corpus_pipeline.STAGES[:-1]]
+    columns = corpus_pipeline.DOCUMENT_COLUMNS
+    assert [tuple(table.column_names) for table in tables] == [columns, columns, columns, columns + PLACE]
     harmless, good, unique, _ = (sorted(table["doc_id"].to_pylist()) for table in tables)
     assert harmless == [*range(90), *range(200, 230), 300, 301, 401, 500]
     assert good == [*range(90), 300, 301, 401]
@@ -33,9 +36,12 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     mixed = tables[-1].to_pylist()
     assert sum(len(words_of(row["text"])) for row in mixed) == pytest.approx(1.5 * (90 * 300 + 900), abs=2)
     library = SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"), add_bos=True, add_eos=True)
-    assert Counter((row.doc_id, bytes(row.ids)) for row in result) == Counter(
-        (row["doc_id"], np.array(library.encode(row["text"]), "<u4").tobytes()) for row in mixed
+    assert Counter((row.doc_id, row.shard, row.slot, row.offset, bytes(row.ids)) for row in result) == Counter(
+        (row["doc_id"], *map(row.get, PLACE), np.array(library.encode(row["text"]), "<u4").tobytes()) for row in mixed
     )
+    texts = {doc_id: text for doc_id, text, _ in clean + survivor}
+    assert all(row["text"] in texts[row["doc_id"]] for row in mixed)
+    assert len({(row.shard, row.slot, row.offset) for row in result}) == len(result)
 
 
 def test_stages_on_odd_rows(spark, tmp_path):
@@ -49,7 +55,9 @@ def test_stages_on_odd_rows(spark, tmp_path):
     assert good == Counter(row for row in rows if len(words_of(row[1])) >= 20 and not row[1].startswith("again"))
     dropped = [(2, "A b  c"), (9004, "ONE"), *[(9100, prose(2, 60))] * 2, (9101, min(prose(3, 40), prose(4, 50)))]
     assert unique == Counter(rows) - Counter(dropped)
-    assert mixed >= Counter(row for row in rows if words_of(row[1])) and all(words_of(text) for _, text in mixed)
+    taken, given = (Counter((n, word) for n, text in of for word in words_of(text)) for of in (mixed.elements(), rows))
+    assert given <= taken <= given + given
+    assert all(words_of(part) and any(part in text for n, text in rows if n == own and text) for own, part in mixed)
     assert corpus_pipeline.encode(spark, docs, folder).count() == len(rows)
 
 
@@ -59,19 +67,21 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, mo
     def without(doc_id):
         def stage(spark, docs, folder):
             calls.append(doc_id)
-            if calls == [1, 2]:
-                raise InterruptedError
-            return docs.where(F.col("doc_id") != doc_id)
+            stop = F.raise_error("stopped inside the write").isNull() if calls == [1, 2] else F.lit(True)
+            return docs.where(F.when(F.col("doc_id") == 3, stop).otherwise(F.col("doc_id") != doc_id))
 
         return stage
 
+    def run(resume):
+        return rows_of(corpus_pipeline.run(spark, folder, output, resume), "doc_id")
+
     monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", without(1)), ("second", without(2))])
-    with pytest.raises(InterruptedError):
-        corpus_pipeline.run(spark, folder, output)
-    assert rows_of(corpus_pipeline.run(spark, folder, output, resume=True), "doc_id") == [(3,)]
-    assert calls == [1, 2, 2]
-    with pytest.raises(AnalysisException, match="already exists"):
-        corpus_pipeline.run(spark, folder, output)
+    with pytest.raises(PySparkException, match="inside the write"):
+        run(resume=False)
+    assert run(resume=True) == run(resume=True) == [(3,)] and calls == [1, 2, 2]
+    assert run(resume=False) == [(3,)] and calls[3:] == [1, 2]
+    pq.write_table(documents([(4, "d")]), tmp_path / "documents.parquet" / "late.parquet")
+    assert run(resume=True) == [(3,), (4,)] and calls[5:] == [1, 2]
 
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path):

@@ -1,3 +1,4 @@
+import string
 from collections import Counter
 from itertools import pairwise, product
 
@@ -95,6 +96,33 @@ def test_lines_are_labelled_in_context_and_the_share_decides(spark):
     ]
 
 
+def test_verdicts_equal_trying_every_labelling_and_kept_columns_give_way(spark):
+    chance, model = np.random.default_rng(3), LineModel()
+
+    def line():
+        text = prose(int(chance.integers(10**9)), int(chance.integers(1, 14))).replace("\n", " ")
+        return [text, text[:-1], text.replace(" ", " | "), f"{text} 1984 >>"][chance.integers(4)]
+
+    def features(text, earlier):
+        words = words_of(text)
+        symbols, letters = set("#*$%&|<>"), "".join(words)
+        kinds = string.ascii_uppercase, string.digits, symbols, set(string.punctuation) - symbols
+        shares = [sum(letter in kind for letter in letters) / len(letters) for kind in kinds]
+        stutters = sum(one == other for one, other in pairwise(words)) / len(words)
+        return [1, np.log(len(words)), text[-1] in '.?!"', text in earlier, *np.sqrt([*shares, 0, stutters])]
+
+    def is_kept(lines):
+        emissions = [np.dot(features(text, lines[:at]), model.weights) for at, text in enumerate(lines)]
+        best = max(product([1, 0], repeat=len(lines)), key=lambda labels: path_score(labels, emissions, model.stay))
+        sizes = [len("".join(words_of(text))) for text in lines]
+        return not base_counts("\n".join(lines))[-1] and 2 * np.dot(best, sizes) >= sum(sizes)
+
+    texts = [[line() for _ in range(chance.integers(1, 8))] for _ in range(200)]
+    docs = spark.createDataFrame(documents(enumerate("\n".join(lines) for lines in texts)))
+    verdicts = rows_of(judge_quality(docs, model, keep=["doc_id", "n_words", "kept"]), "doc_id", "kept")
+    assert verdicts == list(enumerate(map(is_kept, texts))) and 40 < sum(kept for _, kept in verdicts) < 160
+
+
 def test_held_out_accuracy(spark):
     docs, labels = (spark.read.parquet(f"{sample_folder('sf0.1')}/{name}.parquet") for name in ("documents", "labels"))
     is_even = F.col("doc_id") % 2 == 0

@@ -29,6 +29,17 @@ def test_cuts_are_even_although_a_third_of_the_rows_are_copies(spark):
     assert [text for text, count in shards_per_text.items() if count > 1] == [texts[-1]]
 
 
+def test_places_equal_a_plain_sort_and_prefix_sum(spark):
+    rows = [(number, prose(number, 1 + number**2 % 97), f"page/{number * 7919 % 1000}") for number in range(700)]
+    ordered = sorted(rows, key=lambda row: row[2])
+    below = np.cumsum([0, *(len(text.encode()) + 1 for _, text, _ in ordered)])
+    cuts = [np.abs(below - below[-1] * shard / 5).argmin() for shard in range(6)]
+    sharded = shard_by_bytes(spark.createDataFrame(documents(rows)), 5, tolerance=0, order=F.col("source"))
+    assert rows_of(sharded, "shard", "slot", "doc_id") == [
+        (shard, slot, row[0]) for shard in range(5) for slot, row in enumerate(ordered[cuts[shard]:cuts[shard + 1]])
+    ]
+
+
 def test_texts_are_exchanged_once_and_a_given_order_holds(spark):
     names = [None, "", "a", "a", "a\x00", "ab", "é", *(f"page/{number}" for number in range(200))]
     docs = spark.createDataFrame(documents((number, "text", name) for number, name in enumerate(names)))
