@@ -13,7 +13,7 @@ The examples are a bounded sample, so the model is small and the corpus is scann
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,9 @@ EMPHASIS_POWERS = (1.0, 1.5)
 # From this odds ratio on, a term is reported as telling.
 TELLING_ODDS = 5.0
 BLOCK_EXAMPLES = 128
+# A posting list with at least this share of all examples is long.
+LONG_LIST_SHARE = 1 / 16
+QUERIES_AT_ONCE = 128
 FOLDS = 5
 # Intercept and slope of the calibration curve before any example is seen.
 PRIOR_CURVE = (-2.0, 1.0)
@@ -49,56 +52,83 @@ SCORE_COLUMNS = (
 class BlockMaxIndex:
     """Exact nearest neighbours among sparse vectors with positive weights, given as (row, term, weight) entries.
 
-    Rows lie in blocks, and every term knows its largest weight in each block that has it. That bounds what a block can
-    score, so blocks are opened from the most promising down, and only while they can still change the result.
+    Short posting lists are read whole. The few long ones hold most postings, and are cut into blocks of rows, each
+    with its largest weight. That bounds what a block can score, so a query opens its most promising block first, and
+    then only those that can still change its result. Queries that open a block do so together, in one matrix product.
+    ``blocks_opened`` counts that work.
     """
 
     def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int):
+        self.n_blocks, self.blocks_opened = rows.max(initial=0) // BLOCK_EXAMPLES + 1, 0
+        size, lengths = self.n_blocks * BLOCK_EXAMPLES, np.bincount(terms, minlength=n_terms)
+        self.is_long = lengths >= LONG_LIST_SHARE * size
+        self.list_no = np.cumsum(self.is_long, dtype=np.int32) - 1
+
         # Rows with the same heaviest term are put side by side, which keeps the bounds tight.
-        heaviest = np.zeros(rows.max(initial=0) + 1)
-        np.maximum.at(heaviest, rows, weights)
-        tops = np.flatnonzero(weights == heaviest[rows])
-        present, first = np.unique(rows[tops], return_index=True)
-        self.row_at = present[np.argsort(terms[tops[first]], kind="stable")]
-        place_of = np.zeros(len(heaviest), np.int32)
-        place_of[self.row_at] = np.arange(len(present))
-
-        # A cell holds the postings of one term in one block.
-        self.n_blocks = len(present) // BLOCK_EXAMPLES + 1
-        by_cell = np.argsort(terms * len(present) + place_of[rows])
-        self.places, self.weights = place_of[rows[by_cell]], weights[by_cell]
-        cells = terms[by_cell] * self.n_blocks + self.places // BLOCK_EXAMPLES
-        starts = np.flatnonzero(np.diff(cells, prepend=-1))
-        self.cell_bounds, self.cell_max = np.append(starts, len(cells)), np.maximum.reduceat(self.weights, starts)
-        self.cell_block = self.places[starts] // BLOCK_EXAMPLES
-        self.term_bounds = arrays.bounds_of(np.bincount(cells[starts] // self.n_blocks, minlength=n_terms))
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` rows with the greatest positive inner product, and those products; ties go to the smaller row."""
-        firsts = self.term_bounds[terms]
-        spread = self.term_bounds[terms + 1] - firsts
-        cells = np.arange(spread.sum()) + np.repeat(firsts + spread - np.cumsum(spread), spread)
-        blocks, factors, starts = self.cell_block.take(cells), weights.repeat(spread), self.cell_bounds.take(cells)
-        lengths = self.cell_bounds.take(cells + 1) - starts
-        ceilings = np.bincount(blocks, factors * self.cell_max.take(cells), self.n_blocks)
-
-        waiting = np.argsort(-ceilings)
-        rows, products, floor, width = np.empty(0, np.int64), np.empty(0), 0.0, 3
-        while len(waiting := waiting[ceilings[waiting] > floor]):
-            is_open = np.zeros(self.n_blocks, bool)
-            is_open[waiting[:width]] = True
-            opened, waiting, width = np.flatnonzero(is_open.take(blocks)), waiting[width:], 10 * width
-            postings = arrays.ranges(starts[opened], lengths[opened])
-            shares = self.weights.take(postings) * factors[opened].repeat(lengths[opened])
-            sums = np.bincount(self.places.take(postings), shares)
-            found = np.flatnonzero(sums > max(floor, np.partition(sums, -k)[-k] - 1e-9 if len(sums) > k else 0))
+        self.row_at = np.argsort(self._spread(rows, terms, weights, size).argmax(axis=1), kind="stable")
+        places = np.argsort(self.row_at).astype(np.int32)[rows]
+        self.blocks = self._spread(places, terms, weights, size).reshape(self.n_blocks, BLOCK_EXAMPLES, -1)
+        self.block_max = self.blocks.max(axis=1)
+
+        short = np.flatnonzero(~self.is_long[terms])
+        short = short[np.argsort(terms[short])]
+        self.places, self.weights = places[short], weights[short]
+        self.bounds = arrays.bounds_of(lengths * ~self.is_long)
+
+    def nearest(
+        self, queries: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For entries sorted by query: each query's ``k`` rows with the greatest positive inner products.
+
+        They come as (query, row, product), by query and best first; ties go to the smaller row.
+        """
+        asking, numbers = np.unique(queries, return_inverse=True)
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        for first in range(0, len(asking), QUERIES_AT_ONCE):
+            some = slice(*np.searchsorted(numbers, [first, first + QUERIES_AT_ONCE]))
+            sums = self._products(numbers[some] - first, terms[some], weights[some], k)
+            askers, places = np.divmod(np.flatnonzero(sums > _floors(sums, k)), sums.shape[1])
             # Rounding keeps the order of additions from breaking ties.
-            rows, products = np.append(rows, self.row_at[found]), np.append(products, sums[found].round(12))
-            best = np.lexsort((rows, -products))[:k]
-            rows, products = rows[best], products[best]
-            if len(best) == k:
-                floor = max(products[-1] - 1e-9, 0.0)
-        return rows, products
+            rows, products, counts = self.row_at[places], sums[askers, places].round(12), np.bincount(askers)
+            leading = arrays.ranges(arrays.bounds_of(counts)[:-1], np.minimum(counts, k))
+            best = np.lexsort((rows, -products, askers))[leading]
+            found.append((asking[first + askers[best]], rows[best], products[best]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _products(self, queries: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+        """The inner products by query and place. Those that cannot be among a query's ``k`` best may be too small."""
+        count, starts = queries[-1] + 1, self.bounds[terms]
+        sums, spread = np.zeros((count, len(self.row_at))), self._spread(queries, terms, weights, count)
+        lengths = self.bounds[terms + 1] - starts
+        for query, own in enumerate(starmap(slice, pairwise(np.searchsorted(queries, np.arange(count + 1))))):
+            postings = arrays.ranges(starts[own], lengths[own])
+            shares = self.weights.take(postings) * weights[own].repeat(lengths[own])
+            sums[query] = np.bincount(self.places.take(postings), shares, len(self.row_at))
+        by_block = sums.reshape(count, self.n_blocks, BLOCK_EXAMPLES)
+        ceilings = by_block.max(axis=2) + spread @ self.block_max.T
+
+        def open_blocks(wanted: np.ndarray) -> None:
+            self.blocks_opened += np.count_nonzero(wanted)
+            for block in np.flatnonzero(wanted.any(axis=0)):
+                askers = np.flatnonzero(wanted[:, block])
+                by_block[askers, block] += spread[askers] @ self.blocks[block].T
+
+        is_first = np.arange(self.n_blocks) == ceilings.argmax(axis=1, keepdims=True)
+        open_blocks(is_first)
+        open_blocks(~is_first & (ceilings > _floors(sums, k)))
+        return sums
+
+    def _spread(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+        """The entries of the long lists as a dense matrix with ``size`` rows."""
+        used, matrix = np.flatnonzero(self.is_long[terms]), np.zeros((size, max(self.list_no[-1] + 1, 1)))
+        matrix[rows[used], self.list_no[terms[used]]] = weights[used]
+        return matrix
+
+
+def _floors(sums: np.ndarray, k: int) -> np.ndarray:
+    """For each row, a little less than its ``k``-th greatest value, but at least 0."""
+    place = max(sums.shape[1] - k, 0)
+    return np.maximum(np.partition(sums, place, axis=1)[:, place, None] - 1e-9, 0)
 
 
 @dataclass(frozen=True)
@@ -141,23 +171,14 @@ class ToxicityModel:
 
     def vote(self, texts: TermCounts) -> tuple[np.ndarray, pa.ListArray]:
         """For each text, the log ratio of toxic to harmless votes, and the neighbours who cast them."""
-        rows, terms, weights = texts.unit_vectors(self.term_weights)
-        answers = [
-            self.index.nearest(terms[start:stop], weights[start:stop], self.neighbours) if start < stop else ([], [])
-            for start, stop in pairwise(np.searchsorted(rows, np.arange(texts.n_texts + 1)).tolist())
-        ]
-        examples = np.concatenate([[], *(found for found, _ in answers)]).astype(np.int64)
-        cosines = np.concatenate([[], *(cosine for _, cosine in answers)])
-        counts = np.array([len(found) for found, _ in answers], np.int64)
-
+        asker, examples, cosines = self.index.nearest(*texts.unit_vectors(self.term_weights), self.neighbours)
         # A vote is similarity over distance, softened so that an identical example counts 20 and not infinitely.
         votes, is_toxic = cosines / (1.05 - cosines), self.is_toxic[examples]
-        asker = np.arange(texts.n_texts).repeat(counts)
         toxic, harmless = (np.bincount(asker, votes * side, texts.n_texts) for side in (is_toxic, ~is_toxic))
         voters = pa.StructArray.from_arrays(
             [self.example_ids[examples], cosines, is_toxic], ["doc_id", "similarity", "toxic"]
         )
-        bounds = arrays.bounds_of(counts).astype(np.int32)
+        bounds = np.searchsorted(asker, np.arange(texts.n_texts + 1)).astype(np.int32)
         return np.log1p(toxic) - np.log1p(harmless), pa.ListArray.from_arrays(bounds, voters)
 
 
@@ -205,21 +226,9 @@ def fit_toxicity(
     Empty tables give a model that rejects nothing.
     """
     examples, sampling_shift = _sample_examples(docs, labels, max_examples, max_bytes)
-
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.sized_slices(batches, "text"):
-            found, spellings = count_terms(batch["text"])
-            pairs = np.column_stack([term_hashes(spellings)[found.terms], found.counts]).ravel()
-            packed = arrays.binary_rows(pairs, 2 * np.searchsorted(found.rows, np.arange(len(batch) + 1)))
-            yield batch.select(["doc_id", "toxic"]).append_column("entries", packed)
-
-    table = examples.mapInArrow(entries, "doc_id long, toxic boolean, entries binary").toArrow().sort_by("doc_id")
-    example_ids, is_toxic = table["doc_id"].to_numpy(), table["toxic"].to_numpy()
-    data, bounds = arrays.flat_bytes(table["entries"].combine_chunks())
-    hashes, counts = data.view(np.int64).reshape(-1, 2).T
-    vocabulary, terms = np.unique(hashes, return_inverse=True)
-    matrix = TermCounts(np.arange(len(table)).repeat(np.diff(bounds) // 16), terms, counts, len(table))
+    example_ids, is_toxic, matrix, vocabulary = _term_matrix(examples)
     idf = _inverse_document_frequencies(docs, vocabulary)
+    pa.default_memory_pool().release_unused()
 
     def model_from(teaching: np.ndarray, power: float) -> ToxicityModel:
         known = matrix.only(teaching)
@@ -228,14 +237,14 @@ def fit_toxicity(
         index = BlockMaxIndex(*known.unit_vectors(weights), len(idf))
         return ToxicityModel(vocabulary, weights, odds >= TELLING_ODDS, power, index, example_ids, is_toxic, neighbours)
 
-    folds, trials = [np.arange(len(table)) % FOLDS == number for number in range(FOLDS)], []
+    folds, trials = [np.arange(len(example_ids)) % FOLDS == number for number in range(FOLDS)], []
     for power in EMPHASIS_POWERS:
         margins = sum(model_from(~fold, power).vote(matrix.only(fold))[0] for fold in folds)
         intercept, slope = _fit_curve(margins, is_toxic)
         log_odds = intercept + slope * margins
         trials.append((np.sum(np.logaddexp(0, log_odds) - is_toxic * log_odds), power, intercept, slope))
     _, power, intercept, slope = min(trials)
-    return replace(model_from(np.ones(len(table), bool), power), curve=(intercept + sampling_shift, slope))
+    return replace(model_from(np.ones(len(example_ids), bool), power), curve=(intercept + sampling_shift, slope))
 
 
 def _sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int) -> tuple[DataFrame, float]:
@@ -273,6 +282,25 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int, max_
     return sample.join(F.broadcast(ids), "doc_id", "left_semi"), shift
 
 
+def _term_matrix(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, TermCounts, np.ndarray]:
+    """The examples' sorted ids, their labels, their terms, and the vocabulary that these are numbered by."""
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.sized_slices(batches, "text"):
+            found, spellings = count_terms(batch["text"])
+            pairs = np.column_stack([term_hashes(spellings)[found.terms], found.counts]).ravel()
+            packed = arrays.binary_rows(pairs, 2 * np.searchsorted(found.rows, np.arange(len(batch) + 1)))
+            yield batch.select(["doc_id", "toxic"]).append_column("entries", packed)
+
+    table = examples.mapInArrow(entries, "doc_id long, toxic boolean, entries binary").toArrow().sort_by("doc_id")
+    data, bounds = arrays.flat_bytes(table["entries"].combine_chunks())
+    hashes, counts = data.view(np.int64).reshape(-1, 2).T
+    vocabulary, terms = np.unique(hashes, return_inverse=True)
+    rows = np.arange(len(table)).repeat(np.diff(bounds) // 16)
+    matrix = TermCounts(*(values.astype(np.int32) for values in (rows, terms, counts)), len(table))
+    return table["doc_id"].to_numpy(), table["toxic"].to_numpy(), matrix, vocabulary
+
+
 def _sure_odds_ratios(known: TermCounts, toxic: np.ndarray, harmless: np.ndarray, n_terms: int) -> np.ndarray:
     """By what factor each term raises the odds of toxic, at the lower end of Wilson's interval; at least 1."""
     hits, misses = (np.bincount(known.terms[side[known.rows]], minlength=n_terms) for side in (toxic, harmless))
@@ -318,8 +346,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] =
     ignored, and a kept one gives way to an added one of the same name.
     """
     keep, schema = passed_on(docs, keep, SCORE_COLUMNS)
+    # The sample's bounds limit the model's size, and as a broadcast it is loaded once per worker, not once per task.
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
         for batch in arrays.sized_slices(batches, "text"):
             found, spellings = count_terms(batch["text"])
             numbered = replace(found, terms=term_numbers(spellings, model.vocabulary)[found.terms])

@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sheetpress.llm import text_arrays
 from sheetpress.llm.toxicity import BlockMaxIndex, fit_toxicity, score_toxicity, toxicity_scores
 from tests.llm.corpus import INSULTS, ODD_ROWS, documents, edited, labels, prose, write_corpus
 from tests.support import rows_of, sample_folder
@@ -17,20 +16,16 @@ LABELS = [(n, 1, int(n % 4 == 0)) for n in range(200)]
 ODD_LABELS = [(None, 1, 1), (1, 1, None), (0, 1, 0), (77_777, 1, 1), (9000, 1, 0), (9100, 1, 0), (9101, 1, 0)]
 
 
-def test_index_finds_what_brute_force_finds_and_skips_postings(monkeypatch):
+def test_index_finds_what_brute_force_finds_and_skips_blocks():
     chance = np.random.default_rng(1)
-    vectors = chance.integers(1, 4, (6000, 40)) * (chance.random((6000, 40)) < 0.05)
+    vectors = chance.integers(1, 4, (6000, 40)) * (chance.random((6000, 40)) < np.linspace(0.01, 0.15, 40))
     vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
-    index = BlockMaxIndex(*np.nonzero(vectors), vectors[vectors > 0], 40)
-    opened, ranges = [], text_arrays.ranges
-    monkeypatch.setattr(text_arrays, "ranges", lambda at, counts: opened.append(counts.sum()) or ranges(at, counts))
-    postings = 0
-    for query in vectors[:200]:
-        products = (vectors @ query).round(12)
+    index, queries = BlockMaxIndex(*np.nonzero(vectors), vectors[vectors > 0], 40), vectors[:300]
+    askers, rows, _ = index.nearest(*np.nonzero(queries), queries[queries > 0], 7)
+    for number, products in enumerate((queries @ vectors.T).round(12)):
         expected = [row for row in np.argsort(-products, kind="stable")[:7] if products[row] > 0]
-        assert index.nearest(np.flatnonzero(query), query[query > 0], 7)[0].tolist() == expected
-        postings += np.count_nonzero(vectors[:, query > 0])
-    assert sum(opened) < 0.8 * postings
+        assert rows[askers == number].tolist() == expected
+    assert 10 < index.is_long.sum() < 30 and index.blocks_opened < 0.8 * len(queries) * index.n_blocks
 
 
 def terms_of(text):
