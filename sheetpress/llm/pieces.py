@@ -28,7 +28,7 @@ from sheetpress.llm.columns import passed_on
 
 # What the model's normaliser makes of a space.
 SPACE_MARK = "▁"
-CACHE_ENTRIES = 2**17
+CACHE_ENTRIES = 2**16
 
 
 class PrefixTableEncoder:
@@ -46,7 +46,7 @@ class PrefixTableEncoder:
         self.states = {piece[:end] for piece in pieces for end in range(len(piece) + 1)}
         # If no piece reaches from a word into the spaces after it, words can be encoded one by one.
         self.splits_words = not any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces)
-        self.memory = arrays.WordMemory(self._encode_words)
+        self.memory = arrays.WordMemory(self._encode_words, max_bytes=2**23, slot_bits=21)
         self.step = lru_cache(CACHE_ENTRIES)(self._step)
         self.merges = lru_cache(CACHE_ENTRIES)(self._merges)
         self.compatible = lru_cache(CACHE_ENTRIES)(self._compatible)
@@ -151,7 +151,7 @@ def encode_pieces(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in arrays.sized_slices(batches, "text", 2**22):
+        for batch in arrays.sized_slices(batches, "text"):
             encoder = encoder or PrefixTableEncoder(model)
             columns = {name: batch[name] for name in keep} | {"ids": encoder.encode(batch["text"])}
             if round_trip:
