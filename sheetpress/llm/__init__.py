@@ -1,5 +1,5 @@
 """Operators that prepare a text corpus for training language models.
 
-Each module holds one job: the operator, which takes DataFrames, and at its end a query that applies it to the
-tables in a folder. Nothing else in the library depends on this package.
+Most modules hold one job: the operator, which takes DataFrames, and at its end a query that applies it to the
+tables in a folder. The others hold their building blocks. Nothing else in the library depends on this package.
 """
