@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from sheetpress.cli import main
 from sheetpress.plans.intake.repair import sheet_repair_run
 from sheetpress.sources.inbox import decoded, list_inbox, read_inbox
 from sheetpress.sources.store import TableStore
@@ -104,3 +105,12 @@ def test_verdicts_and_files_equal_brute_force(spark, awkward, tmp_path, tables):
     }
     sheets = {file_id for file_id, *_ in repairs}
     assert sheets and written == {place: text for place, text in (fields | repairs).items() if place[0] in sheets}
+
+
+def test_the_command_writes_an_inbox_that_a_run_can_take(spark, tmp_path, capsys):
+    data, inbox = Inputs().write(tmp_path / "lookups"), tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "a entidades.csv").write_text(text := sheet_text(respondent("A", heading="NOR")))
+    main(["repair", "--data", data, "--inbox", str(inbox), "--output", str(tmp_path)])
+    main(["daily", "--data", data, "--inbox", f"{tmp_path}/repaired", "--output", f"{tmp_path}/site", "--year", "2025"])
+    assert capsys.readouterr().out.endswith("1 pages\n") and (inbox / "a entidades.csv").read_bytes() == text.encode()
