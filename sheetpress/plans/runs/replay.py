@@ -25,7 +25,7 @@ def snapshot_publish(spark: SparkSession, data_dir: str, output: str | None = No
     if not snapshots.is_empty():
         start = F.struct("started_at", "run_id")
         runs = runs.where(start > snapshots.published().agg(F.max(start)).scalar())
-        sheets = sheets.join(snapshots.read("sheets", snapshots.published()), "file_id", "left_anti")
+        sheets = snapshots.unpublished("sheets", sheets)
 
     taken = with_next_run(sheets, runs).select("file_id", "run_id").join(runs, "run_id")
     taken = checkpointed(taken.withColumn("stamp", run_stamp(F.col("logical_at"))))

@@ -91,6 +91,15 @@ def test_only_complete_runs_with_sheets_become_current(spark, tables, run, monke
     assert rows_of(snapshots.current(), "run_id") == [(later.run_id,)]
 
 
+def test_a_run_finds_what_is_new_without_opening_a_snapshot(spark, tables, run, tmp_path, monkeypatch):
+    run_daily_reports(tables, run)
+    (tmp_path / "inbox" / "b entidades.csv").write_text(sheet_text(respondent("X1", "Again"), respondent("X7", "New")))
+    monkeypatch.delattr(Snapshots, "read")
+    pages = run_daily_reports(tables, replace(run, logical_at=day(1), regenerate=False, only_new=True))
+    assert rows_of(pages, "page_path", "name") == [("html/NOR/CAS/X7.html", "New")]
+    assert rows_of(Snapshots(spark, run.output).current(), "sheets", "pages") == [(1, 1)]
+
+
 def test_replay_resumes_without_publishing_twice(spark, tmp_path):
     def logged(run_id, outcome="success"):
         return run_id, day(0), day(run_id), day(run_id + 0.5), outcome, None, None
