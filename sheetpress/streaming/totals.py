@@ -10,7 +10,7 @@ A batch looks up just its own tax ids in the history, and applies the difference
     Per group with a counted respondent: ``respondents``, ``workers``, ``income`` and ``last_uploaded_at``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sheetpress.functions.answers import number
@@ -38,10 +38,17 @@ def update_territory_totals(uploads: DataFrame, tables: Tables, output: str) ->
         respondents = valid(inbox_respondents(tables.replacing(inbox_files=batch), [WORKERS, INCOME], typed=True))
         arrived = respondents.withColumns({"workers": number(WORKERS), "income": number(INCOME)}).select("nif", *FIGURE)
         changes = store.upsert("figures", _changes(arrived, store), _net_figures, key="nif")
-        run_together(store.spark, lambda: _update_sums(changes, store), lambda: _update_latest(changes, store))
-        totals = store.read("sums").groupBy(*GROUP).agg(_total("workers"), _total("income"))
-        totals = store.read("latest").join(totals, GROUP, "left").withColumnRenamed("arrived_at", "last_uploaded_at")
-        store.replace("totals", totals.select(*GROUP, "respondents", "workers", "income", "last_uploaded_at"))
+        sums, latest, written = _sums(changes, store), _latest(changes, store), Observation()
+        watched = latest.observe(written, F.count_if(F.col("holders") == 0).alias("vacated"))
+        run_together(
+            store.spark,
+            lambda: store.replace("sums", sums),
+            lambda: store.replace("latest", watched),
+            lambda: store.replace("totals", _totals(sums, latest)),
+        )
+        if written.get["vacated"]:
+            store.replace("latest", _refilled(store))
+            store.replace("totals", _totals(store.read("sums"), store.read("latest")))
 
     return drain(uploads, output, apply)
 
@@ -65,7 +72,7 @@ def _net_figures(figures: DataFrame) -> DataFrame:
     return figures.groupBy("nif", *FIGURE).agg(F.sum("sign").cast("int").alias("sign")).where(F.col("sign") != 0)
 
 
-def _update_sums(changes: DataFrame, store: TableStore) -> None:
+def _sums(changes: DataFrame, store: TableStore) -> DataFrame:
     value = F.col("value")
     band = F.greatest(F.floor(F.log10(F.abs(value)) / BAND_DIGITS), F.lit(_LOWEST_BAND))
     digits = (F.col("sign") * value / F.pow(10, BAND_DIGITS * band)).cast(_DIGITS)
@@ -74,36 +81,41 @@ def _update_sums(changes: DataFrame, store: TableStore) -> None:
     if "sums" in store:
         sums = sums.unionByName(store.read("sums"))
     sums = sums.groupBy(*GROUP, "measure", "band").agg(F.sum("terms").alias("terms"), F.sum("digits").alias("digits"))
-    store.replace("sums", sums.where(F.col("terms") > 0))
+    return sums.where(F.col("terms") > 0)
 
 
-def _total(measure: str) -> Column:
-    amount = F.col("digits").cast("double") * F.pow(10, BAND_DIGITS * F.col("band"))
-    return F.sum(F.when(F.col("measure") == measure, amount)).alias(measure)
+def _totals(sums: DataFrame, latest: DataFrame) -> DataFrame:
+    amount, measures = F.col("digits").cast("double") * F.pow(10, BAND_DIGITS * F.col("band")), ("workers", "income")
+    amounts = sums.groupBy(*GROUP).agg(*(F.sum(F.when(F.col("measure") == of, amount)).alias(of) for of in measures))
+    totals = latest.join(amounts, GROUP, "left")
+    return totals.select(*GROUP, "respondents", *measures, F.col("arrived_at").alias("last_uploaded_at"))
 
 
-def _update_latest(changes: DataFrame, store: TableStore) -> None:
-    """Only a group whose latest time has lost its last holder, and got no later one, is looked up in the history."""
+def _latest(changes: DataFrame, store: TableStore) -> DataFrame:
+    """A group whose latest time has lost its last holder, and got no later one, is left vacated: with 0 ``holders``."""
+    counts = _as_counts(changes)
+    if "latest" in store:
+        counts = counts.unionByName(store.read("latest").withColumn("was_latest", F.lit(True)))
+    return _latest_of(counts)
 
-    def as_counts(figures: DataFrame) -> DataFrame:
-        signs = (F.col("sign").alias(name) for name in ("respondents", "holders"))
-        return figures.select(*GROUP, "arrived_at", *signs, F.lit(False).alias("was_latest"))
 
-    def latest_of(counts: DataFrame) -> DataFrame:
-        times = counts.groupBy(*GROUP, "arrived_at").agg(
-            *(F.sum(name).alias(name) for name in ("respondents", "holders")), F.bool_or("was_latest").alias("was")
-        )
-        held = F.when((F.col("holders") > 0) | F.col("was"), F.struct("arrived_at", "holders"))
-        groups = times.groupBy(*GROUP).agg(F.sum("respondents").alias("respondents"), F.max(held).alias("latest"))
-        return groups.where(F.col("respondents") > 0).select(*GROUP, "respondents", "latest.*")
-
-    if "latest" not in store:
-        store.replace("latest", latest_of(as_counts(changes)))
-        return
-    earlier = store.read("latest").withColumn("was_latest", F.lit(True))
-    store.replace("latest", latest_of(as_counts(changes).unionByName(earlier)))
+def _refilled(store: TableStore) -> DataFrame:
+    """The stored ``latest``, with only its vacated groups looked up in the history."""
     latest, is_vacated = store.read("latest"), F.col("holders") == 0
-    if not latest.where(is_vacated).isEmpty():
-        history = store.look_up("figures", latest.where(is_vacated), GROUP)
-        found = latest_of(as_counts(history)).join(latest.where(is_vacated), GROUP, "left_semi")
-        store.replace("latest", latest.where(~is_vacated).unionByName(found))
+    history = store.look_up("figures", latest.where(is_vacated), GROUP)
+    found = _latest_of(_as_counts(history)).join(latest.where(is_vacated), GROUP, "left_semi")
+    return latest.where(~is_vacated).unionByName(found)
+
+
+def _as_counts(figures: DataFrame) -> DataFrame:
+    signs = (F.col("sign").alias(name) for name in ("respondents", "holders"))
+    return figures.select(*GROUP, "arrived_at", *signs, F.lit(False).alias("was_latest"))
+
+
+def _latest_of(counts: DataFrame) -> DataFrame:
+    times = counts.groupBy(*GROUP, "arrived_at").agg(
+        *(F.sum(name).alias(name) for name in ("respondents", "holders")), F.bool_or("was_latest").alias("was")
+    )
+    held = F.when((F.col("holders") > 0) | F.col("was"), F.struct("arrived_at", "holders"))
+    groups = times.groupBy(*GROUP).agg(F.sum("respondents").alias("respondents"), F.max(held).alias("latest"))
+    return groups.where(F.col("respondents") > 0).select(*GROUP, "respondents", "latest.*")
