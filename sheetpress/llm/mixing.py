@@ -5,8 +5,9 @@ output shard draws how many of its slots each source fills. A source's draws are
 keyed permutation turns that number into the index of a block, so a pass over a source uses no block twice. Slots and
 blocks then meet in a join on that index.
 
-Planning shuffles only ids and offsets; texts move only in ``mixed_blocks`` or ``mixed_documents``. Spark's driver
-holds one row per source, and a source may be of any size.
+Planning shuffles only ids and offsets; texts move only in ``mixed_blocks`` or ``mixed_documents``. Sources stay a
+distributed table, so they may be of any size and number, such as the hosts of a crawl. Shards draw among at most
+``STRATA`` strata, whose sums are all that Spark's driver holds. Sources that share a stratum share its draws by lot.
 """
 
 import math
@@ -21,12 +22,15 @@ from pyspark.sql.types import LongType
 
 from sheetpress.functions.expressions import let
 from sheetpress.llm import text_arrays as arrays
-from sheetpress.operators.skew import in_order
-from sheetpress.workspace import broadcast_if_small, checkpointed
+from sheetpress.operators.skew import in_order, joined_lookup
+from sheetpress.workspace import checkpointed, task_count
 
 WORD = r"[^\x20\x09-\x0D]+"
 WORD_AND_SPACE = WORD + r"[\x20\x09-\x0D]*"
 SHUFFLE_ROUNDS = 48
+STRATA = 1024
+SHARE_PER_DRAW = 1 / 32
+LOTS_PER_ROW = 2**14
 PLACE = ("shard", "slot", "offset")
 
 
@@ -73,23 +77,27 @@ def word_count(texts: pa.Array) -> pa.Array:
     return pa.array(np.concatenate(counts))
 
 
-def capped_targets(weights: np.ndarray, caps: np.ndarray, total: float) -> np.ndarray:
-    """Share ``total`` by weight, and share again what exceeds a cap, until nothing does."""
-    capped = np.zeros(len(weights), bool)
+def capped_targets(sources: DataFrame, total: float) -> DataFrame:
+    """Add a ``target``: share ``total`` by ``weight``, and share again what exceeds a ``cap``, until nothing does."""
+    weight, cap = F.col("weight"), F.col("cap")
+    share, capped_before = F.lit(0.0), -1
     while True:
-        free_weight = weights[~capped].sum() or 1.0
-        targets = np.where(capped, caps, (total - caps[capped].sum()) * weights / free_weight)
-        if not (targets > caps).any():
-            return targets
-        capped |= targets > caps
+        is_capped = share > cap
+        # Decimals add up alike in any order, so reruns agree to the last bit.
+        free_weight = F.sum(F.when(~is_capped, weight.cast("decimal(38, 20)"))).cast("double")
+        capped, spent, free = sources.agg(F.count_if(is_capped), F.sum(F.when(is_capped, cap)), free_weight).first()
+        if capped <= capped_before or not free:
+            return sources.withColumn("target", F.least(share, cap.cast("double")))
+        share, capped_before = (total - (spent or 0)) * weight / free, capped
 
 
 def draw_shard(quotas: np.ndarray, blocks_per_shard: int, shard: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """How many blocks of each source lie in earlier shards, and how many in this one.
+    """How many blocks of each stratum lie in earlier shards, and how many in this one.
 
-    The range of shards is halved again and again. The lower half fills its slots by a multinomial draw in proportion
-    to the blocks that the range holds, drawing again where a source runs out, and the upper half gets the rest. All
-    shards repeat the same draws on their way down, so they agree without talking, and the quotas are met exactly.
+    The range of shards is halved again and again. The lower half fills its slots by multinomial draws in proportion
+    to the range's unused blocks, and the upper half gets the rest. Each draw is small, since in a single one the small
+    strata would often run out and leave their slots to the large ones. All shards repeat the same draws on their way
+    down, so they agree without talking, and the quotas are met exactly.
     """
     low, high = 0, math.ceil(quotas.sum() / blocks_per_shard)
     earlier, counts = np.zeros_like(quotas), quotas
@@ -97,7 +105,8 @@ def draw_shard(quotas: np.ndarray, blocks_per_shard: int, shard: int, seed: int)
         middle, random, lower = (low + high) // 2, np.random.default_rng([seed, low, high]), np.zeros_like(quotas)
         while open_slots := (middle - low) * blocks_per_shard - lower.sum():
             unused = counts - lower
-            lower += np.minimum(random.multinomial(open_slots, unused / unused.sum()), unused)
+            slots = min(open_slots, math.ceil(unused.sum() * SHARE_PER_DRAW))
+            lower += np.minimum(random.multinomial(slots, unused / unused.sum()), unused)
         if shard < middle:
             high, counts = middle, lower
         else:
@@ -126,56 +135,23 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mixture:
     documents of their own, and an empty table gives an empty mix. Columns other than ``doc_id``, ``source`` and
     ``text`` are ignored.
     """
-    spark, block_words = docs.sparkSession, recipe.block_words
+    block_words = recipe.block_words
     sized = docs.select("doc_id", "source", _row_key().alias("row_key"), word_count("text").alias("size"))
     sized = checkpointed(sized.withColumn("row_no", F.monotonically_increasing_id()))
+    sources = _source_quotas(sized, recipe)
 
-    # What each source owes, in words and in blocks.
-    totals = dict(sized.groupBy("source").agg(F.sum("size")).collect())
-    names = sorted(totals, key=lambda name: (name is None, name))
-    sizes = np.array([totals[name] for name in names], np.int64)
-    if isinstance(recipe.weights, Mapping):
-        weights = np.array([recipe.weights.get(name, 0) for name in names], float)
-    else:
-        weights = np.resize(np.array(recipe.weights, float), len(names))
-    targets = capped_targets(weights, recipe.max_passes * sizes, recipe.volume * sizes.sum())
-    goals = np.rint(targets).astype(np.int64)
-    n_blocks = (sizes + block_words - 1) // block_words
-    passes, leftover = np.divmod(goals, np.maximum(sizes, 1))
-    quotas = passes * n_blocks + (leftover + block_words - 1) // block_words
-    sources = pa.table({
-        "name": pa.array(names, pa.string()),
-        "source_no": np.arange(len(names)),
-        "source_size": sizes,
-        "target": targets,
-        "goal": goals,
-        "n_blocks": n_blocks,
-    })
-    sources = broadcast_if_small(spark.createDataFrame(sources))
-
-    # The blocks that each document lies in.
-    numbered = sized.join(sources, F.col("source").eqNullSafe(F.col("name"))).select(
-        *sized.columns, "source_no", "source_size", "target"
-    )
+    # The blocks that each document lies in. A null source finds its row from inside a struct.
+    name = F.struct("source").alias("name")
+    targets = sources.select(name, "source_no", "source_size", "target")
+    numbered = joined_lookup(sized.select("*", name), targets, ["name"], "row_no").drop("name")
     streams = in_order(numbered, ["source_no"], ["row_key", "row_no"], running={"end": F.col("size")})
     start, end = F.col("end") - F.col("size"), F.col("end")
     blocks = F.explode(F.sequence(F.floor(start / block_words), F.floor((end - 1) / block_words)))
     pieces = streams.where(F.col("size") > 0).select(*sized.columns, "source_no", "end", blocks.alias("block"))
 
     # The block that each slot of the output takes.
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (number for batch in batches for number in batch["id"].to_pylist()):
-            earlier, counts = draw_shard(quotas, recipe.blocks_per_shard, shard, recipe.seed)
-            yield pa.record_batch({
-                "shard": np.full(counts.sum(), shard),
-                "n_slots": np.full(counts.sum(), counts.sum()),
-                "place": np.arange(counts.sum()),
-                "source_no": np.repeat(np.arange(len(counts)), counts),
-                "draw": arrays.ranges(earlier, counts),
-            })
-
-    shards = spark.range(math.ceil(quotas.sum() / recipe.blocks_per_shard))
-    draws = shards.mapInArrow(draw, "shard long, n_slots long, place long, source_no long, draw long")
+    goals = sources.select("source_no", "source_size", "goal", "n_blocks")
+    draws = joined_lookup(_source_draws(sources, recipe), goals, ["source_no"], "draw")
     seed, source_size = F.lit(recipe.seed), F.col("source_size")
     pass_no, turn = F.floor(F.col("draw") / F.col("n_blocks")), F.col("draw") % F.col("n_blocks")
     # Only full blocks are permuted. The short one ends each pass, so the words drawn so far follow from the turn.
@@ -183,7 +159,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mixture:
     block = F.when(turn < full_blocks, permuted(turn, full_blocks, F.xxhash64(seed, "source_no", pass_no)))
     words_left = F.least(source_size, F.col("goal") - pass_no * source_size) - turn * block_words
     slots = checkpointed(
-        draws.join(sources, "source_no").select(
+        draws.select(
             "shard",
             permuted(F.col("place"), F.col("n_slots"), F.xxhash64(seed, "shard")).alias("slot"),
             "source_no",
@@ -208,6 +184,71 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mixture:
     return Mixture(numbered.select("row_no", "doc_id", "source", "size", "source_size", "target"), spans)
 
 
+def _source_quotas(sized: DataFrame, recipe: Recipe) -> DataFrame:
+    """A row per source, numbered in code point order, with the words (``goal``) and blocks (``quota``) that it owes."""
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = in_order(totals.withColumn("is_null", F.isnull("source")), [], ["is_null", "source"])
+    sources = sources.select("source", (F.col("position") - 1).alias("source_no"), "source_size")
+    if isinstance(recipe.weights, Mapping):
+        names, weights = pa.array(list(recipe.weights), pa.string()), np.array(list(recipe.weights.values()), float)
+        given = sized.sparkSession.createDataFrame(pa.table({"name": names, "weight": weights}))
+        sources = sources.join(given, F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
+    else:
+        weights = F.lit([float(weight) for weight in recipe.weights] or [0.0])
+        sources = sources.withColumn("weight", F.get(weights, (F.col("source_no") % F.size(weights)).cast("int")))
+    size, goal = F.col("source_size"), F.col("goal")
+    sources = checkpointed(sources.fillna({"weight": 0.0}).withColumn("cap", recipe.max_passes * size))
+    sources = capped_targets(sources, recipe.volume * (sources.agg(F.sum(size)).first()[0] or 0))
+
+    n_blocks, passes = F.ceil(size / recipe.block_words), F.floor(goal / F.greatest(size, F.lit(1)))
+    return sources.withColumn("goal", F.rint("target").cast("long")).withColumns({
+        "n_blocks": n_blocks,
+        "quota": passes * n_blocks + F.ceil((goal - passes * size) / recipe.block_words),
+        "stratum": F.col("source_no") % STRATA,
+    })
+
+
+def _source_draws(sources: DataFrame, recipe: Recipe) -> DataFrame:
+    """For each ``place`` among a ``shard``'s ``n_slots``, a ``source_no`` and which ``draw`` of that source it is."""
+    strata = sources.groupBy("stratum").agg(F.sum("quota").alias("quota"), F.count("*").alias("members")).collect()
+    quotas = np.array([stratum.quota for stratum in sorted(strata)], np.int64)
+    blocks_per_shard, seed = recipe.blocks_per_shard, recipe.seed
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (number for batch in batches for number in batch["id"].to_pylist()):
+            earlier, counts = draw_shard(quotas, blocks_per_shard, shard, seed)
+            yield pa.record_batch({
+                "shard": np.full(counts.sum(), shard),
+                "n_slots": np.full(counts.sum(), counts.sum()),
+                "place": np.arange(counts.sum()),
+                "stratum": np.repeat(np.arange(len(counts)), counts),
+                "draw": arrays.ranges(earlier, counts),
+            })
+
+    shards = sources.sparkSession.range(math.ceil(quotas.sum() / blocks_per_shard))
+    draws = shards.mapInArrow(draw, "shard long, n_slots long, place long, stratum long, draw long")
+    if all(stratum.members == 1 for stratum in strata):
+        return draws.withColumnRenamed("stratum", "source_no")
+    dealt = draws.join(_winners(sources, seed).hint("merge"), ["stratum", "draw"])
+    return checkpointed(dealt.select("shard", "n_slots", "place", "source_no", (F.col("position") - 1).alias("draw")))
+
+
+def _winners(sources: DataFrame, seed: int) -> DataFrame:
+    """The source that wins each ``draw`` of a ``stratum``, and the ``position`` of that draw among those it wins.
+
+    A source holds a lot for every block that it owes, and a keyed permutation of the stratum's lots gives their order.
+    """
+    owing = sources.where(F.col("quota") > 0).select("stratum", "source_no", "quota")
+    owing = in_order(owing, ["stratum"], ["source_no"], running={"lots": F.col("quota")})
+    first, last, run = F.col("lots") - F.col("quota"), F.col("lots") - 1, F.col("run")
+    # The lots of a large source are listed by many tasks.
+    runs = owing.withColumn("run", F.explode(F.sequence(first, last, F.lit(LOTS_PER_ROW))))
+    runs = runs.repartition(task_count(sources.sparkSession), "source_no", "run")
+    lots = runs.withColumn("lot", F.explode(F.sequence(run, F.least(run + LOTS_PER_ROW - 1, last))))
+    draw = permuted(F.col("lot"), F.col("lots_total"), F.xxhash64(F.lit(seed), F.lit("lots"), "stratum"))
+    return in_order(lots.select("stratum", "source_no", draw.alias("draw")), ["source_no"], ["draw"])
+
+
 def mixed_blocks(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The mix as a loader reads it: ``shard``, ``slot``, ``source``, the block's ``words`` and their ``doc_ids``."""
     span = F.struct("shard", "slot", "offset", "first_word", "n_words")

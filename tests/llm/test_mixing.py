@@ -2,18 +2,25 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sheetpress.llm import mixing
+from sheetpress.operators import skew
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of, write_corpus
 from tests.support import rows_of
 
 
-def test_excess_is_shared_again_until_no_target_is_over_its_cap():
-    weights = np.array([3.0, 1.0, 2.0])
-    assert mixing.capped_targets(weights, np.array([20, 200, 80]), 150).tolist() == [20, 50, 80]
-    assert mixing.capped_targets(weights, np.array([1, 0, 2]), 150).tolist() == [1, 0, 2]
+@pytest.mark.parametrize(("weights", "caps", "targets"), [
+    ([3.0, 1.0, 2.0], [20, 200, 80], [20, 50, 80]),
+    ([3.0, 1.0, 2.0], [1, 0, 2], [1, 0, 2]),
+    ([0.0, 0.25, 0.0], [500, 100, 0], [0, 100, 0]),
+    ([0.0, 0.0, 0.0], [20, 200, 80], [0, 0, 0]),
+])
+def test_excess_is_shared_again_until_no_target_is_over_its_cap(spark, weights, caps, targets):
+    sources = spark.createDataFrame(pa.table({"source": range(3), "weight": weights, "cap": caps}))
+    assert rows_of(mixing.capped_targets(sources, 150), "source", "target") == list(enumerate(targets))
 
 
 def test_shards_draw_varying_counts_that_use_up_the_quotas():
@@ -24,6 +31,13 @@ def test_shards_draw_varying_counts_that_use_up_the_quotas():
     assert (earlier == counts.cumsum(axis=0) - counts).all() and len(set(counts[:20, 0])) > 4
 
 
+def test_a_large_source_among_many_tiny_ones_is_as_common_in_the_first_shard_as_in_the_last():
+    quotas = np.array([600] + [1] * 1000)
+    for shard in (0, 15):
+        drawn = [mixing.draw_shard(quotas, 100, shard, seed)[1][0] for seed in range(100)]
+        assert np.mean(drawn) == pytest.approx(600 / 16, rel=0.06)
+
+
 def test_permutations_are_whole_and_depend_on_their_key(spark):
     rows = [(size, key, index) for size in (1, 2, 7, 100) for key in (1, 2) for index in range(size)]
     place = mixing.permuted(F.col("index"), F.col("size"), F.col("key"))
@@ -90,6 +104,42 @@ def test_what_is_taken_equals_dealing_out_the_words_one_by_one(spark):
     assert dict(rows_of(mixture.spans.groupBy("doc_id").sum("n_words"))) == expected
 
 
+def test_thousands_of_sources_meet_their_targets_without_being_collected_or_broadcast(spark, monkeypatch):
+    rows = [(n, "word " * (1 + n % 23), f"host{n}" if n % 3 else None) for n in range(4500)]
+    docs, fetched = spark.createDataFrame(documents(rows)), []
+    recipe, collect = replace(mixing.STANDARD_RECIPE, block_words=8, blocks_per_shard=1000), type(docs).collect
+    with monkeypatch.context() as patch:
+        patch.setattr(skew, "MAX_LOOKUP_BYTES", 0)
+        patch.setattr(mixing, "LOTS_PER_ROW", 100)
+        patch.setattr(type(docs), "collect", lambda table: fetched.append(collect(table)) or fetched[-1])
+        mixture = mixing.mix_sources(docs, recipe)
+    assert max(map(len, fetched)) == mixing.STRATA
+
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len(words_of(text))
+    names = sorted(sizes, key=lambda name: (name is None, name))
+    weights, caps = np.resize([3.0, 1.0, 2.0], len(names)), np.array([2 * sizes[name] for name in names])
+    targets = 1.5 * sizes.total() * weights / weights.sum()
+    while (targets > caps).any():
+        capped = targets >= caps
+        targets = np.where(capped, caps, (1.5 * sizes.total() - caps[capped].sum()) * weights / weights[~capped].sum())
+
+    taken, read, slots, passes = Counter(), Counter(), {}, defaultdict(list)
+    spans = rows_of(mixture.spans, "shard", "pass_no", "slot", "source", "doc_id", "first_word", "n_words")
+    for shard, pass_no, slot, source, doc_id, first_word, n_words in spans:
+        taken[source] += n_words
+        read.update((pass_no, doc_id, word) for word in range(first_word, first_word + n_words))
+        passes[source].append(pass_no)
+        assert slots.setdefault((shard, slot), source) == source
+    assert [taken[name] for name in names] == np.rint(targets).tolist() and set(read.values()) == {1}
+    assert sorted(slots) == [divmod(number, 1000) for number in range(len(slots))]
+    assert all(own == sorted(own) and own[-1] <= 1 for own in passes.values())
+    largest = Counter(shard for (shard, _), source in slots.items() if source is None)
+    expected = 1000 * largest.total() / len(slots)
+    assert all(largest[shard] == pytest.approx(expected, rel=0.3) for shard in range(len(slots) // 1000))
+
+
 def test_a_source_without_weight_gives_nothing(spark):
     docs = spark.createDataFrame(documents([(1, "a b c", "kept"), (2, "d e f", "other")]))
     spans = mixing.mix_sources(docs, mixing.Recipe({"kept": 1.0})).spans
