@@ -129,6 +129,12 @@ class PrefixTableEncoder:
                 right_rank, next_head, _ = next(rights)
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(model: bytes) -> PrefixTableEncoder:
+    """One encoder per Python worker, so that its tasks share the automaton and the words met so far."""
+    return PrefixTableEncoder(model)
+
+
 def encode_pieces(
     docs: DataFrame, model_file: str, keep: Sequence[str] = ("doc_id",), round_trip: bool = False
 ) -> DataFrame:
@@ -150,9 +156,8 @@ def encode_pieces(
         raise ValueError(f"{model_file} is not a BPE model with byte fallback and without user-defined pieces.")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in arrays.sized_slices(batches, "text"):
-            encoder = encoder or PrefixTableEncoder(model)
+            encoder = worker_encoder(model)
             columns = {name: batch[name] for name in keep} | {"ids": encoder.encode(batch["text"])}
             if round_trip:
                 columns["decoded"] = _decode(encoder.processor, columns["ids"])
