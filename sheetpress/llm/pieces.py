@@ -29,12 +29,14 @@ from sheetpress.llm.columns import passed_on
 # What the model's normaliser makes of a space.
 SPACE_MARK = "▁"
 CACHE_ENTRIES = 2**16
+# A job that does nothing but encode can remember this many pairs, at some 100 MB a worker.
+MANY_PAIRS = 2**19
 
 
 class PrefixTableEncoder:
     """Gives the ids that SentencePiece gives, for a BPE model with byte fallback and no user-defined pieces."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, remembered_pairs: int = CACHE_ENTRIES):
         processor = self.processor = SentencePieceProcessor(model_proto=model)
         special = (processor.is_control, processor.is_unknown, processor.is_byte, processor.is_unused)
         every_id = list(range(processor.get_piece_size()))
@@ -49,7 +51,7 @@ class PrefixTableEncoder:
         self.memory = arrays.WordMemory(self._encode_words, max_bytes=2**23, slot_bits=21)
         self.step = lru_cache(CACHE_ENTRIES)(self._step)
         self.merges = lru_cache(CACHE_ENTRIES)(self._merges)
-        self.compatible = lru_cache(CACHE_ENTRIES)(self._compatible)
+        self.compatible = lru_cache(remembered_pairs)(self._compatible)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text, null as empty, between the begin and the end id."""
@@ -130,13 +132,17 @@ class PrefixTableEncoder:
 
 
 @lru_cache(maxsize=1)
-def worker_encoder(model: bytes) -> PrefixTableEncoder:
+def worker_encoder(model: bytes, remembered_pairs: int) -> PrefixTableEncoder:
     """One encoder per Python worker, so that its tasks share the automaton and the words met so far."""
-    return PrefixTableEncoder(model)
+    return PrefixTableEncoder(model, remembered_pairs)
 
 
 def encode_pieces(
-    docs: DataFrame, model_file: str, keep: Sequence[str] = ("doc_id",), round_trip: bool = False
+    docs: DataFrame,
+    model_file: str,
+    keep: Sequence[str] = ("doc_id",),
+    round_trip: bool = False,
+    remembered_pairs: int = CACHE_ENTRIES,
 ) -> DataFrame:
     """The columns in ``keep`` and the packed ``ids`` of each row's whole ``text``, with the begin and the end id.
 
@@ -145,6 +151,7 @@ def encode_pieces(
     added one of the same name. Only Spark's driver reads ``model_file``.
 
     With ``round_trip``, the same task also gives what the ids are ``decoded`` to, which saves a second Python worker.
+    More ``remembered_pairs`` cost memory and save compatibility tests; the ids stay the same.
     """
     keep, schema = passed_on(docs, keep, "ids binary, decoded string" if round_trip else "ids binary")
     model = Path(model_file).read_bytes()
@@ -157,7 +164,7 @@ def encode_pieces(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.sized_slices(batches, "text"):
-            encoder = worker_encoder(model)
+            encoder = worker_encoder(model, remembered_pairs)
             columns = {name: batch[name] for name in keep} | {"ids": encoder.encode(batch["text"])}
             if round_trip:
                 columns["decoded"] = _decode(encoder.processor, columns["ids"])
@@ -192,7 +199,7 @@ def piece_round_trip(spark: SparkSession, folder: str, model_file: str | None =
     """Encode and decode every document, and return the number of its ids and digests of both results."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return encode_pieces(docs, model_file, round_trip=True).select(
+    return encode_pieces(docs, model_file, round_trip=True, remembered_pairs=MANY_PAIRS).select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
