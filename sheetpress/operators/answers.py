@@ -42,11 +42,11 @@ def answer_entry(values: Iterable[str]) -> Column:
 
 
 @built_once
-def answers_map() -> Column:
+def answers_map(copies: bool = True) -> Column:
     """Aggregate one respondent's entries into a map; a property's last row counts, even if it is blank.
 
     The set drops copies before the shuffle, so it holds one entry per row of the questionnaire however
-    many respondents or deliveries there are.
+    many respondents or deliveries there are. Where no ``copies`` are expected, a list gives the same map for less.
     """
 
     def as_map(entries: Column) -> Column:
@@ -56,7 +56,7 @@ def answers_map() -> Column:
         last = F.filter(ordered, lambda entry, at: ~entry["property"].eqNullSafe(F.get(ordered, at + 1)["property"]))
         return let(last, as_map)
 
-    gathered = F.collect_set("entry")
+    gathered = F.collect_set("entry") if copies else F.collect_list("entry")
     no_repeats = F.size(F.array_distinct(gathered["property"])) == F.size(gathered)
     return F.when(no_repeats, as_map(gathered)).otherwise(let(F.sort_array(gathered), last_of_each)).alias("answers")
 

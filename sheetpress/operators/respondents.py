@@ -19,7 +19,7 @@ from sheetpress.functions.paths import file_stem, mode_from_name
 from sheetpress.functions.text import or_blank
 from sheetpress.operators.answers import RESPONDENT, TYPED_VALUES, answer_entry, answers_map, cleaned, with_typed_values
 from sheetpress.operators.pruning import names_one_of, rows_near
-from sheetpress.operators.sheets import record_cells, sheet_records
+from sheetpress.operators.sheets import dealt_by, record_cells, sheet_records
 from sheetpress.sources.tables import Tables
 from sheetpress.vocabulary import LANGUAGES, MODES, NAME, NIF
 from sheetpress.workspace import broadcast_if_small
@@ -51,8 +51,13 @@ def archive_respondents(tables: Tables, keep: Keep = (), typed: bool = False) ->
     return _judged(_from_archive(headings, tables, keep, typed), tables)
 
 
-def inbox_respondents(tables: Tables, keep: Keep = (), typed: bool = False, year: int | None = None) -> DataFrame:
-    """Every respondent of a readable inbox sheet, with the ``rejection`` that denies it a report, if any."""
+def inbox_respondents(
+    tables: Tables, keep: Keep = (), typed: bool = False, year: int | None = None, tasks: int | None = None
+) -> DataFrame:
+    """Every respondent of a readable inbox sheet, with the ``rejection`` that denies it a report, if any.
+
+    A job that has stored its split sheets should ask ``cell_tasks`` for the number of ``tasks``.
+    """
     is_header = F.col("row_no") == 0
     records = _named(sheet_records(tables["inbox_files"], "uploaded_at"), keep, also=is_header)
     # Only the header carries the headings through the shuffle; other records just need their number.
@@ -62,9 +67,9 @@ def inbox_respondents(tables: Tables, keep: Keep = (), typed: bool = False, year
         "property": F.when(~is_header, F.col("property")),
         "survey_year": F.lit(year).cast("int"),
     })
-    cells = record_cells(records).withColumnsRenamed({"file_id": "sheet_id", "uploaded_at": "arrived_at"})
+    cells = record_cells(records, tasks).withColumnsRenamed({"file_id": "sheet_id", "uploaded_at": "arrived_at"})
     cells = cells.withColumn("origin", F.when(is_header, _origin(*_OF_SHEET)))
-    return _judged(_assemble(_entries(cells, tables, keep, typed, also=is_header), "strip"), tables)
+    return _judged(_assemble(_entries(cells, tables, keep, typed, also=is_header), "strip", copies=False), tables)
 
 
 def valid(respondents: DataFrame) -> DataFrame:
@@ -144,9 +149,9 @@ def _from_archive(headings: DataFrame, tables: Tables, keep: Keep, typed: bool)
     return _assemble(headings.select(*RESPONDENT, "origin").unionByName(entries, allowMissingColumns=True))
 
 
-def _assemble(rows: DataFrame, *partitioned_by: str) -> DataFrame:
+def _assemble(rows: DataFrame, *partitioned_by: str, copies: bool = True) -> DataFrame:
     """Gather each respondent's entries, and take the ``origin`` of its topmost cell."""
-    records = rows.groupBy(*RESPONDENT, *partitioned_by).agg(F.min("origin").alias("origin"), answers_map())
+    records = rows.groupBy(*RESPONDENT, *partitioned_by).agg(F.min("origin").alias("origin"), answers_map(copies))
     return records.select(*RESPONDENT, "origin.*", "answers", *_identity_columns()).drop("row_no")
 
 

@@ -1,6 +1,9 @@
 """From uploaded CSV text to records and cells."""
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetpress.functions.answers import property_name, territory_code
@@ -14,6 +17,8 @@ from sheetpress.workspace import broadcast_if_small
 PROPERTY_FIELD = 1
 FIRST_RESPONDENT_FIELD = 4
 STRIP_WIDTH = 500
+# So many cells take some 100 MB while a task sorts them by respondent.
+CELLS_PER_TASK = 500_000
 
 
 def split_sheets(uploads: DataFrame) -> DataFrame:
@@ -40,14 +45,36 @@ def respondent_fields(record: Column) -> Column:
     return let(split_fields(record), lambda fields: F.slice(fields, FIRST_RESPONDENT_FIELD + 1, F.size(fields)))
 
 
-def record_cells(records: DataFrame) -> DataFrame:
+def tasks_for_cells(spark: SparkSession, cells: int) -> int | None:
+    """How many tasks should share so many cells; None for so few that Spark may as well choose.
+
+    A shuffle takes a few bytes a cell, so adaptive execution would give a task more cells than it can sort in memory.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(cells / CELLS_PER_TASK / cores)
+    return waves * cores if waves > 1 else None
+
+
+def cell_tasks(sheets: DataFrame) -> int | None:
+    """``tasks_for_cells`` for the cells of sheets that are split and stored."""
+    size = F.array_size("records").cast("long") * F.array_size("headings")
+    cells = sheets.where(F.col("problem").isNull()).agg(F.sum(size)).first()[0]
+    return tasks_for_cells(sheets.sparkSession, cells or 0)
+
+
+def dealt_by(rows: DataFrame, key: Sequence[str], tasks: int | None) -> DataFrame:
+    """The rows shuffled by a key into so many tasks, or for None into as many as Spark chooses."""
+    return rows.repartition(tasks, *key) if tasks else rows.repartition(*key)
+
+
+def record_cells(records: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per record and respondent, shaped like ``sheet_cells``. Short records give null cells.
 
     Sheets are first cut into strips of ``STRIP_WIDTH`` respondents and shuffled in that compact form, so a huge
     sheet spreads over many tasks. A grouping that includes ``file_id`` and ``strip`` needs no further shuffle.
     """
     others = records.drop("headings", "record").columns
-    strips = records.select(*others, F.inline(_strips())).repartition("file_id", "strip")
+    strips = dealt_by(records.select(*others, F.inline(_strips())), ["file_id", "strip"], tasks)
     cells = strips.select(*others, "strip", F.posexplode(F.arrays_zip("heading", "cell")).alias("at", "column"))
     col_no = FIRST_RESPONDENT_FIELD + F.col("strip") * STRIP_WIDTH + F.col("at")
     return cells.select(*others, "strip", col_no.alias("col_no"), "column.*")

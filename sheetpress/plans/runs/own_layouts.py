@@ -15,7 +15,7 @@ filled from the first of these that has the key, even if its value is null:
 Nulls and unknown keys give nothing. Values are escaped for HTML and never expanded again.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ from sheetpress.operators.lookups import with_messages, with_territory_attribute
 from sheetpress.operators.pages import Selection, page_claims, winning_claims
 from sheetpress.operators.rendering import REPORT_PROPERTIES, with_layout, write_page_files
 from sheetpress.operators.respondents import inbox_respondents, rejected, valid
-from sheetpress.operators.sheets import rejected_files, split_sheets
+from sheetpress.operators.sheets import cell_tasks, rejected_files, split_sheets
 from sheetpress.report_design import LEAD_IN_KEYS, SECTIONS, Style, fields_of
 from sheetpress.sources.files import read_settings
 from sheetpress.sources.hadoop import HadoopPath
@@ -54,6 +54,7 @@ from sheetpress.vocabulary import (
 from sheetpress.workspace import checkpointed, run_together
 
 NOTES_PREFIX = "report_notes."
+_INDICATOR_PREFIXES = ("organisation_report.", "self_employed_report.")
 
 
 def publish_in_layouts(
@@ -89,8 +90,10 @@ def publish_in_layouts(
     keys = layouts.select(F.explode(placeholder_keys(F.col("markup"))).alias("property")).distinct()
     kinds = dict(keys.join(tables["property_registry"], "property", "left").select("property", "kind").collect())
     amounts = [key for key, kind in kinds.items() if kind in AMOUNT_KINDS]
-    is_needed = F.col("property").isin(*REPORT_PROPERTIES, *kinds) | F.col("takes_notes")
-    respondents = checkpointed(inbox_respondents(tables.replacing(inbox_files=uploads), is_needed, typed=True))
+    everyone = inbox_respondents(
+        tables.replacing(inbox_files=uploads), _properties_behind(kinds), typed=True, tasks=cell_tasks(uploads)
+    )
+    respondents = checkpointed(everyone)
 
     claims = selection.apply(page_claims(valid(respondents).drop("answers")))
     winners = checkpointed(winning_claims(claims, regenerate=True))
@@ -114,7 +117,7 @@ def publish_in_layouts(
             .otherwise(of_territory[key])
         )
 
-    rendered = _with_report_parts(with_layout(dressed, layouts)).select(
+    rendered = _with_report_parts(with_layout(dressed, layouts), kinds).select(
         "page_path",
         "territory",
         "lang",
@@ -143,15 +146,30 @@ def publish_in_layouts(
     return pages.drop("territory")
 
 
-def _with_report_parts(pages: DataFrame) -> DataFrame:
-    """Add each page's sorted ``notes``, and its ``parts``: a map from ``table.column`` to what that table shows."""
+def _properties_behind(keys: Collection[str]) -> list[str]:
+    """The properties whose answers can change what any of the keys shows."""
+    noted = [key.removeprefix(NOTES_PREFIX) for key in keys if key.startswith(NOTES_PREFIX)]
+    shows_report = noted or any(key.startswith(_INDICATOR_PREFIXES) for key in keys)
+    of_tables = REPORT_PROPERTIES if shows_report else (ASSESSMENT, PAY_GAP, *TERRITORY_ATTRIBUTES)
+    return sorted({*keys, *noted, *of_tables})
+
+
+def _with_report_parts(pages: DataFrame, keys: Collection[str]) -> DataFrame:
+    """Add each page's sorted ``notes``, and its ``parts``: a map from ``table.column`` to what that table shows.
+
+    Only the tables that one of the ``keys`` names are worked out.
+    """
     lang, messages = F.col("lang"), F.col("messages")
+
+    def if_named(prefixes: str | tuple[str, ...], value: Column) -> Column:
+        return F.when(F.lit(any(key.startswith(prefixes) for key in keys)), value)
+
     worked_out = F.struct(
-        shown_values().alias("shown"),
-        F.sort_array(shown_notes()).alias("notes"),
-        display.title(answer(ASSESSMENT), messages, F.col("survey_year")).alias("title"),
-        display.pay_gap(number(PAY_GAP), messages, lang).alias("pay_gap"),
-        display.footer_labels(messages).alias("footer"),
+        if_named(_INDICATOR_PREFIXES, shown_values()).alias("shown"),
+        if_named(NOTES_PREFIX, F.sort_array(shown_notes())).alias("notes"),
+        if_named("report_titles.", display.title(answer(ASSESSMENT), messages, F.col("survey_year"))).alias("title"),
+        if_named("pay_gap_statements.", display.pay_gap(number(PAY_GAP), messages, lang)).alias("pay_gap"),
+        if_named("report_footers.", display.footer_labels(messages)).alias("footer"),
     )
 
     def indicators(mode: str) -> dict[str, Column]:
@@ -177,6 +195,7 @@ def _with_report_parts(pages: DataFrame) -> DataFrame:
             ("report_footers", MODES, footers),
         )
         for name, value in {"lang": lang, **columns}.items()
+        if f"{table}.{name}" in keys
     }
     return (
         pages.withColumn("styles", field_styles({mode: fields_of(mode) for mode in MODES}))
