@@ -77,9 +77,9 @@ class TableStore:
         """The stored rows whose ``key`` occurs in ``wanted``, and possibly others; see ``rows_with_keys``."""
         return rows_with_keys(self.read(name), wanted, key)
 
-    def append(self, name: str, rows: DataFrame, key: str | None = None) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, key: str | None = None, balanced: bool = False) -> DataFrame:
         """Add rows, optionally sorted by the ``key`` that they are looked up by, and return them as read back."""
-        return self.upsert(name, rows, lambda piled_up: piled_up, key)
+        return self.upsert(name, rows, lambda piled_up: piled_up, key, balanced)
 
     def replace(self, name: str, rows: DataFrame, subfolders: Iterable[str] = ()) -> None:
         """Replace the table, optionally foldered by some text columns."""
@@ -98,15 +98,21 @@ class TableStore:
         self._assign(name, rows, kept + slices, [column])
 
     def upsert(
-        self, name: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], key: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        merge: Callable[[DataFrame], DataFrame],
+        key: str | None = None,
+        balanced: bool = False,
     ) -> DataFrame:
         """Upsert into a table that is read as ``merge(store.read(name))``, and return the new rows as read back.
 
         Only the changed rows are written. Where small writes pile up they are merged into one, and such merged writes
         in turn, so a row is rewritten a few times in its life. With a ``key``, files are sorted by it and have Bloom
-        filters, so that Parquet itself skips the row groups that a look-up does not need.
+        filters, so that Parquet itself skips the row groups that a look-up does not need. Such rows are first
+        dealt into files of even size, unless they come ``balanced`` from a shuffle of their own.
         """
-        added = self._write(name, rows.hint("rebalance") if key else rows, {}, key=key)
+        added = self._write(name, rows.hint("rebalance") if key and not balanced else rows, {}, key=key)
         self._assign(name, rows, [*self.folders(name), added], [])
         for merges in count():
             pile = [folder for folder in self.folders(name) if folder.endswith(f"-{merges}")]

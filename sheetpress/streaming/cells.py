@@ -1,6 +1,6 @@
 """Streams of archived cells, which may be delivered late, twice and in any order."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetpress.functions.answers import is_indicator, is_unparsed, territory_code
@@ -14,6 +14,9 @@ from sheetpress.workspace import run_together
 # Intake is watched from one scheduled run to the next, and runs start this long after midnight UTC.
 RUN_TIME = "6 hours"
 
+# A block is 64 neighbouring cells of a sheet row, so one number, ``bits``, tells which of them are there.
+_BLOCK = ("sheet_id", "row_no", "block")
+
 _ASSEMBLED = {"nif": NIF, "name": NAME, "income": INCOME}
 _FIRST_SEEN = {f"first_{prop}_at": prop for prop in REQUIRED_PROPERTIES}
 _INTAKE_SORTS = ("missing", "reason_codes", "unparsed")
@@ -24,10 +27,10 @@ def land_cells(cells: DataFrame, output: str) -> TableStore:
 
     def apply(batch: DataFrame, store: TableStore) -> None:
         deliveries = _sum_deliveries(batch.withColumn("deliveries", F.lit(1)))
-        new = batch.transform(first_deliveries(batch, store, "cells", CELL))
+        new = _unlanded(batch, store)
         run_together(
             store.spark,
-            lambda: store.append("cells", new, key="sheet_id"),
+            lambda: store.append("cells", new, key="sheet_id", balanced=True),
             lambda: store.upsert("deliveries", deliveries, _sum_deliveries),
         )
 
@@ -37,14 +40,18 @@ def land_cells(cells: DataFrame, output: str) -> TableStore:
 def read_ledger(store: TableStore) -> DataFrame:
     """Per sheet, what has landed and how many repeated deliveries were discarded."""
     cells = store.read("cells")
-    sheets = cells.groupBy("sheet_id").agg(
+    blocks = _in_blocks(cells).groupBy("sheet_id", "block").agg(
         F.count("*").alias("cells"),
         F.count(present(F.col("cell"))).alias("filled_cells"),
-        F.count_distinct("col_no").alias("respondents"),
+        F.coalesce(F.bit_count(F.bit_or(_column_bit())), F.lit(0)).alias("respondents"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
-    # A second distinct count in the same aggregation would triple its rows.
+    sheets = blocks.groupBy("sheet_id").agg(
+        *(F.sum(name).alias(name) for name in ("cells", "filled_cells", "respondents")),
+        F.min("first_loaded_at").alias("first_loaded_at"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
+    )
     heights = cells.groupBy("sheet_id").agg(F.count_distinct("row_no").alias("sheet_rows"))
     repeats = (F.col("deliveries") - F.col("cells")).alias("repeats")
     return sheets.join(heights, "sheet_id").join(_sum_deliveries(store.read("deliveries")), "sheet_id").select(
@@ -112,6 +119,36 @@ def read_intake(store: TableStore) -> DataFrame:
     return _sum_windows(store.read("windows"))
 
 
+def _in_blocks(cells: DataFrame) -> DataFrame:
+    return cells.withColumn("block", F.shiftright("col_no", 6))
+
+
+def _column_bit() -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.col("col_no").bitwiseAND(63))
+
+
+def _as_bits(cells: DataFrame) -> DataFrame:
+    return _in_blocks(cells).select(*_BLOCK, _column_bit().alias("bits"))
+
+
+def _with_seen(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add ``seen``: all the ``bits`` that are stored for each row's block."""
+    # Keys compress so well that their files' size would pass for broadcastable long after they are not.
+    seen = stored.groupBy(*_BLOCK).agg(F.bit_or("bits").alias("seen")).hint("merge")
+    return rows.join(seen, list(_BLOCK), "left").fillna({"seen": 0})
+
+
+def _unlanded(batch: DataFrame, store: TableStore) -> DataFrame:
+    """The batch without copies and landed cells. One shuffle and one sort by block serve both, and the write too."""
+    alike = Window.partitionBy(*_BLOCK).orderBy(*(name for name in batch.columns if name not in _BLOCK))
+    cells = _in_blocks(batch).withColumn("is_first", F.row_number().over(alike) == F.rank().over(alike))
+    cells = cells.where(F.col("is_first"))
+    if "cells" in store:
+        cells = _with_seen(cells, _as_bits(store.look_up("cells", batch, CELL)))
+        cells = cells.where(F.coalesce(F.col("seen").bitwiseAND(_column_bit()), F.lit(0)) == 0)
+    return cells.select(*batch.columns)
+
+
 def _sum_deliveries(rows: DataFrame) -> DataFrame:
     return rows.groupBy("sheet_id").agg(F.sum("deliveries").alias("deliveries"))
 
