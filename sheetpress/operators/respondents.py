@@ -99,9 +99,16 @@ def standing_respondents(tables: Tables, keep: Keep = (), typed: bool = False, *
     return one_per_key(rows, ["survey_year", "nif"])
 
 
-def with_answers(rows: DataFrame, tables: Tables, keep: Keep, typed: bool = False) -> DataFrame:
-    """Fetch the archived ``answers`` of chosen respondents. ``rows`` is read twice, so it should be stored."""
+def with_answers(
+    rows: DataFrame, tables: Tables, keep: Keep, typed: bool = False, tasks: int | None = None
+) -> DataFrame:
+    """Fetch the archived ``answers`` of chosen respondents. ``rows`` is read twice, so it should be stored.
+
+    A job that chooses much of the archive should ask ``tasks_for_cells`` for the number of ``tasks``.
+    """
     cells = rows_near(_named(tables["sheet_cells"], keep), rows, RESPONDENT)
+    # Raw cells are smaller than their entries, and a scan's task holds too many of those to sort them in memory.
+    cells = dealt_by(cells, RESPONDENT, tasks)
     records = _entries(cells, tables, keep, typed).groupBy(*RESPONDENT).agg(answers_map())
     return rows.join(records, list(RESPONDENT))
 

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheetpress.operators.pages import PAGE, page_claims, per_language, winning_claims
 from sheetpress.operators.rendering import REPORT_PROPERTIES, render_reports
-from sheetpress.operators.respondents import valid_respondents
+from sheetpress.operators.respondents import valid_respondents, with_answers
+from sheetpress.operators.sheets import tasks_for_cells
 from sheetpress.sources.store import save_table
 from sheetpress.sources.tables import Tables
+from sheetpress.workspace import checkpointed
 
 
 def rendered_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +21,9 @@ def rendered_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the newest report of every page path in Parquet, foldered by territory and language."""
     tables = Tables(spark, data_dir)
-    pages = winning_claims(page_claims(valid_respondents(tables, REPORT_PROPERTIES, typed=True)), regenerate=True)
+    # Winners are chosen on narrow rows, and only then meet their answers.
+    winners = checkpointed(winning_claims(page_claims(valid_respondents(tables).drop("answers")), regenerate=True))
+    tasks = tasks_for_cells(spark, tables["sheet_cells"].count())
+    pages = with_answers(winners, tables, REPORT_PROPERTIES, typed=True, tasks=tasks)
     reports = render_reports(pages, tables).select("page_path", "territory", "mode", *PAGE, "nif", "html")
     return save_table(reports, output, "reports", ["territory", "lang"])
