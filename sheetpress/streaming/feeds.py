@@ -41,11 +41,14 @@ def inbox_feed(spark: SparkSession, inbox: str, folder: str, files_per_batch: in
     return feed.stream(files_per_batch or FILES_PER_BATCH)
 
 
-def drain(stream: DataFrame, output: str, apply: Callable[[DataFrame, TableStore], None]) -> TableStore:
+def drain(
+    stream: DataFrame, output: str, apply: Callable[[DataFrame, TableStore], None], cache: bool = True
+) -> TableStore:
     """Apply everything that has arrived to the store at ``output``, batch by batch, and return the store.
 
     A batch's writes are committed together with its id. If Spark replays a batch after a crash, it either
     left no trace or is recognised and skipped. What a feed gets meanwhile waits for the next call.
+    A job that reads each batch just once should do without the ``cache``, which takes longer to fill than that reading.
     """
     spark = stream.sparkSession
 
@@ -56,7 +59,7 @@ def drain(stream: DataFrame, output: str, apply: Callable[[DataFrame, TableStore
         if batch_id > store.last_batch_id:
             # Jobs look at a batch several times, but its files need to be decoded only once.
             try:
-                apply(batch.persist(), store)
+                apply(batch.persist() if cache else batch, store)
             finally:
                 batch.unpersist()
             store.commit(batch_id)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sheetpress.operators.pages import Selection, page_claims
 from sheetpress.operators.rendering import REPORT_PROPERTIES, Design, render_reports
 from sheetpress.operators.respondents import ARRIVAL, inbox_respondents, rejected, valid
-from sheetpress.operators.sheets import rejected_files, split_sheets
+from sheetpress.operators.sheets import cell_tasks, rejected_files, split_sheets
 from sheetpress.plans.intake.landing import append_sheets
 from sheetpress.sources.store import TableStore
 from sheetpress.sources.tables import Tables
@@ -37,7 +37,9 @@ def update_reports(
 
     def apply(batch: DataFrame, store: TableStore) -> None:
         sheets = checkpointed(split_sheets(batch).drop("file_text"))
-        everyone = inbox_respondents(tables.replacing(inbox_files=sheets), REPORT_PROPERTIES, typed=True, year=year)
+        everyone = inbox_respondents(
+            tables.replacing(inbox_files=sheets), REPORT_PROPERTIES, typed=True, year=year, tasks=cell_tasks(sheets)
+        )
         respondents = checkpointed(everyone)
         winners = _merge_reports(selection.apply(page_claims(valid(respondents))).withColumn("versions", F.lit(1)))
         rejects = rejected(respondents).withColumnRenamed("sheet_id", "file_id")
@@ -48,7 +50,7 @@ def update_reports(
             lambda: store.append("rejected_respondents", rejects),
         )
 
-    return drain(uploads, output, apply)
+    return drain(uploads, output, apply, cache=False)
 
 
 def read_reports(store: TableStore) -> DataFrame:
