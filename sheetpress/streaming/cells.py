@@ -77,7 +77,7 @@ def assemble_respondents(cells: DataFrame, registry: DataFrame, output: str) ->
         typed = with_typed_values(incomes, registry).withColumn("income", F.struct("income.row_no", "number"))
         store.upsert("records", typed.select(*records.columns), _merge_records)
 
-    return drain(cells, output, apply)
+    return drain(cells, output, apply, cache=False)
 
 
 def read_records(store: TableStore) -> DataFrame:
