@@ -23,7 +23,7 @@ from sheetpress.operators.answers import RESPONDENT
 from sheetpress.operators.pages import Selection, page_claims
 from sheetpress.operators.rendering import REPORT_PROPERTIES, Design, render_reports
 from sheetpress.operators.respondents import ARRIVAL, inbox_respondents, one_per_key, rejected, valid
-from sheetpress.operators.sheets import rejected_files, split_sheets
+from sheetpress.operators.sheets import cell_tasks, rejected_files, split_sheets
 from sheetpress.operators.timeline import with_next_run
 from sheetpress.sources.inbox import decoded, list_inbox, read_inbox
 from sheetpress.sources.store import TableStore
@@ -96,7 +96,7 @@ def follow_saves(
             sheets = sheets.unionByName(store.read("waiting"))
         advance(checkpointed(sheets), store, more_to_come=True)
 
-    store = drain(uploads, output, apply)
+    store = drain(uploads, output, apply, cache=False)
     if caught_up:
         advance(store.read("waiting"), store, more_to_come=False)
         store.commit()
@@ -116,7 +116,9 @@ def _carry_out_runs(
         F.max_by("file_id", F.struct("uploaded_at", "file_id")).alias("file_id")
     )
     sheets = checkpointed(split_sheets(uploads.join(last_saves, "file_id", "left_semi")).drop("file_text"))
-    everyone = inbox_respondents(tables.replacing(inbox_files=sheets), REPORT_PROPERTIES, typed=True, year=year)
+    everyone = inbox_respondents(
+        tables.replacing(inbox_files=sheets), REPORT_PROPERTIES, typed=True, year=year, tasks=cell_tasks(sheets)
+    )
     respondents = checkpointed(everyone)
 
     # Winners are chosen on narrow rows, and of these runs' pages at one path only the last is rendered.
