@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sheetpress.functions.answers import answer_values
 from sheetpress.functions.csv_text import as_field
 from sheetpress.operators.respondents import standing_respondents, with_answers
-from sheetpress.operators.sheets import FIRST_RESPONDENT_FIELD, STRIP_WIDTH
+from sheetpress.operators.sheets import FIRST_RESPONDENT_FIELD, STRIP_WIDTH, dealt_by, tasks_for_cells
 from sheetpress.operators.skew import in_order
 from sheetpress.sources.files import Folder
 from sheetpress.sources.tables import Tables
@@ -50,12 +50,15 @@ def sheet_export(
 
     # The header is the record of the empty property, which no answer has and which sorts first.
     column = F.map_concat(F.create_map(F.lit(""), F.col("territory")), answer_values())
-    fields = (
-        with_answers(numbered, tables, keep=F.lit(True))
-        .select(*SHEET, "width", "position", column.alias("column"))
+    tasks = tasks_for_cells(spark, tables["sheet_cells"].count())
+    # In sorted order, respondents have nearly the same list of properties, which the shuffle's compression removes.
+    columns = (
+        with_answers(numbered, tables, keep=F.lit(True), tasks=tasks)
+        .select(*SHEET, "width", "position", F.map_from_entries(F.sort_array(F.map_entries(column))).alias("column"))
         .withColumn("strip", F.floor(F.col("position") / strip_width))
-        .repartition(*SHEET, "strip")
-        .select(*SHEET, "width", "strip", "position", F.explode("column").alias("property", "answer"))
+    )
+    fields = dealt_by(columns, [*SHEET, "strip"], tasks).select(
+        *SHEET, "width", "strip", "position", F.explode("column").alias("property", "answer")
     )
     field = F.struct("position", as_field(F.coalesce("answer", F.lit(""))).alias("text"))
     strips = fields.groupBy(*SHEET, "width", "strip", "property").agg(
