@@ -1,5 +1,7 @@
 """Streams of archived cells, which may be delivered late, twice and in any order."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,9 +9,9 @@ from sheetpress.functions.answers import is_indicator, is_unparsed, territory_co
 from sheetpress.functions.text import or_blank, present
 from sheetpress.operators.answers import CELL, RESPONDENT, cleaned, with_typed_values
 from sheetpress.sources.store import TableStore
-from sheetpress.streaming.feeds import drain, first_deliveries
+from sheetpress.streaming.feeds import drain
 from sheetpress.vocabulary import INCOME, NAME, NIF, REQUIRED_PROPERTIES
-from sheetpress.workspace import run_together
+from sheetpress.workspace import checkpointed, run_together
 
 # Intake is watched from one scheduled run to the next, and runs start this long after midnight UTC.
 RUN_TIME = "6 hours"
@@ -96,7 +98,10 @@ def read_records(store: TableStore) -> DataFrame:
 
 
 def watch_intake(cells: DataFrame, registry: DataFrame, output: str) -> TableStore:
-    """Count indicator cells by daily window and territory, each cell once; see ``read_intake``."""
+    """Count indicator cells by daily window and territory, each cell once; see ``read_intake``.
+
+    Counted cells are remembered as bits, so only a few numbers per sheet row are shuffled and stored.
+    """
 
     def apply(batch: DataFrame, store: TableStore) -> None:
         judged = with_typed_values(cleaned(batch), registry).where(is_indicator()).select(
@@ -107,11 +112,16 @@ def watch_intake(cells: DataFrame, registry: DataFrame, output: str) -> TableSto
             F.col("reason_code").isNotNull().cast("int").alias("reason_codes"),
             is_unparsed().cast("int").alias("unparsed"),
         )
-        uncounted = judged.transform(first_deliveries(batch, store, "counted_cells", CELL))
-        new = store.append("counted_cells", uncounted, key="sheet_id")
-        store.upsert("windows", _sum_windows(new.withColumn("cells", F.lit(1))), _sum_windows)
+        # A cell without a column has no block either, so its bit stands for no other cell.
+        bits = F.bit_or(F.coalesce(_column_bit(), F.lit(1))).alias("bits")
+        alike = _in_blocks(judged).groupBy(*_BLOCK, "window_start", "territory", *_INTAKE_SORTS)
+        blocks = checkpointed(alike.agg(bits))
+        new = store.append("counted_blocks", _uncounted(blocks, store), key="sheet_id")
+        count = F.bit_count("bits")
+        counts = new.withColumns({"cells": count, **{name: F.col(name) * count for name in _INTAKE_SORTS}})
+        store.upsert("windows", _sum_windows(counts), _sum_windows)
 
-    return drain(cells, output, apply)
+    return drain(cells, output, apply, cache=False)
 
 
 def read_intake(store: TableStore) -> DataFrame:
@@ -149,6 +159,18 @@ def _unlanded(batch: DataFrame, store: TableStore) -> DataFrame:
     return cells.select(*batch.columns)
 
 
+def _uncounted(blocks: DataFrame, store: TableStore) -> DataFrame:
+    """The blocks without the bits of counted cells, of which older stores have a row each in ``counted_cells``."""
+    counted = [store.look_up("counted_blocks", blocks, _BLOCK)] if "counted_blocks" in store else []
+    if "counted_cells" in store:
+        counted.append(_as_bits(store.look_up("counted_cells", blocks, ["sheet_id", "row_no"])))
+    if not counted:
+        return blocks
+    stored = reduce(DataFrame.union, (rows.select(*_BLOCK, "bits") for rows in counted))
+    left = _with_seen(blocks, stored).withColumn("bits", F.col("bits").bitwiseAND(F.bitwise_not("seen")))
+    return left.where(F.col("bits") != 0).select(*blocks.columns)
+
+
 def _sum_deliveries(rows: DataFrame) -> DataFrame:
     return rows.groupBy("sheet_id").agg(F.sum("deliveries").alias("deliveries"))
 
