@@ -131,12 +131,6 @@ class PrefixTableEncoder:
                 right_rank, next_head, _ = next(rights)
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(model: bytes, remembered_pairs: int) -> PrefixTableEncoder:
-    """One encoder per Python worker, so that its tasks share the automaton and the words met so far."""
-    return PrefixTableEncoder(model, remembered_pairs)
-
-
 def encode_pieces(
     docs: DataFrame,
     model_file: str,
@@ -163,8 +157,10 @@ def encode_pieces(
         raise ValueError(f"{model_file} is not a BPE model with byte fallback and without user-defined pieces.")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The encoder ends with its task. Workers live on, and would carry its tables through every later job.
+        encoder = None
         for batch in arrays.sized_slices(batches, "text"):
-            encoder = worker_encoder(model, remembered_pairs)
+            encoder = encoder or PrefixTableEncoder(model, remembered_pairs)
             columns = {name: batch[name] for name in keep} | {"ids": encoder.encode(batch["text"])}
             if round_trip:
                 columns["decoded"] = _decode(encoder.processor, columns["ids"])

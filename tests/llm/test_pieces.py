@@ -1,3 +1,4 @@
+import gc
 import random
 from hashlib import sha256
 from pathlib import Path
@@ -8,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sheetpress.llm.pieces import PrefixTableEncoder, decode_pieces, piece_round_trip
+from sheetpress.llm.pieces import PrefixTableEncoder, decode_pieces, encode_pieces, piece_round_trip
 from tests.llm.corpus import ODD_ROWS, tokenizer_file, write_corpus
 from tests.support import in_any_order, rows_of
 
@@ -58,5 +59,16 @@ def test_stored_ids_decode_and_null_ids_are_none(spark, encoder):
     assert rows_of(decode_pieces(rows, tokenizer_file(MODEL))) == [(1, ""), (2, " Olá 🙂")]
 
 
+def test_no_encoder_stays_in_a_worker_after_its_task(spark):
+    def count_encoders(batches):
+        list(batches)
+        gc.collect()
+        yield pa.record_batch({"held": [sum(type(held).__name__ == "PrefixTableEncoder" for held in gc.get_objects())]})
+
+    rows = spark.range(0, 32, numPartitions=16)
+    assert len(encode_pieces(rows.selectExpr("id AS doc_id", "'a b' AS text"), tokenizer_file(MODEL)).collect()) == 32
+    assert {row.held for row in rows.mapInArrow(count_encoders, "held long").collect()} == {0}
+
+
 def test_empty_table(spark, tmp_path):
     assert piece_round_trip(spark, write_corpus(tmp_path, [])).collect() == []
